@@ -34,8 +34,8 @@ def forecast_weekly_cash(
     payers: DataFrame,
     output: str,
     first_week: date = DEFAULT_FIRST_WEEK,
-    weeks: int = 8,
     calendar: Calendar = DEFAULT_CALENDAR,
+    weeks: int = 8,
 ) -> ModelRun:
     """Forecast every payer's cash for `weeks` weeks, using only what precedes `first_week`.
 

@@ -61,6 +61,7 @@ def resolve_claim_status(
         .when(F.col("bad_content"), terms.CONTENT_REJECTED)
         .otherwise(F.coalesce("decision", F.lit(terms.PENDING)))
     )
+    claims = claims.drop("previous_status")
     return (
         claims.withColumnRenamed("claim_status", "previous_status")
         .join(rejections, "claim_key", "left")
@@ -100,6 +101,7 @@ def post_remittances(claims: DataFrame, payments: DataFrame) -> DataFrame:
         "previous_paid": F.col("total_paid_amount"),
         "is_changed": answered & differs,
     }
+    claims = claims.drop(*notes)
     return (
         claims.join(net, "claim_key", "left")
         .withColumns({**amounts, **notes})

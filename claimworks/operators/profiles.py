@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimworks import terms
 from claimworks.functions.columns import named
-from claimworks.functions.dates import DEFAULT_CALENDAR
+from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar
 from claimworks.functions.money import total
 from claimworks.functions.ratios import percent, ratio
 from claimworks.functions.status import is_adjudicated, is_denied
@@ -131,14 +129,13 @@ def reason_mix(tables: Tables) -> DataFrame:
     )
 
 
-def patient_mix(
-    tables: Tables, ages_on: date = DEFAULT_CALENDAR.as_of + timedelta(days=1)
-) -> DataFrame:
+def patient_mix(tables: Tables, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Patients by payer type, age band, gender and state, with shares of all patients.
 
-    Ages are in years of 365 days. A missing or future birth date has no band.
+    Ages are taken at the end of the as-of day, in years of 365 days. A missing or future birth
+    date has no band.
     """
-    age_in_days = F.datediff(F.lit(ages_on), "date_of_birth")
+    age_in_days = F.datediff(F.lit(calendar.as_of), "date_of_birth") + 1
     age_band = (
         F.when(age_in_days >= 65 * _DAYS_PER_YEAR, "65+")
         .when(age_in_days >= 18 * _DAYS_PER_YEAR, "18-64")

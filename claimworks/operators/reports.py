@@ -14,7 +14,7 @@ from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar, aging_bucket
 from claimworks.functions.money import MONEY, total
 from claimworks.functions.ratios import percent, ratio
 from claimworks.functions.status import is_denied
-from claimworks.operators.calendar import calendar_attribute
+from claimworks.operators.days import calendar_attribute
 from claimworks.operators.rows import drop_copies
 from claimworks.schema import PAYMENTS
 from claimworks.sources.tables import Tables

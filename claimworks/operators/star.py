@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from claimworks import schema
 from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar
-from claimworks.operators.calendar import calendar_attribute
+from claimworks.operators.days import calendar_attribute
 from claimworks.operators.rows import drop_copies
 from claimworks.schema import Table
 from claimworks.sources.tables import Tables

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from claimworks import schema
 from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar
-from claimworks.operators.calendar import date_dimension
+from claimworks.operators.days import date_dimension
 from claimworks.operators.conform import UNREADABLE, conform_table, match_columns
 from claimworks.operators.constraints import column_rules
 from claimworks.operators.rows import union_all

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar
 from claimworks.operators import (
     cash,
     coding,
@@ -19,27 +20,36 @@ from claimworks.sources.storage import scratch_folder, store
 from claimworks.sources.tables import read_tables
 
 
-def open_claims_aging(spark: SparkSession, folder: str) -> DataFrame:
+def open_claims_aging(
+    spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Unanswered claims per payer and age."""
     inputs = read_tables(spark, folder, "claims", "payments", "payers")
-    return receivables.open_claims_aging(*inputs)
+    return receivables.open_claims_aging(*inputs, calendar)
 
 
-def daily_receivables(spark: SparkSession, folder: str) -> DataFrame:
+def daily_receivables(
+    spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Each payer's open balance on every day."""
     inputs = read_tables(spark, folder, "claims", "payments", "payers")
-    return receivables.daily_receivables(*inputs)
+    return receivables.daily_receivables(*inputs, calendar)
 
 
-def payment_lag_triangle(spark: SparkSession, folder: str) -> DataFrame:
+def payment_lag_triangle(
+    spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """The cash for each month of service, by months until it came."""
-    return receivables.payment_lag_triangle(*read_tables(spark, folder, "claims", "payments"))
+    inputs = read_tables(spark, folder, "claims", "payments")
+    return receivables.payment_lag_triangle(*inputs, calendar)
 
 
-def payment_survival_curve(spark: SparkSession, folder: str) -> DataFrame:
+def payment_survival_curve(
+    spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """The share of each payer's claims still unanswered, by days since submission."""
     inputs = read_tables(spark, folder, "claims", "payments", "payers")
-    return receivables.payment_survival_curve(*inputs)
+    return receivables.payment_survival_curve(*inputs, calendar)
 
 
 def remittance_deposits(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,9 +57,12 @@ def remittance_deposits(spark: SparkSession, folder: str) -> DataFrame:
     return cash.remittance_deposits(*read_tables(spark, folder, "payments", "claims"))
 
 
-def denial_trend_by_payer(spark: SparkSession, folder: str) -> DataFrame:
+def denial_trend_by_payer(
+    spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Each payer's denial rate by month."""
-    return denials.denial_trend_by_payer(*read_tables(spark, folder, "claims", "payers"))
+    inputs = read_tables(spark, folder, "claims", "payers")
+    return denials.denial_trend_by_payer(*inputs, calendar)
 
 
 def denial_recovery(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,10 +87,12 @@ def underpaid_lines(spark: SparkSession, folder: str) -> DataFrame:
     return payers.underpaid_lines(*read_tables(spark, folder, "claim_lines", "claims"))
 
 
-def acknowledgment_turnaround(spark: SparkSession, folder: str) -> DataFrame:
+def acknowledgment_turnaround(
+    spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Working days until each payer acknowledges a claim."""
     inputs = read_tables(spark, folder, "acknowledgments", "claims", "payers")
-    return payers.acknowledgment_turnaround(*inputs)
+    return payers.acknowledgment_turnaround(*inputs, calendar)
 
 
 def approx_payment_percentiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,20 +101,28 @@ def approx_payment_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return payers.approx_payment_percentiles(*inputs)
 
 
-def provider_productivity(spark: SparkSession, folder: str) -> DataFrame:
+def provider_productivity(
+    spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Each provider's monthly work, ranked within the specialty."""
     inputs = read_tables(spark, folder, "claim_lines", "claims", "providers", "medical_codes")
-    return providers.provider_productivity(*inputs)
+    return providers.provider_productivity(*inputs, calendar)
 
 
-def provider_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
+def provider_flow_rank(
+    spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Providers ranked by how central they are in the flow of patients."""
-    return providers.provider_flow_rank(*read_tables(spark, folder, "claims", "providers"))
+    inputs = read_tables(spark, folder, "claims", "providers")
+    return providers.provider_flow_rank(*inputs, calendar)
 
 
-def care_episodes(spark: SparkSession, folder: str) -> DataFrame:
+def care_episodes(
+    spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Each patient's episodes of care and their cost."""
-    return patients.care_episodes(*read_tables(spark, folder, "claims"))
+    inputs = read_tables(spark, folder, "claims")
+    return patients.care_episodes(*inputs, calendar)
 
 
 def patient_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,9 +151,12 @@ def claim_audit_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_patients(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    calendar: Calendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
     """Estimated distinct patients per payer, month, both and overall, from stored sketches."""
-    sketches = patients.patient_sketches(*read_tables(spark, folder, "claims", "payers"))
+    sketches = patients.patient_sketches(*read_tables(spark, folder, "claims", "payers"), calendar)
     stored = store(sketches, output or scratch_folder(spark, "patients"), "patient_sketches")
     return patients.estimate_patients(stored.cube("payer_key", "service_month"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar
 from claimworks.operators import audits, constraints, coverage
 from claimworks.schema import PATIENTS
 from claimworks.sources.records import usable_versions
@@ -15,9 +16,11 @@ def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     return constraints.check_unique(open_tables(spark, folder))
 
 
-def check_references(spark: SparkSession, folder: str) -> DataFrame:
+def check_references(
+    spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Foreign keys without a parent."""
-    return constraints.check_references(open_tables(spark, folder))
+    return constraints.check_references(open_tables(spark, folder), calendar=calendar)
 
 
 def check_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,10 +39,12 @@ def reconcile_amounts(spark: SparkSession, folder: str) -> DataFrame:
     return audits.reconcile_amounts(*inputs)
 
 
-def audit_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+def audit_lifecycle(
+    spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Claims with missing, surplus or misdated answers."""
     inputs = read_tables(spark, folder, "claims", "acknowledgments", "payments")
-    return audits.audit_lifecycle(*inputs)
+    return audits.audit_lifecycle(*inputs, calendar)
 
 
 def check_specialty_codes(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +66,9 @@ def duplicate_claims(spark: SparkSession, folder: str) -> DataFrame:
     return audits.duplicate_claims(*read_tables(spark, folder, "claims", "claim_lines"))
 
 
-def check_eligibility(spark: SparkSession, folder: str) -> DataFrame:
+def check_eligibility(
+    spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Claims sent to another insurer than the one on record on the day of service."""
     claims, extract_records = read_tables(spark, folder, "claims", "extract_records")
-    return coverage.check_eligibility(claims, usable_versions(extract_records, PATIENTS))
+    return coverage.check_eligibility(claims, usable_versions(extract_records, PATIENTS), calendar)

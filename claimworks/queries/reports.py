@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar
 from claimworks.operators import measures as dashboard
 from claimworks.operators import profiles, reports, star
 from claimworks.sources.tables import open_tables
@@ -14,9 +15,11 @@ def claims_by_status(spark: SparkSession, folder: str) -> DataFrame:
     return reports.claims_by_status(open_tables(spark, folder))
 
 
-def monthly_claim_volume(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_claim_volume(
+    spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Claims per month of service."""
-    return reports.monthly_claim_volume(open_tables(spark, folder))
+    return reports.monthly_claim_volume(open_tables(spark, folder), calendar)
 
 
 def claim_value_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,9 +92,11 @@ def reason_mix(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.reason_mix(open_tables(spark, folder))
 
 
-def patient_mix(spark: SparkSession, folder: str) -> DataFrame:
+def patient_mix(
+    spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Patients by payer type, age band, gender and state."""
-    return profiles.patient_mix(open_tables(spark, folder))
+    return profiles.patient_mix(open_tables(spark, folder), calendar)
 
 
 def service_line_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,7 +104,9 @@ def service_line_mix(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.service_line_mix(open_tables(spark, folder))
 
 
-def star_view(spark: SparkSession, folder: str) -> DataFrame:
+def star_view(
+    spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Service lines with the attributes that are most often asked of them."""
     attributes = [
         "claim_key",
@@ -114,7 +121,7 @@ def star_view(spark: SparkSession, folder: str) -> DataFrame:
         "service_date",
         "submission_date",
     ]
-    return star.star_view(open_tables(spark, folder), "claim_lines", attributes)
+    return star.star_view(open_tables(spark, folder), "claim_lines", attributes, calendar)
 
 
 def measures(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,8 @@ the executors' disks, backed by the checkpoint, rather than on the heap.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,10 +54,11 @@ def accumulate_totals(
     """
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        added = summarize(batch)
-        sums = [F.sum(c).cast(kind).alias(c) for c, kind in added.dtypes if c not in table.keys]
-        totals = added.union(table.read().select(added.columns)).groupBy(table.keys).agg(*sums)
-        table.replace(finish(totals), batch_id)
+        with _fully_read(batch):
+            added = summarize(batch)
+            sums = [F.sum(c).cast(kind).alias(c) for c, kind in added.dtypes if c not in table.keys]
+            totals = added.union(table.read().select(added.columns)).groupBy(table.keys).agg(*sums)
+            table.replace(finish(totals), batch_id)
 
     return _start(rows, rows.writeStream.foreachBatch(_once(table, add)), table.path, interval)
 
@@ -72,6 +74,19 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
             query.stop()
 
 
+@contextmanager
+def _fully_read(batch: DataFrame) -> Iterator[None]:
+    """Run a batch to its end exactly once, which saving the stream's state depends on.
+
+    A join might not: Spark abandons one side as soon as the other turns out to be empty.
+    """
+    try:
+        batch.persist().count()
+        yield
+    finally:
+        batch.unpersist()
+
+
 def _once(
     table: VersionedTable, commit: Callable[[DataFrame, int], None]
 ) -> Callable[[DataFrame, int], None]:
