@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -67,6 +70,21 @@ def _order(row: tuple) -> list:
     return [rank(value) for value in row]
 
 
+def read_with_python(folder: Path) -> list[dict]:
+    """The rows of a CSV folder as Python's own reader sees them, in the order of the files."""
+    rows = []
+    for path in sorted(folder.glob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as file:
+            rows += csv.DictReader(file)
+    return rows
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view on each table of a folder."""
     connection = duckdb.connect()
