@@ -17,6 +17,7 @@ from claimworks.functions.columns import ColumnOrName, as_column
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
 _INTEGER = r"-?[0-9]+"
+_FLOAT_NOISE = r"(?:(?:00000|99999)[0-9]*)?"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _SPELLINGS = {
     "smallint": _INTEGER,
@@ -52,21 +53,24 @@ def present_sql(text: str) -> str:
     return f"IF({text} IN ('', 'NaN'), NULL, {text})"
 
 
-def readable_sql(text: str, data_type: str) -> str:
+def readable_sql(text: str, data_type: str, float_noise: bool = False) -> str:
     """The text as a value of `data_type`; null unless it is plainly spelled and fits the type.
 
-    A cast alone would trim spaces, accept exponents and round away extra decimal places.
+    A cast alone would trim spaces, accept exponents and round away extra decimal places. With
+    `float_noise`, an amount such as 439.17000000000002, which is how a tool that adds binary floats
+    prints 439.17, is readable too.
     """
     if data_type == "string":
         return text
-    spelling = rf"\A{_spelling(data_type)}\z"
+    spelling = rf"\A{_spelling(data_type, float_noise)}\z"
     return f"CASE WHEN {text} RLIKE r'{spelling}' THEN try_cast({text} AS {data_type}) END"
 
 
-def _spelling(data_type: str) -> str:
+def _spelling(data_type: str, float_noise: bool) -> str:
     if decimal := re.fullmatch(r"decimal\((\d+),(\d+)\)", data_type):
         precision, scale = map(int, decimal.groups())
-        return rf"-?[0-9]{{1,{precision - scale}}}(?:\.[0-9]{{1,{scale}}})?"
+        noise = _FLOAT_NOISE if float_noise else ""
+        return rf"-?[0-9]{{1,{precision - scale}}}(?:\.[0-9]{{1,{scale}}}{noise})?"
     return _SPELLINGS[data_type]
 
 
@@ -78,6 +82,11 @@ def literal_sql(value: str | int | bool | None) -> str:
     return str(value)
 
 
+def plain_name(name: str) -> str:
+    """The name of a file or column without its case and punctuation."""
+    return re.sub(r"[^a-z0-9]", "", name.lower())
+
+
 def comparable(text: ColumnOrName) -> Column:
     """Text in lower case and without outer spaces, for matching people; null if that is empty."""
     return F.nullif(F.lower(F.trim(text)), F.lit(""))

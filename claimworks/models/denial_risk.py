@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimworks.functions.columns import named
@@ -63,16 +63,27 @@ def score_denial_risk(model: PipelineModel, facts: DataFrame) -> DataFrame:
     return scored.select(*facts.columns, probability.alias("denial_probability"))
 
 
-def area_under_roc(scored: DataFrame, score: str, label: str) -> DataFrame:
+def area_under_roc(scored: DataFrame, probability: str, label: str) -> DataFrame:
     """One row: the chance that a positive row outscores a negative one, with ties counting half.
 
-    Rows are counted per score first. Scores have six places, which bounds the final ordering.
+    Rows are counted per probability to four places, so the curve has at most 10,001 points.
     """
-    per_score = scored.groupBy(score).agg(
-        *named(positives=F.sum(label), negatives=F.sum(1 - F.col(label)))
+    curve = (
+        scored.groupBy(F.round(probability, 4).alias("score"))
+        .agg(*named(positives=F.sum(label), negatives=F.sum(1 - F.col(label))))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("score", "positives", "negatives"))).alias("points"),
+            *named(positives=F.sum("positives"), negatives=F.sum("negatives")),
+        )
     )
-    outscored = F.sum("negatives").over(Window.orderBy(score)) - F.col("negatives") / 2
-    return per_score.withColumn("wins", F.col("positives") * outscored).agg(
-        F.sum(F.col("positives") + F.col("negatives")).cast("bigint").alias("judged_rows"),
-        ratio(F.sum("wins"), F.sum("positives") * F.sum("negatives")).alias("area_under_roc"),
+
+    def climb(tally: Column, point: Column) -> Column:
+        wins = point["positives"] * (tally["below"] + point["negatives"] / 2)
+        return F.struct(*named(below=tally["below"] + point["negatives"], wins=tally["wins"] + wins))
+
+    start = F.struct(*named(below=F.lit(0.0), wins=F.lit(0.0)))
+    positives, negatives = F.col("positives"), F.col("negatives")
+    return curve.select(
+        (positives + negatives).cast("bigint").alias("judged_rows"),
+        ratio(F.aggregate("points", start, climb)["wins"], positives * negatives).alias("area_under_roc"),
     )

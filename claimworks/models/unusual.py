@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from claimworks.functions.columns import named
 from claimworks.operators.rows import drop_copies
 from claimworks.schema import CLAIM_LINES
-from claimworks.sources.storage import materialize, store
+from claimworks.sources.storage import store, temporary_folder
 
 # Each aspect with its value as SQL. Units are banded by doublings, and the charge per unit by half
 # doublings from the list price. All unlisted codes are one value, so the model cannot grow large.
@@ -24,7 +24,7 @@ ASPECTS = {
     "modifiers": "coalesce(modifier1, '-') || '/' || coalesce(modifier2, '-')",
     "charge": """
         CASE WHEN coalesce(charge_amount, 0) <= 0 THEN 'none'
-             ELSE round(pow(2, round(2 * log2(coalesce(markup, 1))) / 2), 2) || ' x list price'
+             ELSE bigint(100 * pow(2, rint(2 * log2(coalesce(markup, 1))) / 2)) || '% of list'
         END""",
 }
 
@@ -77,46 +77,50 @@ def learn_usual_billing(lines: DataFrame) -> DataFrame:
     )
 
 
-def score_claims(lines: DataFrame, usual: DataFrame) -> DataFrame:
-    """Per claim with lines: the greatest surprise in each aspect, as `<aspect>_surprise`."""
-    for aspect in ASPECTS:
-        surprises = usual.where(F.col("aspect") == aspect).selectExpr(
-            "specialty", f"value AS {aspect}", f"surprise AS {aspect}_surprise"
-        )
-        lines = lines.join(surprises, ["specialty", aspect], "left")
-    return lines.groupBy("claim_key").agg(
-        *(F.max(f"{aspect}_surprise").alias(f"{aspect}_surprise") for aspect in ASPECTS)
-    )
-
-
-def unusual_claims(
-    claims: DataFrame,
-    claim_lines: DataFrame,
-    providers: DataFrame,
-    medical_codes: DataFrame,
-    output: str,
+def score_claims(
+    claims: DataFrame, providers: DataFrame, lines: DataFrame, usual: DataFrame
 ) -> DataFrame:
-    """Store the model as `<output>/usual_billing`, and score every claim with it.
+    """Every claim with the greatest surprise among its lines for each aspect.
 
-    `score` adds up the five surprises, and `main_reason` names the aspect with the greatest. A
-    claim with nothing unusual, or without lines, has score 0 and no reason.
+    `score` adds up the five, and `main_reason` names the aspect with the greatest. A claim with
+    nothing unusual, or without lines, has score 0 and no reason.
     """
-    lines = materialize(describe_lines(claims, claim_lines, providers, medical_codes), "lines")
-    usual = store(learn_usual_billing(lines), output, "usual_billing")
-    surprises = [f"{aspect}_surprise" for aspect in ASPECTS]
+    surprises = {aspect: f"{aspect}_surprise" for aspect in ASPECTS}
+    for aspect, name in surprises.items():
+        learned = usual.where(F.col("aspect") == aspect).selectExpr(
+            "specialty", f"value AS {aspect}", f"surprise AS {name}"
+        )
+        lines = lines.join(learned, ["specialty", aspect], "left")
+    per_claim = lines.groupBy("claim_key").agg(*(F.max(name).alias(name) for name in surprises.values()))
+
+    score = F.round(sum(map(F.col, surprises.values())), 6)
     greatest = F.greatest(
-        *(F.struct(*named(bits=f"{aspect}_surprise", aspect=F.lit(aspect))) for aspect in ASPECTS)
+        *(F.struct(*named(bits=name, aspect=F.lit(aspect))) for aspect, name in surprises.items())
     )
-    score = F.round(sum(map(F.col, surprises)), 6)
     return (
         claims.join(providers.select("provider_key", "specialty"), "provider_key", "left")
-        .join(score_claims(lines, usual), "claim_key", "left")
-        .fillna(0.0, surprises)
+        .join(per_claim, "claim_key", "left")
+        .fillna(0.0, list(surprises.values()))
         .select(
             "claim_key",
             "provider_key",
             "specialty",
             *named(score=score, main_reason=F.when(score > 0, greatest["aspect"])),
-            *surprises,
+            *surprises.values(),
         )
     )
+
+
+def unusual_claims(
+    claims: DataFrame,
+    claim_lines: DataFrame,
+    providers: DataFrame,
+    medical_codes: DataFrame,
+    output: str,
+) -> DataFrame:
+    """Store the model as `<output>/usual_billing`, and every claim's score as `<output>/scores`."""
+    with temporary_folder(claims.sparkSession, "unusual-claims") as scratch:
+        described = describe_lines(claims, claim_lines, providers, medical_codes)
+        lines = store(described, scratch, "lines")
+        usual = store(learn_usual_billing(lines), output, "usual_billing")
+        return store(score_claims(claims, providers, lines, usual), output, "scores")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimworks.operators.rows import broadcast_if_small, union_all
+from claimworks.session import shuffle_partitions
 from claimworks.sources.storage import checkpoint
 
 
@@ -20,61 +21,33 @@ def procedure_bundles(
 ) -> DataFrame:
     """Sets of two to `max_size` procedures that are often billed on the same claim.
 
-    `lift` is how much more often a set occurs than if its members were independent. Sets grow one
-    procedure at a time (Apriori): a claim proposes a set only if two of its subsets were frequent,
-    and claims with equal procedures are handled as one. Spark's FP-growth has no limit on the set
-    size, so a few equal claims with dozens of procedures would make it list every subset.
+    `lift` is how much more often a set occurs than if its members were independent. Claims with
+    equal procedures are handled as one basket.
     """
     baskets = checkpoint(
         claim_lines.dropna(subset=["claim_key", "procedure_code_key"])
         .groupBy("claim_key")
-        .agg(F.sort_array(F.collect_set("procedure_code_key")).alias("candidates"))
-        .groupBy("candidates")
+        .agg(F.sort_array(F.collect_set("procedure_code_key")).alias("later"))
+        .groupBy("later")
         .agg(F.count("*").alias("claims"))
+        # Few bytes of baskets make much work, so Spark must not merge their partitions.
+        .repartition(shuffle_partitions(claim_lines.sparkSession), "later")
     )
     basket_count = baskets.agg(F.sum("claims")).first()[0] or 1
     threshold = max(min_claims, math.ceil(min_share * basket_count))
+    singles, *larger = _frequent_sets(baskets, threshold, max_size)
 
-    # A row of `growing` is a frequent set in a basket, with the later procedures that may join it.
-    growing = baskets.withColumn("members", F.array().cast("array<bigint>"))
-    levels = []
-    for _ in range(max_size):
-        extensions = broadcast_if_small(
-            growing.select("members", "claims", F.explode("candidates").alias("added"))
-            .groupBy("members", "added")
-            .agg(F.sum("claims").alias("claim_count"))
-            .where(F.col("claim_count") >= threshold)
-            .groupBy("members")
-            .agg(F.collect_list(F.struct("added", "claim_count")).alias("frequent"))
-        )
-        levels.append(extensions)
-        growing = (
-            growing.join(extensions, "members")
-            .selectExpr("members", "claims", "array_intersect(candidates, frequent.added) AS kept")
-            .selectExpr("*", "posexplode(kept) AS (position, added)")
-            .where("position + 1 < size(kept)")
-            .selectExpr(
-                "concat(members, array(added)) AS members",
-                "slice(kept, position + 2, size(kept)) AS candidates",
-                "claims",
-            )
-        )
-
-    def listed(extensions: DataFrame) -> DataFrame:
-        return extensions.selectExpr("members", "inline(frequent)")
-
-    shares = listed(levels[0]).select(
-        F.col("added").alias("member"), (F.col("claim_count") / basket_count).alias("share")
+    shares = singles.select(
+        F.get("members", 0).alias("member"), (F.col("claim_count") / basket_count).alias("share")
     )
     return (
-        union_all(map(listed, levels[1:]))
-        .selectExpr("concat(members, array(added)) AS members", "claim_count")
+        union_all(larger)
         .withColumn("member", F.explode("members"))
         .join(shares, "member")
         .groupBy("members", "claim_count")
         .agg(F.product("share").alias("by_chance"))
         .select(
-            F.array_join("members", ",").alias("procedure_keys"),
+            F.array_join(F.col("members").cast("array<string>"), ",").alias("procedure_keys"),
             F.size("members").alias("set_size"),
             "claim_count",
             (F.col("claim_count") / basket_count / F.col("by_chance")).alias("lift"),
@@ -82,6 +55,31 @@ def procedure_bundles(
     )
 
 
+def _frequent_sets(baskets: DataFrame, threshold: int, max_size: int) -> list[DataFrame]:
+    """For each size from 1, the `(members, claim_count)` of the sets that reach `threshold`.
+
+    Sets grow in ascending order, one procedure at a time, and a basket extends only its sets that
+    proved frequent (Apriori). Spark's FP-growth has no limit on the set size, so a few equal claims
+    with dozens of procedures would make it list every subset of them.
+    """
+    growing = baskets.withColumn("members", F.array().cast("array<bigint>"))
+    levels = []
+    for _ in range(max_size):
+        proposed = growing.selectExpr("*", "posexplode(later) AS (position, added)").selectExpr(
+            "concat(members, array(added)) AS members", "later", "position", "claims"
+        )
+        frequent = checkpoint(
+            proposed.groupBy("members")
+            .agg(F.sum("claims").alias("claim_count"))
+            .where(F.col("claim_count") >= threshold)
+        )
+        levels.append(frequent)
+        growing = proposed.join(broadcast_if_small(frequent), "members", "left_semi").selectExpr(
+            "members", "slice(later, position + 2, size(later)) AS later", "claims"
+        )
+    return levels
+
+
 def frequent_code_pairs(claim_lines: DataFrame, min_share: Fraction = Fraction(1, 1000)) -> DataFrame:
     """The pairs of procedure and diagnosis on at least `min_share` of the lines as delivered.
 

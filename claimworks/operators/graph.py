@@ -67,28 +67,16 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     """`(node, score)` for all `nodes`, from the weighted edges `(source, target, weight)`.
 
     Scores start equal and add up to 1. What is spread evenly, by the random jump or by nodes
-    without outgoing edges, is held by one extra node, the pool, whose edges lead where an even
-    spread flows next. An iteration is then one join and one sum, with no separate global total.
+    without outgoing edges, is held by one extra node: the pool, whose name is null. An iteration
+    is then one join and one sum, with no separate global total.
     """
-    nodes = checkpoint(nodes.select("node"))
     node_count = max(nodes.count(), 1)
-    outgoing = F.sum("weight").over(Window.partitionBy("source"))
-    # The pool is the null node.
-    flows = checkpoint(
-        nodes.select(F.col("node").alias("source"))
-        .join(edges, "source", "left")
-        .select("source", "target", F.coalesce(F.col("weight") / outgoing, F.lit(1.0)).alias("share"))
-    )
-    from_pool = flows.groupBy("target").agg((F.sum("share") / node_count).alias("share"))
     pool = nodes.sparkSession.range(0, 1, 1, 1).selectExpr("CAST(NULL AS BIGINT) AS node")
-    keep_pool = pool.select(*named(target="node", share=F.lit(0.0)))
-    flows = broadcast_if_small(
-        flows.unionByName(from_pool.union(keep_pool), allowMissingColumns=True)
-    )
+    flows = broadcast_if_small(checkpoint(_flows(nodes.union(pool), edges, node_count)))
 
     held = pool.withColumn("held", F.lit(1.0))
-    jump = F.when(F.col("target").isNull(), 1 - damping).otherwise(0.0)
-    received = (damping * F.sum(F.col("held") * F.col("share")) + jump).alias("held")
+    jump = F.when(F.isnull("target"), 1 - damping).otherwise(0.0)
+    received = damping * F.sum(F.col("held") * F.col("share")) + jump
     leaves_node = F.col("source").eqNullSafe(F.col("node"))
     for iteration in range(1, iterations + 1):
         held = held.join(flows, leaves_node).groupBy("target").agg(received).toDF("node", "held")
@@ -98,3 +86,20 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     pooled = held.where("node IS NULL").agg(F.sum("held")).scalar()
     score = F.coalesce("held", F.lit(0.0)) + pooled / node_count
     return nodes.join(held, "node", "left").select("node", score.alias("score"))
+
+
+def _flows(nodes_and_pool: DataFrame, edges: DataFrame, node_count: int) -> DataFrame:
+    """`(source, target, share)`: how each node, and the pool, hands on what it holds.
+
+    A node without edges hands everything to the pool. The pool stands for an equal part at every
+    node, so it hands on as the average node does.
+    """
+    along_edge = F.col("weight") / F.sum("weight").over(Window.partitionBy("source"))
+    share = F.when(F.isnull("source"), 0.0).otherwise(F.coalesce(along_edge, F.lit(1.0)))
+    own = (
+        nodes_and_pool.toDF("source")
+        .join(edges, "source", "left")
+        .select("source", "target", share.alias("share"))
+    )
+    average = own.groupBy("target").agg((F.sum("share") / node_count).alias("share"))
+    return own.unionByName(average, allowMissingColumns=True)

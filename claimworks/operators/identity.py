@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from claimworks.functions.columns import named
 from claimworks.functions.parsing import comparable
 from claimworks.operators.graph import connected_components
+from claimworks.operators.rows import broadcast_if_small
 from claimworks.operators.skew import with_group_leader
-from claimworks.sources.storage import materialize
+from claimworks.sources.storage import checkpoint
 
 # What the front desk enters when the birth date is not known.
 PLACEHOLDER_BIRTH_DATE = date(1900, 1, 1)
@@ -72,11 +73,10 @@ def similar_patients(patients: DataFrame, crowded_above: int = 128) -> DataFrame
     registered = patients.where(F.col("date_of_birth") != PLACEHOLDER_BIRTH_DATE).select(
         "patient_key", "date_of_birth", name.alias("name")
     )
-    members = materialize(
+    members = checkpoint(
         with_group_leader(
             registered, ["date_of_birth", "name"], "patient_key", leader="name_key", size="copies"
-        ).withColumn("tiles", F.ceil(F.col("copies") / _NAMESAKES_PER_TILE)),
-        "patient-names",
+        ).withColumn("tiles", F.ceil(F.col("copies") / _NAMESAKES_PER_TILE))
     )
     names = members.where("patient_key = name_key").withColumn("id", F.struct("name_key", "tiles"))
     namesakes = names.where("copies > 1").selectExpr("id AS one", "id AS other", "0 AS edit_distance")
@@ -86,7 +86,7 @@ def similar_patients(patients: DataFrame, crowded_above: int = 128) -> DataFrame
 def _close_names(names: DataFrame, crowded_above: int) -> DataFrame:
     """`(one, other, edit_distance)` for each pair of different but similar names."""
     crowds = names.groupBy("date_of_birth").agg((F.count("*") > crowded_above).alias("crowded"))
-    names = names.join(crowds, "date_of_birth").withColumn("size", F.length("name"))
+    names = names.join(broadcast_if_small(checkpoint(crowds)), "date_of_birth")
     shorter = _signed(names, as_longer=False).toDF("signature", "one", "born", "one_name")
     longer = _signed(names, as_longer=True).toDF("signature", "other", "born", "other_name")
     return (
@@ -137,7 +137,7 @@ def _signed(names: DataFrame, as_longer: bool) -> DataFrame:
         substring(name, {cut("to2")} + growth1 + growth2 + 1))"""
     return (
         names.select("*", F.inline(patterns).alias(*fields))
-        .withColumn("base", F.expr("size - growth1 - growth2"))
+        .withColumn("base", F.expr("length(name) - growth1 - growth2"))
         .selectExpr(signature, "id", "date_of_birth", "name")
     )
 

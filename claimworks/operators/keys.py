@@ -7,7 +7,7 @@ takes one number per range.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from claimworks.functions.columns import ColumnOrName
 from claimworks.session import shuffle_partitions
-from claimworks.sources.storage import checkpoint, materialize
+from claimworks.sources.storage import checkpoint
 
 CLAIM_ID_PREFIX = "CLM"
 PATIENT_ID_PREFIX = "PAT"
@@ -35,12 +35,16 @@ def assign_keys(rows: DataFrame, order_by: Sequence[ColumnOrName], key: str) ->
 
 
 def reserve_keys(
-    rows: DataFrame, order_by: Sequence[ColumnOrName], counts: Mapping[str, Column]
+    rows: DataFrame,
+    order_by: Sequence[ColumnOrName],
+    counts: Mapping[str, Column],
+    keep: Callable[[DataFrame], DataFrame] = checkpoint,
 ) -> DataFrame:
     """Reserve, for each row, a block of consecutive keys from each of several sequences.
 
     `counts` maps the column that gets the block's first key to the non-null size of the block.
     Child rows can then be given their keys by a projection, instead of a sort per child table.
+    `keep` stores the numbered rows; Parquet is the better choice for wide rows with many readers.
     """
     in_range = (
         Window.partitionBy(_RANGE)
@@ -54,7 +58,7 @@ def reserve_keys(
         .repartitionById(shuffle_partitions(rows.sparkSession), _RANGE)
         .withColumns(first_keys)
     )
-    return _shift_ranges(materialize(numbered, "keys"), counts)
+    return _shift_ranges(keep(numbered), counts)
 
 
 def _shift_ranges(numbered: DataFrame, counts: Mapping[str, Column]) -> DataFrame:

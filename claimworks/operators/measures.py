@@ -82,11 +82,16 @@ def dashboard_cube(tables: Tables, calendar: Calendar = DEFAULT_CALENDAR) -> Dat
 
 
 def payment_days_per_claim(payments: DataFrame) -> DataFrame:
-    """`(claim_key, payment_days, timed_payments)`: the parts of the mean days to payment."""
+    """Per claim: how many payments state their days, and the sum, least and most of those days."""
     return (
         drop_copies(payments.where("days_to_payment IS NOT NULL"), PAYMENTS)
         .groupBy("claim_key")
-        .agg(F.sum("days_to_payment").alias("payment_days"), F.count("*").alias("timed_payments"))
+        .agg(
+            F.count("*").alias("timed_payments"),
+            F.sum("days_to_payment").alias("payment_days"),
+            F.min("days_to_payment").alias("min_days"),
+            F.max("days_to_payment").alias("max_days"),
+        )
     )
 
 

@@ -11,9 +11,9 @@ from claimworks import terms
 from claimworks.functions.columns import translate
 from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar
 from claimworks.functions.status import is_paid
-from claimworks.operators.rows import drop_copies
+from claimworks.operators.rows import broadcast_if_small, drop_copies
 from claimworks.schema import ACKNOWLEDGMENTS, CLAIM_LINES, PAYMENTS
-from claimworks.sources.storage import materialize
+from claimworks.sources.storage import checkpoint
 
 # Calendar days after submission within which each acknowledgment normally arrives.
 ACK_DEADLINES = {terms.SYNTAX_ACK: 3, terms.CONTENT_ACK: 10}
@@ -34,25 +34,33 @@ def _allowed_lines(claim_lines: DataFrame, claims: DataFrame) -> DataFrame:
     )
 
 
-def _amounts_with_median(lines: DataFrame) -> DataFrame:
-    """One row per peer group and amount, with the group's size and its exact lower median.
+def _fees(lines: DataFrame) -> DataFrame:
+    """Per peer group: its size, and the lowest, exact lower median and highest allowed amount.
 
     The median is read from running counts over distinct amounts, so the lines of a very common
     procedure are never sorted in one task.
     """
     by_amount = Window.partitionBy(*_PEERS).orderBy("allowed_amount")
     group = by_amount.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    upper_half = F.when(F.col("lines_so_far") * 2 >= F.col("peer_count"), F.col("allowed_amount"))
     return (
         lines.groupBy(*_PEERS, "allowed_amount")
         .agg(F.count("*").alias("lines"))
-        .withColumns(
-            {"lines_so_far": F.sum("lines").over(by_amount), "peer_count": F.sum("lines").over(group)}
+        .withColumn("upper_half", F.sum("lines").over(by_amount) * 2 >= F.sum("lines").over(group))
+        .groupBy(*_PEERS)
+        .agg(
+            F.sum("lines").alias("peer_count"),
+            F.min("allowed_amount").alias("lowest_allowed"),
+            F.min(F.when(F.col("upper_half"), F.col("allowed_amount"))).alias("typical_allowed"),
+            F.max("allowed_amount").alias("highest_allowed"),
         )
-        .withColumn("typical_allowed", F.min(upper_half).over(group))
     )
 
 
+def payer_fee_schedule(claim_lines: DataFrame, claims: DataFrame) -> DataFrame:
+    """What each payer really allows per procedure and number of units, for negotiating rates."""
+    return _fees(_allowed_lines(claim_lines, claims))
+
+
 def underpaid_lines(
     claim_lines: DataFrame,
     claims: DataFrame,
@@ -60,20 +68,26 @@ def underpaid_lines(
     min_peers: int = 5,
 ) -> DataFrame:
     """Lines allowed less than `below` times the median for the same payer, procedure and units."""
-    lines = materialize(_allowed_lines(claim_lines, claims), "allowed-lines")
+    lines = checkpoint(_allowed_lines(claim_lines, claims))
     typical, allowed = F.col("typical_allowed"), F.col("allowed_amount")
-    too_low = _amounts_with_median(lines).where(
-        (F.col("peer_count") >= min_peers) & (typical > 0) & (allowed < typical * below)
+    undercut_fees = _fees(lines).where(
+        (F.col("peer_count") >= min_peers)
+        & (typical > 0)
+        & (F.col("lowest_allowed") < typical * below)
     )
-    return lines.join(too_low, [*_PEERS, "allowed_amount"]).select(
-        "claim_line_key",
-        "claim_key",
-        "payer_key",
-        "procedure_code_key",
-        "allowed_amount",
-        "typical_allowed",
-        "peer_count",
-        (typical - allowed).cast("decimal(12,2)").alias("shortfall"),
+    return (
+        lines.join(broadcast_if_small(checkpoint(undercut_fees)), list(_PEERS))
+        .where(allowed < typical * below)
+        .select(
+            "claim_line_key",
+            "claim_key",
+            "payer_key",
+            "procedure_code_key",
+            "allowed_amount",
+            "typical_allowed",
+            "peer_count",
+            (typical - allowed).cast("decimal(12,2)").alias("shortfall"),
+        )
     )
 
 

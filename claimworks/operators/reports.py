@@ -15,6 +15,7 @@ from claimworks.functions.money import MONEY, total
 from claimworks.functions.ratios import percent, ratio
 from claimworks.functions.status import is_denied
 from claimworks.operators.days import calendar_attribute
+from claimworks.operators.measures import payment_days_per_claim
 from claimworks.operators.rows import drop_copies
 from claimworks.schema import PAYMENTS
 from claimworks.sources.tables import Tables
@@ -198,14 +199,14 @@ def payment_speed(tables: Tables) -> DataFrame:
 def payment_speed_by_payer(tables: Tables) -> DataFrame:
     """Mean, least and most days to payment per payer; slowest first."""
     return (
-        _timed_payments(tables)
+        payment_days_per_claim(tables["payments"])
         .join(tables["claims"].select("claim_key", "payer_key"), "claim_key")
         .groupBy("payer_key")
         .agg(
-            F.count("*").alias("payment_count"),
-            F.avg("days_to_payment").alias("mean_days"),
-            F.min("days_to_payment").alias("min_days"),
-            F.max("days_to_payment").alias("max_days"),
+            F.sum("timed_payments").alias("payment_count"),
+            ratio(F.sum("payment_days"), F.sum("timed_payments")).alias("mean_days"),
+            F.min("min_days").alias("min_days"),
+            F.max("max_days").alias("max_days"),
         )
         .join(tables["payers"], "payer_key")
         .orderBy(F.desc("mean_days"), "payer_key")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from claimworks.functions.columns import ColumnOrName, any_of, named
 from claimworks.schema import Table
-from claimworks.sources.storage import checkpoint
 
 _MAX_BROADCAST_ROWS = 500_000
 
@@ -57,11 +56,10 @@ def list_findings(
     )
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = _MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute narrow `rows` once and mark them for broadcast if there are few enough.
+def broadcast_if_small(stored: DataFrame, max_rows: int = _MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count checkpointed, narrow rows, and mark them for broadcast if there are few enough.
 
     Spark cannot foresee the size of an aggregate, and finds out only after it has shuffled the
     other side of the join. Above the limit the rows are joined by an ordinary shuffle.
     """
-    stored = checkpoint(rows)
     return F.broadcast(stored) if stored.count() <= max_rows else stored

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from claimworks.functions.status import is_paid
 from claimworks.operators.rows import broadcast_if_small
+from claimworks.sources.storage import checkpoint
 
 # Tickets are grouped into 2^12 bands by their leading bits.
 _BAND_SHIFT = 64 - 12
@@ -37,7 +38,7 @@ def claim_audit_sample(
     )
     in_stratum = Window.partitionBy(*stratum)
     size = F.col("stratum_size")
-    winning_bands = (
+    winning_bands = checkpoint(
         tickets.groupBy(*stratum, "band")
         .count()
         .withColumns(

@@ -23,8 +23,8 @@ from claimworks.session import run_together
 from claimworks.sources import storage
 from claimworks.sources.tables import TableFolder, Tables
 
-_BYTES_PER_BUCKET = 1 << 30
-_MIN_BUCKETS, _MAX_BUCKETS = 2, 65_536
+_SMALLEST_BUCKET, _LARGEST_BUCKET = 2 << 20, 1 << 30
+_MAX_BUCKETS = 65_536
 
 # The amount that each table's control total sums.
 _CONTROL_AMOUNTS = {
@@ -36,9 +36,10 @@ _CONTROL_AMOUNTS = {
 
 
 def suggest_buckets(tables: TableFolder) -> int:
-    """The power of two that gives the largest fact table up to about 1 GiB per bucket."""
-    largest = storage.size_in_bytes(tables.spark, tables.path(schema.CLAIM_LINES.name))
-    needed = max(math.ceil(largest / _BYTES_PER_BUCKET), _MIN_BUCKETS)
+    """A power of two: a bucket per core, as long as one holds from 2 MiB to 1 GiB of lines."""
+    size = storage.size_in_bytes(tables.spark, tables.path(schema.CLAIM_LINES.name))
+    per_core = min(tables.spark.sparkContext.defaultParallelism, size / _SMALLEST_BUCKET)
+    needed = math.ceil(max(per_core, size / _LARGEST_BUCKET, 2))
     return min(1 << (needed - 1).bit_length(), _MAX_BUCKETS)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimworks.functions.money import MONEY, total_or_zero
 from claimworks.operators.cash import book_payments
 from claimworks.operators.rows import union_all
-from claimworks.sources.storage import checkpoint, exists, join_path
+from claimworks.sources.storage import checkpoint, exists, join_path, no_rows
 
 _CLOSED, _LATE, _RESTATED = "closed_cash", "late_payments", "monthly_cash"
 _COLUMNS = {
@@ -72,9 +72,10 @@ class MonthlyCash:
         self._write(restated, _RESTATED, "overwrite")
 
     def _read(self, name: str) -> DataFrame:
-        path = join_path(self.folder, name)
-        reader = self.spark.read.schema(f"{_COLUMNS[name]}, payment_month date")
-        return reader.parquet(path) if exists(self.spark, path) else reader.parquet()
+        path, ddl = join_path(self.folder, name), f"{_COLUMNS[name]}, payment_month date"
+        if not exists(self.spark, path):
+            return no_rows(self.spark, ddl)
+        return self.spark.read.schema(ddl).parquet(path)
 
     def _write(self, rows: DataFrame, name: str, mode: str) -> None:
         rows.hint("rebalance", "payment_month").write.option(

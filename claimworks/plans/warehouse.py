@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from claimworks import schema
 from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar
+from claimworks.functions.parsing import readable_sql
 from claimworks.operators.days import date_dimension
 from claimworks.operators.conform import UNREADABLE, conform_table, match_columns
 from claimworks.operators.constraints import column_rules
@@ -51,8 +52,7 @@ def load_warehouse(
     catalog's `dim` and `fact` databases, after `catalog_prefix`.
     """
     loaded_at = loaded_at or datetime.now(UTC)
-    opened = run_together(spark, (partial(_open, spark, extracts, t) for t in schema.WAREHOUSE_TABLES))
-    raw = dict(zip(schema.WAREHOUSE_TABLES, opened))
+    raw = _open_extracts(spark, extracts)
     warehouse = Warehouse(spark, storage.qualified(spark, target))
 
     with storage.temporary_folder(spark, "warehouse-load") as scratch:
@@ -60,13 +60,14 @@ def load_warehouse(
         staged = {"calendar": days.selectExpr("*", "1L AS copies", "'' AS reasons")}
 
         def stage(table: Table) -> tuple[str, DataFrame]:
-            rows = _validate(raw[table], table, staged, calendar, loaded_at)
-            return table.name, _refuse_clashes(storage.store(rows, scratch, table.name), table, scratch)
+            rows = _validate(raw[table.name], table, staged, calendar, loaded_at)
+            stored = storage.store(rows, scratch, table.name)
+            return table.name, _refuse_clashes(stored, table, scratch)
 
         for tier in schema.parents_first(schema.WAREHOUSE_TABLES):
             staged.update(run_together(spark, (partial(stage, table) for table in tier)))
 
-        refused = union_all(_refused(staged[table.name], table) for table in raw)
+        refused = union_all(_refused(staged[table.name], table) for table in schema.WAREHOUSE_TABLES)
         run_together(
             spark,
             [
@@ -77,18 +78,41 @@ def load_warehouse(
         return storage.store(_summary(staged, warehouse), target, LOAD_SUMMARY)
 
 
-def _open(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """The declared columns that a table's extract has, as text."""
+def _open_extracts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """For each warehouse table, the declared columns that its extract has, as text."""
+    sources = {table.name: table for table in schema.WAREHOUSE_TABLES}
+    has_code_lists = find_extract(spark, folder, "medical_codes") is None
+    if has_code_lists:
+        sources.update(dict.fromkeys(CODE_EXTRACTS, sources.pop("medical_codes")))
 
-    def read(name: str) -> DataFrame:
-        return match_columns(read_extract(spark, folder, name), table)
+    def read(name: str) -> tuple[str, DataFrame]:
+        return name, match_columns(read_extract(spark, folder, name), sources[name])
 
-    if table is schema.MEDICAL_CODES and not find_extract(spark, folder, table.name):
-        return union_all(
-            read(name).withColumn("code_system", F.lit(system))
-            for name, system in CODE_EXTRACTS.items()
-        )
-    return read(table.name)
+    raw = dict(run_together(spark, (partial(read, name) for name in sources)))
+    return _merge_code_lists(raw) if has_code_lists else raw
+
+
+def _merge_code_lists(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Make `medical_codes` from separate lists of procedures and diagnoses.
+
+    If the two lists use the same keys, the diagnoses are moved to follow the procedures, both in
+    their list and on the claim lines.
+    """
+    merged = dict(raw)
+    procedures, diagnoses = (
+        merged.pop(name).withColumn("code_system", F.lit(system))
+        for name, system in CODE_EXTRACTS.items()
+    )
+    if not procedures.join(diagnoses, "code_key", "left_semi").isEmpty():
+        (shift,) = procedures.selectExpr(f"max({readable_sql('code_key', 'bigint')})").first()
+
+        def moved(rows: DataFrame, key: str) -> DataFrame:
+            shifted = (F.expr(readable_sql(key, "bigint")) + shift).cast("string")
+            return rows.withColumn(key, F.coalesce(shifted, key))
+
+        diagnoses = moved(diagnoses, "code_key")
+        merged["claim_lines"] = moved(merged["claim_lines"], "diagnosis_code_key")
+    return {**merged, "medical_codes": union_all([procedures, diagnoses])}
 
 
 def _validate(
@@ -104,7 +128,7 @@ def _validate(
         .count()
         .selectExpr("*", "count AS copies", f"struct({', '.join(raw.columns)}) AS raw")
     )
-    rows = conform_table(distinct, table, loaded_at, keep=["copies", "raw"])
+    rows = conform_table(distinct, table, loaded_at, keep=["copies", "raw"], float_noise=True)
     tests = {
         f"{field.name}:{rule}": test for field in table.fields for rule, test in column_rules(field)
     }

@@ -14,6 +14,7 @@ from claimworks.operators import (
     payers,
     providers,
     receivables,
+    revenue,
     sampling,
 )
 from claimworks.sources.storage import scratch_folder, store
@@ -160,3 +161,27 @@ def approx_distinct_patients(
     sketches = patients.patient_sketches(*read_tables(spark, folder, "claims", "payers"), calendar)
     stored = store(sketches, output or scratch_folder(spark, "patients"), "patient_sketches")
     return patients.estimate_patients(stored.cube("payer_key", "service_month"))
+
+
+def payer_fee_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """What each payer really allows for each procedure."""
+    return payers.payer_fee_schedule(*read_tables(spark, folder, "claim_lines", "claims"))
+
+
+def revenue_waterfall(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each payer's billed total went, from write-offs to cash."""
+    return revenue.revenue_waterfall(*read_tables(spark, folder, "claims", "payers"))
+
+
+def clean_claim_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each payer's claims that needed no rework."""
+    inputs = read_tables(spark, folder, "claims", "acknowledgments", "payments", "payers")
+    return revenue.clean_claim_rate(*inputs)
+
+
+def submission_lag_by_location(
+    spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
+    """How promptly each clinic submits its claims, and what lateness does to denials."""
+    inputs = read_tables(spark, folder, "claims", "locations")
+    return revenue.submission_lag_by_location(*inputs, calendar)

@@ -18,6 +18,7 @@ from claimworks.plans import (
     maintenance,
     monthly_cash,
     publishing,
+    quality,
 )
 from claimworks.schema import CLAIMS, PATIENTS, PAYMENTS
 from claimworks.sources import extracts, jdbc
@@ -166,3 +167,14 @@ def restate_monthly_cash(spark: SparkSession, folder: str, output: str | None =
     """Store monthly cash per payer as closed, and restate it for late remittances."""
     inputs = read_tables(spark, folder, "payments", "claims")
     return monthly_cash.restate_monthly_cash(*inputs, output or scratch_folder(spark, "cash"))
+
+
+def run_quality_checks(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    calendar: Calendar = DEFAULT_CALENDAR,
+) -> DataFrame:
+    """Run the seven checks of the warehouse tables, store their findings, and count them."""
+    output = output or scratch_folder(spark, "quality")
+    return quality.run_quality_checks(spark, open_tables(spark, folder), output, calendar)

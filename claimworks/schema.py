@@ -18,7 +18,7 @@ class Field:
     """One column.
 
     `references` names the table whose key the column holds. An `audit` column records when the
-    row was stored or arrived; extracts leave it out.
+    row was stored or arrived; extracts leave it out. `aliases` are what other tools call the column.
     """
 
     name: str
@@ -30,6 +30,7 @@ class Field:
     references: str | None = None
     default: str | int | bool | None = None
     audit: bool = False
+    aliases: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -189,9 +190,9 @@ MEDICAL_CODES = Table(
     "medical_codes",
     "dim",
     (
-        _key("code_key"),
+        Field("code_key", "bigint", required=True, aliases=("procedure_code_key", "diagnosis_code_key")),
         _text("code_system"),
-        _text("code", 10, required=True),
+        _text("code", 10, required=True, aliases=("cpt_code", "icd10_code")),
         _text("description", 500, required=True),
         _text("category", 100, required=True),
         Field("base_charge", _LINE_MONEY),
@@ -213,7 +214,7 @@ CLAIMS = Table(
         _date_key("submission_date_key"),
         _text("transaction_type", 10, required=True, default=terms.PROFESSIONAL_CLAIM),
         _text("claim_status", 50, required=True),
-        _text("interchange_id", 30),
+        _text("interchange_id", 30, aliases=("edi_interchange_id",)),
         _text("functional_group_id", 30),
         Field("total_billed_amount", _CLAIM_MONEY),
         Field("total_allowed_amount", _CLAIM_MONEY),

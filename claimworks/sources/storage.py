@@ -92,7 +92,7 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and cut their lineage. Suits narrow rows that are read whole."""
+    """Compute `rows` now and cut their lineage."""
     _shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -104,6 +104,6 @@ def store(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Like `checkpoint`, but as Parquet: readers prune columns and Spark knows the true size."""
-    return store(rows, scratch_folder(rows.sparkSession, label), "rows")
+def no_rows(spark: SparkSession, ddl: str) -> DataFrame:
+    """An empty frame that stands in for a table that has not been written yet."""
+    return spark.range(0).selectExpr(f"CAST(NULL AS STRUCT<{ddl}>) AS row").select("row.*")

@@ -7,11 +7,14 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from claimworks import schema
+from claimworks.session import shuffle_partitions
 from claimworks.sources.storage import exists, join_path
 
 # What operators on the whole star take. A plain dict of DataFrames will do.
 Tables = Mapping[str, DataFrame]
 
+_BATCH_BYTES_PER_PARTITION = 128 << 20
+
 
 class TableFolder(Mapping[str, DataFrame]):
     """A folder that holds each table as `<name>.parquet`, be that one file or a folder of them.
@@ -40,12 +43,19 @@ class TableFolder(Mapping[str, DataFrame]):
         return sum(1 for _ in self)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of its files, including those that are added later."""
+        """The table as a stream of its files, including those that are added later.
+
+        Batches are limited by `files_per_batch`, or else by size, so that catching up with a long
+        history saves its progress as it goes.
+        """
         if name not in self:
             raise FileNotFoundError(self.path(name))
         reader = self.spark.readStream.schema(schema.TABLES[name].ddl)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            batch_bytes = shuffle_partitions(self.spark) * _BATCH_BYTES_PER_PARTITION
+            reader = reader.option("maxBytesPerTrigger", batch_bytes)
         # By default a file is skipped if it is a week older than the newest one seen.
         reader = reader.option("maxFileAge", "36500d")
         # A stream takes a folder or a pattern. This pattern matches a single file as well.

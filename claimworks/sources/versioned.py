@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimworks.sources.storage import join_path, list_names, touch
+from claimworks.sources.storage import join_path, list_names, no_rows, touch
 
 _COMMITS = "_commits"
 _CHANGES, _WHOLE = "changes", "whole"
@@ -38,9 +38,11 @@ class VersionedTable:
     def read(self) -> DataFrame:
         """The newest row of every key."""
         live = self._live()
+        if not live:
+            return no_rows(self.spark, self.ddl)
         reader = self.spark.read.schema(self.ddl)
-        if len(live) <= 1:
-            return reader.parquet(*(join_path(self.path, name) for name in live))
+        if len(live) == 1:
+            return reader.parquet(join_path(self.path, live[0]))
         versions = [
             reader.parquet(join_path(self.path, name)).withColumn("_version", F.lit(_number(name)))
             for name in live

@@ -9,6 +9,7 @@ from claimworks import cli, schema
 from claimworks.functions.dates import Calendar
 from claimworks.operators import posting, reports
 from claimworks.operators.cash import book_payments
+from claimworks.operators.star import star_view
 from claimworks.plans import cycle, export, intake, layout, maintenance
 from claimworks.plans.monthly_cash import MonthlyCash
 from claimworks.plans.warehouse import load_warehouse
@@ -78,23 +79,29 @@ def test_refused_rows_are_quarantined_with_their_reasons(spark, tmp_path):
     assert values(spark.table("fact.claims"), "claim_key") == [(1,), (4,)]
 
 
-def test_a_single_file_from_another_tool_loads_by_its_header(spark, tmp_path):
+def test_files_from_another_tool_load_by_their_names_and_headers(spark, tmp_path):
     folder, target = tmp_path / "extracts", tmp_path / "star"
     for name, rows in clean_star(spark).items():
-        if name != "claim_lines":
+        if name not in ("claim_lines", "medical_codes"):
             write_extract(rows, schema.TABLES[name], str(folder))
-    # The garbled amount is made up for the test.
-    (folder / "claim_lines.csv").write_bytes(
-        b"\xef\xbb\xbfClaimKey,ClaimLineKey,LineNumber,ProcedureCodeKey,DiagnosisCodeKey,"
-        b"ServiceDateKey,Note,ChargeAmount\r\n"
-        b"1,1,1,1,2,20240301,x,99.5\r\n"
-        b"1,2,2,1,2,20240301,y,$88.00\r\n"
-    )
+    # The codes and the garbled amount are made up for the test.
+    foreign_files = {
+        "Dim.ProcedureCodes.csv": ["ProcedureCodeKey,CPT Code,Description,Category", "1,001,a,b"],
+        "diagnosis-code.csv": ["DiagnosisCodeKey,ICD-10 Code,Description,Category", "1,X1,c,d"],
+        "FactClaimLine.CSV": [
+            "ClaimKey,ClaimLineKey,Note,ChargeAmount,ServiceDateKey,LineNumber,"
+            "ProcedureCodeKey,DiagnosisCodeKey",
+            "1,1,x,99.49999999999999,20240301,1,1,1",
+            "1,2,y,$88.00,20240301,2,1,1",
+        ],
+    }
+    for name, lines in foreign_files.items():
+        (folder / name).write_text("\n".join(lines), encoding="utf-8-sig", newline="\r\n")
     load_warehouse(spark, str(folder), str(target), loaded_at=datetime(2026, 2, 1))
 
     loaded = open_tables(spark, str(target))
-    assert values(loaded["claim_lines"], "claim_line_key", "units", "charge_amount") == [(1, 1, "99.50")]
-    assert values(loaded["claims"], "created_at") == [("2026-02-01 00:00:00",)]
+    shown = ["units", "charge_amount", "procedure_code", "diagnosis_code", "created_at"]
+    assert values(star_view(loaded, "claim_lines", shown)) == [(1, 1, "99.50", "001", "X1", "2026-02-01 00:00:00")]
     refused = parquet(spark, target / "quarantine").first()
     assert refused.reasons == ["charge_amount:unreadable"] and "$88.00" in refused.row_json
 
@@ -159,6 +166,16 @@ def test_the_cycle_runs_on_empty_tables(spark, empty):
     assert values(journal.where("item = 'claims'"), "step", "row_count") == [("bill", 0), ("load", 0)]
 
 
+def test_the_quality_run_counts_and_stores_what_each_check_finds(spark, rough, tmp_path):
+    summary = jobs.run_quality_checks(spark, rough, str(tmp_path))
+    totals = values(summary.groupBy("check_name").sum("finding_count"))
+    assert len(totals) == 7
+    for check, total in totals:
+        findings = parquet(spark, tmp_path / check)
+        assert findings.count() == total
+        assert_matches_sql(findings, expected_sql(check), rough)
+
+
 def test_intake_loses_no_record(spark, rough, tmp_path):
     records = open_tables(spark, rough)["extract_records"]
     conformed = intake.conform_records(records, schema.CLAIMS, datetime(2026, 1, 1), str(tmp_path))

@@ -42,7 +42,6 @@ def test_no_python_no_cross_join_and_no_unpartitioned_window(spark, rough, name)
         ("check_references", "claim_key"),
         ("check_specialty_codes", "claim_key"),
         ("top_denied_procedures", "claim_key"),
-        ("payment_speed_by_payer", "claim_key"),
         ("payment_lag_triangle", "claim_key"),
         ("remittance_deposits", "claim_key"),
         ("acknowledgment_turnaround", "claim_key"),
