@@ -87,14 +87,17 @@ def _claim_ages(
     weeks: int,
     calendar: Calendar,
 ) -> DataFrame:
-    """Per payer and age in weeks: bills `answered` at that age, their `cash`, and bills `open` at it.
+    """Per payer and age in weeks: the bills `answered` then, their `cash`, and those `open` now.
 
     There is a row for every age. Negative ages stand for the claims of the coming weeks.
     """
     answers = (
         drop_copies(payments.where(F.col("payment_date") < first_week), PAYMENTS)
         .groupBy("claim_key")
-        .agg(*named(answer_week=_week_of(F.min("payment_date"), first_week), cash=F.sum("paid_amount")))
+        .agg(
+            _week_of(F.min("payment_date"), first_week).alias("answer_week"),
+            F.sum("paid_amount").alias("cash"),
+        )
     )
     billed, is_open = F.col("total_billed_amount"), F.isnull("answer_week")
     age = F.greatest(F.coalesce("answer_week", F.lit(-1)) - F.col("sent_week"), F.lit(0))

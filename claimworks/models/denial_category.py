@@ -49,11 +49,12 @@ def predict_denial_category(
     by_frequency = assign_keys(
         earlier.groupBy("denial_category").count(), [F.desc("count"), "denial_category"], "place"
     )
-    categories = store(
-        by_frequency.selectExpr("denial_category", "double(place - 1) AS label"), output, "categories"
-    )
+    labelled = by_frequency.selectExpr("denial_category", "double(place - 1) AS label")
+    categories = store(labelled, output, "categories")
     if categories.isEmpty():
-        scored = later.selectExpr("*", "string(NULL) AS predicted_category", "double(NULL) AS confidence")
+        scored = later.selectExpr(
+            "*", "string(NULL) AS predicted_category", "double(NULL) AS confidence"
+        )
     else:
         examples = (
             earlier.join(categories, "denial_category")
@@ -81,7 +82,9 @@ def predict_denial_category(
     return ModelRun(stored.select(*result), report(metrics, output))
 
 
-def score_denial_category(model: PipelineModel, categories: DataFrame, facts: DataFrame) -> DataFrame:
+def score_denial_category(
+    model: PipelineModel, categories: DataFrame, facts: DataFrame
+) -> DataFrame:
     """Add `predicted_category` and its probability, `confidence`, to `submission_facts`."""
     names = categories.select(*named(prediction="label", predicted_category="denial_category"))
     confidence = F.round(F.array_max(vector_to_array(F.col("probability"))), 6)

@@ -68,22 +68,22 @@ def area_under_roc(scored: DataFrame, probability: str, label: str) -> DataFrame
 
     Rows are counted per probability to four places, so the curve has at most 10,001 points.
     """
+    points = F.sort_array(F.collect_list(F.struct("score", "positives", "negatives")))
     curve = (
         scored.groupBy(F.round(probability, 4).alias("score"))
         .agg(*named(positives=F.sum(label), negatives=F.sum(1 - F.col(label))))
-        .agg(
-            F.sort_array(F.collect_list(F.struct("score", "positives", "negatives"))).alias("points"),
-            *named(positives=F.sum("positives"), negatives=F.sum("negatives")),
-        )
+        .agg(*named(points=points, positives=F.sum("positives"), negatives=F.sum("negatives")))
     )
 
     def climb(tally: Column, point: Column) -> Column:
         wins = point["positives"] * (tally["below"] + point["negatives"] / 2)
-        return F.struct(*named(below=tally["below"] + point["negatives"], wins=tally["wins"] + wins))
+        below = tally["below"] + point["negatives"]
+        return F.struct(*named(below=below, wins=tally["wins"] + wins))
 
     start = F.struct(*named(below=F.lit(0.0), wins=F.lit(0.0)))
+    all_wins = F.aggregate("points", start, climb)["wins"]
     positives, negatives = F.col("positives"), F.col("negatives")
     return curve.select(
         (positives + negatives).cast("bigint").alias("judged_rows"),
-        ratio(F.aggregate("points", start, climb)["wins"], positives * negatives).alias("area_under_roc"),
+        ratio(all_wins, positives * negatives).alias("area_under_roc"),
     )

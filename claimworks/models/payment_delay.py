@@ -43,10 +43,14 @@ def predict_days_to_payment(
     facts = submission_facts(claims, payers, providers, calendar)
 
     def with_facts(selected: DataFrame) -> DataFrame:
-        timed = drop_copies(selected, PAYMENTS).select("payment_key", "claim_key", "days_to_payment")
+        timed = drop_copies(selected, PAYMENTS).select(
+            "payment_key", "claim_key", "days_to_payment"
+        )
         return timed.join(facts, "claim_key")
 
-    earlier = with_facts(payments.where((F.col("payment_date") < cutoff) & (F.col("days_to_payment") >= 0)))
+    earlier = with_facts(
+        payments.where((F.col("payment_date") < cutoff) & (F.col("days_to_payment") >= 0))
+    )
     delays = checkpoint(earlier.groupBy(_delay_tokens().alias("tokens"), "days_to_payment").count())
     examples = delays.groupBy("tokens").agg(
         (F.sum(F.log1p("days_to_payment") * F.col("count")) / F.sum("count")).alias("label"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimworks.functions.columns import named
@@ -80,5 +80,7 @@ def _cluster(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
         .sortWithinPartitions("provider_key")
         .withColumn("features", array_to_vector(F.col("profile")))
     )
-    k_means = KMeans(k=segments, seed=seed, tol=0.0, maxIter=_MAX_ITERATIONS, predictionCol="segment")
+    k_means = KMeans(
+        k=segments, seed=seed, tol=0.0, maxIter=_MAX_ITERATIONS, predictionCol="segment"
+    )
     return k_means.fit(points).transform(points)

@@ -27,7 +27,9 @@ class ModelRun:
     metrics: DataFrame
 
 
-def fit_and_save(examples: DataFrame, estimator: Estimator, penalty: float, output: str) -> PipelineModel:
+def fit_and_save(
+    examples: DataFrame, estimator: Estimator, penalty: float, output: str
+) -> PipelineModel:
     """Fit `(tokens, label, weight)` rows, save `<output>/model`, and return the saved copy.
 
     Callers merge equal examples into weights, so the passes of the optimizer run over combinations

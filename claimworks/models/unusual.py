@@ -91,7 +91,9 @@ def score_claims(
             "specialty", f"value AS {aspect}", f"surprise AS {name}"
         )
         lines = lines.join(learned, ["specialty", aspect], "left")
-    per_claim = lines.groupBy("claim_key").agg(*(F.max(name).alias(name) for name in surprises.values()))
+    per_claim = lines.groupBy("claim_key").agg(
+        *(F.max(name).alias(name) for name in surprises.values())
+    )
 
     score = F.round(sum(map(F.col, surprises.values())), 6)
     greatest = F.greatest(

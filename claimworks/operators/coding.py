@@ -80,7 +80,9 @@ def _frequent_sets(baskets: DataFrame, threshold: int, max_size: int) -> list[Da
     return levels
 
 
-def frequent_code_pairs(claim_lines: DataFrame, min_share: Fraction = Fraction(1, 1000)) -> DataFrame:
+def frequent_code_pairs(
+    claim_lines: DataFrame, min_share: Fraction = Fraction(1, 1000)
+) -> DataFrame:
     """The pairs of procedure and diagnosis on at least `min_share` of the lines as delivered.
 
     The code list bounds the number of pairs, so counting them inside each task takes one pass and

@@ -20,7 +20,9 @@ def patient_coverage_history(versions: DataFrame) -> DataFrame:
     """
     coverage = F.struct(F.col("primary_payer_key").alias("payer_key"), "insurance_member_id")
     states = latest_per_key(
-        versions.select("patient_key", "record_key", *named(valid_from="exported_at", cover=coverage)),
+        versions.select(
+            "patient_key", "record_key", *named(valid_from="exported_at", cover=coverage)
+        ),
         ["patient_key", "valid_from"],
         ["record_key"],
     )

@@ -79,7 +79,9 @@ def similar_patients(patients: DataFrame, crowded_above: int = 128) -> DataFrame
         ).withColumn("tiles", F.ceil(F.col("copies") / _NAMESAKES_PER_TILE))
     )
     names = members.where("patient_key = name_key").withColumn("id", F.struct("name_key", "tiles"))
-    namesakes = names.where("copies > 1").selectExpr("id AS one", "id AS other", "0 AS edit_distance")
+    namesakes = names.where("copies > 1").selectExpr(
+        "id AS one", "id AS other", "0 AS edit_distance"
+    )
     return _patient_pairs(_close_names(names, crowded_above).unionByName(namesakes), members)
 
 
@@ -89,12 +91,12 @@ def _close_names(names: DataFrame, crowded_above: int) -> DataFrame:
     names = names.join(broadcast_if_small(checkpoint(crowds)), "date_of_birth")
     shorter = _signed(names, as_longer=False).toDF("signature", "one", "born", "one_name")
     longer = _signed(names, as_longer=True).toDF("signature", "other", "born", "other_name")
+    # Beyond the limit this stops early and gives -1.
+    distance = F.levenshtein("one_name", "other_name", MAX_EDITS)
     return (
         shorter.join(longer, ["signature", "born"])
         .where("length(one_name) < length(other_name) OR one.name_key < other.name_key")
-        .select(
-            "one", "other", F.levenshtein("one_name", "other_name", MAX_EDITS).alias("edit_distance")
-        )
+        .select("one", "other", distance.alias("edit_distance"))
         .where("edit_distance > 0")
         .distinct()
     )

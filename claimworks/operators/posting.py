@@ -111,7 +111,7 @@ def post_remittances(claims: DataFrame, payments: DataFrame) -> DataFrame:
 
 def unmatched_payments(payments: DataFrame, claims: DataFrame) -> DataFrame:
     """The payments that name no claim, or one that is not known; each once."""
-    return drop_copies(payments.join(claims.select("claim_key"), "claim_key", "left_anti"), PAYMENTS)
+    return drop_copies(payments.join(claims, "claim_key", "left_anti"), PAYMENTS)
 
 
 def as_merge_base(claims: DataFrame) -> DataFrame:

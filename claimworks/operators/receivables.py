@@ -100,7 +100,9 @@ def daily_receivables(
             *named(
                 open_claims=F.coalesce(F.sum("claims").over(so_far), F.lit(0)),
                 open_billed=balance,
-                days_in_receivables=ratio(balance * billing_days, F.sum("newly_billed").over(recent)),
+                days_in_receivables=ratio(
+                    balance * billing_days, F.sum("newly_billed").over(recent)
+                ),
             ),
         )
     )

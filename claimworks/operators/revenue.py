@@ -83,7 +83,7 @@ def submission_lag_by_location(
     calendar: Calendar = DEFAULT_CALENDAR,
     target_days: int = 7,
 ) -> DataFrame:
-    """How long each clinic takes to submit its claims, and how much more often late ones are denied.
+    """How long each clinic takes to submit its claims, and how often late ones are denied.
 
     A claim is late if it was submitted more than `target_days` after the service. Denial rates are
     over adjudicated claims. Claims with unusable dates, or dates out of order, are left out.

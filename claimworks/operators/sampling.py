@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimworks.functions.ratios import ratio
 from claimworks.functions.status import is_paid
 from claimworks.operators.rows import broadcast_if_small
 from claimworks.sources.storage import checkpoint
@@ -55,7 +56,5 @@ def claim_audit_sample(
         tickets.join(broadcast_if_small(winning_bands), [*stratum, "band"])
         .withColumn("place", F.col("ahead") + F.row_number().over(in_band))
         .where("place <= quota")
-        .select(
-            "claim_key", *stratum, size, (size / F.col("quota").cast("double")).alias("sample_weight")
-        )
+        .select("claim_key", *stratum, size, ratio(size, "quota").alias("sample_weight"))
     )

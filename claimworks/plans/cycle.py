@@ -46,7 +46,9 @@ def run_billing_cycle(
         )
 
     def load() -> DataFrame:
-        summary = load_warehouse(spark, extracts, warehouse, calendar, catalog_prefix=catalog_prefix)
+        summary = load_warehouse(
+            spark, extracts, warehouse, calendar, catalog_prefix=catalog_prefix
+        )
         return summary.select("table_name", "row_count", "quarantined_rows")
 
     def publish() -> DataFrame:
@@ -60,5 +62,6 @@ def run_billing_cycle(
     for number, (name, step) in enumerate(steps.items(), start=1):
         if number >= journal.next_version():
             entries = step().toDF("item", "row_count", "refused_rows")
-            journal.upsert(entries.selectExpr(f"{number} AS step_number", f"'{name}' AS step", "*"), number)
+            labelled = entries.selectExpr(f"{number} AS step_number", f"'{name}' AS step", "*")
+            journal.upsert(labelled, version=number)
     return journal.read()

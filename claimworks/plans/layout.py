@@ -51,7 +51,7 @@ def layout_facts(
     database: str = "fact_layout",
     calendar: Calendar = DEFAULT_CALENDAR,
 ) -> None:
-    """Store the four facts, each row once, in `output` and as tables of the catalog's `database`."""
+    """Store the four facts, each row once, in `output` and in the catalog's `database`."""
     storage.create_database(spark, database, output)
 
     def write(

@@ -8,7 +8,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from claimworks.functions.columns import named
 from claimworks.operators import coverage, posting
@@ -27,7 +26,9 @@ def merge_claim_changes(claims: DataFrame, extract_records: DataFrame, output: s
     version until the new one is complete. Unusable records collect in `<output>/quarantine`.
     """
     spark = claims.sparkSession
-    merged = VersionedTable(spark, join_path(output, "claims"), posting.MERGED_CLAIMS_DDL, ["claim_key"])
+    merged = VersionedTable(
+        spark, join_path(output, "claims"), posting.MERGED_CLAIMS_DDL, ["claim_key"]
+    )
     quarantine = VersionedTable(
         spark, join_path(output, QUARANTINE), records.UNUSABLE_DDL, ["record_key"]
     )
@@ -70,8 +71,10 @@ def post_remittances(claims: DataFrame, payments: DataFrame, output: str) -> Dat
 def refresh_claim_status(
     claims: DataFrame, acknowledgments: DataFrame, payments: DataFrame, output: str
 ) -> DataFrame:
-    """Write `<output>/claims` with derived statuses, and return the claims that were out of date."""
-    resolved = store(posting.resolve_claim_status(claims, acknowledgments, payments), output, "claims")
+    """Write `<output>/claims` with derived statuses, and return those that were out of date."""
+    resolved = store(
+        posting.resolve_claim_status(claims, acknowledgments, payments), output, "claims"
+    )
     return resolved.where("claim_status IS DISTINCT FROM previous_status").select(
         "claim_key", "previous_status", "claim_status", "claim_status_code"
     )

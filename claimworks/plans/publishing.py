@@ -42,6 +42,8 @@ def publish_reports(
     )
 
 
-def refresh_dashboard(tables: Tables, output: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+def refresh_dashboard(
+    tables: Tables, output: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
     """Replace `<output>/dashboard` with the measures for every slice that the dashboard offers."""
     return store(dashboard_cube(tables, calendar), output, "dashboard")

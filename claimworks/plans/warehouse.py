@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from claimworks import schema
 from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar
 from claimworks.functions.parsing import readable_sql
-from claimworks.operators.days import date_dimension
 from claimworks.operators.conform import UNREADABLE, conform_table, match_columns
 from claimworks.operators.constraints import column_rules
+from claimworks.operators.days import date_dimension
 from claimworks.operators.rows import union_all
 from claimworks.operators.skew import with_group_leader
 from claimworks.plans.intake import QUARANTINE
@@ -67,7 +67,9 @@ def load_warehouse(
         for tier in schema.parents_first(schema.WAREHOUSE_TABLES):
             staged.update(run_together(spark, (partial(stage, table) for table in tier)))
 
-        refused = union_all(_refused(staged[table.name], table) for table in schema.WAREHOUSE_TABLES)
+        refused = union_all(
+            _refused(staged[table.name], table) for table in schema.WAREHOUSE_TABLES
+        )
         run_together(
             spark,
             [

@@ -62,7 +62,9 @@ def write_extract(
     return conform.conform_table(text, PATIENTS, DEFAULT_LOAD_TIME).drop(conform.UNREADABLE)
 
 
-def write_jdbc(spark: SparkSession, folder: str, database: jdbc.Database | None = None) -> DataFrame:
+def write_jdbc(
+    spark: SparkSession, folder: str, database: jdbc.Database | None = None
+) -> DataFrame:
     """Load the payments into a database, by default one in this process, and read them back."""
     database = database or jdbc.embedded_database(spark)
     return export.export_to_database(open_tables(spark, folder), database, [PAYMENTS])["payments"]

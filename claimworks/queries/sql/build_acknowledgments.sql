@@ -1,9 +1,12 @@
 -- with: visits, dated
-WITH answers(encounter_key, outcome, code, transaction_type, acknowledgment_date, control_number) AS (
+WITH answers(
+    encounter_key, outcome, code, transaction_type, acknowledgment_date, control_number
+) AS (
     SELECT encounter_key, outcome, rejection_reason_code, '999', ack999_date, ack999_control_number
     FROM dated
     UNION ALL
-    SELECT encounter_key, outcome, rejection_reason_code, '277CA', ack277_date, ack277_control_number
+    SELECT encounter_key, outcome, rejection_reason_code, '277CA', ack277_date,
+           ack277_control_number
     FROM dated
     WHERE outcome IS DISTINCT FROM '999 Rejected'
 ),

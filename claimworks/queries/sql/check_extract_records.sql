@@ -48,7 +48,8 @@ judged AS (
                 WHEN kind = 'bigint' AND integers[place] IS NULL
                   OR kind = 'int' AND TRY_CAST(integers[place] AS INTEGER) IS NULL
                   OR kind = 'amount' AND amounts[place] IS NULL
-                  OR kind = 'date' AND TRY_CAST(raw_value AS DATE)::VARCHAR IS DISTINCT FROM raw_value
+                  OR kind = 'date'
+                     AND TRY_CAST(raw_value AS DATE)::VARCHAR IS DISTINCT FROM raw_value
                 THEN 'unreadable'
            END AS rule_name
     FROM checked JOIN declared USING (extract_name)

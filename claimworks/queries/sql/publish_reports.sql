@@ -10,7 +10,8 @@ WITH sizes(names, row_count) AS (
     SELECT ['claim_values_by_payer', 'denial_rate_by_payer'], count(*)
     FROM payers SEMI JOIN claims USING (payer_key)
     UNION ALL
-    SELECT ['claim_values_by_provider'], count(*) FROM providers SEMI JOIN claims USING (provider_key)
+    SELECT ['claim_values_by_provider'], count(*)
+    FROM providers SEMI JOIN claims USING (provider_key)
     UNION ALL
     SELECT ['denial_rate_by_specialty'], count(DISTINCT [specialty])
     FROM providers SEMI JOIN claims USING (provider_key)

@@ -22,7 +22,12 @@ def stream_claim_upserts(
     await_all(claims.start_claim_upserts(tables.stream("extract_records"), output, interval))
     current = claims.current_claims(spark, output).read()
     return current.select(
-        "claim_key", "record_key", "exported_at", "claim_status", "total_paid_amount", "version_count"
+        "claim_key",
+        "record_key",
+        "exported_at",
+        "claim_status",
+        "total_paid_amount",
+        "version_count",
     )
 
 
@@ -51,7 +56,8 @@ def stream_daily_cash(
 ) -> DataFrame:
     """Cash and denials per day and payer."""
     tables, output = open_tables(spark, folder), output or scratch_folder(spark, "stream")
-    await_all(payers.start_daily_cash(tables.stream("payments"), tables["claims"], output, interval))
+    inputs = tables.stream("payments"), tables["claims"]
+    await_all(payers.start_daily_cash(*inputs, output, interval))
     return payers.daily_cash(spark, output).read()
 
 

@@ -18,7 +18,8 @@ class Field:
     """One column.
 
     `references` names the table whose key the column holds. An `audit` column records when the
-    row was stored or arrived; extracts leave it out. `aliases` are what other tools call the column.
+    row was stored or arrived; extracts leave it out. `aliases` are what other tools call the
+    column.
     """
 
     name: str
@@ -190,7 +191,12 @@ MEDICAL_CODES = Table(
     "medical_codes",
     "dim",
     (
-        Field("code_key", "bigint", required=True, aliases=("procedure_code_key", "diagnosis_code_key")),
+        Field(
+            "code_key",
+            "bigint",
+            required=True,
+            aliases=("procedure_code_key", "diagnosis_code_key"),
+        ),
         _text("code_system"),
         _text("code", 10, required=True, aliases=("cpt_code", "icd10_code")),
         _text("description", 500, required=True),

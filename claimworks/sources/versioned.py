@@ -7,9 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimworks.sources.storage import join_path, list_names, no_rows, touch
+from claimworks.sources.storage import exists, join_path, list_names, no_rows, touch
 
-_COMMITS = "_commits"
+_MARKER = "_COMMITTED"
 _CHANGES, _WHOLE = "changes", "whole"
 
 
@@ -33,7 +33,7 @@ class VersionedTable:
 
     def next_version(self) -> int:
         """The number after that of the newest committed version; 0 for a table never written."""
-        return max(map(_number, self._commits()), default=-1) + 1
+        return max(map(_number, self._live()), default=-1) + 1
 
     def read(self) -> DataFrame:
         """The newest row of every key."""
@@ -69,9 +69,9 @@ class VersionedTable:
             self._commit(self.read(), version, _WHOLE)
 
     def superseded(self) -> list[str]:
-        """The folders of committed versions that new readers no longer need."""
-        live = set(self._live())
-        return [join_path(self.path, name) for name in self._commits() if name not in live]
+        """The folders of older versions, which new readers no longer need."""
+        oldest_live = min(self._live(), default="")
+        return [join_path(self.path, name) for name in self._versions() if name < oldest_live]
 
     def _new_version(self, requested: int | None) -> int:
         earliest = self.next_version()
@@ -79,19 +79,24 @@ class VersionedTable:
             raise ValueError(f"{self.path} is already past version {requested}")
         return earliest if requested is None else requested
 
-    def _commits(self) -> list[str]:
-        return sorted(list_names(self.spark, join_path(self.path, _COMMITS)))
+    def _versions(self) -> list[str]:
+        names = list_names(self.spark, self.path)
+        return sorted(name for name in names if name.endswith((_CHANGES, _WHOLE)))
 
     def _live(self) -> list[str]:
-        """The newest whole version and the changes after it."""
-        commits = self._commits()
-        wholes = [index for index, name in enumerate(commits) if name.endswith(_WHOLE)]
-        return commits[max(wholes, default=0) :]
+        """The newest whole version and the changes after it, as far as they were committed."""
+        live = []
+        for name in reversed(self._versions()):
+            if exists(self.spark, join_path(self.path, name, _MARKER)):
+                live.insert(0, name)
+                if name.endswith(_WHOLE):
+                    break
+        return live
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         name = f"{version:012d}-{kind}"
         rows.write.parquet(join_path(self.path, name), mode="overwrite")
-        touch(self.spark, join_path(self.path, _COMMITS, name))
+        touch(self.spark, join_path(self.path, name, _MARKER))
 
 
 def _number(commit: str) -> int:

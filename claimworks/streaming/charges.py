@@ -30,7 +30,7 @@ _COLUMNS = {
 def start_encounter_charges(
     encounters: DataFrame, medical_codes: DataFrame, output: str, interval: str | None = None
 ) -> list[StreamingQuery]:
-    """Append each service of each new encounter, priced, to `<output>/charge_lines` exactly once."""
+    """Append the services of new encounters, priced, to `<output>/charge_lines` exactly once."""
     visits = encounters.select("encounter_key", "provider_key", "service_date", "services")
     lines = price_lines(service_lines(drop_copies(visits, ENCOUNTERS)), medical_codes)
     return [append_rows(lines.select(*_COLUMNS), join_path(output, _CHARGE_LINES), interval)]

@@ -33,7 +33,9 @@ def _per_claim(spark: SparkSession, output: str, name: str, ddl: str) -> Version
 def current_claims(spark: SparkSession, output: str) -> VersionedTable:
     """The table that `start_claim_upserts` keeps."""
     version = "exported_at timestamp_ntz, record_key bigint, version_count bigint"
-    return _per_claim(spark, output, "current_claims", f"{CLAIMS.without('created_at').ddl}, {version}")
+    return _per_claim(
+        spark, output, "current_claims", f"{CLAIMS.without('created_at').ddl}, {version}"
+    )
 
 
 def start_claim_upserts(

@@ -34,7 +34,9 @@ def daily_cash(spark: SparkSession, output: str) -> VersionedTable:
         "payment_date date, payer_key bigint, payment_count bigint, denial_count bigint, "
         f"total_paid {MONEY}, late_count bigint"
     )
-    return VersionedTable(spark, join_path(output, "daily_cash"), ddl, ["payment_date", "payer_key"])
+    return VersionedTable(
+        spark, join_path(output, "daily_cash"), ddl, ["payment_date", "payer_key"]
+    )
 
 
 def start_daily_cash(
@@ -83,7 +85,7 @@ def rejection_spans(spark: SparkSession, output: str) -> VersionedTable:
 def start_rejection_alerts(
     acknowledgments: DataFrame, claims: DataFrame, output: str, interval: str | None = None
 ) -> list[StreamingQuery]:
-    """Keep each payer's rejections per seven-day span, and flag spans at over twice the usual share.
+    """Keep each payer's rejections per seven-day span, and flag over twice the usual share.
 
     A span starts at every midnight. Rows are counted per day, and only those counts are copied to
     the seven spans that hold the day.
@@ -101,7 +103,9 @@ def start_rejection_alerts(
         return (
             batch.join(claims.select("claim_key", "payer_key").dropna(), "claim_key")
             .groupBy("day", "payer_key", "transaction_type")
-            .agg(F.count("*").alias("ack_count"), F.count_if("is_rejection").alias("rejected_count"))
+            .agg(
+                F.count("*").alias("ack_count"), F.count_if("is_rejection").alias("rejected_count")
+            )
             .withColumn("span_start", F.explode(span_starts))
             .drop("day")
         )

@@ -36,7 +36,7 @@ def append_rows(rows: DataFrame, path: str, interval: str | None) -> StreamingQu
 
 
 def upsert_states(states: DataFrame, table: VersionedTable, interval: str | None) -> StreamingQuery:
-    """Keep `table` equal to a streaming aggregate, writing only the keys that each batch changed."""
+    """Keep `table` equal to a streaming aggregate, writing only the keys that a batch changed."""
     writer = states.writeStream.outputMode("update").foreachBatch(_once(table, table.upsert))
     return _start(states, writer, table.path, interval)
 

@@ -1,4 +1,4 @@
-"""A tiny clean star, and awkward copies of the sample tables. All of it is made up for the tests."""
+"""A tiny clean star, and awkward copies of the sample tables. All made up for the tests."""
 
 from __future__ import annotations
 
@@ -53,13 +53,30 @@ _CODE = {"description": "A code", "category": "General"}
 CLEAN_ROWS = {
     "locations": [{"location_name": "Main", "tax_id": "00-1"}],
     "payers": [
-        {"payer_id": "00192", "payer_name": "Fund", "payer_type": "Group", "payer_category": "Private"}
+        {
+            "payer_id": "00192",
+            "payer_name": "Fund",
+            "payer_type": "Group",
+            "payer_category": "Private",
+        }
     ],
     "providers": [
-        {**_PERSON, "provider_npi": "01", "specialty": "Skin", "provider_type": "MD", "location_key": 1}
+        {
+            **_PERSON,
+            "provider_npi": "01",
+            "specialty": "Skin",
+            "provider_type": "MD",
+            "location_key": 1,
+        }
     ],
     "patients": [
-        {**_PERSON, "patient_id": "P1", "date_of_birth": "1980-05-05", "gender": "U", "primary_payer_key": 1}
+        {
+            **_PERSON,
+            "patient_id": "P1",
+            "date_of_birth": "1980-05-05",
+            "gender": "U",
+            "primary_payer_key": 1,
+        }
     ],
     "medical_codes": [
         {**_CODE, "code_system": "procedure", "code": "P1", "base_charge": 100},
@@ -133,7 +150,7 @@ def write_empty_copy(source: Path, target: Path) -> str:
 
 
 def write_rough_copy(source: Path, target: Path, seed: int = 7) -> str:
-    """A shuffled copy in several files, with nulls, odd values, hot keys, copies and 64-bit keys."""
+    """A shuffled, split copy with nulls, odd values, hot keys, copies and 64-bit keys."""
     chance = random.Random(seed)
     for name in INPUT_TABLES:
         declared = schema.TABLES[name]

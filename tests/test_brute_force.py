@@ -37,7 +37,9 @@ def test_identity_groups_follow_every_pairwise_link(spark, folder):
            WHERE a.insurance_member_id = b.insurance_member_id
               OR a.last_name = b.last_name AND a.zip_code[:5] = b.zip_code[:5]""",
     )
-    groups = components_of([key for (key,) in fetch(folder, "SELECT patient_key FROM patients")], links)
+    groups = components_of(
+        [key for (key,) in fetch(folder, "SELECT patient_key FROM patients")], links
+    )
     expected = [(key, min(group), len(group)) for key, group in groups.items()]
     assert_same_rows(values(analyses.patient_identity_groups(spark, folder)), expected)
 
@@ -126,7 +128,9 @@ def test_provider_flow_rank_matches_the_power_iteration(spark, folder):
 
 def test_page_rank_without_dead_ends_keeps_its_total(spark):
     nodes = frame(spark, "node bigint", [(1,), (2,), (3,)])
-    edges = frame(spark, "source bigint, target bigint, weight bigint", [(1, 2, 1), (2, 1, 1), (3, 1, 4)])
+    edges = frame(
+        spark, "source bigint, target bigint, weight bigint", [(1, 2, 1), (2, 1, 1), (3, 1, 4)]
+    )
     scores = dict(values(graph.page_rank(nodes, edges, iterations=3, damping=0.85)))
     assert sum(scores.values()) == pytest.approx(1)
     assert scores[3] == pytest.approx(0.05)
@@ -213,7 +217,9 @@ def test_estimated_patients_are_close_at_every_level(spark, folder):
            WHERE patient_key IS NOT NULL
            GROUP BY CUBE (payer_key, month_start) HAVING count(*) > 0""",
     )
-    estimates = {row[:3]: row[3] for row in values(analyses.approx_distinct_patients(spark, folder))}
+    estimates = {
+        row[:3]: row[3] for row in values(analyses.approx_distinct_patients(spark, folder))
+    }
     assert estimates == pytest.approx({row[:3]: row[3] for row in exact}, rel=0.03, abs=1)
 
 
@@ -235,11 +241,15 @@ def test_audit_sample_fills_every_stratum_exactly(spark, folder):
 
 
 def test_audit_sample_is_even_repeatable_and_depends_on_the_seed(spark):
-    claims = spark.range(200_001).selectExpr("id AS claim_key", "1L AS payer_key", "'Paid' AS claim_status")
+    claims = spark.range(200_001).selectExpr(
+        "id AS claim_key", "1L AS payer_key", "'Paid' AS claim_status"
+    )
     payers = table(spark, "payers", {})
 
     def draw(rows, seed):
-        return [key for (key,) in values(sampling.claim_audit_sample(rows, payers, seed), "claim_key")]
+        return [
+            key for (key,) in values(sampling.claim_audit_sample(rows, payers, seed), "claim_key")
+        ]
 
     sample = draw(claims, 42)
     assert len(sample) == 2_001

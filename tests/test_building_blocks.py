@@ -23,7 +23,9 @@ def events(spark):
 @pytest.fixture(params=["true", "false"])
 def any_partitioning(spark, request):
     """With and without small partitions being merged, so that there are one or many ranges."""
-    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": request.param}):
+    with temporary_settings(
+        spark, {"spark.sql.adaptive.coalescePartitions.enabled": request.param}
+    ):
         yield
 
 
@@ -35,7 +37,9 @@ def test_group_leader(events):
 
 
 def test_previous_value_across_periods(events):
-    expected = events.withColumn("before", F.lag("value").over(Window.partitionBy("key").orderBy("id")))
+    expected = events.withColumn(
+        "before", F.lag("value").over(Window.partitionBy("key").orderBy("id"))
+    )
     found = skew.with_previous(events, "key", F.col("day"), "id", "value", "before")
     assert values(found) == values(expected)
 
@@ -57,7 +61,9 @@ def test_keys_are_gap_free_and_in_order(events):
 @pytest.mark.usefixtures("any_partitioning")
 def test_reserved_blocks_follow_each_other(events):
     size = F.coalesce("value", F.lit(0))
-    expected = events.select("id", F.col("id") + 1, F.sum(size).over(Window.orderBy("id")) - size + 1)
+    expected = events.select(
+        "id", F.col("id") + 1, F.sum(size).over(Window.orderBy("id")) - size + 1
+    )
     reserved = keys.reserve_keys(events.repartition(7), ["id"], {"own": F.lit(1), "block": size})
     assert values(reserved, "id", "own", "block") == values(expected)
 

@@ -24,7 +24,9 @@ def ratios(t):
     return audits.check_contract_ratios(t["claims"], t["payers"], t["billing_rules"])
 
 
-unique, links, columns = constraints.check_unique, constraints.check_references, constraints.check_columns
+unique = constraints.check_unique
+links = constraints.check_references
+columns = constraints.check_columns
 
 
 @pytest.mark.parametrize("check", [unique, links, columns, reconcile, lifecycle, specialty, ratios])
@@ -42,17 +44,42 @@ def test_a_clean_star_has_no_findings(spark, check):
         (columns, "claim_lines", {"units": 256}, [("claim_lines", 1, "units", "out_of_range")]),
         (columns, "locations", {"state": "QV "}, [("locations", 1, "state", "too_long")]),
         (columns, "locations", {"state": "😀😀", "location_name": ""}, []),
-        (columns, "providers", {"provider_type": None}, [("providers", 1, "provider_type", "required")]),
+        (
+            columns,
+            "providers",
+            {"provider_type": None},
+            [("providers", 1, "provider_type", "required")],
+        ),
         (reconcile, "claim_lines", {"charge_amount": "100.01"}, []),
-        (reconcile, "claim_lines", {"charge_amount": "100.02"}, [(1, "lines_billed", "100.02", "100.00", "-0.02")]),
+        (
+            reconcile,
+            "claim_lines",
+            {"charge_amount": "100.02"},
+            [(1, "lines_billed", "100.02", "100.00", "-0.02")],
+        ),
         (reconcile, "payments", {"paid_amount": None}, [(1, "remit_paid", None, "42.00", None)]),
         (lifecycle, "acknowledgments", {"status": "Rejected"}, [(1, "ack277_count", 1)]),
         (lifecycle, "claims", {"claim_status": "Pending"}, [(1, "remittance_count", 1)]),
-        (lifecycle, "payments", {"payment_date": "2024-03-01"}, [(1, "answered_before_submission", 3)]),
-        (specialty, "claim_lines", {"procedure_code_key": 2}, [(1, "specialty_procedure", "Skin", "D1")]),
+        (
+            lifecycle,
+            "payments",
+            {"payment_date": "2024-03-01"},
+            [(1, "answered_before_submission", 3)],
+        ),
+        (
+            specialty,
+            "claim_lines",
+            {"procedure_code_key": 2},
+            [(1, "specialty_procedure", "Skin", "D1")],
+        ),
         (specialty, "billing_rules", {"item": "not a listed code"}, []),
         (ratios, "claims", {"total_allowed_amount": "60.01"}, []),
-        (ratios, "claims", {"total_allowed_amount": "60.02"}, [(1, "allowed_ratio", "60.02", "40.000000", "60.000000")]),
+        (
+            ratios,
+            "claims",
+            {"total_allowed_amount": "60.02"},
+            [(1, "allowed_ratio", "60.02", "40.000000", "60.000000")],
+        ),
     ],
 )
 def test_planted_fault(spark, check, name, fault, expected):

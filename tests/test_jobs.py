@@ -31,10 +31,16 @@ def test_billing_accounts_for_every_encounter_and_a_rerun_replaces_it(spark, rou
     claims = jobs.bill_encounters(spark, rough, str(tmp_path), first_year)
 
     refused = parquet(spark, tmp_path / "quarantine")
-    assert claims.count() + refused.count() == open_tables(spark, rough)["encounters"].distinct().count()
-    assert "outside_calendar" in {reason for (reason,) in values(refused.select(F.explode("reasons")))}
+    assert claims.count() + refused.count() == open_tables(
+        spark, rough
+    )["encounters"].distinct().count()
+    assert "outside_calendar" in {
+        reason for (reason,) in values(refused.select(F.explode("reasons")))
+    }
     assert len([path for path in tmp_path.iterdir() if any(path.glob("*.csv"))]) == 11
-    assert max(row["payment_date"] for row in read_with_python(tmp_path / "payments")) <= "2024-12-31"
+    assert max(
+        row["payment_date"] for row in read_with_python(tmp_path / "payments")
+    ) <= "2024-12-31"
     assert any(row["tax_id"] for row in read_with_python(tmp_path / "providers"))
 
 
@@ -101,7 +107,9 @@ def test_files_from_another_tool_load_by_their_names_and_headers(spark, tmp_path
 
     loaded = open_tables(spark, str(target))
     shown = ["units", "charge_amount", "procedure_code", "diagnosis_code", "created_at"]
-    assert values(star_view(loaded, "claim_lines", shown)) == [(1, 1, "99.50", "001", "X1", "2026-02-01 00:00:00")]
+    assert values(star_view(loaded, "claim_lines", shown)) == [
+        (1, 1, "99.50", "001", "X1", "2026-02-01 00:00:00")
+    ]
     refused = parquet(spark, target / "quarantine").first()
     assert refused.reasons == ["charge_amount:unreadable"] and "$88.00" in refused.row_json
 
@@ -125,7 +133,9 @@ def test_laid_out_facts_prune_and_join_without_a_shuffle(spark, sample, tmp_path
         layout.layout_facts(spark, tables, str(tmp_path), buckets=4, database="laid_out")
     claims, *children = (spark.table(f"laid_out.{fact.name}") for fact in schema.FACT_TABLES)
     assert claims.count() == tables["claims"].count()
-    assert "PartitionFilters: [isnotnull(service_month" in plan_of(claims.where("service_month = 202403"))
+    assert "PartitionFilters: [isnotnull(service_month" in plan_of(
+        claims.where("service_month = 202403")
+    )
     assert "PartitionFilters: [isnotnull(ack_type" in plan_of(children[1].where("ack_type = '999'"))
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         for child in children:
@@ -136,7 +146,9 @@ def test_published_reports_keep_their_order_and_their_header(spark, sample, empt
     jobs.publish_reports(spark, sample, str(tmp_path))
     report = reports.claim_values_by_provider(open_tables(spark, sample))
     published = read_with_python(tmp_path / "claim_values_by_provider")
-    assert [row["total_billed"] for row in published] == [str(row.total_billed) for row in report.collect()]
+    assert [row["total_billed"] for row in published] == [
+        str(row.total_billed) for row in report.collect()
+    ]
 
     jobs.publish_reports(spark, empty, str(tmp_path))
     replaced = read_extract(spark, str(tmp_path), "claim_values_by_provider")
@@ -152,7 +164,9 @@ def test_the_cycle_resumes_after_the_last_finished_step(spark, rough, tmp_path,
         jobs.run_billing_cycle(spark, rough, str(tmp_path))
     monkeypatch.setattr(cycle, "bill_encounters", stop)
     monkeypatch.setattr(cycle, "load_warehouse", stop)
-    journal = {row[1:3]: row[3:] for row in values(jobs.run_billing_cycle(spark, rough, str(tmp_path)))}
+    journal = {
+        row[1:3]: row[3:] for row in values(jobs.run_billing_cycle(spark, rough, str(tmp_path)))
+    }
 
     assert len(journal) == 11 + 10 + 13
     for fact in schema.FACT_TABLES:
@@ -163,7 +177,10 @@ def test_the_cycle_resumes_after_the_last_finished_step(spark, rough, tmp_path,
 
 def test_the_cycle_runs_on_empty_tables(spark, empty):
     journal = jobs.run_billing_cycle(spark, empty)
-    assert values(journal.where("item = 'claims'"), "step", "row_count") == [("bill", 0), ("load", 0)]
+    assert values(journal.where("item = 'claims'"), "step", "row_count") == [
+        ("bill", 0),
+        ("load", 0),
+    ]
 
 
 def test_the_quality_run_counts_and_stores_what_each_check_finds(spark, rough, tmp_path):
@@ -234,8 +251,18 @@ def test_late_payments_rewrite_only_their_months_and_count_once(spark, sample, t
     assert_matches_sql(cash.read(), expected_sql("restate_monthly_cash"), sample)
 
 
-def test_the_command_line_passes_its_options_on(spark, sample, tmp_path, capsys):
-    options = ["--input", sample, "--as-of", "2024-02-29", "--save", str(tmp_path), "--format", "csv"]
+@pytest.mark.usefixtures("spark")
+def test_the_command_line_passes_its_options_on(sample, tmp_path, capsys):
+    options = [
+        "--input",
+        sample,
+        "--as-of",
+        "2024-02-29",
+        "--save",
+        str(tmp_path),
+        "--format",
+        "csv",
+    ]
     cli.main(["monthly_claim_volume", *options])
     months = read_with_python(tmp_path / "monthly_claim_volume")
     assert [month["month_name"] for month in months] == ["January", "February"]

@@ -30,11 +30,13 @@ def large(data_dir):
 
 
 def assert_rows_are(result, statement, folder):
-    assert_matches_sql(result, with_shared_sql(f"-- with: days, distinct_facts\n{statement}"), folder)
+    assert_matches_sql(
+        result, with_shared_sql(f"-- with: days, distinct_facts\n{statement}"), folder
+    )
 
 
 def without_outcomes(claims, when):
-    """The claims with everything that the payer decides blanked out, on the rows `when` holds for."""
+    """The claims with everything that the payer decides blanked out, where `when` holds."""
     decided = (
         "claim_status",
         "claim_status_code",
@@ -109,9 +111,13 @@ def test_every_recent_payment_gets_its_claims_delay(spark, folder):
 @pytest.mark.parametrize("size", ["sample", "large"])
 def test_delay_model_beats_the_median(spark, request, size, tmp_path):
     tables = request.getfixturevalue(size)
-    payments, claims, *others = read_tables(spark, tables, "payments", "claims", "payers", "providers")
+    payments, claims, *others = read_tables(
+        spark, tables, "payments", "claims", "payers", "providers"
+    )
     blanked = without_outcomes(claims, "true")
-    metrics = payment_delay.predict_days_to_payment(payments, blanked, *others, str(tmp_path)).metrics.first()
+    metrics = payment_delay.predict_days_to_payment(
+        payments, blanked, *others, str(tmp_path)
+    ).metrics.first()
     assert metrics.mean_absolute_error < 0.75 * metrics.baseline_error
 
 
@@ -132,7 +138,9 @@ def test_every_recent_denial_gets_a_known_category(spark, folder):
 @pytest.mark.parametrize("size", ["sample", "large"])
 def test_category_model_beats_the_commonest_category(spark, request, size, tmp_path):
     payments, claims, *others = read_tables(
-        spark, request.getfixturevalue(size), "payments", "claims", "patients", "payers", "providers"
+        spark, request.getfixturevalue(
+            size
+        ), "payments", "claims", "patients", "payers", "providers"
     )
     blanked = without_outcomes(claims, "true")
     run = denial_category.predict_denial_category(payments, blanked, *others, str(tmp_path))
@@ -229,7 +237,9 @@ def test_segments_are_stable_and_tight(spark, folder):
     for provider, line_count, segment, distance in rows:
         distances = {key: np.linalg.norm(profile[provider] - mean) for key, mean in means.items()}
         assert line_count == lines[provider].sum()
-        assert distance == pytest.approx(distances[segment]) == pytest.approx(min(distances.values()))
+        assert distance == pytest.approx(distances[segment]) == pytest.approx(
+            min(distances.values())
+        )
     if sum(count for _, _, count in counts) >= 10_000:
         points = np.array(list(profile.values()))
         assert sum(row[3] ** 2 for row in rows) < 0.5 * ((points - points.mean(axis=0)) ** 2).sum()
@@ -265,7 +275,13 @@ def test_planted_oddities_score_highest_for_the_right_reason(spark, tmp_path):
         table(spark, "claims", *[{"provider_key": 1}] * len(lines)),
         table(spark, "claim_lines", *lines),
         table(spark, "providers", {"specialty": "Skin"}),
-        table(spark, "medical_codes", *({"code": c, "category": c, "base_charge": 100} for c in "ABCD")),
+        table(
+            spark,
+            "medical_codes",
+            *({"code": c, "category": c, "base_charge": 100} for c in "ABCD"),
+        ),
         str(tmp_path),
     )
-    assert values(scored.where("score > 0"), "claim_key", "main_reason") == list(enumerate(oddities, start=1))
+    assert values(scored.where("score > 0"), "claim_key", "main_reason") == list(
+        enumerate(oddities, start=1)
+    )

@@ -59,7 +59,9 @@ def test_a_lookup_on_a_hot_key_is_split_between_tasks(spark, rough, name, hot_ke
 
 
 def test_reports_read_only_their_columns_and_push_their_filters(spark, sample):
-    assert "ReadSchema: struct<claim_status:string>" in plan_of(QUERIES["denial_rate"](spark, sample))
+    assert "ReadSchema: struct<claim_status:string>" in plan_of(
+        QUERIES["denial_rate"](spark, sample)
+    )
     plan = plan_of(QUERIES["payment_speed"](spark, sample))
     assert "ReadSchema: struct<payment_key:bigint,days_to_payment:smallint>" in plan
     assert "PushedFilters: [IsNotNull(days_to_payment)]" in plan

@@ -48,7 +48,10 @@ def test_namesakes_stay_apart(spark):
         "payers": table(spark, "payers", {"payer_name": "Fund"}, {"payer_name": "Fund"}),
         "claims": table(spark, "claims", {"payer_key": 1}, {"payer_key": 2}, {"payer_key": 2}),
     }
-    assert values(reports.claim_values_by_payer(tables), "payer_name", "claim_count") == [("Fund", 1), ("Fund", 2)]
+    assert values(reports.claim_values_by_payer(tables), "payer_name", "claim_count") == [
+        ("Fund", 1),
+        ("Fund", 2),
+    ]
 
 
 def test_star_view_tells_the_claims_payer_from_the_patients(spark):
@@ -59,10 +62,14 @@ def test_star_view_tells_the_claims_payer_from_the_patients(spark):
         "primary": "claim.patient.primary_payer.payer_name",
         "weekday": "payment_date.day_name",
     }
-    assert values(star_view(tables, "payments", attributes)) == [(1, "Billed", "Primary", "Wednesday")]
+    assert values(star_view(tables, "payments", attributes)) == [
+        (1, "Billed", "Primary", "Wednesday")
+    ]
 
 
-@pytest.mark.parametrize("attribute", ["colour", "payer.colour", "claim.claim_id", "service_date.colour"])
+@pytest.mark.parametrize(
+    "attribute", ["colour", "payer.colour", "claim.claim_id", "service_date.colour"]
+)
 def test_star_view_refuses_unknown_attributes(spark, attribute):
     with pytest.raises(ValueError):
         star_view(clean_star(spark), "claims", [attribute])
@@ -71,7 +78,9 @@ def test_star_view_refuses_unknown_attributes(spark, attribute):
 def test_measures_read_only_the_tables_they_need(spark):
     claims = table(spark, "claims", {}, {}, {})
     answers = [(1, "Accepted"), (1, "Accepted"), (2, "Accepted"), (2, "Rejected"), (3, "Rejected")]
-    acknowledgments = table(spark, "acknowledgments", *({"claim_key": k, "status": s} for k, s in answers))
+    acknowledgments = table(
+        spark, "acknowledgments", *({"claim_key": k, "status": s} for k, s in answers)
+    )
     tables = {"claims": claims, "acknowledgments": acknowledgments}
     assert values(measures(tables, ["first_pass_rate", "denial_rate"])) == [(0.6, 0.0)]
     with pytest.raises(ValueError, match="unknown measures"):

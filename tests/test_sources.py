@@ -19,23 +19,55 @@ from tests.helpers import frame, read_with_python, table, values
 LOADED_AT = datetime(2026, 2, 3, 4, 5, 6)
 
 # Made up to trouble CSV readers.
-AWKWARD_TEXTS = ["00192", " a ", "a,b", '"', 'x\\"y', "\\", "a\r\nb", "\r", "\n", "#1", "Null", "NA", "é😀"]
+AWKWARD_TEXTS = [
+    "00192",
+    " a ",
+    "a,b",
+    '"',
+    'x\\"y',
+    "\\",
+    "a\r\nb",
+    "\r",
+    "\n",
+    "#1",
+    "Null",
+    "NA",
+    "é😀",
+]
 
 
 def test_text_survives_an_extract_for_spark_and_for_other_tools(spark, tmp_path):
-    patients = table(spark, "patients", *({"city": text} for text in [*AWKWARD_TEXTS, "", "NaN", None]))
+    patients = table(
+        spark, "patients", *({"city": text} for text in [*AWKWARD_TEXTS, "", "NaN", None])
+    )
     assert extracts.write_extract(patients, schema.PATIENTS, str(tmp_path)) == patients.count()
 
-    assert [row["city"] for row in read_with_python(tmp_path / "patients")] == [*AWKWARD_TEXTS, "", "NaN", ""]
-    back = conform_table(extracts.read_extract(spark, str(tmp_path), "patients"), schema.PATIENTS, LOADED_AT)
-    assert [city for _, city in values(back, "patient_key", "city")] == [*AWKWARD_TEXTS, None, None, None]
+    assert [row["city"] for row in read_with_python(tmp_path / "patients")] == [
+        *AWKWARD_TEXTS,
+        "",
+        "NaN",
+        "",
+    ]
+    back = conform_table(
+        extracts.read_extract(spark, str(tmp_path), "patients"), schema.PATIENTS, LOADED_AT
+    )
+    assert [city for _, city in values(back, "patient_key", "city")] == [
+        *AWKWARD_TEXTS,
+        None,
+        None,
+        None,
+    ]
 
 
 def test_extracts_have_iso_dates_numeric_flags_and_no_helper_columns(spark, tmp_path):
     extracts.write_extract(date_dimension(spark), schema.CALENDAR, str(tmp_path))
     extracts.write_extract(table(spark, "payments", {}), schema.PAYMENTS, str(tmp_path))
     new_year = read_with_python(tmp_path / "calendar")[0]
-    assert (new_year["full_date"], new_year["is_weekend"], new_year["is_holiday"]) == ("2024-01-01", "0", "1")
+    assert (
+        new_year["full_date"],
+        new_year["is_weekend"],
+        new_year["is_holiday"],
+    ) == ("2024-01-01", "0", "1")
     assert "received_at" not in read_with_python(tmp_path / "payments")[0]
 
 
@@ -57,9 +89,21 @@ def test_missing_input_is_an_error(spark, tmp_path):
 
 
 def test_absent_columns_take_defaults_but_present_nulls_do_not(spark):
-    raw = frame(spark, "ClaimKey string, `Total Billed Amount` double, CreatedAt string", [("7", float("nan"), "x")])
-    shown = ("claim_key", "transaction_type", "total_billed_amount", "created_at", "unreadable_columns")
-    assert values(conform_table(raw, schema.CLAIMS, LOADED_AT), *shown) == [(7, "837P", None, str(LOADED_AT), [])]
+    raw = frame(
+        spark,
+        "ClaimKey string, `Total Billed Amount` double, CreatedAt string",
+        [("7", float("nan"), "x")],
+    )
+    shown = (
+        "claim_key",
+        "transaction_type",
+        "total_billed_amount",
+        "created_at",
+        "unreadable_columns",
+    )
+    assert values(conform_table(raw, schema.CLAIMS, LOADED_AT), *shown) == [
+        (7, "837P", None, str(LOADED_AT), [])
+    ]
 
     raw = frame(spark, "claim_line_key string, units string, paid_amount string", [("1", "", "$5")])
     conformed = conform_table(raw, schema.CLAIM_LINES, LOADED_AT)
@@ -86,7 +130,9 @@ def test_a_whole_star_loads_parents_first(spark):
     children_first = schema.WAREHOUSE_TABLES[::-1]
     loaded = export_to_database(tables, jdbc.embedded_database(spark, "star"), children_first)
     order = list(loaded)
-    assert order.index("payers") < order.index("patients") < order.index("claims") < order.index("payments")
+    assert order.index("payers") < order.index(
+        "patients"
+    ) < order.index("claims") < order.index("payments")
     assert values(loaded["claims"]) == values(tables["claims"])
 
 
@@ -116,7 +162,11 @@ def test_versioned_table_gives_the_newest_rows_before_and_after_compaction(spark
     assert values(versioned.read()) == []
     for step in range(5):
         versioned.upsert(frame(spark, ddl, [(step, None), (None, step), (7, step + 1)]))
-        assert set(values(versioned.read())) == {(step, None), (7, step + 1), *((None, k) for k in range(step + 1))}
+        assert set(values(versioned.read())) == {
+            (step, None),
+            (7, step + 1),
+            *((None, k) for k in range(step + 1)),
+        }
     assert len(versioned.superseded()) == 4
     with pytest.raises(ValueError, match="already past"):
         versioned.upsert(frame(spark, ddl, []), version=2)
@@ -126,7 +176,9 @@ def test_a_failed_write_leaves_the_versioned_table_as_it_was(spark, tmp_path):
     versioned = VersionedTable(spark, str(tmp_path), "id bigint", ["id"])
     versioned.replace(spark.range(2))
     with pytest.raises(Exception, match="stopped"):
-        versioned.replace(spark.range(99).where(F.assert_true(F.col("id") < 90, "stopped").isNull()))
+        versioned.replace(
+            spark.range(99).where(F.assert_true(F.col("id") < 90, "stopped").isNull())
+        )
     assert values(versioned.read()) == [(0,), (1,)]
     versioned.replace(spark.range(1))
     assert values(versioned.read()) == [(0,)]

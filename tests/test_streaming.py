@@ -54,7 +54,9 @@ def test_a_stop_around_the_commit_neither_loses_nor_recounts(
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
         patch.setattr(VersionedTable, "_commit", stop)
         getattr(streams, name)(spark, rough, str(tmp_path))
-    assert_matches_sql(getattr(streams, name)(spark, rough, str(tmp_path)), expected_sql(name), rough)
+    assert_matches_sql(
+        getattr(streams, name)(spark, rough, str(tmp_path)), expected_sql(name), rough
+    )
 
 
 def test_a_running_stream_takes_one_file_per_batch(spark, rough, tmp_path):
@@ -78,4 +80,6 @@ def test_claims_that_are_not_yet_due_are_spared_while_the_streams_run(spark, rou
         overdue = claims.report_overdue_claims(spark, output, today)
         return values(overdue.where("first_ack_at IS NULL"), "due_date")
 
-    assert missing(date(2025, 1, 1)) == [due for due in missing(None) if due < ("2025-01-01",)] != []
+    assert missing(date(2025, 1, 1)) == [
+        due for due in missing(None) if due < ("2025-01-01",)
+    ] != []
