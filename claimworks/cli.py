@@ -42,8 +42,16 @@ def load_database(spark: SparkSession, folder: str, database: jdbc.Database) ->
     )
 
 
+def sql(spark: SparkSession, folder: str, statement: str) -> DataFrame:
+    """Run a Spark SQL statement of your own over the tables of a folder."""
+    for name, rows in open_tables(spark, folder).items():
+        rows.createOrReplaceTempView(name)
+    return spark.sql(statement)
+
+
 def _commands() -> dict[str, Callable[..., DataFrame]]:
-    return {**named_queries(), "load_warehouse": load_warehouse, "load_database": load_database}
+    own = {function.__name__: function for function in (load_warehouse, load_database, sql)}
+    return named_queries() | own
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -71,6 +79,7 @@ def _add_options(command: argparse.ArgumentParser, function: Callable[..., DataF
     offer("calendar", "--as-of", **day, default=DEFAULT_CALENDAR.as_of, help="last day")
     offer("cutoff", "--cutoff", **day, help="learn from before this day and predict from it on")
     offer("interval", "--interval", help='keep running, with a batch every "5 minutes" or so')
+    offer("statement", "--statement", help="the tables go by their plain names")
     offer("database", "--jdbc-url", help=f"the database; its password is ${PASSWORD_VARIABLE}")
     offer("database", "--jdbc-user", required=False)
     command.add_argument("--save", metavar="FOLDER", help="write the result to FOLDER/<command>")
@@ -80,11 +89,10 @@ def _add_options(command: argparse.ArgumentParser, function: Callable[..., DataF
 
 
 def _arguments(options: argparse.Namespace, function: Callable[..., DataFrame]) -> dict:
-    given = {name: vars(options).get(name) for name in ("output", "cutoff", "interval")}
-    given["loaded_at"] = datetime.now(UTC)
+    given = {**vars(options), "loaded_at": datetime.now(UTC)}
     if "as_of" in options:
         given["calendar"] = Calendar.spanning(options.first_day, options.as_of)
-    if vars(options).get("jdbc_url"):
+    if given.get("jdbc_url"):
         password = os.environ.get(PASSWORD_VARIABLE)
         given["database"] = jdbc.Database(options.jdbc_url, options.jdbc_user, password)
     parameters = inspect.signature(function).parameters

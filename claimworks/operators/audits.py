@@ -246,7 +246,8 @@ def duplicate_claims(claims: DataFrame, claim_lines: DataFrame) -> DataFrame:
     """Claims that bill a visit again: same patient, provider, day and set of procedures.
 
     Each repeat points to the first claim of its group, so a group of n gives n - 1 rows rather
-    than all pairs. Rejected claims are left out, since sending those again is proper.
+    than all pairs. Rejected claims are left out, since sending those again is proper. A claim's set
+    is no larger than the code list, however many lines it has.
     """
     procedures = (
         claim_lines.where("procedure_code_key IS NOT NULL")

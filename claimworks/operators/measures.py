@@ -18,7 +18,7 @@ from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar
 from claimworks.functions.money import total
 from claimworks.functions.ratios import ratio
 from claimworks.functions.status import is_denied
-from claimworks.operators.rows import drop_copies
+from claimworks.operators.rows import distinct_rows
 from claimworks.operators.star import star_view
 from claimworks.schema import ACKNOWLEDGMENTS, CLAIMS, PAYMENTS
 from claimworks.sources.tables import Tables
@@ -81,10 +81,10 @@ def dashboard_cube(tables: Tables, calendar: Calendar = DEFAULT_CALENDAR) -> Dat
     )
 
 
-def payment_days_per_claim(payments: DataFrame) -> DataFrame:
+def payment_days_per_claim(tables: Tables) -> DataFrame:
     """Per claim: how many payments state their days, and the sum, least and most of those days."""
     return (
-        drop_copies(payments.where("days_to_payment IS NOT NULL"), PAYMENTS)
+        distinct_rows(tables, PAYMENTS, "days_to_payment IS NOT NULL")
         .groupBy("claim_key")
         .agg(
             F.count("*").alias("timed_payments"),
@@ -100,10 +100,10 @@ def _with_parts(claims: DataFrame, tables: Tables, names: Sequence[str]) -> Data
         {"all_claims": F.lit(1), "denied_claims": F.when(is_denied(), 1).otherwise(0)}
     )
     if "avg_days_to_payment" in names:
-        parts = parts.join(payment_days_per_claim(tables["payments"]), "claim_key", "left")
+        parts = parts.join(payment_days_per_claim(tables), "claim_key", "left")
     if "first_pass_rate" in names:
         answers = (
-            drop_copies(tables["acknowledgments"], ACKNOWLEDGMENTS)
+            distinct_rows(tables, ACKNOWLEDGMENTS)
             .groupBy("claim_key")
             .agg(
                 F.count_if(F.col("status") == terms.ACCEPTED).alias("accepted_acks"),

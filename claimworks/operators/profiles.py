@@ -13,7 +13,7 @@ from claimworks.functions.ratios import percent, ratio
 from claimworks.functions.status import is_adjudicated, is_denied
 from claimworks.operators.measures import payment_days_per_claim
 from claimworks.operators.posting import has_answer
-from claimworks.operators.rows import drop_copies
+from claimworks.operators.rows import distinct_rows
 from claimworks.schema import CLAIM_LINES, PAYMENTS
 from claimworks.sources.tables import Tables
 
@@ -37,7 +37,7 @@ def lifecycle_funnel(tables: Tables) -> DataFrame:
         .agg(*named(syntax_ok=passes(terms.SYNTAX_ACK), content_ok=passes(terms.CONTENT_ACK)))
     )
     remittances = (
-        drop_copies(tables["payments"], PAYMENTS)
+        distinct_rows(tables, PAYMENTS)
         .groupBy("claim_key")
         .agg(*named(answered=F.lit(True), collected=F.sum("paid_amount") > 0))
     )
@@ -78,7 +78,7 @@ def payer_scorecard(tables: Tables) -> DataFrame:
     """
     observed = (
         tables["claims"]
-        .join(payment_days_per_claim(tables["payments"]), "claim_key", "left")
+        .join(payment_days_per_claim(tables), "claim_key", "left")
         .groupBy("payer_key")
         .agg(
             *named(
@@ -162,19 +162,16 @@ def service_line_mix(tables: Tables) -> DataFrame:
     categories = tables["medical_codes"].select(
         *named(procedure_code_key="code_key", procedure_category="category")
     )
-    lines = tables["claim_lines"].withColumns(
-        {slot: F.isnotnull(slot) for slot in ("modifier1", "modifier2")}
-    )
     per_claim = (
-        drop_copies(lines, CLAIM_LINES)
+        distinct_rows(tables, CLAIM_LINES)
         .join(categories, "procedure_code_key", "left")
         .groupBy("claim_key", "procedure_category")
         .agg(
             F.count("*").alias("lines"),
             F.sum("units").alias("units"),
             F.sum("charge_amount").alias("charges"),
-            F.count_if("modifier1").alias("with_modifier1"),
-            F.count_if("modifier2").alias("with_modifier2"),
+            F.count("modifier1").alias("with_modifier1"),
+            F.count("modifier2").alias("with_modifier2"),
         )
     )
     return (

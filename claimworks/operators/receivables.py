@@ -153,6 +153,7 @@ def payment_survival_curve(
     Averages over remittances flatter a slow payer, whose slowest claims have no remittance yet.
     Here an open claim counts for as long as it has been waiting.
     """
+    # At most one entry per day of the calendar, however many payments a claim has.
     payment_days = (
         payments.where(calendar.covers("payment_date"))
         .groupBy("claim_key")

@@ -16,7 +16,7 @@ from claimworks.functions.ratios import percent, ratio
 from claimworks.functions.status import is_denied
 from claimworks.operators.days import calendar_attribute
 from claimworks.operators.measures import payment_days_per_claim
-from claimworks.operators.rows import drop_copies
+from claimworks.operators.rows import distinct_rows
 from claimworks.schema import PAYMENTS
 from claimworks.sources.tables import Tables
 
@@ -38,7 +38,7 @@ def _claim_totals(tables: Tables, *keys: str) -> DataFrame:
 
 def _timed_payments(tables: Tables) -> DataFrame:
     """Payments with a known delay, denials included. The delay is as the payer reported it."""
-    return drop_copies(tables["payments"].where("days_to_payment IS NOT NULL"), PAYMENTS)
+    return distinct_rows(tables, PAYMENTS, "days_to_payment IS NOT NULL")
 
 
 def _collection_rate() -> Column:
@@ -168,9 +168,8 @@ def denial_rate_by_specialty(tables: Tables) -> DataFrame:
 
 def denials_by_carc(tables: Tables) -> DataFrame:
     """Remittances that paid nothing or name a denial, per reason and category; commonest first."""
-    denials = tables["payments"].where("paid_amount = 0 OR denial_category IS NOT NULL")
     return (
-        drop_copies(denials, PAYMENTS)
+        distinct_rows(tables, PAYMENTS, "paid_amount = 0 OR denial_category IS NOT NULL")
         .groupBy("carc", "denial_category")
         .agg(F.count("*").alias("denial_count"), total("billed_amount").alias("billed_at_denial"))
         .orderBy(F.desc("denial_count"), "carc", "denial_category")
@@ -199,7 +198,7 @@ def payment_speed(tables: Tables) -> DataFrame:
 def payment_speed_by_payer(tables: Tables) -> DataFrame:
     """Mean, least and most days to payment per payer; slowest first."""
     return (
-        payment_days_per_claim(tables["payments"])
+        payment_days_per_claim(tables)
         .join(tables["claims"].select("claim_key", "payer_key"), "claim_key")
         .groupBy("payer_key")
         .agg(

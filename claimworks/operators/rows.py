@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from claimworks.functions.columns import ColumnOrName, any_of, named
 from claimworks.schema import Table
+from claimworks.sources.tables import Tables, Warehouse
 
 _MAX_BROADCAST_ROWS = 500_000
 
@@ -23,6 +24,15 @@ def drop_copies(rows: DataFrame, table: Table) -> DataFrame:
     return rows.dropDuplicates([table.key]) if table.redelivered else rows
 
 
+def distinct_rows(tables: Tables, table: Table, where: str = "true") -> DataFrame:
+    """Each row of one of `tables` once, as far as it meets `where`.
+
+    A loaded warehouse holds no copies, so reading from one saves the shuffle.
+    """
+    rows = tables[table.name].where(where)
+    return rows if isinstance(tables, Warehouse) else drop_copies(rows, table)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from claimworks import schema
 from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar
 from claimworks.operators.days import calendar_attribute
-from claimworks.operators.rows import drop_copies
+from claimworks.operators.rows import distinct_rows
 from claimworks.schema import Table
 from claimworks.sources.tables import Tables
 
@@ -92,7 +92,7 @@ def _follow(
             onward[link][f"_{name}"] = rest
             columns[name] = F.col(f"_{name}")
 
-    rows = drop_copies(tables[table.name], table)
+    rows = distinct_rows(tables, table)
     for link, parent_paths in onward.items():
         parent = schema.TABLES[link.references]
         widened = _follow(tables, parent, {link.name: [parent.key], **parent_paths}, calendar)

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimworks import schema, terms
+from claimworks.functions.columns import named
 from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar
 from claimworks.functions.money import total
-from claimworks.operators.rows import drop_copies, union_all
+from claimworks.operators.rows import distinct_rows, union_all
 from claimworks.schema import Table
 from claimworks.session import run_together
 from claimworks.sources import storage
@@ -30,7 +31,7 @@ _MAX_BUCKETS = 65_536
 _CONTROL_AMOUNTS = {
     "claims": "total_billed_amount",
     "claim_lines": "charge_amount",
-    "acknowledgments": "NULL",
+    "acknowledgments": "CAST(NULL AS DECIMAL)",
     "payments": "paid_amount",
 }
 
@@ -59,8 +60,7 @@ def layout_facts(
     ) -> None:
         # A rebalance gives about one file per partition and bucket, and splits an overfull one.
         arranged = (
-            drop_copies(rows, table)
-            .withColumn("bucket", F.pmod(F.hash("claim_key"), F.lit(buckets)))
+            rows.withColumn("bucket", F.pmod(F.hash("claim_key"), F.lit(buckets)))
             .hint("rebalance", *partition_by, "bucket")
             .drop("bucket")
         )
@@ -75,7 +75,7 @@ def layout_facts(
     claims = tables["claims"].withColumn("service_month", calendar.month_key_of("service_date_key"))
     # Stray spellings share a folder, and keep their exact text in `transaction_type`.
     kind = F.col("transaction_type")
-    acknowledgments = tables["acknowledgments"].withColumn(
+    acknowledgments = distinct_rows(tables, schema.ACKNOWLEDGMENTS).withColumn(
         "ack_type", F.when(kind.isin(*terms.ACK_TYPES), kind).otherwise("other")
     )
     claim_filters = ["payer_key", "provider_key", "claim_status"]
@@ -83,9 +83,9 @@ def layout_facts(
         spark,
         [
             partial(write, claims, schema.CLAIMS, ["service_month"], claim_filters),
-            partial(write, tables["claim_lines"], schema.CLAIM_LINES),
+            partial(write, distinct_rows(tables, schema.CLAIM_LINES), schema.CLAIM_LINES),
             partial(write, acknowledgments, schema.ACKNOWLEDGMENTS, ["ack_type"]),
-            partial(write, tables["payments"], schema.PAYMENTS),
+            partial(write, distinct_rows(tables, schema.PAYMENTS), schema.PAYMENTS),
         ],
     )
 
@@ -98,25 +98,20 @@ def control_totals(spark: SparkSession, output: str) -> DataFrame:
     """
 
     def read(table: Table) -> DataFrame:
-        return (
-            spark.read.schema(f"{table.ddl}, service_month int")
-            .parquet(storage.join_path(output, table.name))
-            .selectExpr(
-                f"'{table.name}' AS table_name",
-                "claim_key",
-                "service_month",
-                f"{_CONTROL_AMOUNTS[table.name]} AS amount",
-            )
-        )
+        reader = spark.read.schema(f"{table.ddl}, service_month int")
+        return reader.parquet(storage.join_path(output, table.name))
 
-    claims, *children = map(read, schema.FACT_TABLES)
-    dated_children = (
-        union_all(children)
-        .drop("service_month")
-        .join(claims.select("claim_key", "service_month"), "claim_key", "left")
-    )
+    def totals(table: Table, key: str) -> DataFrame:
+        amount = F.sum(F.expr(_CONTROL_AMOUNTS[table.name]))
+        sums = named(table_name=F.lit(table.name), rows=F.count("*"), amount=amount)
+        return read(table).groupBy(key).agg(*sums)
+
+    months = read(schema.CLAIMS).select("claim_key", "service_month")
+    children = union_all(totals(table, "claim_key") for table in schema.CLAIM_CHILDREN)
     return (
-        claims.unionByName(dated_children)
+        union_all(
+            [totals(schema.CLAIMS, "service_month"), children.join(months, "claim_key", "left")]
+        )
         .groupBy("table_name", "service_month")
-        .agg(F.count("*").alias("row_count"), total("amount").alias("amount"))
+        .agg(F.sum("rows").alias("row_count"), total("amount").alias("amount"))
     )

@@ -366,7 +366,8 @@ EXTRACT_RECORDS = Table(
     ),
 )
 
-FACT_TABLES = (CLAIMS, CLAIM_LINES, ACKNOWLEDGMENTS, PAYMENTS)
+CLAIM_CHILDREN = (CLAIM_LINES, ACKNOWLEDGMENTS, PAYMENTS)
+FACT_TABLES = (CLAIMS, *CLAIM_CHILDREN)
 
 # The tables that are handed to the warehouse, parents before their children.
 WAREHOUSE_TABLES = (LOCATIONS, PAYERS, PROVIDERS, PATIENTS, MEDICAL_CODES, *FACT_TABLES)

@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles longer methods, and the checks of a wide table can exceed this.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A job of many small stages would otherwise compile the same code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -21,10 +21,12 @@ from claimworks.operators.rows import drop_copies, union_all
 from claimworks.plans.intake import QUARANTINE
 from claimworks.schema import CLAIMS, PAYMENTS
 from claimworks.sources import records
-from claimworks.sources.storage import join_path, store
+from claimworks.sources.storage import join_path
 from claimworks.sources.versioned import VersionedTable
 from claimworks.streaming.sinks import append_rows, upsert_states
 
+_DEADLINE_DDL = "claim_key bigint, payer_key bigint, due_date date, first_ack_at timestamp_ntz"
+
 
 def _per_claim(spark: SparkSession, output: str, name: str, ddl: str) -> VersionedTable:
     return VersionedTable(spark, join_path(output, name), ddl, ["claim_key"])
@@ -104,8 +106,12 @@ def start_claim_tracker(
 
 def awaited_acknowledgments(spark: SparkSession, output: str) -> VersionedTable:
     """The table that `start_acknowledgment_watch` keeps."""
-    ddl = "claim_key bigint, payer_key bigint, due_date date, first_ack_at timestamp_ntz"
-    return _per_claim(spark, output, "awaited_acknowledgments", ddl)
+    return _per_claim(spark, output, "awaited_acknowledgments", _DEADLINE_DDL)
+
+
+def overdue_claims(spark: SparkSession, output: str) -> VersionedTable:
+    """The table that `report_overdue_claims` writes."""
+    return _per_claim(spark, output, "overdue_claims", _DEADLINE_DDL)
 
 
 def start_acknowledgment_watch(
@@ -114,8 +120,15 @@ def start_acknowledgment_watch(
     """Keep, for every claim, when its 999 is due and when the first one came.
 
     The two streams meet in one aggregate. A stream-to-stream outer join would need a watermark,
-    and would report as missing an acknowledgment that came after it.
+    and would report as missing an acknowledgment that came after it. With an `interval`, the
+    overdue claims are reported anew after every batch.
     """
+    spark = claims.sparkSession
+
+    def report() -> None:
+        if interval:
+            report_overdue_claims(spark, output, date.today())
+
     due_date = F.date_add(F.col("created_at").cast("date"), ACK_DEADLINES[terms.SYNTAX_ACK])
     sent = claims.select("claim_key", "payer_key", due_date.alias("due_date"))
     answered = acknowledgments.where(F.col("transaction_type") == terms.SYNTAX_ACK)
@@ -129,7 +142,7 @@ def start_acknowledgment_watch(
             F.min("received_at").alias("first_ack_at"),
         )
     )
-    return [upsert_states(states, awaited_acknowledgments(states.sparkSession, output), interval)]
+    return [upsert_states(states, awaited_acknowledgments(spark, output), interval, report)]
 
 
 def report_overdue_claims(spark: SparkSession, output: str, today: date | None = None) -> DataFrame:
@@ -142,5 +155,6 @@ def report_overdue_claims(spark: SparkSession, output: str, today: date | None =
     if today is not None:
         missing &= F.col("due_date") < today
     late = F.col("first_ack_at").cast("date") > F.col("due_date")
-    overdue = awaited_acknowledgments(spark, output).read().where(missing | late)
-    return store(overdue, output, "overdue_claims")
+    overdue = overdue_claims(spark, output)
+    overdue.replace(awaited_acknowledgments(spark, output).read().where(missing | late))
+    return overdue.read()

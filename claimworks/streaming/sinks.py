@@ -35,9 +35,19 @@ def append_rows(rows: DataFrame, path: str, interval: str | None) -> StreamingQu
     return _start(rows, rows.writeStream.format("parquet").option("path", path), path, interval)
 
 
-def upsert_states(states: DataFrame, table: VersionedTable, interval: str | None) -> StreamingQuery:
+def upsert_states(
+    states: DataFrame,
+    table: VersionedTable,
+    interval: str | None,
+    after_batch: Callable[[], object] = lambda: None,
+) -> StreamingQuery:
     """Keep `table` equal to a streaming aggregate, writing only the keys that a batch changed."""
-    writer = states.writeStream.outputMode("update").foreachBatch(_once(table, table.upsert))
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(batch, batch_id)
+        after_batch()
+
+    writer = states.writeStream.outputMode("update").foreachBatch(_once(table, commit))
     return _start(states, writer, table.path, interval)
 
 

@@ -127,6 +127,13 @@ def test_a_second_load_is_the_same_and_a_bad_one_changes_nothing(spark, star_ext
     assert sorted(target.rglob("*")) == files
 
 
+def test_reports_on_a_warehouse_do_not_look_for_copies(spark, star_extracts, tmp_path):
+    load_warehouse(spark, str(star_extracts), str(tmp_path / "star"))
+    snapshot = reports.kpi_summary(open_tables(spark, str(tmp_path / "star")))
+    assert "payment_key" not in plan_of(snapshot)
+    assert values(snapshot) == values(reports.kpi_summary(clean_star(spark)))
+
+
 def test_laid_out_facts_prune_and_join_without_a_shuffle(spark, sample, tmp_path):
     tables = open_tables(spark, sample)
     for _ in range(2):
@@ -270,6 +277,9 @@ def test_the_command_line_passes_its_options_on(sample, tmp_path, capsys):
     cli.main(["refresh_dashboard", "--input", sample, "--output", str(tmp_path), "--show", "1"])
     assert "first_pass_rate" in capsys.readouterr().out and (tmp_path / "dashboard").is_dir()
 
+    cli.main(["sql", "--input", sample, "--statement", "SELECT count(*) AS insurers FROM payers"])
+    assert "insurers" in capsys.readouterr().out
+
 
 def test_the_command_line_loads_a_warehouse_and_then_a_database(spark, star_extracts, tmp_path):
     star, database = str(tmp_path / "star"), "jdbc:derby:memory:from_cli;create=true"

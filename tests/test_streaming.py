@@ -83,3 +83,14 @@ def test_claims_that_are_not_yet_due_are_spared_while_the_streams_run(spark, rou
     assert missing(date(2025, 1, 1)) == [
         due for due in missing(None) if due < ("2025-01-01",)
     ] != []
+
+
+def test_a_running_watch_reports_after_each_batch(spark, rough, tmp_path):
+    tables, output = open_tables(spark, rough), str(tmp_path)
+    inputs = tables.stream("claims"), tables.stream("acknowledgments")
+    (query,) = claims.start_acknowledgment_watch(*inputs, output, "1 second")
+    query.processAllAvailable()
+    query.stop()
+
+    reported = values(claims.overdue_claims(spark, output).read())
+    assert reported == values(claims.report_overdue_claims(spark, output, date.today())) != []
