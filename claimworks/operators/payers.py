@@ -15,9 +15,6 @@ from claimworks.operators.rows import broadcast_if_small, drop_copies
 from claimworks.schema import ACKNOWLEDGMENTS, CLAIM_LINES, PAYMENTS
 from claimworks.sources.storage import checkpoint
 
-# Calendar days after submission within which each acknowledgment normally arrives.
-ACK_DEADLINES = {terms.SYNTAX_ACK: 3, terms.CONTENT_ACK: 10}
-
 _PEERS = ("payer_key", "procedure_code_key", "units")
 
 
@@ -108,6 +105,7 @@ def acknowledgment_turnaround(
         "claim_key", "payer_key", calendar.day_of("submission_date_key").alias("submitted")
     )
     elapsed = F.datediff("acknowledgment_date", "submitted")
+    deadline = translate("transaction_type", terms.ACK_DEADLINES)
     working_days = calendar.working_days_between("submitted", "acknowledgment_date")
     return (
         drop_copies(answers, ACKNOWLEDGMENTS)
@@ -119,7 +117,7 @@ def acknowledgment_turnaround(
             F.count("*").alias("ack_count"),
             F.avg("working_days").alias("avg_working_days"),
             F.max("working_days").alias("max_working_days"),
-            F.count_if(elapsed > translate("transaction_type", ACK_DEADLINES)).alias("slow_count"),
+            F.count_if(elapsed > deadline).alias("slow_count"),
         )
     )
 

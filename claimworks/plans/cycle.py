@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar
 from claimworks.plans.billing import bill_encounters
-from claimworks.plans.intake import QUARANTINE
 from claimworks.plans.publishing import publish_reports
 from claimworks.plans.warehouse import load_warehouse
-from claimworks.sources.storage import join_path
+from claimworks.sources.storage import QUARANTINE, join_path, no_rows
 from claimworks.sources.tables import Tables, Warehouse
 from claimworks.sources.versioned import VersionedTable
 
-_JOURNAL_DDL = "step_number int, step string, item string, row_count bigint, refused_rows bigint"
+_JOURNAL_DDL = (
+    "period string, step_number int, step string, item string, row_count bigint, "
+    "refused_rows bigint"
+)
 
 
 def run_billing_cycle(
@@ -24,44 +26,54 @@ def run_billing_cycle(
     tables: Tables,
     output: str,
     calendar: Calendar = DEFAULT_CALENDAR,
-    cycle_id: str | None = None,
     catalog_prefix: str = "",
 ) -> DataFrame:
     """Fill `extracts`, `warehouse` and `reports` in `output`, and return the cycle's journal.
 
-    The journal gives the rows made and refused per step and item. A step is entered in it when it
-    has finished, and a run with the same `cycle_id` skips those steps, so it resumes after a stop.
-    The id defaults to the as-of day; a new id does everything again.
+    The journal gives the rows made and refused per step and item, and a step is entered in it when
+    it has finished. If the last cycle was for the same calendar and stopped early, this run takes
+    it up at the first step that is missing. Otherwise it starts a new cycle.
     """
-    extracts, warehouse = join_path(output, "extracts"), join_path(output, "warehouse")
+    extracts, star, reports = (join_path(output, n) for n in ("extracts", "warehouse", "reports"))
+    steps = {
+        "bill": partial(_bill, spark, tables, extracts, calendar),
+        "load": partial(_load, spark, extracts, star, calendar, catalog_prefix),
+        "publish": partial(_publish, spark, star, reports, calendar),
+    }
+    journal = VersionedTable(spark, join_path(output, "journal"), _JOURNAL_DDL, ["step", "item"])
+    period = f"{calendar.first_day}/{calendar.as_of}"
+    entered = journal.read().where(F.col("period") == period).select("step").distinct()
+    finished = {step for (step,) in entered.collect()}
+    if len(finished) in (0, len(steps)):
+        journal.replace(no_rows(spark, _JOURNAL_DDL))
+        finished = set()
 
-    def bill() -> DataFrame:
-        sizes = bill_encounters(spark, tables, extracts, calendar)
-        entries = ", ".join(f"'{name}', {size}L" for name, size in sizes.items())
-        return (
-            spark.read.parquet(join_path(extracts, QUARANTINE))
-            .agg(F.count("*").alias("unbilled"))
-            .selectExpr(f"stack({len(sizes)}, {entries}) AS (item, row_count)", "unbilled")
-            .selectExpr("item", "row_count", "IF(item = 'claims', unbilled, 0)")
-        )
+    for number, (name, step) in enumerate(steps.items(), start=1):
+        if name not in finished:
+            labels = {"period": F.lit(period), "step_number": F.lit(number), "step": F.lit(name)}
+            journal.upsert(step().toDF("item", "row_count", "refused_rows").withColumns(labels))
+    return journal.read().orderBy("step_number", "item")
 
-    def load() -> DataFrame:
-        summary = load_warehouse(
-            spark, extracts, warehouse, calendar, catalog_prefix=catalog_prefix
-        )
-        return summary.select("table_name", "row_count", "quarantined_rows")
 
-    def publish() -> DataFrame:
-        loaded = Warehouse(spark, warehouse)
-        manifest = publish_reports(spark, loaded, join_path(output, "reports"), calendar)
-        return manifest.selectExpr("report_name", "row_count", "0L")
+def _bill(spark: SparkSession, tables: Tables, extracts: str, calendar: Calendar) -> DataFrame:
+    """Encounters that could not be billed are entered as refused claims."""
+    sizes = bill_encounters(spark, tables, extracts, calendar)
+    entries = ", ".join(f"'{name}', {size}L" for name, size in sizes.items())
+    return (
+        spark.read.parquet(join_path(extracts, QUARANTINE))
+        .agg(F.count("*").alias("unbilled"))
+        .selectExpr(f"stack({len(sizes)}, {entries}) AS (item, row_count)", "unbilled")
+        .selectExpr("item", "row_count", "IF(item = 'claims', unbilled, 0)")
+    )
 
-    steps: dict[str, Callable[[], DataFrame]] = {"bill": bill, "load": load, "publish": publish}
-    path = join_path(output, "journal", cycle_id or calendar.as_of.isoformat())
-    journal = VersionedTable(spark, path, _JOURNAL_DDL, ["step_number", "item"])
-    for number, (name, step) in enumerate(steps.items(), start=1):
-        if number >= journal.next_version():
-            entries = step().toDF("item", "row_count", "refused_rows")
-            labelled = entries.selectExpr(f"{number} AS step_number", f"'{name}' AS step", "*")
-            journal.upsert(labelled, version=number)
-    return journal.read()
+
+def _load(
+    spark: SparkSession, extracts: str, star: str, calendar: Calendar, catalog_prefix: str
+) -> DataFrame:
+    summary = load_warehouse(spark, extracts, star, calendar, catalog_prefix=catalog_prefix)
+    return summary.select("table_name", "row_count", "quarantined_rows")
+
+
+def _publish(spark: SparkSession, star: str, reports: str, calendar: Calendar) -> DataFrame:
+    manifest = publish_reports(spark, Warehouse(spark, star), reports, calendar)
+    return manifest.selectExpr("report_name", "row_count", "0L")

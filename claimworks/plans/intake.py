@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from claimworks.operators.conform import UNREADABLE, conform_table
 from claimworks.schema import Table
 from claimworks.sources import records
-from claimworks.sources.storage import store
-
-QUARANTINE = "quarantine"
+from claimworks.sources.storage import QUARANTINE, store
 
 
 def read_records(extract_records: DataFrame, table: Table, output: str) -> DataFrame:

@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame
 
 from claimworks.functions.columns import named
 from claimworks.operators import coverage, posting
-from claimworks.plans.intake import QUARANTINE
 from claimworks.schema import CLAIMS, PATIENTS
 from claimworks.session import run_together
 from claimworks.sources import records
-from claimworks.sources.storage import join_path, store
+from claimworks.sources.storage import QUARANTINE, join_path, store
 from claimworks.sources.versioned import VersionedTable
 
 

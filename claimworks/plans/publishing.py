@@ -22,11 +22,10 @@ def publish_reports(
 ) -> DataFrame:
     """Write each standard report, in its order, as the CSV folder `<output>/<report>`.
 
-    Returns the manifest: each report with the number of rows read back from its files.
+    All reports read the same files of `tables`, so they show one state of the warehouse. Returns
+    the manifest: each report with the number of rows read back.
     """
-    # Opening each table once fixes its list of files, so all reports see the same state.
-    state = {name: tables[name] for name in ("claims", "payments", "payers", "providers")}
-    reports = standard_reports(state, calendar)
+    reports = standard_reports(tables, calendar)
 
     def publish(name: str, report: DataFrame) -> DataFrame:
         write_csv(report, output, name)

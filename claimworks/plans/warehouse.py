@@ -22,7 +22,6 @@ from claimworks.operators.constraints import column_rules
 from claimworks.operators.days import date_dimension
 from claimworks.operators.rows import union_all
 from claimworks.operators.skew import with_group_leader
-from claimworks.plans.intake import QUARANTINE
 from claimworks.schema import Table
 from claimworks.session import run_together
 from claimworks.sources import storage
@@ -73,7 +72,7 @@ def load_warehouse(
         run_together(
             spark,
             [
-                partial(storage.store, refused, target, QUARANTINE),
+                partial(storage.store, refused, target, storage.QUARANTINE),
                 partial(_publish, staged, warehouse, catalog_prefix),
             ],
         )

@@ -16,6 +16,7 @@ from claimworks.operators import (
     receivables,
     revenue,
     sampling,
+    similarity,
 )
 from claimworks.sources.storage import scratch_folder, store
 from claimworks.sources.tables import read_tables
@@ -133,7 +134,7 @@ def patient_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_patients(spark: SparkSession, folder: str) -> DataFrame:
     """Registrations with the same birth date and nearly the same name."""
-    return identity.similar_patients(*read_tables(spark, folder, "patients"))
+    return similarity.similar_patients(*read_tables(spark, folder, "patients"))
 
 
 def procedure_bundles(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from claimworks.functions.parsing import literal_sql
 from claimworks.session import is_single_process
 
+# The table in which a job keeps the input that it could not use.
+QUARANTINE = "quarantine"
+
 
 def join_path(folder: str, *parts: str) -> str:
     return "/".join([str(folder).rstrip("/"), *parts])

@@ -20,18 +20,23 @@ class TableFolder(Mapping[str, DataFrame]):
     """A folder that holds each table as `<name>.parquet`, be that one file or a folder of them.
 
     Schemas are declared, never inferred, so opening a table starts no Spark job. A declared
-    column that the files lack reads as null.
+    column that the files lack reads as null. A table's files are listed when it is first used, so
+    all queries on one instance see the same state; open the folder again to see a newer one.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self._opened: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return join_path(self.folder, f"{name}.parquet")
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schema.TABLES[name].ddl).parquet(self.path(name))
+        if name not in self._opened:
+            reader = self.spark.read.schema(schema.TABLES[name].ddl)
+            self._opened[name] = reader.parquet(self.path(name))
+        return self._opened[name]
 
     def __contains__(self, name: object) -> bool:
         return name in schema.TABLES and exists(self.spark, self.path(name))

@@ -16,12 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 from claimworks import terms
 from claimworks.functions.columns import named
 from claimworks.functions.money import MONEY, total_or_zero
-from claimworks.operators.payers import ACK_DEADLINES
 from claimworks.operators.rows import drop_copies, union_all
-from claimworks.plans.intake import QUARANTINE
 from claimworks.schema import CLAIMS, PAYMENTS
 from claimworks.sources import records
-from claimworks.sources.storage import join_path
+from claimworks.sources.storage import QUARANTINE, join_path
 from claimworks.sources.versioned import VersionedTable
 from claimworks.streaming.sinks import append_rows, upsert_states
 
@@ -129,7 +127,7 @@ def start_acknowledgment_watch(
         if interval:
             report_overdue_claims(spark, output, date.today())
 
-    due_date = F.date_add(F.col("created_at").cast("date"), ACK_DEADLINES[terms.SYNTAX_ACK])
+    due_date = F.date_add(F.col("created_at").cast("date"), terms.ACK_DEADLINES[terms.SYNTAX_ACK])
     sent = claims.select("claim_key", "payer_key", due_date.alias("due_date"))
     answered = acknowledgments.where(F.col("transaction_type") == terms.SYNTAX_ACK)
     states = (

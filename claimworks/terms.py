@@ -11,6 +11,9 @@ SYNTAX_ACK = "999"
 CONTENT_ACK = "277CA"
 ACK_TYPES = (SYNTAX_ACK, CONTENT_ACK)
 
+# Calendar days after submission within which each acknowledgment normally arrives.
+ACK_DEADLINES = {SYNTAX_ACK: 3, CONTENT_ACK: 10}
+
 ACCEPTED = "Accepted"
 REJECTED = "Rejected"
 

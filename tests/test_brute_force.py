@@ -8,7 +8,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from claimworks.operators import coding, graph, identity, sampling
+from claimworks.operators import coding, graph, sampling, similarity
 from claimworks.queries import analyses, with_shared_sql
 from claimworks.sources.tables import read_tables
 from tests.helpers import assert_same_rows, duckdb_over, frame, table, values
@@ -77,7 +77,7 @@ def test_similar_patients_are_all_the_close_pairs(spark, folder, crowded_above):
                       FROM patients WHERE name IS NOT NULL AND born <> DATE '1900-01-01')
            SELECT a.k, b.k, a.name, b.name FROM p a JOIN p b USING (born) WHERE a.k < b.k""",
     )
-    found = identity.similar_patients(*read_tables(spark, folder, "patients"), crowded_above)
+    found = similarity.similar_patients(*read_tables(spark, folder, "patients"), crowded_above)
     assert_same_rows(values(found), similar_pairs(candidates))
 
 
@@ -95,12 +95,12 @@ def test_signatures_miss_no_pair_among_short_and_alike_names(spark):
     )
     spelled = enumerate(map(" ".join, names), start=1)
     expected = similar_pairs((a, b, x, y) for (a, x), (b, y) in combinations(spelled, 2))
-    assert_same_rows(values(identity.similar_patients(patients, crowded_above=0)), expected)
+    assert_same_rows(values(similarity.similar_patients(patients, crowded_above=0)), expected)
 
 
 def test_namesakes_beyond_one_tile_are_each_paired_once(spark):
     namesake = {"first_name": "Ann", "last_name": "Lee", "date_of_birth": "1980-05-05"}
-    pairs = identity.similar_patients(table(spark, "patients", *[namesake] * 1_200))
+    pairs = similarity.similar_patients(table(spark, "patients", *[namesake] * 1_200))
     assert pairs.count() == pairs.distinct().count() == math.comb(1_200, 2)
 
 

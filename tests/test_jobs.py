@@ -171,9 +171,8 @@ def test_the_cycle_resumes_after_the_last_finished_step(spark, rough, tmp_path,
         jobs.run_billing_cycle(spark, rough, str(tmp_path))
     monkeypatch.setattr(cycle, "bill_encounters", stop)
     monkeypatch.setattr(cycle, "load_warehouse", stop)
-    journal = {
-        row[1:3]: row[3:] for row in values(jobs.run_billing_cycle(spark, rough, str(tmp_path)))
-    }
+    resumed = jobs.run_billing_cycle(spark, rough, str(tmp_path))
+    journal = {(row.step, row.item): (row.row_count, row.refused_rows) for row in resumed.collect()}
 
     assert len(journal) == 11 + 10 + 13
     for fact in schema.FACT_TABLES:
@@ -181,6 +180,10 @@ def test_the_cycle_resumes_after_the_last_finished_step(spark, rough, tmp_path,
     (snapshot,) = read_with_python(tmp_path / "reports" / "kpi_summary")
     assert int(snapshot["total_claims"]) == journal["load", "claims"][0] > 0
 
+    # After a finished cycle, the next run starts from the beginning.
+    with pytest.raises(InterruptedError):
+        jobs.run_billing_cycle(spark, rough, str(tmp_path))
+
 
 def test_the_cycle_runs_on_empty_tables(spark, empty):
     journal = jobs.run_billing_cycle(spark, empty)
