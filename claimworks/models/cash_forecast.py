@@ -19,6 +19,7 @@ from claimworks.functions.money import or_zero
 from claimworks.functions.ratios import ratio
 from claimworks.models.training import ModelRun, report
 from claimworks.operators.rows import drop_copies
+from claimworks.operators.skew import with_claim
 from claimworks.schema import PAYMENTS
 from claimworks.sources.storage import store
 
@@ -43,9 +44,9 @@ def forecast_weekly_cash(
     repeating `last_week_paid`. They mean something once those weeks have passed.
     """
     week = _week_of("payment_date", first_week)
+    compared = payments.where(week.between(-1, weeks - 1))
     actual = (
-        drop_copies(payments.where(week.between(-1, weeks - 1)), PAYMENTS)
-        .join(claims.select("claim_key", "payer_key"), "claim_key")
+        with_claim(compared, PAYMENTS, claims.select("claim_key", "payer_key"))
         .groupBy("payer_key", week.alias("week"))
         .agg(F.sum("paid_amount").alias("paid"))
         .groupBy("payer_key")

@@ -15,7 +15,7 @@ from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar
 from claimworks.models.features import denial_tokens, submission_facts
 from claimworks.models.training import DEFAULT_CUTOFF, ModelRun, fit_and_save, report
 from claimworks.operators.keys import assign_keys
-from claimworks.operators.rows import drop_copies
+from claimworks.operators.skew import with_claim
 from claimworks.schema import PAYMENTS
 from claimworks.sources.storage import checkpoint, store
 
@@ -38,11 +38,9 @@ def predict_denial_category(
     compare its accuracy with always naming the commonest category. Without any denial to learn
     from, the predictions are null.
     """
-    denials = checkpoint(
-        drop_copies(payments.where("denial_category != ''"), PAYMENTS)
-        .select("payment_key", "claim_key", "payment_date", "denial_category")
-        .join(submission_facts(claims, payers, providers, calendar, patients), "claim_key")
-    )
+    facts = submission_facts(claims, payers, providers, calendar, patients)
+    answers = payments.select("payment_key", "claim_key", "payment_date", "denial_category")
+    denials = checkpoint(with_claim(answers.where("denial_category != ''"), PAYMENTS, facts))
     earlier = denials.where(F.col("payment_date") < cutoff)
     later = denials.where(F.col("payment_date") >= cutoff)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from claimworks.functions.columns import named
 from claimworks.functions.dates import Calendar
+from claimworks.operators.skew import lookup
 
 # A bill or a delay gets one token for every step that it exceeds, so a linear model can learn a
 # threshold, such as a payer's filing limit, and neighbouring ranges share what is learned.
@@ -47,9 +48,9 @@ def submission_facts(
         ),
     )
     if patients is not None:
-        facts = facts.join(
-            patients.select("patient_key", "primary_payer_key"), "patient_key", "left"
-        ).withColumn("own_insurer", F.col("payer_key") == F.col("primary_payer_key"))
+        insurers = patients.select("patient_key", "primary_payer_key")
+        facts = lookup(facts, insurers, "patient_key", "claim_key", "left", sample_from=claims)
+        facts = facts.withColumn("own_insurer", F.col("payer_key") == F.col("primary_payer_key"))
     return facts.join(payers.select("payer_key", "payer_type"), "payer_key", "left").join(
         providers.select("provider_key", "specialty"), "provider_key", "left"
     )

@@ -13,7 +13,7 @@ from claimworks.functions.columns import named
 from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar
 from claimworks.models.features import BILLED_STEPS, exceeds, submission_facts, tokens
 from claimworks.models.training import DEFAULT_CUTOFF, ModelRun, fit_and_save, report
-from claimworks.operators.rows import drop_copies
+from claimworks.operators.skew import with_claim
 from claimworks.schema import PAYMENTS
 from claimworks.sources.storage import checkpoint, store
 
@@ -41,16 +41,10 @@ def predict_days_to_payment(
     compare its mean absolute error with always predicting the median of the earlier payments.
     """
     facts = submission_facts(claims, payers, providers, calendar)
+    actual, is_earlier = F.col("days_to_payment"), F.col("payment_date") < cutoff
+    earlier = with_claim(payments.where(is_earlier & (actual >= 0)), PAYMENTS, facts)
+    later = with_claim(payments.where(~is_earlier), PAYMENTS, facts)
 
-    def with_facts(selected: DataFrame) -> DataFrame:
-        timed = drop_copies(selected, PAYMENTS).select(
-            "payment_key", "claim_key", "days_to_payment"
-        )
-        return timed.join(facts, "claim_key")
-
-    earlier = with_facts(
-        payments.where((F.col("payment_date") < cutoff) & (F.col("days_to_payment") >= 0))
-    )
     delays = checkpoint(earlier.groupBy(_delay_tokens().alias("tokens"), "days_to_payment").count())
     examples = delays.groupBy("tokens").agg(
         (F.sum(F.log1p("days_to_payment") * F.col("count")) / F.sum("count")).alias("label"),
@@ -62,10 +56,9 @@ def predict_days_to_payment(
     )
     model = fit_and_save(examples.union(prior), LinearRegression(), _PENALTY, output)
 
-    scored = score_payment_delay(model, with_facts(payments.where(F.col("payment_date") >= cutoff)))
+    scored = score_payment_delay(model, later)
     result = ["payment_key", "claim_key", "predicted_days"]
     stored = store(scored.select(*result, "days_to_payment"), output, "predictions")
-    actual = F.col("days_to_payment")
     median = delays.agg(F.percentile(actual, 0.5, F.col("count"))).scalar()
     errors = stored.where(actual >= 0).select(
         *named(model=F.abs(F.col("predicted_days") - actual), baseline=F.abs(median - actual))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimworks.functions.columns import named
-from claimworks.operators.rows import drop_copies
+from claimworks.operators.skew import with_claim
 from claimworks.schema import CLAIM_LINES
 from claimworks.sources.storage import checkpoint
 
@@ -22,8 +22,7 @@ def service_profiles(
     """`(provider_key, line_count, profile)`: the share of lines per category, in name order."""
     categories = medical_codes.selectExpr("code_key AS procedure_code_key", "category").dropna()
     counts = (
-        drop_copies(claim_lines, CLAIM_LINES)
-        .join(claims.select("claim_key", "provider_key"), "claim_key")
+        with_claim(claim_lines, CLAIM_LINES, claims.select("claim_key", "provider_key"))
         .join(providers, "provider_key", "left_semi")
         .join(categories, "procedure_code_key")
         .groupBy("provider_key", "category")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimworks.functions.columns import named
-from claimworks.operators.rows import drop_copies
+from claimworks.operators.skew import with_claim
 from claimworks.schema import CLAIM_LINES
 from claimworks.sources.storage import store, temporary_folder
 
@@ -41,8 +41,7 @@ def describe_lines(
     )
     list_price = F.col("base_charge").cast("double") * F.greatest("units", F.lit(1))
     return (
-        drop_copies(claim_lines, CLAIM_LINES)
-        .join(claims.select("claim_key", "provider_key"), "claim_key")
+        with_claim(claim_lines, CLAIM_LINES, claims.select("claim_key", "provider_key"))
         .join(providers.select("provider_key", "specialty"), "provider_key", "left")
         .join(procedures, "procedure_code_key", "left")
         .join(diagnoses, "diagnosis_code_key", "left")

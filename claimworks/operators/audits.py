@@ -19,7 +19,7 @@ from claimworks.functions.status import is_adjudicated, is_paid, is_rejected
 from claimworks.operators.lookups import current_rules
 from claimworks.operators.posting import has_answer, latest_payments
 from claimworks.operators.rows import drop_copies, finding, list_findings
-from claimworks.operators.skew import with_group_leader
+from claimworks.operators.skew import lookup, with_group_leader
 from claimworks.schema import ACKNOWLEDGMENTS, CLAIM_LINES, PAYMENTS
 
 CENT = Decimal("0.01")
@@ -189,8 +189,9 @@ def check_specialty_codes(
     allowed = billing_rules.select(
         *named(rule_name="rule_type", specialty="applies_to", billed_value="item")
     ).join(code_values, ["rule_name", "billed_value"], "left_semi")
+    providers_of_claims = claims.select("claim_key", "provider_key")
     billed = (
-        claim_lines.join(claims.select("claim_key", "provider_key"), "claim_key")
+        lookup(claim_lines, providers_of_claims, "claim_key", CLAIM_LINES.key)
         .join(providers.select("provider_key", "specialty"), "provider_key")
         .selectExpr(
             "claim_line_key",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimworks.functions.columns import any_of
 from claimworks.functions.dates import month_start
 from claimworks.functions.money import total_or_zero
-from claimworks.operators.rows import drop_copies
+from claimworks.operators.skew import with_claim
 from claimworks.schema import PAYMENTS
 
 
@@ -25,8 +25,7 @@ def remittance_deposits(payments: DataFrame, claims: DataFrame) -> DataFrame:
     paid = F.col("paid_amount")
     known_claims = claims.select("claim_key", "payer_key", F.lit(True).alias("matched"))
     return (
-        drop_copies(payments.where("check_eft_number IS NOT NULL"), PAYMENTS)
-        .join(known_claims, "claim_key", "left")
+        with_claim(payments.where("check_eft_number IS NOT NULL"), PAYMENTS, known_claims, "left")
         .groupBy("check_eft_number")
         .agg(
             F.count("*").alias("payment_count"),
@@ -45,14 +44,11 @@ def book_payments(payments: DataFrame, claims: DataFrame) -> DataFrame:
     A month closes at the midnight that ends it.
     """
     closes_at = F.add_months(month_start("payment_date"), 1).cast("timestamp_ntz")
-    return (
-        drop_copies(payments.where("payment_date IS NOT NULL"), PAYMENTS)
-        .join(claims.select("claim_key", "payer_key"), "claim_key", "left")
-        .select(
-            "payment_key",
-            "payer_key",
-            "paid_amount",
-            month_start("payment_date").alias("payment_month"),
-            (F.col("received_at") >= closes_at).alias("is_late"),
-        )
+    dated = payments.where("payment_date IS NOT NULL")
+    return with_claim(dated, PAYMENTS, claims.select("claim_key", "payer_key"), "left").select(
+        "payment_key",
+        "payer_key",
+        "paid_amount",
+        month_start("payment_date").alias("payment_month"),
+        (F.col("received_at") >= closes_at).alias("is_late"),
     )

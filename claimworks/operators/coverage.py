@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimworks.functions.columns import named
 from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar, month_number
 from claimworks.operators.rows import latest_per_key
-from claimworks.operators.skew import with_number_and_next, with_previous
+from claimworks.operators.skew import lookup, with_number_and_next, with_previous
 from claimworks.sources.records import VERSION_COLUMNS
 
 
@@ -49,12 +49,13 @@ def check_eligibility(
     served = claims.select(
         "claim_key", "patient_key", "payer_key", calendar.day_of("service_date_key").alias("day")
     ).withColumn("month", month_number("day"))
+    on_record = _coverage_by_month(versions, calendar)
     covered = F.col("covered_payer_key")
     finding = F.when(covered.isNull(), "no_coverage").when(
         ~covered.eqNullSafe(F.col("payer_key")), "other_payer"
     )
     return (
-        served.join(_coverage_by_month(versions, calendar), ["patient_key", "month"])
+        lookup(served, on_record, ["patient_key", "month"], "claim_key", sample_from=claims)
         .where("day >= first_day AND day <= last_day")
         .select("claim_key", finding.alias("finding"), "payer_key", covered, "record_key")
         .where("finding IS NOT NULL")

@@ -11,6 +11,7 @@ from claimworks.functions.money import or_zero, total_or_zero
 from claimworks.functions.ratios import ratio
 from claimworks.functions.status import is_adjudicated, is_denied
 from claimworks.operators.rows import drop_copies
+from claimworks.operators.skew import with_claim
 from claimworks.schema import CLAIM_LINES, PAYMENTS
 from claimworks.sources.storage import checkpoint
 
@@ -110,8 +111,7 @@ def top_denied_procedures(
         F.desc("denied_charges"), "procedure_code_key"
     )
     return (
-        drop_copies(claim_lines, CLAIM_LINES)
-        .join(decisions, "claim_key")
+        with_claim(claim_lines, CLAIM_LINES, decisions)
         .groupBy("payer_key", "procedure_code_key")
         .agg(
             F.count("*").alias("line_count"),

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from claimworks.functions.columns import named
 from claimworks.operators.rows import broadcast_if_small
-from claimworks.sources.storage import checkpoint
+from claimworks.operators.skew import lookup
+from claimworks.sources.storage import checkpoint, store, temporary_folder
 
 _ITERATIONS_PER_CHECKPOINT = 5
 
@@ -20,16 +21,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     takes a logarithmic number of steps on ever less data (randomised contraction; Bögeholz, Brand
     and Todor, 2020).
     """
-    merges = []
-    edges = checkpoint(edges.select("source", "target"))
-    while not merges or not edges.isEmpty():
-        merges.append(checkpoint(_first_neighbours(edges, step=len(merges))))
-        edges = checkpoint(_contract(edges, merges[-1]))
-
-    components = merges.pop()
-    for earlier in reversed(merges):
+    # Steps are written as tables, whose true size Spark knows. A checkpoint would hand on its
+    # estimate, which grows to the third power with every step.
+    with temporary_folder(edges.sparkSession, "components") as scratch:
+        merges = []
+        edges = store(edges.select("source", "target"), scratch, "edges")
+        while not merges or not edges.isEmpty():
+            step = len(merges)
+            merges.append(store(_first_neighbours(edges, step), scratch, f"merges-{step}"))
+            edges = store(_contract(edges, merges[-1]), scratch, f"edges-{step}")
+        return checkpoint(_follow_merges(merges))
+
+
+def _follow_merges(merges: list[DataFrame]) -> DataFrame:
+    """Where each node ends up. Going backwards joins the small late steps first."""
+    components = merges[-1]
+    for earlier in reversed(merges[:-1]):
         later = components.select(*named(component="node", merged_into="component"))
-        components = earlier.join(later, "component", "left").select(
+        components = lookup(earlier, later, "component", "node", "left").select(
             "node", F.coalesce("merged_into", "component").alias("component")
         )
     return components
@@ -54,9 +63,9 @@ def _first_neighbours(edges: DataFrame, step: int) -> DataFrame:
 
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
     """The edges between merged nodes, each once."""
+    half_merged = lookup(edges, merges.toDF("source", "one"), "source", row_key="target")
     return (
-        edges.join(merges.select(*named(source="node", one="component")), "source")
-        .join(merges.select(*named(target="node", other="component")), "target")
+        lookup(half_merged, merges.toDF("target", "other"), "target", "source", sample_from=edges)
         .where("one != other")
         .select(*named(source=F.least("one", "other"), target=F.greatest("one", "other")))
         .distinct()

@@ -11,7 +11,8 @@ from claimworks import terms
 from claimworks.functions.columns import translate
 from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar
 from claimworks.functions.status import is_paid
-from claimworks.operators.rows import broadcast_if_small, drop_copies
+from claimworks.operators.rows import broadcast_if_small
+from claimworks.operators.skew import with_claim
 from claimworks.schema import ACKNOWLEDGMENTS, CLAIM_LINES, PAYMENTS
 from claimworks.sources.storage import checkpoint
 
@@ -23,12 +24,9 @@ def _allowed_lines(claim_lines: DataFrame, claims: DataFrame) -> DataFrame:
     priced = claim_lines.where(
         "procedure_code_key IS NOT NULL AND units > 0 AND allowed_amount IS NOT NULL"
     )
-    paid_claims = claims.where(is_paid()).where("payer_key IS NOT NULL")
-    return (
-        drop_copies(priced, CLAIM_LINES)
-        .join(paid_claims.select("claim_key", "payer_key"), "claim_key")
-        .select("claim_line_key", "claim_key", *_PEERS, "allowed_amount")
-    )
+    paid_claims = claims.where(is_paid()).select("claim_key", "payer_key").dropna()
+    lines = with_claim(priced, CLAIM_LINES, paid_claims)
+    return lines.select("claim_line_key", "claim_key", *_PEERS, "allowed_amount")
 
 
 def _fees(lines: DataFrame) -> DataFrame:
@@ -108,8 +106,7 @@ def acknowledgment_turnaround(
     deadline = translate("transaction_type", terms.ACK_DEADLINES)
     working_days = calendar.working_days_between("submitted", "acknowledgment_date")
     return (
-        drop_copies(answers, ACKNOWLEDGMENTS)
-        .join(submissions, "claim_key")
+        with_claim(answers, ACKNOWLEDGMENTS, submissions)
         .where(elapsed >= 0)
         .withColumn("working_days", working_days)
         .groupBy("payer_key", "transaction_type")
@@ -142,8 +139,7 @@ def approx_payment_percentiles(
         for name in measured
     ]
     return (
-        drop_copies(payments, PAYMENTS)
-        .join(payer_of_claim, "claim_key")
+        with_claim(payments, PAYMENTS, payer_of_claim)
         .rollup("payer_key")
         .agg(*summaries)
         .unpivot("payer_key", list(measured), "measure_name", "summary")

@@ -9,6 +9,7 @@ from claimworks import terms
 from claimworks.functions.columns import any_of, named, translate
 from claimworks.functions.money import floor_at_zero, total_or_zero
 from claimworks.operators.rows import drop_copies, latest_per_key
+from claimworks.operators.skew import lookup
 from claimworks.schema import CLAIMS, PAYMENTS
 from claimworks.sources.records import VERSION_COLUMNS
 
@@ -111,7 +112,8 @@ def post_remittances(claims: DataFrame, payments: DataFrame) -> DataFrame:
 
 def unmatched_payments(payments: DataFrame, claims: DataFrame) -> DataFrame:
     """The payments that name no claim, or one that is not known; each once."""
-    return drop_copies(payments.join(claims, "claim_key", "left_anti"), PAYMENTS)
+    unmatched = lookup(payments, claims.select("claim_key"), "claim_key", PAYMENTS.key, "left_anti")
+    return drop_copies(unmatched, PAYMENTS)
 
 
 def as_merge_base(claims: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from claimworks.functions.status import is_adjudicated, is_denied
 from claimworks.operators.measures import payment_days_per_claim
 from claimworks.operators.posting import has_answer
 from claimworks.operators.rows import distinct_rows
+from claimworks.operators.skew import lookup
 from claimworks.schema import CLAIM_LINES, PAYMENTS
 from claimworks.sources.tables import Tables
 
@@ -118,10 +119,11 @@ def reason_mix(tables: Tables) -> DataFrame:
         .where("denial_category IS NOT NULL")
         .select("payment_key", "claim_key", F.lit("denial"), "denial_category")
     )
-    refusals = rejections.union(denials).toDF("row_key", "claim_key", "stage", "reason").distinct()
+    refusals = rejections.union(denials).toDF("row_key", "claim_key", "stage", "reason")
+    payers_of_claims = tables["claims"].select("claim_key", "payer_key")
     in_stage = F.sum("reason_count").over(Window.partitionBy("payer_type", "stage"))
     return (
-        refusals.join(tables["claims"].select("claim_key", "payer_key"), "claim_key")
+        lookup(refusals.distinct(), payers_of_claims, "claim_key", "row_key", sample_from=refusals)
         .join(tables["payers"].select("payer_key", "payer_type"), "payer_key")
         .groupBy("payer_type", "stage", "reason")
         .agg(F.count("*").alias("reason_count"))

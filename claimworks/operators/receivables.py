@@ -14,7 +14,7 @@ from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar, aging_bucket,
 from claimworks.functions.money import or_zero, total_or_zero
 from claimworks.functions.ratios import ratio
 from claimworks.functions.status import is_rejected
-from claimworks.operators.rows import drop_copies
+from claimworks.operators.skew import with_claim
 from claimworks.schema import PAYMENTS
 
 
@@ -122,8 +122,7 @@ def payment_lag_triangle(
         return month_number(day) - month_number("service_month")
 
     cash = (
-        drop_copies(payments.where(calendar.covers("payment_date")), PAYMENTS)
-        .join(served, "claim_key")
+        with_claim(payments.where(calendar.covers("payment_date")), PAYMENTS, served)
         .groupBy("service_month", months_after_service("payment_date").alias("lag_months"))
         .agg(F.sum("paid_amount").alias("cash"))
     )

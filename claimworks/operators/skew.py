@@ -1,7 +1,7 @@
-"""Window-like operators that stay spread out when one key holds much of the data.
+"""Joins and window-like operators that stay spread out when one key holds much of the data.
 
-A window sends all rows of a key to one task. These operators split every key into slices, work
-inside the slices, and bring together only one summary row per slice.
+A plain join or window sends all rows of a key to one task. These operators split such a key into
+slices, work inside the slices, and bring together at most one summary row per slice.
 """
 
 from __future__ import annotations
@@ -11,11 +11,70 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from claimworks.session import shuffle_partitions
+from claimworks.operators.rows import drop_copies
+from claimworks.schema import Table
+from claimworks.session import estimated_bytes, shuffle_partitions, will_be_broadcast
 
 # More slices than partitions, so that slices landing together by chance matter little.
 _SLICES_PER_PARTITION = 4
 
+# A table below this size, or a key below this number of rows, is no burden for a single task.
+SMALL_TABLE_BYTES = 4 << 20
+HOT_KEY_ROWS = 50_000
+SAMPLE_SHARE = 0.005
+_MAX_HOT_KEYS = 200
+
+
+def lookup(
+    rows: DataFrame,
+    parents: DataFrame,
+    on: str | Sequence[str],
+    row_key: str,
+    how: str = "inner",
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
+    """The same as `rows.join(parents, on, how)`, for an inner, left or anti join of many to few.
+
+    If the join takes a shuffle, a small job first finds the hottest values of the first join
+    column. Their rows are spread by `row_key`, and only their parents are copied to every slice.
+    `sample_from` can name a frame with much the same keys that is cheaper to read than `rows`.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    sampled = rows if sample_from is None else sample_from
+    is_harmless = estimated_bytes(sampled) < SMALL_TABLE_BYTES or will_be_broadcast(parents)
+    hot_keys = [] if is_harmless else _hot_keys(sampled, keys[0])
+    if not hot_keys:
+        return rows.join(parents, keys, how)
+
+    is_hot = F.col(keys[0]).isin([key for key in hot_keys if key is not None])
+    salt = F.when(is_hot | F.isnull(keys[0]), _salt(rows, row_key)).otherwise(0)
+    last_salt = F.when(is_hot, _slice_count(rows) - 1).otherwise(0)
+    copies = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def with_claim(
+    children: DataFrame, table: Table, claims: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Each line, acknowledgment or payment once, joined to the columns of its claim."""
+    return lookup(drop_copies(children, table), claims, "claim_key", table.key, how, children)
+
+
+def _hot_keys(rows: DataFrame, key: str) -> list:
+    """The commonest keys by a sample. It decides only how a join is split, never its result."""
+    counts = rows.select(key).sample(SAMPLE_SHARE, seed=0).groupBy(key).count()
+    hot = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_SHARE).orderBy(F.desc("count"))
+    return [row[key] for row in hot.take(_MAX_HOT_KEYS)]
+
+
+def _slice_count(rows: DataFrame) -> int:
+    return shuffle_partitions(rows.sparkSession) * _SLICES_PER_PARTITION
+
+
+def _salt(rows: DataFrame, row_key: str) -> Column:
+    """A hash rather than a random number, so that a retried task sends each row the same way."""
+    return F.pmod(F.xxhash64(row_key), F.lit(_slice_count(rows))).cast("int")
+
 
 def with_group_leader(
     rows: DataFrame, keys: Sequence[str], row_key: str, leader: str, size: str
@@ -25,8 +84,7 @@ def with_group_leader(
     Groups are salted by `row_key`. Only salts that occur get a summary row, so small groups are
     not replicated. Rows with a null in `keys` belong to no group and are left out.
     """
-    slices = shuffle_partitions(rows.sparkSession) * _SLICES_PER_PARTITION
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_key), F.lit(slices)))
+    salted = rows.withColumn("_salt", _salt(rows, row_key))
     group = Window.partitionBy(*keys)
     summaries = (
         salted.groupBy(*keys, "_salt")

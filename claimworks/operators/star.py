@@ -12,6 +12,7 @@ from claimworks import schema
 from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar
 from claimworks.operators.days import calendar_attribute
 from claimworks.operators.rows import distinct_rows
+from claimworks.operators.skew import lookup
 from claimworks.schema import Table
 from claimworks.sources.tables import Tables
 
@@ -96,5 +97,5 @@ def _follow(
     for link, parent_paths in onward.items():
         parent = schema.TABLES[link.references]
         widened = _follow(tables, parent, {link.name: [parent.key], **parent_paths}, calendar)
-        rows = rows.join(widened, link.name, "left")
+        rows = lookup(rows, widened, link.name, table.key, "left", sample_from=tables[table.name])
     return rows.select(*(column.alias(name) for name, column in columns.items()))

@@ -21,7 +21,7 @@ from claimworks.operators.conform import UNREADABLE, conform_table, match_column
 from claimworks.operators.constraints import column_rules
 from claimworks.operators.days import date_dimension
 from claimworks.operators.rows import union_all
-from claimworks.operators.skew import with_group_leader
+from claimworks.operators.skew import lookup, with_group_leader
 from claimworks.schema import Table
 from claimworks.session import run_together
 from claimworks.sources import storage
@@ -130,6 +130,7 @@ def _validate(
         .selectExpr("*", "count AS copies", f"struct({', '.join(raw.columns)}) AS raw")
     )
     rows = conform_table(distinct, table, loaded_at, keep=["copies", "raw"], float_noise=True)
+    delivered = conform_table(raw, table, loaded_at)
     tests = {
         f"{field.name}:{rule}": test for field in table.fields for rule, test in column_rules(field)
     }
@@ -140,7 +141,7 @@ def _validate(
         else:
             loaded = parents[parent.name].where(_ACCEPTED)
             loaded_keys = loaded.selectExpr(f"{parent.key} AS {link.name}", f"true AS {found}")
-            rows = rows.join(loaded_keys, link.name, "left")
+            rows = lookup(rows, loaded_keys, link.name, table.key, "left", sample_from=delivered)
         tests[f"{link.name}:no_parent"] = f"{link.name} IS NOT NULL AND {found} IS NULL"
 
     garbled = f"size({UNREADABLE}) > 0"

@@ -14,6 +14,7 @@ from claimworks import terms
 from claimworks.functions.columns import translate
 from claimworks.functions.money import MONEY, total_or_zero
 from claimworks.operators.rows import drop_copies
+from claimworks.operators.skew import lookup
 from claimworks.schema import ACKNOWLEDGMENTS, PAYMENTS
 from claimworks.sources.storage import join_path
 from claimworks.sources.versioned import VersionedTable
@@ -57,8 +58,9 @@ def start_daily_cash(
     )
 
     def summarize(batch: DataFrame) -> DataFrame:
+        payers_of_claims = claims.select("claim_key", "payer_key")
         return (
-            batch.join(claims.select("claim_key", "payer_key"), "claim_key", "left")
+            lookup(batch, payers_of_claims, "claim_key", PAYMENTS.key, "left")
             .groupBy("payment_date", "payer_key")
             .agg(
                 F.count("*").alias("payment_count"),
@@ -100,8 +102,9 @@ def start_rejection_alerts(
 
     def summarize(batch: DataFrame) -> DataFrame:
         span_starts = F.sequence(F.date_sub("day", SPAN_DAYS - 1), "day")
+        payers_of_claims = claims.select("claim_key", "payer_key").dropna()
         return (
-            batch.join(claims.select("claim_key", "payer_key").dropna(), "claim_key")
+            lookup(batch, payers_of_claims, "claim_key", ACKNOWLEDGMENTS.key)
             .groupBy("day", "payer_key", "transaction_type")
             .agg(
                 F.count("*").alias("ack_count"), F.count_if("is_rejection").alias("rejected_count")

@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from claimworks.session import build_session
+from claimworks.operators import skew
+from claimworks.session import build_session, temporary_settings
 from tests import datasets
 
 
@@ -49,3 +50,13 @@ def empty(data_dir, tmp_path_factory) -> str:
 def folder(request) -> str:
     """Each of the three sets of tables in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Small tables are joined as large ones would be: by a shuffle, with hot keys salted."""
+    monkeypatch.setattr(skew, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 10)
+    monkeypatch.setattr(skew, "SAMPLE_SHARE", 1.0)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

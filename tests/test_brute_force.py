@@ -44,6 +44,7 @@ def test_identity_groups_follow_every_pairwise_link(spark, folder):
     assert_same_rows(values(analyses.patient_identity_groups(spark, folder)), expected)
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     edges = [*pairwise(range(300)), *((leaf, 1500) for leaf in range(1000, 2000)), (-5, -5)]
     found = defaultdict(set)

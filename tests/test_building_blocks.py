@@ -1,4 +1,4 @@
-"""The skew-proof operators give what a plain window gives."""
+"""The skew-proof operators give what a plain join or window gives."""
 
 import pytest
 from pyspark.sql import Window
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from claimworks.operators import keys, skew
 from claimworks.session import run_together, temporary_settings
-from tests.helpers import frame, values
+from tests.helpers import frame, plan_of, values
 
 
 @pytest.fixture
@@ -29,6 +29,24 @@ def any_partitioning(spark, request):
         yield
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_salted_lookup_equals_the_plain_join(spark, events, how):
+    rows = events.withColumn("key", F.when(F.col("value").isNotNull(), F.col("key")))
+    parents = spark.range(150).selectExpr("id AS key", "explode(array('a', 'b')) AS name")
+    found = skew.lookup(rows, parents, "key", "id", how)
+    assert "_salt" in plan_of(found)
+    assert values(found) == values(rows.join(parents, "key", how))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_hot_key_is_spread_over_the_tasks(spark, events):
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = skew.lookup(events, spark.range(200).toDF("key"), "key", "id")
+        per_task = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(per_task) < (events.count() / 4,)
+
+
 def test_group_leader(events):
     group = Window.partitionBy("key")
     expected = events.select("id", F.min("id").over(group), F.count("*").over(group))

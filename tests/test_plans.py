@@ -4,10 +4,11 @@ import re
 
 import pytest
 
+from claimworks.operators import skew
 from claimworks.operators.rows import broadcast_if_small
+from claimworks.queries import expected_sql
 from claimworks.queries.catalog import named_queries
-from claimworks.session import temporary_settings
-from tests.helpers import plan_of
+from tests.helpers import assert_matches_sql, plan_of
 
 QUERIES = named_queries()
 READ_ONLY = [
@@ -16,16 +17,6 @@ READ_ONLY = [
     if query.__module__.endswith(("reports", "checks", "billing", "analyses"))
 ]
 
-# Settings under which the small tables are planned as large ones would be.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
-}
-
 
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_no_python_no_cross_join_and_no_unpartitioned_window(spark, rough, name):
@@ -34,28 +25,39 @@ def test_no_python_no_cross_join_and_no_unpartitioned_window(spark, rough, name)
     assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
 
 
+@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
-    ("name", "hot_key"),
+    "name",
     [
-        ("star_view", "claim_key"),
-        ("allocate_to_lines", "claim_key"),
-        ("check_references", "claim_key"),
-        ("check_specialty_codes", "claim_key"),
-        ("top_denied_procedures", "claim_key"),
-        ("payment_lag_triangle", "claim_key"),
-        ("remittance_deposits", "claim_key"),
-        ("acknowledgment_turnaround", "claim_key"),
-        ("approx_payment_percentiles", "claim_key"),
-        ("measures", "patient_key"),
-        ("enrich_claims", "patient_key"),
-        ("check_eligibility", "patient_key"),
+        "star_view",
+        "measures",
+        "reason_mix",
+        "enrich_claims",
+        "allocate_to_lines",
+        "check_references",
+        "check_specialty_codes",
+        "check_eligibility",
+        "top_denied_procedures",
+        "underpaid_lines",
+        "payment_lag_triangle",
+        "remittance_deposits",
+        "acknowledgment_turnaround",
+        "post_remittances",
+        "restate_monthly_cash",
+        "stream_daily_cash",
+        "stream_rejection_alerts",
     ],
 )
-def test_a_lookup_on_a_hot_key_is_split_between_tasks(spark, rough, name, hot_key):
-    with temporary_settings(spark, AS_IF_LARGE):
-        result = QUERIES[name](spark, rough)
-        result.collect()
-        assert f"Join(skew=true) [{hot_key}" in plan_of(result)
+def test_hot_keys_are_found_and_salting_them_changes_no_result(spark, rough, monkeypatch, name):
+    find, found = skew._hot_keys, []
+
+    def recording(*arguments):
+        found.append(find(*arguments))
+        return found[-1]
+
+    monkeypatch.setattr(skew, "_hot_keys", recording)
+    assert_matches_sql(QUERIES[name](spark, rough), expected_sql(name), rough)
+    assert any(found)
 
 
 def test_reports_read_only_their_columns_and_push_their_filters(spark, sample):
@@ -67,8 +69,8 @@ def test_reports_read_only_their_columns_and_push_their_filters(spark, sample):
     assert "PushedFilters: [IsNotNull(days_to_payment)]" in plan
 
 
-def test_only_few_rows_are_broadcast(spark):
-    with temporary_settings(spark, AS_IF_LARGE):
-        for rows, is_broadcast in ((10, True), (11, False)):
-            joined = spark.range(100).join(broadcast_if_small(spark.range(rows), max_rows=10), "id")
-            assert ("Broadcast" in plan_of(joined)) == is_broadcast
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("rows", "is_broadcast"), [(10, True), (11, False)])
+def test_only_few_rows_are_broadcast(spark, rows, is_broadcast):
+    joined = spark.range(100).join(broadcast_if_small(spark.range(rows), max_rows=10), "id")
+    assert ("Broadcast" in plan_of(joined)) == is_broadcast
