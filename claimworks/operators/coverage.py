@@ -26,12 +26,11 @@ def patient_coverage_history(versions: DataFrame) -> DataFrame:
         ["patient_key", "valid_from"],
         ["record_key"],
     )
-    day = F.col("valid_from").cast("date")
-    changes = with_previous(states, "patient_key", day, "valid_from", "cover", "before").where(
+    changes = with_previous(states, "patient_key", ["valid_from"], "cover", "before").where(
         "cover IS DISTINCT FROM before"
     )
     periods = with_number_and_next(
-        changes, "patient_key", day, "valid_from", number="period_number", following="valid_to"
+        changes, "patient_key", "valid_from", number="period_number", following="valid_to"
     )
     return periods.select(
         "patient_key", F.col("period_number").cast("int"), "cover.*", "valid_from", "valid_to"

@@ -68,7 +68,7 @@ def patient_moves(
         .join(providers, "provider_key", "left_semi")
     )
     return (
-        with_previous(visits, "patient_key", F.col("day"), "claim_key", "provider_key", "source")
+        with_previous(visits, "patient_key", ["day", "claim_key"], "provider_key", "source")
         .where("source != provider_key")
         .groupBy("source", F.col("provider_key").alias("target"))
         .agg(F.count("*").alias("weight"))

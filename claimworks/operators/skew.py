@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from claimworks.functions.columns import ColumnOrName
 from claimworks.operators.rows import drop_copies
 from claimworks.schema import Table
 from claimworks.session import estimated_bytes, shuffle_partitions, will_be_broadcast
@@ -47,7 +48,9 @@ def lookup(
         return rows.join(parents, keys, how)
 
     is_hot = F.col(keys[0]).isin([key for key in hot_keys if key is not None])
-    salt = F.when(is_hot | F.isnull(keys[0]), _salt(rows, row_key)).otherwise(0)
+    # The input partition joins in, so that even copies of a single row are spread.
+    spread = _salt(rows, row_key, F.spark_partition_id())
+    salt = F.when(is_hot | F.isnull(keys[0]), spread).otherwise(0)
     last_salt = F.when(is_hot, _slice_count(rows) - 1).otherwise(0)
     copies = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
@@ -71,9 +74,9 @@ def _slice_count(rows: DataFrame) -> int:
     return shuffle_partitions(rows.sparkSession) * _SLICES_PER_PARTITION
 
 
-def _salt(rows: DataFrame, row_key: str) -> Column:
+def _salt(rows: DataFrame, *by: ColumnOrName) -> Column:
     """A hash rather than a random number, so that a retried task sends each row the same way."""
-    return F.pmod(F.xxhash64(row_key), F.lit(_slice_count(rows))).cast("int")
+    return F.pmod(F.xxhash64(*by), F.lit(_slice_count(rows))).cast("int")
 
 
 def with_group_leader(
@@ -95,39 +98,37 @@ def with_group_leader(
 
 
 def with_previous(
-    rows: DataFrame, key: str, period: Column, order_by: str, value: str, name: str
+    rows: DataFrame, key: str, order_by: Sequence[str], value: str, name: str
 ) -> DataFrame:
-    """Add `value` of the key's previous row as `name`: a `lag` in order of `period`, `order_by`.
+    """Add `value` of the key's previous row as `name`, like `lag`. `order_by` must have no ties.
 
-    `period` is a non-null coarse time, such as the day. No task sees more of a key than one
-    period's rows, or one row per period. `order_by` must be unique within a key and period.
+    The rows are cut into ordered ranges of equal size, so a hot key spans many. No task sees more
+    of a key than its rows in one range, or one row per range.
     """
-    within, across = _period_windows(key, order_by)
-    whole_period = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    inside = rows.withColumn("_period", period).withColumns(
+    within, whole_range, across = _range_windows(key, order_by)
+    inside = _in_ranges(rows, key, order_by).withColumns(
         {
             "_row": F.row_number().over(within),
-            "_closing": F.last(value).over(whole_period),
+            "_closing": F.last(value).over(whole_range),
             name: F.lag(value).over(within),
         }
     )
     previous = F.when(F.col("_row") == 1, F.lag("_closing").over(across)).otherwise(F.col(name))
-    return inside.withColumn(name, previous).drop("_period", "_row", "_closing")
+    return inside.withColumn(name, previous).drop("_range", "_row", "_closing")
 
 
 def with_number_and_next(
-    rows: DataFrame, key: str, period: Column, order_by: str, number: str, following: str
+    rows: DataFrame, key: str, order_by: str, number: str, following: str
 ) -> DataFrame:
     """Add the row's position within its key as `number`, and the next `order_by` as `following`.
 
-    This is `row_number` and `lead`, under the same conditions as `with_previous`.
+    This is `row_number` and `lead`, split up in the same way as `with_previous`.
     """
-    within, across = _period_windows(key, order_by)
-    whole_period = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    inside = rows.withColumn("_period", period).withColumns(
+    within, whole_range, across = _range_windows(key, [order_by])
+    inside = _in_ranges(rows, key, [order_by]).withColumns(
         {
             "_row": F.row_number().over(within),
-            "_rows": F.count("*").over(whole_period),
+            "_rows": F.count("*").over(whole_range),
             following: F.lead(order_by).over(within),
         }
     )
@@ -140,17 +141,22 @@ def with_number_and_next(
     )
     return linked.withColumns(
         {
-            number: F.first("_before").over(whole_period) + F.col("_row"),
-            following: F.coalesce(following, F.first("_next").over(whole_period)),
+            number: F.first("_before").over(whole_range) + F.col("_row"),
+            following: F.coalesce(following, F.first("_next").over(whole_range)),
         }
-    ).drop("_period", "_row", "_rows", "_before", "_next")
+    ).drop("_range", "_row", "_rows", "_before", "_next")
 
 
-def _period_windows(key: str, order_by: str) -> tuple[WindowSpec, WindowSpec]:
-    """A window inside one period, and one over the first rows of all of a key's periods.
+def _in_ranges(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
+    return rows.repartitionByRange(key, *order_by).withColumn("_range", F.spark_partition_id())
 
-    In the second, the other rows stay with their period; what it computes for them is not used.
+
+def _range_windows(key: str, order_by: Sequence[str]) -> tuple[WindowSpec, WindowSpec, WindowSpec]:
+    """Windows over a key's rows in one range, ordered and whole, and over its first rows in all.
+
+    In the last, the other rows stay with their range; what it computes for them is not used.
     """
-    within = Window.partitionBy(key, "_period").orderBy(order_by)
-    across = Window.partitionBy(key, F.when(F.col("_row") > 1, F.col("_period"))).orderBy("_period")
-    return within, across
+    within = Window.partitionBy(key, "_range").orderBy(*order_by)
+    whole_range = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    across = Window.partitionBy(key, F.when(F.col("_row") > 1, F.col("_range"))).orderBy("_range")
+    return within, whole_range, across

@@ -15,7 +15,6 @@ def events(spark):
     return spark.range(0, 3_000, numPartitions=5).selectExpr(
         "id",
         "IF(id % 3 = 0, 0, pmod(hash(id), 200)) AS key",
-        "id div 100 AS day",
         "nullif(pmod(hash(id, 1), 5), 0) AS value",
     )
 
@@ -54,18 +53,20 @@ def test_group_leader(events):
     assert values(found, "id", "first", "size") == values(expected)
 
 
-def test_previous_value_across_periods(events):
+@pytest.mark.usefixtures("any_partitioning")
+def test_previous_value_across_ranges(events):
     expected = events.withColumn(
         "before", F.lag("value").over(Window.partitionBy("key").orderBy("id"))
     )
-    found = skew.with_previous(events, "key", F.col("day"), "id", "value", "before")
+    found = skew.with_previous(events, "key", ["id"], "value", "before")
     assert values(found) == values(expected)
 
 
-def test_number_and_next_across_periods(events):
+@pytest.mark.usefixtures("any_partitioning")
+def test_number_and_next_across_ranges(events):
     in_order = Window.partitionBy("key").orderBy("id")
     expected = events.select("id", F.row_number().over(in_order), F.lead("id").over(in_order))
-    found = skew.with_number_and_next(events, "key", F.col("day"), "id", "number", "next")
+    found = skew.with_number_and_next(events, "key", "id", "number", "next")
     assert values(found, "id", "number", "next") == values(expected)
 
 
