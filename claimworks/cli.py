@@ -12,9 +12,11 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar
+from claimworks.operators.measures import MEASURES
 from claimworks.operators.rows import union_all
 from claimworks.plans import export, warehouse
 from claimworks.queries.catalog import named_queries
+from claimworks.schema import WAREHOUSE_TABLES
 from claimworks.session import build_session
 from claimworks.sources import jdbc
 from claimworks.sources.extracts import write_csv
@@ -32,10 +34,17 @@ def load_warehouse(
     return warehouse.load_warehouse(spark, folder, output, calendar)
 
 
-def load_database(spark: SparkSession, folder: str, database: jdbc.Database) -> DataFrame:
+def load_database(
+    spark: SparkSession,
+    folder: str,
+    database: jdbc.Database,
+    batch_size: int = jdbc.DEFAULT_BATCH_SIZE,
+    connections: int = jdbc.DEFAULT_CONNECTIONS,
+) -> DataFrame:
     """Replace the dim and fact tables of a relational database with those of a folder."""
     tables = open_tables(spark, folder)
-    loaded = export.export_to_database(tables, database, export.star_tables(tables))
+    declared = export.star_tables(tables)
+    loaded = export.export_to_database(tables, database, declared, batch_size, connections)
     return union_all(
         rows.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
         for name, rows in loaded.items()
@@ -55,7 +64,11 @@ def _commands() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("claimworks", description="Medical claims jobs on Spark.")
+    parser = argparse.ArgumentParser(
+        "claimworks",
+        description="Medical claims jobs on Spark. @FILE reads further options, one per line.",
+        fromfile_prefix_chars="@",
+    )
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
     for name, function in _commands().items():
         summary = inspect.getdoc(function).splitlines()[0]
@@ -82,6 +95,13 @@ def _add_options(command: argparse.ArgumentParser, function: Callable[..., DataF
     offer("statement", "--statement", help="the tables go by their plain names")
     offer("database", "--jdbc-url", help=f"the database; its password is ${PASSWORD_VARIABLE}")
     offer("database", "--jdbc-user", required=False)
+    offer("batch_size", "--batch-size", type=int, help="rows per insert")
+    offer("connections", "--connections", type=int, help="how many tasks write at once")
+    offer("table", "--table", choices=[table.name for table in WAREHOUSE_TABLES])
+    offer("attributes", "--attributes", nargs="+", help="columns, or paths such as payer.payer_id")
+    offer("names", "--measures", dest="names", nargs="+", choices=MEASURES)
+    offer("by", "--by", nargs="*", metavar="ATTRIBUTE", help="what to slice by; nothing for totals")
+    offer("where", "--where", help="a SQL condition on the claim's columns and attributes")
     command.add_argument("--save", metavar="FOLDER", help="write the result to FOLDER/<command>")
     command.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     command.add_argument("--show", type=int, default=40, metavar="ROWS", help="unless saving")
@@ -96,7 +116,7 @@ def _arguments(options: argparse.Namespace, function: Callable[..., DataFrame])
         password = os.environ.get(PASSWORD_VARIABLE)
         given["database"] = jdbc.Database(options.jdbc_url, options.jdbc_user, password)
     parameters = inspect.signature(function).parameters
-    return {name: value for name, value in given.items() if value and name in parameters}
+    return {name: given[name] for name in parameters if given.get(name) is not None}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

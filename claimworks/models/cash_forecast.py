@@ -18,8 +18,7 @@ from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar
 from claimworks.functions.money import or_zero
 from claimworks.functions.ratios import ratio
 from claimworks.models.training import ModelRun, report
-from claimworks.operators.rows import drop_copies
-from claimworks.operators.skew import with_claim
+from claimworks.operators.children import per_claim, with_claim
 from claimworks.schema import PAYMENTS
 from claimworks.sources.storage import store
 
@@ -92,13 +91,9 @@ def _claim_ages(
 
     There is a row for every age. Negative ages stand for the claims of the coming weeks.
     """
-    answers = (
-        drop_copies(payments.where(F.col("payment_date") < first_week), PAYMENTS)
-        .groupBy("claim_key")
-        .agg(
-            _week_of(F.min("payment_date"), first_week).alias("answer_week"),
-            F.sum("paid_amount").alias("cash"),
-        )
+    answers = per_claim(payments.where(F.col("payment_date") < first_week), PAYMENTS).agg(
+        _week_of(F.min("payment_date"), first_week).alias("answer_week"),
+        F.sum("paid_amount").alias("cash"),
     )
     billed, is_open = F.col("total_billed_amount"), F.isnull("answer_week")
     age = F.greatest(F.coalesce("answer_week", F.lit(-1)) - F.col("sent_week"), F.lit(0))

@@ -14,8 +14,8 @@ from claimworks.functions.columns import named
 from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar
 from claimworks.models.features import denial_tokens, submission_facts
 from claimworks.models.training import DEFAULT_CUTOFF, ModelRun, fit_and_save, report
+from claimworks.operators.children import with_claim
 from claimworks.operators.keys import assign_keys
-from claimworks.operators.skew import with_claim
 from claimworks.schema import PAYMENTS
 from claimworks.sources.storage import checkpoint, store
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimworks.functions.columns import named
-from claimworks.operators.skew import with_claim
+from claimworks.operators.children import with_claim
 from claimworks.schema import CLAIM_LINES
 from claimworks.sources.storage import checkpoint
 

@@ -16,9 +16,10 @@ from claimworks.functions.columns import named
 from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar
 from claimworks.functions.money import MONEY, or_zero, total
 from claimworks.functions.status import is_adjudicated, is_paid, is_rejected
+from claimworks.operators.children import per_claim
 from claimworks.operators.lookups import current_rules
 from claimworks.operators.posting import has_answer, latest_payments
-from claimworks.operators.rows import drop_copies, finding, list_findings
+from claimworks.operators.rows import finding, list_findings
 from claimworks.operators.skew import lookup, with_group_leader
 from claimworks.schema import ACKNOWLEDGMENTS, CLAIM_LINES, PAYMENTS
 
@@ -55,15 +56,11 @@ def reconcile_amounts(
     rules get none. A rejected claim is expected to bill 0 although its lines keep their charges.
     An amount that is null on just one side is a finding too.
     """
-    line_sums = (
-        drop_copies(claim_lines, CLAIM_LINES)
-        .groupBy("claim_key")
-        .agg(
-            F.count("*").alias("line_count"),
-            total("charge_amount").alias("lines_billed"),
-            total("allowed_amount").alias("lines_allowed"),
-            total("paid_amount").alias("lines_paid"),
-        )
+    line_sums = per_claim(claim_lines, CLAIM_LINES).agg(
+        F.count("*").alias("line_count"),
+        total("charge_amount").alias("lines_billed"),
+        total("allowed_amount").alias("lines_allowed"),
+        total("paid_amount").alias("lines_paid"),
     )
     renamed = {remitted: rule for rule, _, remitted in _REMITTED_AMOUNTS}
     remittances = latest_payments(payments.withColumnsRenamed(renamed), *renamed.values())
@@ -123,20 +120,14 @@ def audit_lifecycle(
     adjudicated. Service precedes submission, and submission precedes every answer. `observed` is
     the count found, or the number of days by which two dates are out of order.
     """
-    answers = (
-        drop_copies(acknowledgments, ACKNOWLEDGMENTS)
-        .groupBy("claim_key")
-        .agg(
-            F.count_if(F.col("transaction_type") == terms.SYNTAX_ACK).alias("ack999_count"),
-            F.count_if(F.col("transaction_type") == terms.CONTENT_ACK).alias("ack277_count"),
-            has_answer(terms.SYNTAX_ACK, terms.REJECTED).alias("bad_syntax"),
-            F.min("acknowledgment_date").alias("first_acknowledged"),
-        )
+    answers = per_claim(acknowledgments, ACKNOWLEDGMENTS).agg(
+        F.count_if(F.col("transaction_type") == terms.SYNTAX_ACK).alias("ack999_count"),
+        F.count_if(F.col("transaction_type") == terms.CONTENT_ACK).alias("ack277_count"),
+        has_answer(terms.SYNTAX_ACK, terms.REJECTED).alias("bad_syntax"),
+        F.min("acknowledgment_date").alias("first_acknowledged"),
     )
-    remittances = (
-        drop_copies(payments, PAYMENTS)
-        .groupBy("claim_key")
-        .agg(F.count("*").alias("remittance_count"), F.min("payment_date").alias("first_paid"))
+    remittances = per_claim(payments, PAYMENTS).agg(
+        F.count("*").alias("remittance_count"), F.min("payment_date").alias("first_paid")
     )
     history = (
         claims.select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimworks.functions.columns import any_of
 from claimworks.functions.dates import month_start
 from claimworks.functions.money import total_or_zero
-from claimworks.operators.skew import with_claim
+from claimworks.operators.children import with_claim
 from claimworks.schema import PAYMENTS
 
 

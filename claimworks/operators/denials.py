@@ -10,8 +10,7 @@ from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar, month_number
 from claimworks.functions.money import or_zero, total_or_zero
 from claimworks.functions.ratios import ratio
 from claimworks.functions.status import is_adjudicated, is_denied
-from claimworks.operators.rows import drop_copies
-from claimworks.operators.skew import with_claim
+from claimworks.operators.children import distinct_by_claim, with_claim
 from claimworks.schema import CLAIM_LINES, PAYMENTS
 from claimworks.sources.storage import checkpoint
 
@@ -63,7 +62,7 @@ def denial_recovery(payments: DataFrame) -> DataFrame:
     A claim is recovered if its later remittances net above zero. Remittances are totalled per
     claim and day first, so no task holds more of a claim than one row per day.
     """
-    dated = drop_copies(payments.dropna(subset=["claim_key", "payment_date"]), PAYMENTS)
+    dated = distinct_by_claim(payments.dropna(subset=["claim_key", "payment_date"]), PAYMENTS)
     paid = or_zero("paid_amount")
     per_day = dated.groupBy("claim_key", "payment_date").agg(
         F.min(F.struct("payment_date", "payment_key", "denial_category", paid.alias("paid"))).alias(

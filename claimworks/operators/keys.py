@@ -18,7 +18,6 @@ from claimworks.session import shuffle_partitions
 from claimworks.sources.storage import checkpoint
 
 CLAIM_ID_PREFIX = "CLM"
-PATIENT_ID_PREFIX = "PAT"
 
 _RANGE = "_range"
 # `monotonically_increasing_id` keeps a row's position in its partition in the lower 33 bits.

@@ -18,7 +18,8 @@ from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar
 from claimworks.functions.money import total
 from claimworks.functions.ratios import ratio
 from claimworks.functions.status import is_denied
-from claimworks.operators.rows import distinct_rows
+from claimworks.operators.children import per_claim
+from claimworks.operators.rows import as_stored
 from claimworks.operators.star import star_view
 from claimworks.schema import ACKNOWLEDGMENTS, CLAIMS, PAYMENTS
 from claimworks.sources.tables import Tables
@@ -83,15 +84,12 @@ def dashboard_cube(tables: Tables, calendar: Calendar = DEFAULT_CALENDAR) -> Dat
 
 def payment_days_per_claim(tables: Tables) -> DataFrame:
     """Per claim: how many payments state their days, and the sum, least and most of those days."""
-    return (
-        distinct_rows(tables, PAYMENTS, "days_to_payment IS NOT NULL")
-        .groupBy("claim_key")
-        .agg(
-            F.count("*").alias("timed_payments"),
-            F.sum("days_to_payment").alias("payment_days"),
-            F.min("days_to_payment").alias("min_days"),
-            F.max("days_to_payment").alias("max_days"),
-        )
+    timed = tables["payments"].where("days_to_payment IS NOT NULL")
+    return per_claim(timed, as_stored(tables, PAYMENTS)).agg(
+        F.count("*").alias("timed_payments"),
+        F.sum("days_to_payment").alias("payment_days"),
+        F.min("days_to_payment").alias("min_days"),
+        F.max("days_to_payment").alias("max_days"),
     )
 
 
@@ -102,13 +100,9 @@ def _with_parts(claims: DataFrame, tables: Tables, names: Sequence[str]) -> Data
     if "avg_days_to_payment" in names:
         parts = parts.join(payment_days_per_claim(tables), "claim_key", "left")
     if "first_pass_rate" in names:
-        answers = (
-            distinct_rows(tables, ACKNOWLEDGMENTS)
-            .groupBy("claim_key")
-            .agg(
-                F.count_if(F.col("status") == terms.ACCEPTED).alias("accepted_acks"),
-                F.count("*").alias("all_acks"),
-            )
+        answers = per_claim(tables["acknowledgments"], as_stored(tables, ACKNOWLEDGMENTS)).agg(
+            F.count_if(F.col("status") == terms.ACCEPTED).alias("accepted_acks"),
+            F.count("*").alias("all_acks"),
         )
         parts = parts.join(answers, "claim_key", "left")
     return parts

@@ -11,8 +11,8 @@ from claimworks import terms
 from claimworks.functions.columns import translate
 from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar
 from claimworks.functions.status import is_paid
+from claimworks.operators.children import with_claim
 from claimworks.operators.rows import broadcast_if_small
-from claimworks.operators.skew import with_claim
 from claimworks.schema import ACKNOWLEDGMENTS, CLAIM_LINES, PAYMENTS
 from claimworks.sources.storage import checkpoint
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimworks import terms
 from claimworks.functions.columns import any_of, named, translate
 from claimworks.functions.money import floor_at_zero, total_or_zero
+from claimworks.operators.children import per_claim
 from claimworks.operators.rows import drop_copies, latest_per_key
 from claimworks.operators.skew import lookup
 from claimworks.schema import CLAIMS, PAYMENTS
@@ -27,6 +28,16 @@ def latest_payments(payments: DataFrame, *columns: str) -> DataFrame:
     return latest_per_key(payments.select("claim_key", *order, *columns), ["claim_key"], order)
 
 
+def net_remittances(payments: DataFrame) -> DataFrame:
+    """Per claim: the number and last date of its remittances, and their sums net of reversals."""
+    return per_claim(payments, PAYMENTS).agg(
+        F.count("*").alias("remittance_count"),
+        F.max("payment_date").alias("last_payment_date"),
+        total_or_zero("paid_amount").alias("net_paid"),
+        total_or_zero("patient_responsibility").alias("net_patient"),
+    )
+
+
 def has_answer(transaction_type: str, status: str) -> Column:
     """An aggregate: whether any acknowledgment of the group has this type and status."""
     matches = (F.col("transaction_type") == transaction_type) & (F.col("status") == status)
@@ -79,15 +90,6 @@ def post_remittances(claims: DataFrame, payments: DataFrame) -> DataFrame:
     Adds `remittance_count`, `previous_paid` and `is_changed`. Amounts are replaced rather than
     added to, so posting again changes nothing. Claims without a remittance stay as they are.
     """
-    net = (
-        drop_copies(payments, PAYMENTS)
-        .groupBy("claim_key")
-        .agg(
-            F.count("*").alias("remittance_count"),
-            total_or_zero("paid_amount").alias("net_paid"),
-            total_or_zero("patient_responsibility").alias("net_patient"),
-        )
-    )
     paid, patient = F.col("net_paid"), F.col("net_patient")
     posted = {
         "total_paid_amount": paid,
@@ -104,7 +106,7 @@ def post_remittances(claims: DataFrame, payments: DataFrame) -> DataFrame:
     }
     claims = claims.drop(*notes)
     return (
-        claims.join(net, "claim_key", "left")
+        claims.join(net_remittances(payments), "claim_key", "left")
         .withColumns({**amounts, **notes})
         .select(*claims.columns, *notes)
     )

@@ -11,9 +11,10 @@ from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar
 from claimworks.functions.money import total
 from claimworks.functions.ratios import percent, ratio
 from claimworks.functions.status import is_adjudicated, is_denied
+from claimworks.operators.children import distinct_by_claim, per_claim
 from claimworks.operators.measures import payment_days_per_claim
 from claimworks.operators.posting import has_answer
-from claimworks.operators.rows import distinct_rows
+from claimworks.operators.rows import as_stored
 from claimworks.operators.skew import lookup
 from claimworks.schema import CLAIM_LINES, PAYMENTS
 from claimworks.sources.tables import Tables
@@ -37,10 +38,8 @@ def lifecycle_funnel(tables: Tables) -> DataFrame:
         .groupBy("claim_key")
         .agg(*named(syntax_ok=passes(terms.SYNTAX_ACK), content_ok=passes(terms.CONTENT_ACK)))
     )
-    remittances = (
-        distinct_rows(tables, PAYMENTS)
-        .groupBy("claim_key")
-        .agg(*named(answered=F.lit(True), collected=F.sum("paid_amount") > 0))
+    remittances = per_claim(tables["payments"], as_stored(tables, PAYMENTS)).agg(
+        *named(answered=F.lit(True), collected=F.sum("paid_amount") > 0)
     )
     claims = (
         tables["claims"]
@@ -164,8 +163,8 @@ def service_line_mix(tables: Tables) -> DataFrame:
     categories = tables["medical_codes"].select(
         *named(procedure_code_key="code_key", procedure_category="category")
     )
-    per_claim = (
-        distinct_rows(tables, CLAIM_LINES)
+    claim_totals = (
+        distinct_by_claim(tables["claim_lines"], as_stored(tables, CLAIM_LINES))
         .join(categories, "procedure_code_key", "left")
         .groupBy("claim_key", "procedure_category")
         .agg(
@@ -177,7 +176,7 @@ def service_line_mix(tables: Tables) -> DataFrame:
         )
     )
     return (
-        per_claim.join(tables["claims"].select("claim_key", "provider_key"), "claim_key", "left")
+        claim_totals.join(tables["claims"].select("claim_key", "provider_key"), "claim_key", "left")
         .join(tables["providers"].select("provider_key", "specialty"), "provider_key", "left")
         .groupBy("specialty", "procedure_category")
         .agg(

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from claimworks.functions.columns import named
 from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar
+from claimworks.operators.children import distinct_by_claim
 from claimworks.operators.graph import page_rank
-from claimworks.operators.rows import drop_copies
 from claimworks.operators.skew import with_previous
 from claimworks.schema import CLAIM_LINES
 from claimworks.sources.storage import checkpoint
@@ -28,7 +28,7 @@ def provider_productivity(
     """
     work_values = medical_codes.selectExpr("code_key AS procedure_code_key", "rvu")
     per_claim = (
-        drop_copies(claim_lines, CLAIM_LINES)
+        distinct_by_claim(claim_lines.where("claim_key IS NOT NULL"), CLAIM_LINES)
         .join(work_values, "procedure_code_key", "left")
         .groupBy("claim_key")
         .agg(F.sum(F.coalesce("units", F.lit(1).cast("smallint")) * F.col("rvu")).alias("rvu"))

@@ -14,7 +14,7 @@ from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar, aging_bucket,
 from claimworks.functions.money import or_zero, total_or_zero
 from claimworks.functions.ratios import ratio
 from claimworks.functions.status import is_rejected
-from claimworks.operators.skew import with_claim
+from claimworks.operators.children import with_claim
 from claimworks.schema import PAYMENTS
 
 

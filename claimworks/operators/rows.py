@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -24,13 +25,14 @@ def drop_copies(rows: DataFrame, table: Table) -> DataFrame:
     return rows.dropDuplicates([table.key]) if table.redelivered else rows
 
 
-def distinct_rows(tables: Tables, table: Table, where: str = "true") -> DataFrame:
-    """Each row of one of `tables` once, as far as it meets `where`.
+def as_stored(tables: Tables, table: Table) -> Table:
+    """The declaration of `table` as `tables` holds it: a loaded warehouse has no copies to drop."""
+    return replace(table, redelivered=False) if isinstance(tables, Warehouse) else table
 
-    A loaded warehouse holds no copies, so reading from one saves the shuffle.
-    """
-    rows = tables[table.name].where(where)
-    return rows if isinstance(tables, Warehouse) else drop_copies(rows, table)
+
+def distinct_rows(tables: Tables, table: Table, where: str = "true") -> DataFrame:
+    """Each row of one of `tables` once, as far as it meets `where`."""
+    return drop_copies(tables[table.name].where(where), as_stored(tables, table))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -7,15 +7,16 @@ slices, work inside the slices, and bring together at most one summary row per s
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from claimworks.functions.columns import ColumnOrName
-from claimworks.operators.rows import drop_copies
-from claimworks.schema import Table
 from claimworks.session import estimated_bytes, shuffle_partitions, will_be_broadcast
 
+SALT = "_salt"
+
 # More slices than partitions, so that slices landing together by chance matter little.
 _SLICES_PER_PARTITION = 4
 
@@ -23,7 +24,62 @@ _SLICES_PER_PARTITION = 4
 SMALL_TABLE_BYTES = 4 << 20
 HOT_KEY_ROWS = 50_000
 SAMPLE_SHARE = 0.005
-_MAX_HOT_KEYS = 200
+MAX_HOT_KEYS = 200
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of a column that have too many rows for one task; false if there are none.
+
+    They decide only how work is split, never its result.
+    """
+
+    column: str
+    values: tuple = ()
+
+    def __bool__(self) -> bool:
+        return bool(self.values)
+
+    @property
+    def is_complete(self) -> bool:
+        """Whether every other value is known to fit a task."""
+        return len(self.values) < MAX_HOT_KEYS
+
+    @property
+    def placement(self) -> list[str]:
+        """The columns by which salted rows are sent to tasks."""
+        return [self.column, SALT] if self else [self.column]
+
+    def salt(self, rows: DataFrame, *by: ColumnOrName) -> DataFrame:
+        """Spread the rows of the hot keys, and those without a key, over slices by a hash."""
+        if not self:
+            return rows
+        crowded = self._is_hot() | F.isnull(self.column)
+        return rows.withColumn(SALT, F.when(crowded, _salt(rows, *by)).otherwise(0))
+
+    def join(
+        self, salted: DataFrame, parents: DataFrame, how: str, also_on: Sequence[str] = ()
+    ) -> DataFrame:
+        """Join salted rows to their parents. Only hot parents are copied to every slice."""
+        if self:
+            last_salt = F.when(self._is_hot(), _slice_count(salted) - 1).otherwise(0)
+            parents = parents.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+        return salted.join(parents, [*self.placement, *also_on], how).drop(SALT)
+
+    def _is_hot(self) -> Column:
+        return F.col(self.column).isin([value for value in self.values if value is not None])
+
+
+def find_hot_keys(rows: DataFrame, column: str) -> HotKeys:
+    """The hottest values of a column, from a job that reads that column and shuffles a sample."""
+    counts = rows.select(column).sample(SAMPLE_SHARE, seed=0).groupBy(column).count()
+    hot = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_SHARE).orderBy(F.desc("count"))
+    return HotKeys(column, tuple(row[column] for row in hot.take(MAX_HOT_KEYS)))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows are too few for a search for hot keys to pay."""
+    return estimated_bytes(rows) < SMALL_TABLE_BYTES
 
 
 def lookup(
@@ -36,38 +92,15 @@ def lookup(
 ) -> DataFrame:
     """The same as `rows.join(parents, on, how)`, for an inner, left or anti join of many to few.
 
-    If the join takes a shuffle, a small job first finds the hottest values of the first join
-    column. Their rows are spread by `row_key`, and only their parents are copied to every slice.
+    If the join takes a shuffle, the hot values of the first join column are spread by `row_key`.
     `sample_from` can name a frame with much the same keys that is cheaper to read than `rows`.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    key, *other_keys = [on] if isinstance(on, str) else on
     sampled = rows if sample_from is None else sample_from
-    is_harmless = estimated_bytes(sampled) < SMALL_TABLE_BYTES or will_be_broadcast(parents)
-    hot_keys = [] if is_harmless else _hot_keys(sampled, keys[0])
-    if not hot_keys:
-        return rows.join(parents, keys, how)
-
-    is_hot = F.col(keys[0]).isin([key for key in hot_keys if key is not None])
+    is_harmless = is_small(sampled) or will_be_broadcast(parents)
+    hot = HotKeys(key) if is_harmless else find_hot_keys(sampled, key)
     # The input partition joins in, so that even copies of a single row are spread.
-    spread = _salt(rows, row_key, F.spark_partition_id())
-    salt = F.when(is_hot | F.isnull(keys[0]), spread).otherwise(0)
-    last_salt = F.when(is_hot, _slice_count(rows) - 1).otherwise(0)
-    copies = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
-
-
-def with_claim(
-    children: DataFrame, table: Table, claims: DataFrame, how: str = "inner"
-) -> DataFrame:
-    """Each line, acknowledgment or payment once, joined to the columns of its claim."""
-    return lookup(drop_copies(children, table), claims, "claim_key", table.key, how, children)
-
-
-def _hot_keys(rows: DataFrame, key: str) -> list:
-    """The commonest keys by a sample. It decides only how a join is split, never its result."""
-    counts = rows.select(key).sample(SAMPLE_SHARE, seed=0).groupBy(key).count()
-    hot = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_SHARE).orderBy(F.desc("count"))
-    return [row[key] for row in hot.take(_MAX_HOT_KEYS)]
+    return hot.join(hot.salt(rows, row_key, F.spark_partition_id()), parents, how, other_keys)
 
 
 def _slice_count(rows: DataFrame) -> int:
@@ -87,14 +120,14 @@ def with_group_leader(
     Groups are salted by `row_key`. Only salts that occur get a summary row, so small groups are
     not replicated. Rows with a null in `keys` belong to no group and are left out.
     """
-    salted = rows.withColumn("_salt", _salt(rows, row_key))
+    salted = rows.withColumn(SALT, _salt(rows, row_key))
     group = Window.partitionBy(*keys)
     summaries = (
-        salted.groupBy(*keys, "_salt")
+        salted.groupBy(*keys, SALT)
         .agg(F.min(row_key).alias(leader), F.count("*").alias(size))
         .withColumns({leader: F.min(leader).over(group), size: F.sum(size).over(group)})
     )
-    return salted.join(summaries, [*keys, "_salt"]).drop("_salt")
+    return salted.join(summaries, [*keys, SALT]).drop(SALT)
 
 
 def with_previous(

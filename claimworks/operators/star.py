@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from claimworks import schema
 from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar
+from claimworks.operators.children import with_claim
 from claimworks.operators.days import calendar_attribute
-from claimworks.operators.rows import distinct_rows
+from claimworks.operators.rows import as_stored, distinct_rows
 from claimworks.operators.skew import lookup
 from claimworks.schema import Table
 from claimworks.sources.tables import Tables
@@ -93,9 +94,23 @@ def _follow(
             onward[link][f"_{name}"] = rest
             columns[name] = F.col(f"_{name}")
 
-    rows = distinct_rows(tables, table)
+    parents = {}
     for link, parent_paths in onward.items():
         parent = schema.TABLES[link.references]
-        widened = _follow(tables, parent, {link.name: [parent.key], **parent_paths}, calendar)
-        rows = lookup(rows, widened, link.name, table.key, "left", sample_from=tables[table.name])
+        wanted = {link.name: [parent.key], **parent_paths}
+        parents[link.name] = _follow(tables, parent, wanted, calendar)
+    rows = _join_parents(tables, table, parents)
     return rows.select(*(column.alias(name) for name, column in columns.items()))
+
+
+def _join_parents(tables: Tables, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Each row of `table` once, with the columns of its parents, given by foreign key."""
+    delivered = tables[table.name]
+    if "claim_key" in parents:
+        rows = with_claim(delivered, as_stored(tables, table), parents["claim_key"], "left")
+    else:
+        rows = distinct_rows(tables, table)
+    for key, parent in parents.items():
+        if key != "claim_key":
+            rows = lookup(rows, parent, key, table.key, "left", sample_from=delivered)
+    return rows

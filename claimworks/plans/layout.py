@@ -24,6 +24,8 @@ from claimworks.session import run_together
 from claimworks.sources import storage
 from claimworks.sources.tables import TableFolder, Tables
 
+DEFAULT_DATABASE = "fact_layout"
+
 _SMALLEST_BUCKET, _LARGEST_BUCKET = 2 << 20, 1 << 30
 _MAX_BUCKETS = 65_536
 
@@ -49,7 +51,7 @@ def layout_facts(
     tables: Tables,
     output: str,
     buckets: int,
-    database: str = "fact_layout",
+    database: str = DEFAULT_DATABASE,
     calendar: Calendar = DEFAULT_CALENDAR,
 ) -> None:
     """Store the four facts, each row once, in `output` and in the catalog's `database`."""
@@ -90,6 +92,17 @@ def layout_facts(
     )
 
 
+def with_laid_out_facts(
+    spark: SparkSession, tables: Tables, database: str = DEFAULT_DATABASE
+) -> Tables:
+    """`tables` with the facts that `layout_facts` registered, for any report or check.
+
+    Only the catalog knows about buckets, so the stored files alone would be shuffled as usual.
+    """
+    facts = {fact.name: spark.table(f"{database}.{fact.name}") for fact in schema.FACT_TABLES}
+    return {**tables, **facts}
+
+
 def control_totals(spark: SparkSession, output: str) -> DataFrame:
     """Rows and amounts of the stored facts per table and service month of the claim.
 

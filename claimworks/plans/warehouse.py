@@ -7,7 +7,7 @@ halfway is mended by running it again.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import partial
 
@@ -16,24 +16,15 @@ from pyspark.sql import functions as F
 
 from claimworks import schema
 from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar
-from claimworks.functions.parsing import readable_sql
-from claimworks.operators.conform import UNREADABLE, conform_table, match_columns
-from claimworks.operators.constraints import column_rules
-from claimworks.operators.days import date_dimension
 from claimworks.operators.rows import union_all
-from claimworks.operators.skew import lookup, with_group_leader
+from claimworks.plans.staging import StagedTable, stage_extracts
 from claimworks.schema import Table
 from claimworks.session import run_together
 from claimworks.sources import storage
-from claimworks.sources.extracts import CODE_EXTRACTS, find_extract, read_extract
 from claimworks.sources.tables import Warehouse
 
 LOAD_SUMMARY = "load_summary"
 
-# A staged row has the declared columns, its number of `copies`, its `raw` text if any value was
-# unreadable, and the `reasons` to refuse it, separated by commas.
-_ACCEPTED = "reasons = ''"
-
 
 def load_warehouse(
     spark: SparkSession,
@@ -45,184 +36,74 @@ def load_warehouse(
 ) -> DataFrame:
     """Replace the warehouse in `target` with the extracts, and return a count of rows per table.
 
-    Repeated rows load once. A row goes to `<target>/quarantine` if it has an unreadable value,
-    breaks a declared rule, refers to a row that was not loaded, shares its key with a different
-    row, or repeats the claim id of a lower claim key. The tables are also registered in the
-    catalog's `dim` and `fact` databases, after `catalog_prefix`.
+    Repeated rows load once. A row goes to `<target>/quarantine` if it has the wrong number of
+    fields or an unreadable value, breaks a declared rule, refers to a row that was not loaded,
+    shares its key with a different row, or repeats the claim id of a lower claim key. The tables
+    are also registered in the catalog's `dim` and `fact` databases, after `catalog_prefix`.
     """
-    loaded_at = loaded_at or datetime.now(UTC)
-    raw = _open_extracts(spark, extracts)
     warehouse = Warehouse(spark, storage.qualified(spark, target))
-
     with storage.temporary_folder(spark, "warehouse-load") as scratch:
-        days = date_dimension(spark, calendar)
-        staged = {"calendar": days.selectExpr("*", "1L AS copies", "'' AS reasons")}
-
-        def stage(table: Table) -> tuple[str, DataFrame]:
-            rows = _validate(raw[table.name], table, staged, calendar, loaded_at)
-            stored = storage.store(rows, scratch, table.name)
-            return table.name, _refuse_clashes(stored, table, scratch)
-
-        for tier in schema.parents_first(schema.WAREHOUSE_TABLES):
-            staged.update(run_together(spark, (partial(stage, table) for table in tier)))
-
-        refused = union_all(
-            _refused(staged[table.name], table) for table in schema.WAREHOUSE_TABLES
-        )
-        run_together(
+        staged = stage_extracts(spark, extracts, scratch, calendar, loaded_at or datetime.now(UTC))
+        refused = union_all(map(_quarantine_entries, staged))
+        quarantine, _ = run_together(
             spark,
             [
                 partial(storage.store, refused, target, storage.QUARANTINE),
                 partial(_publish, staged, warehouse, catalog_prefix),
             ],
         )
-        return storage.store(_summary(staged, warehouse), target, LOAD_SUMMARY)
-
-
-def _open_extracts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """For each warehouse table, the declared columns that its extract has, as text."""
-    sources = {table.name: table for table in schema.WAREHOUSE_TABLES}
-    has_code_lists = find_extract(spark, folder, "medical_codes") is None
-    if has_code_lists:
-        sources.update(dict.fromkeys(CODE_EXTRACTS, sources.pop("medical_codes")))
-
-    def read(name: str) -> tuple[str, DataFrame]:
-        return name, match_columns(read_extract(spark, folder, name), sources[name])
-
-    raw = dict(run_together(spark, (partial(read, name) for name in sources)))
-    return _merge_code_lists(raw) if has_code_lists else raw
-
-
-def _merge_code_lists(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Make `medical_codes` from separate lists of procedures and diagnoses.
-
-    If the two lists use the same keys, the diagnoses are moved to follow the procedures, both in
-    their list and on the claim lines.
-    """
-    merged = dict(raw)
-    procedures, diagnoses = (
-        merged.pop(name).withColumn("code_system", F.lit(system))
-        for name, system in CODE_EXTRACTS.items()
-    )
-    if not procedures.join(diagnoses, "code_key", "left_semi").isEmpty():
-        (shift,) = procedures.selectExpr(f"max({readable_sql('code_key', 'bigint')})").first()
-
-        def moved(rows: DataFrame, key: str) -> DataFrame:
-            shifted = (F.expr(readable_sql(key, "bigint")) + shift).cast("string")
-            return rows.withColumn(key, F.coalesce(shifted, key))
+        return storage.store(_summary(staged, quarantine, warehouse), target, LOAD_SUMMARY)
 
-        diagnoses = moved(diagnoses, "code_key")
-        merged["claim_lines"] = moved(merged["claim_lines"], "diagnosis_code_key")
-    return {**merged, "medical_codes": union_all([procedures, diagnoses])}
 
-
-def _validate(
-    raw: DataFrame,
-    table: Table,
-    parents: Mapping[str, DataFrame],
-    calendar: Calendar,
-    loaded_at: datetime,
-) -> DataFrame:
-    """The distinct rows of an extract, typed, with every reason that a row gives by itself."""
-    distinct = (
-        raw.groupBy(raw.columns)
-        .count()
-        .selectExpr("*", "count AS copies", f"struct({', '.join(raw.columns)}) AS raw")
-    )
-    rows = conform_table(distinct, table, loaded_at, keep=["copies", "raw"], float_noise=True)
-    delivered = conform_table(raw, table, loaded_at)
-    tests = {
-        f"{field.name}:{rule}": test for field in table.fields for rule, test in column_rules(field)
-    }
-    for link in table.foreign_keys:
-        parent, found = schema.TABLES[link.references], f"{link.name}_parent"
-        if parent is schema.CALENDAR:
-            rows = rows.withColumn(found, calendar.day_of(link.name))
-        else:
-            loaded = parents[parent.name].where(_ACCEPTED)
-            loaded_keys = loaded.selectExpr(f"{parent.key} AS {link.name}", f"true AS {found}")
-            rows = lookup(rows, loaded_keys, link.name, table.key, "left", sample_from=delivered)
-        tests[f"{link.name}:no_parent"] = f"{link.name} IS NOT NULL AND {found} IS NULL"
-
-    garbled = f"size({UNREADABLE}) > 0"
-    reasons = [
-        f"IF({garbled}, array_join({UNREADABLE}, ':unreadable,') || ':unreadable', NULL)",
-        *(f"IF({test}, '{reason}', NULL)" for reason, test in tests.items()),
-    ]
-    return rows.selectExpr(
-        *table.columns,
-        "copies",
-        f"IF({garbled}, raw, NULL) AS raw",
-        f"concat_ws(',', {', '.join(reasons)}) AS reasons",
-    )
-
-
-def _refuse_clashes(staged: DataFrame, table: Table, scratch: str) -> DataFrame:
-    """Refuse otherwise loadable rows that share a key, or a natural key with an earlier row."""
-
-    def refuse(rows: DataFrame, refused_keys: DataFrame, column: str) -> DataFrame:
-        refused_keys = storage.checkpoint(refused_keys.selectExpr(table.key, "true AS clashes"))
-        if refused_keys.isEmpty():
-            return rows
-        reasons = F.expr(f"IF(clashes AND {_ACCEPTED}, '{column}:not_unique', reasons)")
-        marked = rows.join(refused_keys, table.key, "left").withColumn("reasons", reasons)
-        return storage.store(marked.drop("clashes"), scratch, f"{table.name}-{column}")
-
-    shared_keys = staged.where(_ACCEPTED).groupBy(table.key).count().where("count > 1")
-    staged = refuse(staged, shared_keys, table.key)
-    if table.natural_key:
-        repeats = with_group_leader(
-            staged.where(_ACCEPTED), [table.natural_key], table.key, leader="first", size="sharing"
-        ).where(f"sharing > 1 AND {table.key} != first")
-        staged = refuse(staged, repeats, table.natural_key)
-    return staged
-
-
-def _refused(staged: DataFrame, table: Table) -> DataFrame:
+def _quarantine_entries(staged: StagedTable) -> DataFrame:
+    table = staged.table
     typed = f"struct({', '.join(field.name for field in table.extract_fields)})"
-    return staged.where(f"NOT {_ACCEPTED}").selectExpr(
+    return staged.refused.selectExpr(
         f"'{table.name}' AS table_name",
-        f"{table.key} AS row_key",
+        f"bigint({table.key}) AS row_key",
         "split(reasons, ',') AS reasons",
-        f"coalesce(to_json(raw), to_json({typed})) AS row_json",
+        f"coalesce(raw, to_json({typed})) AS row_json",
     )
 
 
-def _publish(staged: Mapping[str, DataFrame], warehouse: Warehouse, catalog_prefix: str) -> None:
+def _publish(staged: Sequence[StagedTable], warehouse: Warehouse, catalog_prefix: str) -> None:
     spark = warehouse.spark
-    tables = [schema.TABLES[name] for name in staged]
-    for namespace in {table.namespace for table in tables}:
+    accepted = {entry.table: entry.accepted for entry in staged}
+    for namespace in {table.namespace for table in accepted}:
         storage.create_database(
             spark, catalog_prefix + namespace, storage.join_path(warehouse.folder, namespace)
         )
 
     def replace(table: Table) -> None:
-        staged[table.name].where(_ACCEPTED).selectExpr(*table.columns).write.saveAsTable(
+        accepted[table].selectExpr(*table.columns).write.saveAsTable(
             f"{catalog_prefix}{table.namespace}.{table.name}",
             format="parquet",
             mode="overwrite",
             path=warehouse.path(table.name),
         )
 
-    for tier in schema.parents_first(tables):
+    for tier in schema.parents_first(accepted):
         run_together(spark, (partial(replace, table) for table in tier))
 
 
-def _summary(staged: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFrame:
-    """Per table: rows read, extra copies, distinct rows refused, and rows now in the warehouse."""
+def _summary(
+    staged: Sequence[StagedTable], quarantine: DataFrame, warehouse: Warehouse
+) -> DataFrame:
+    """Per table: rows read, extra copies, distinct rows refused, and rows now in the warehouse.
+
+    The last two are counted in what was written, so a lost or doubled row would show.
+    """
     counts = ("rows_read", "repeated_rows", "quarantined_rows", "row_count")
-    names = F.explode(F.lit(list(staged))).alias("table_name")
-    tallies = [warehouse.spark.range(0, 1, 1, 1).select(names)]
-    for name, rows in staged.items():
-        table_name = f"'{name}' AS table_name"
+    names = F.explode(F.lit([entry.table.name for entry in staged])).alias("table_name")
+    tallies = [
+        warehouse.spark.range(0, 1, 1, 1).select(names),
+        quarantine.selectExpr("table_name", "1 AS quarantined_rows"),
+    ]
+    for entry in staged:
+        table_name = f"'{entry.table.name}' AS table_name"
         tallies += [
-            rows.selectExpr(
-                table_name,
-                "copies AS rows_read",
-                "copies - 1 AS repeated_rows",
-                f"IF({_ACCEPTED}, 0, 1) AS quarantined_rows",
-            ),
-            warehouse[name].selectExpr(table_name, "1 AS row_count"),
+            entry.rows.selectExpr(table_name, "copies AS rows_read", "copies - 1 AS repeated_rows"),
+            warehouse[entry.table.name].selectExpr(table_name, "1 AS row_count"),
         ]
     totals = (F.coalesce(F.sum(count), F.lit(0)).alias(count) for count in counts)
     return union_all(tallies).groupBy("table_name").agg(*totals)

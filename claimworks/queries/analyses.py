@@ -9,6 +9,7 @@ from claimworks.operators import (
     cash,
     coding,
     denials,
+    follow_up,
     identity,
     patients,
     payers,
@@ -186,3 +187,21 @@ def submission_lag_by_location(
     """How promptly each clinic submits its claims, and what lateness does to denials."""
     inputs = read_tables(spark, folder, "claims", "locations")
     return revenue.submission_lag_by_location(*inputs, calendar)
+
+
+def abandoned_rejections(
+    spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
+    """Rejected visits that no claim has got through for since, with the charges at stake."""
+    inputs = read_tables(spark, folder, "claims", "claim_lines")
+    return follow_up.abandoned_rejections(*inputs, calendar)
+
+
+def credit_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims for which the payer has sent more than it owes."""
+    return follow_up.credit_balances(*read_tables(spark, folder, "claims", "payments"))
+
+
+def rejected_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Submission batches that were mostly rejected for their syntax, and why."""
+    return follow_up.rejected_batches(*read_tables(spark, folder, "claims", "acknowledgments"))

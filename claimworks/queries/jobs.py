@@ -20,7 +20,7 @@ from claimworks.plans import (
     publishing,
     quality,
 )
-from claimworks.schema import CLAIMS, PATIENTS, PAYMENTS
+from claimworks.schema import CLAIMS, PATIENTS, TABLES
 from claimworks.sources import extracts, jdbc
 from claimworks.sources.storage import scratch_folder
 from claimworks.sources.tables import open_tables, read_tables
@@ -63,11 +63,17 @@ def write_extract(
 
 
 def write_jdbc(
-    spark: SparkSession, folder: str, database: jdbc.Database | None = None
+    spark: SparkSession,
+    folder: str,
+    database: jdbc.Database | None = None,
+    table: str = "payments",
+    batch_size: int = jdbc.DEFAULT_BATCH_SIZE,
+    connections: int = jdbc.DEFAULT_CONNECTIONS,
 ) -> DataFrame:
-    """Load the payments into a database, by default one in this process, and read them back."""
-    database = database or jdbc.embedded_database(spark)
-    return export.export_to_database(open_tables(spark, folder), database, [PAYMENTS])["payments"]
+    """Load a table into a database and read it back; by default payments, within this process."""
+    tables, database = open_tables(spark, folder), database or jdbc.embedded_database(spark)
+    loaded = export.export_to_database(tables, database, [TABLES[table]], batch_size, connections)
+    return loaded[table]
 
 
 def bill_encounters(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar
@@ -9,6 +11,20 @@ from claimworks.operators import measures as dashboard
 from claimworks.operators import profiles, reports, star
 from claimworks.sources.tables import open_tables
 
+USUAL_LINE_ATTRIBUTES = (
+    "claim_key",
+    "charge_amount",
+    "claim_status",
+    "payer_name",
+    "specialty",
+    "location_name",
+    "patient_state",
+    "procedure_code",
+    "diagnosis_category",
+    "service_date",
+    "submission_date",
+)
+
 
 def claims_by_status(spark: SparkSession, folder: str) -> DataFrame:
     """Claims per status, with shares of the total."""
@@ -105,25 +121,24 @@ def service_line_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def star_view(
-    spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR
+    spark: SparkSession,
+    folder: str,
+    calendar: Calendar = DEFAULT_CALENDAR,
+    table: str = "claim_lines",
+    attributes: Sequence[str] = USUAL_LINE_ATTRIBUTES,
+) -> DataFrame:
+    """A table with attributes that its foreign keys lead to; by default, the service lines."""
+    return star.star_view(open_tables(spark, folder), table, attributes, calendar)
+
+
+def measures(
+    spark: SparkSession,
+    folder: str,
+    calendar: Calendar = DEFAULT_CALENDAR,
+    names: Sequence[str] = tuple(dashboard.MEASURES),
+    by: Sequence[str] = ("payer_type", "patient_state"),
+    where: str | None = None,
 ) -> DataFrame:
-    """Service lines with the attributes that are most often asked of them."""
-    attributes = [
-        "claim_key",
-        "charge_amount",
-        "claim_status",
-        "payer_name",
-        "specialty",
-        "location_name",
-        "patient_state",
-        "procedure_code",
-        "diagnosis_category",
-        "service_date",
-        "submission_date",
-    ]
-    return star.star_view(open_tables(spark, folder), "claim_lines", attributes, calendar)
-
-
-def measures(spark: SparkSession, folder: str) -> DataFrame:
-    """The six dashboard measures per payer type and patient state."""
-    return dashboard.measures(open_tables(spark, folder), by=["payer_type", "patient_state"])
+    """The dashboard measures for any slice; by default, per payer type and patient state."""
+    filtered_on = [name for name in star.CLAIM_ATTRIBUTES if name in (where or "")]
+    return dashboard.measures(open_tables(spark, folder), names, by, where, filtered_on, calendar)

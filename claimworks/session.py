@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,15 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+# The JVM never compiles longer methods, and the code for a wide table can exceed this.
+WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 RECOMMENDED_SETTINGS = {
+    **WIDE_ROW_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even when that costs the next operator a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark averages the sizes of shuffle blocks, which would hide skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5.0",
-    # The JVM never compiles longer methods, and the checks of a wide table can exceed this.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A job of many small stages would otherwise compile the same code again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -80,6 +82,12 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(name, value)
 
 
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager:
+    """`temporary_settings`, for those of `settings` that the session has not chosen itself."""
+    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    return temporary_settings(spark, unset)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent actions at once, so that small ones do not leave the cluster idle.
 

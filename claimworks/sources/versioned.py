@@ -36,26 +36,25 @@ class VersionedTable:
         return max(map(_number, self._live()), default=-1) + 1
 
     def read(self) -> DataFrame:
-        """The newest row of every key."""
+        """The newest row of every key.
+
+        The oldest live version is usually by far the largest. It is only filtered by the keys that
+        changed since, which takes no shuffle while those are few.
+        """
         live = self._live()
         if not live:
             return no_rows(self.spark, self.ddl)
-        reader = self.spark.read.schema(self.ddl)
+        base = self._rows_of(live[0])
         if len(live) == 1:
-            return reader.parquet(join_path(self.path, live[0]))
-        versions = [
-            reader.parquet(join_path(self.path, name)).withColumn("_version", F.lit(_number(name)))
-            for name in live
-        ]
-        columns = versions[0].columns[:-1]
-        values = F.struct(*(column for column in columns if column not in self.keys))
-        return (
-            reduce(DataFrame.union, versions)
-            .groupBy(*self.keys)
-            .agg(F.max_by(values, "_version").alias("newest"))
-            .select(*self.keys, "newest.*")
-            .select(*columns)
+            return base
+        changes = reduce(
+            DataFrame.union,
+            (self._rows_of(name).withColumn("_version", F.lit(_number(name))) for name in live[1:]),
         )
+        same_key = [base[key].eqNullSafe(changes[key]) for key in self.keys]
+        newest = F.max_by(F.struct(*base.columns), "_version").alias("newest")
+        changed = changes.groupBy(*self.keys).agg(newest).select("newest.*")
+        return base.join(changes, same_key, "left_anti").union(changed)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Commit `rows` as the whole table. They may be computed from `read()`."""
@@ -73,6 +72,9 @@ class VersionedTable:
         oldest_live = min(self._live(), default="")
         return [join_path(self.path, name) for name in self._versions() if name < oldest_live]
 
+    def _rows_of(self, version: str) -> DataFrame:
+        return self.spark.read.schema(self.ddl).parquet(join_path(self.path, version))
+
     def _new_version(self, requested: int | None) -> int:
         earliest = self.next_version()
         if requested is not None and requested < earliest:

@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from claimworks.functions.dates import month_start
 from claimworks.functions.money import MONEY, total
 from claimworks.operators.pricing import price_lines, service_lines
-from claimworks.operators.rows import drop_copies
 from claimworks.schema import ENCOUNTERS
 from claimworks.sources.storage import join_path
+from claimworks.streaming.copies import first_deliveries
 from claimworks.streaming.sinks import append_rows
 
 _CHARGE_LINES = "charge_lines"
@@ -32,7 +32,7 @@ def start_encounter_charges(
 ) -> list[StreamingQuery]:
     """Append the services of new encounters, priced, to `<output>/charge_lines` exactly once."""
     visits = encounters.select("encounter_key", "provider_key", "service_date", "services")
-    lines = price_lines(service_lines(drop_copies(visits, ENCOUNTERS)), medical_codes)
+    lines = price_lines(service_lines(first_deliveries(visits, ENCOUNTERS)), medical_codes)
     return [append_rows(lines.select(*_COLUMNS), join_path(output, _CHARGE_LINES), interval)]
 
 

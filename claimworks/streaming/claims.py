@@ -16,11 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 from claimworks import terms
 from claimworks.functions.columns import named
 from claimworks.functions.money import MONEY, total_or_zero
-from claimworks.operators.rows import drop_copies, union_all
+from claimworks.operators.rows import union_all
 from claimworks.schema import CLAIMS, PAYMENTS
 from claimworks.sources import records
 from claimworks.sources.storage import QUARANTINE, join_path
 from claimworks.sources.versioned import VersionedTable
+from claimworks.streaming.copies import first_deliveries
 from claimworks.streaming.sinks import append_rows, upsert_states
 
 _DEADLINE_DDL = "claim_key bigint, payer_key bigint, due_date date, first_ack_at timestamp_ntz"
@@ -85,7 +86,7 @@ def start_claim_tracker(
     )
     remittances = payments.select("claim_key", "received_at", "payment_key", "paid_amount")
     states = (
-        union_all([answers, drop_copies(remittances, PAYMENTS)])
+        union_all([answers, first_deliveries(remittances, PAYMENTS)])
         .where("claim_key IS NOT NULL")
         .groupBy("claim_key")
         .agg(

@@ -13,11 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 from claimworks import terms
 from claimworks.functions.columns import translate
 from claimworks.functions.money import MONEY, total_or_zero
-from claimworks.operators.rows import drop_copies
 from claimworks.operators.skew import lookup
 from claimworks.schema import ACKNOWLEDGMENTS, PAYMENTS
 from claimworks.sources.storage import join_path
 from claimworks.sources.versioned import VersionedTable
+from claimworks.streaming.copies import first_deliveries
 from claimworks.streaming.sinks import accumulate_totals
 
 LATE_AFTER_DAYS = 7
@@ -71,7 +71,7 @@ def start_daily_cash(
         )
 
     table = daily_cash(payments.sparkSession, output)
-    return [accumulate_totals(drop_copies(new_payments, PAYMENTS), table, summarize, interval)]
+    return [accumulate_totals(first_deliveries(new_payments, PAYMENTS), table, summarize, interval)]
 
 
 def rejection_spans(spark: SparkSession, output: str) -> VersionedTable:
@@ -120,5 +120,5 @@ def start_rejection_alerts(
         return spans.withColumn("is_alert", too_many & (rejected >= MIN_REJECTIONS))
 
     table = rejection_spans(acknowledgments.sparkSession, output)
-    new_answers = drop_copies(answers, ACKNOWLEDGMENTS)
+    new_answers = first_deliveries(answers, ACKNOWLEDGMENTS)
     return [accumulate_totals(new_answers, table, summarize, interval, finish=flag)]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from claimworks.session import temporary_settings
+from claimworks.session import default_settings, temporary_settings
 from claimworks.sources.versioned import VersionedTable
 
 # Used unless the session makes a choice of its own.
@@ -121,8 +121,6 @@ def _start(
 
     The checkpoint lies beside the table, because the two only make sense together.
     """
-    spark = rows.sparkSession
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    unset = {k: value for k, value in _STATE_SETTINGS.items() if spark.conf.get(k, None) is None}
-    with temporary_settings(spark, unset):
+    with default_settings(rows.sparkSession, _STATE_SETTINGS):
         return writer.option("checkpointLocation", f"{path}.checkpoint").trigger(**trigger).start()

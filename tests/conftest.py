@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from claimworks.operators import skew
+from claimworks.plans.export import export_extracts
 from claimworks.session import build_session, temporary_settings
 from tests import datasets
 
@@ -60,3 +61,11 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(skew, "SAMPLE_SHARE", 1.0)
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture(scope="session")
+def star_extracts(spark, tmp_path_factory) -> Path:
+    """The tiny clean star as CSV extracts. Tests only read them."""
+    extracts = tmp_path_factory.mktemp("extracts")
+    export_extracts(spark, datasets.clean_star(spark), str(extracts))
+    return extracts

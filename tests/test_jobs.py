@@ -5,20 +5,17 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from claimworks import cli, schema
+from claimworks import schema
 from claimworks.functions.dates import Calendar
-from claimworks.operators import posting, reports
+from claimworks.operators import audits, posting, reports, skew
 from claimworks.operators.cash import book_payments
-from claimworks.operators.star import star_view
-from claimworks.plans import cycle, export, intake, layout, maintenance
+from claimworks.plans import cycle, intake, layout, maintenance
 from claimworks.plans.monthly_cash import MonthlyCash
-from claimworks.plans.warehouse import load_warehouse
 from claimworks.queries import expected_sql, jobs
 from claimworks.session import temporary_settings
-from claimworks.sources.extracts import read_extract, write_extract
+from claimworks.sources.extracts import read_extract
 from claimworks.sources.tables import open_tables, read_tables
-from tests.datasets import CLEAN_ROWS, clean_star
-from tests.helpers import assert_matches_sql, plan_of, read_with_python, table, values
+from tests.helpers import assert_matches_sql, plan_of, read_with_python, values
 
 
 def parquet(spark, path):
@@ -31,109 +28,17 @@ def test_billing_accounts_for_every_encounter_and_a_rerun_replaces_it(spark, rou
     claims = jobs.bill_encounters(spark, rough, str(tmp_path), first_year)
 
     refused = parquet(spark, tmp_path / "quarantine")
-    assert claims.count() + refused.count() == open_tables(
-        spark, rough
-    )["encounters"].distinct().count()
+    encounters = open_tables(spark, rough)["encounters"].distinct()
+    assert claims.count() + refused.count() == encounters.count()
     assert "outside_calendar" in {
         reason for (reason,) in values(refused.select(F.explode("reasons")))
     }
     assert len([path for path in tmp_path.iterdir() if any(path.glob("*.csv"))]) == 11
-    assert max(
-        row["payment_date"] for row in read_with_python(tmp_path / "payments")
-    ) <= "2024-12-31"
+    payments = read_with_python(tmp_path / "payments")
+    assert max(row["payment_date"] for row in payments) <= "2024-12-31"
     assert any(row["tax_id"] for row in read_with_python(tmp_path / "providers"))
 
 
-@pytest.fixture
-def star_extracts(spark, tmp_path):
-    export.export_extracts(spark, clean_star(spark), str(tmp_path / "extracts"))
-    return tmp_path / "extracts"
-
-
-def test_refused_rows_are_quarantined_with_their_reasons(spark, tmp_path):
-    claim, line = CLEAN_ROWS["claims"][0], CLEAN_ROWS["claim_lines"][0]
-    tables = clean_star(spark) | {
-        "claims": table(
-            spark,
-            "claims",
-            claim,
-            claim,
-            claim | {"claim_id": "C2", "service_date_key": 20250229},
-            claim | {"claim_id": "C2"},
-        ),
-        "claim_lines": table(
-            spark,
-            "claim_lines",
-            line,
-            line | {"claim_key": 2, "units": 256},
-            line | {"claim_line_key": 1},
-            line,
-            line | {"claim_line_key": 4, "units": 2},
-        ),
-    }
-    export.export_extracts(spark, tables, str(tmp_path / "extracts"))
-    summary = load_warehouse(spark, str(tmp_path / "extracts"), str(tmp_path / "star"))
-
-    assert {("claims", 4, 0, 2, 2), ("claim_lines", 5, 1, 3, 1)} < set(values(summary))
-    assert values(parquet(spark, tmp_path / "star" / "quarantine").drop("row_json")) == [
-        ("claim_lines", 2, ["units:out_of_range", "claim_key:no_parent"]),
-        ("claim_lines", 4, ["claim_line_key:not_unique"]),
-        ("claim_lines", 4, ["claim_line_key:not_unique"]),
-        ("claims", 2, ["claim_id:not_unique"]),
-        ("claims", 3, ["service_date_key:no_parent"]),
-    ]
-    assert values(spark.table("fact.claims"), "claim_key") == [(1,), (4,)]
-
-
-def test_files_from_another_tool_load_by_their_names_and_headers(spark, tmp_path):
-    folder, target = tmp_path / "extracts", tmp_path / "star"
-    for name, rows in clean_star(spark).items():
-        if name not in ("claim_lines", "medical_codes"):
-            write_extract(rows, schema.TABLES[name], str(folder))
-    # The codes and the garbled amount are made up for the test.
-    foreign_files = {
-        "Dim.ProcedureCodes.csv": ["ProcedureCodeKey,CPT Code,Description,Category", "1,001,a,b"],
-        "diagnosis-code.csv": ["DiagnosisCodeKey,ICD-10 Code,Description,Category", "1,X1,c,d"],
-        "FactClaimLine.CSV": [
-            "ClaimKey,ClaimLineKey,Note,ChargeAmount,ServiceDateKey,LineNumber,"
-            "ProcedureCodeKey,DiagnosisCodeKey",
-            "1,1,x,99.49999999999999,20240301,1,1,1",
-            "1,2,y,$88.00,20240301,2,1,1",
-        ],
-    }
-    for name, lines in foreign_files.items():
-        (folder / name).write_text("\n".join(lines), encoding="utf-8-sig", newline="\r\n")
-    load_warehouse(spark, str(folder), str(target), loaded_at=datetime(2026, 2, 1))
-
-    loaded = open_tables(spark, str(target))
-    shown = ["units", "charge_amount", "procedure_code", "diagnosis_code", "created_at"]
-    assert values(star_view(loaded, "claim_lines", shown)) == [
-        (1, 1, "99.50", "001", "X1", "2026-02-01 00:00:00")
-    ]
-    refused = parquet(spark, target / "quarantine").first()
-    assert refused.reasons == ["charge_amount:unreadable"] and "$88.00" in refused.row_json
-
-
-def test_a_second_load_is_the_same_and_a_bad_one_changes_nothing(spark, star_extracts, tmp_path):
-    target = tmp_path / "star"
-    first = values(load_warehouse(spark, str(star_extracts), str(target)))
-    assert values(load_warehouse(spark, str(star_extracts), str(target))) == first
-
-    files = sorted(target.rglob("*"))
-    incomplete = tmp_path / "incomplete"
-    write_extract(table(spark, "locations"), schema.LOCATIONS, str(incomplete))
-    with pytest.raises(FileNotFoundError):
-        load_warehouse(spark, str(incomplete), str(target))
-    assert sorted(target.rglob("*")) == files
-
-
-def test_reports_on_a_warehouse_do_not_look_for_copies(spark, star_extracts, tmp_path):
-    load_warehouse(spark, str(star_extracts), str(tmp_path / "star"))
-    snapshot = reports.kpi_summary(open_tables(spark, str(tmp_path / "star")))
-    assert "payment_key" not in plan_of(snapshot)
-    assert values(snapshot) == values(reports.kpi_summary(clean_star(spark)))
-
-
 def test_laid_out_facts_prune_and_join_without_a_shuffle(spark, sample, tmp_path):
     tables = open_tables(spark, sample)
     for _ in range(2):
@@ -149,6 +54,17 @@ def test_laid_out_facts_prune_and_join_without_a_shuffle(spark, sample, tmp_path
             assert "Exchange" not in plan_of(child.join(claims, "claim_key"))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_check_of_laid_out_facts_takes_no_shuffle(spark, sample, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 1_000)
+    tables = open_tables(spark, sample)
+    layout.layout_facts(spark, tables, str(tmp_path), buckets=2, database="checked")
+    facts = layout.with_laid_out_facts(spark, tables, "checked")
+    findings = audits.reconcile_amounts(facts["claims"], facts["claim_lines"], facts["payments"])
+    assert "Exchange" not in plan_of(findings)
+    assert_matches_sql(findings, expected_sql("reconcile_amounts"), sample)
+
+
 def test_published_reports_keep_their_order_and_their_header(spark, sample, empty, tmp_path):
     jobs.publish_reports(spark, sample, str(tmp_path))
     report = reports.claim_values_by_provider(open_tables(spark, sample))
@@ -259,34 +175,3 @@ def test_late_payments_rewrite_only_their_months_and_count_once(spark, sample, t
     for _ in range(2):
         cash.merge_late(booked)
     assert_matches_sql(cash.read(), expected_sql("restate_monthly_cash"), sample)
-
-
-@pytest.mark.usefixtures("spark")
-def test_the_command_line_passes_its_options_on(sample, tmp_path, capsys):
-    options = [
-        "--input",
-        sample,
-        "--as-of",
-        "2024-02-29",
-        "--save",
-        str(tmp_path),
-        "--format",
-        "csv",
-    ]
-    cli.main(["monthly_claim_volume", *options])
-    months = read_with_python(tmp_path / "monthly_claim_volume")
-    assert [month["month_name"] for month in months] == ["January", "February"]
-
-    cli.main(["refresh_dashboard", "--input", sample, "--output", str(tmp_path), "--show", "1"])
-    assert "first_pass_rate" in capsys.readouterr().out and (tmp_path / "dashboard").is_dir()
-
-    cli.main(["sql", "--input", sample, "--statement", "SELECT count(*) AS insurers FROM payers"])
-    assert "insurers" in capsys.readouterr().out
-
-
-def test_the_command_line_loads_a_warehouse_and_then_a_database(spark, star_extracts, tmp_path):
-    star, database = str(tmp_path / "star"), "jdbc:derby:memory:from_cli;create=true"
-    cli.main(["load_warehouse", "--input", str(star_extracts), "--output", star])
-    cli.main(["load_database", "--input", star, "--jdbc-url", database, "--save", str(tmp_path)])
-    counts = dict(values(parquet(spark, tmp_path / "load_database")))
-    assert (len(counts), counts["calendar"], counts["acknowledgments"]) == (10, 731, 2)

@@ -237,9 +237,8 @@ def test_segments_are_stable_and_tight(spark, folder):
     for provider, line_count, segment, distance in rows:
         distances = {key: np.linalg.norm(profile[provider] - mean) for key, mean in means.items()}
         assert line_count == lines[provider].sum()
-        assert distance == pytest.approx(distances[segment]) == pytest.approx(
-            min(distances.values())
-        )
+        assert distance == pytest.approx(distances[segment])
+        assert distance == pytest.approx(min(distances.values()))
     if sum(count for _, _, count in counts) >= 10_000:
         points = np.array(list(profile.values()))
         assert sum(row[3] ** 2 for row in rows) < 0.5 * ((points - points.mean(axis=0)) ** 2).sum()
@@ -282,6 +281,5 @@ def test_planted_oddities_score_highest_for_the_right_reason(spark, tmp_path):
         ),
         str(tmp_path),
     )
-    assert values(scored.where("score > 0"), "claim_key", "main_reason") == list(
-        enumerate(oddities, start=1)
-    )
+    flagged = values(scored.where("score > 0"), "claim_key", "main_reason")
+    assert flagged == list(enumerate(oddities, start=1))

@@ -49,17 +49,39 @@ def test_no_python_no_cross_join_and_no_unpartitioned_window(spark, rough, name)
     ],
 )
 def test_hot_keys_are_found_and_salting_them_changes_no_result(spark, rough, monkeypatch, name):
-    find, found = skew._hot_keys, []
+    find, found = skew.find_hot_keys, []
 
     def recording(*arguments):
         found.append(find(*arguments))
         return found[-1]
 
-    monkeypatch.setattr(skew, "_hot_keys", recording)
+    monkeypatch.setattr(skew, "find_hot_keys", recording)
     assert_matches_sql(QUERIES[name](spark, rough), expected_sql(name), rough)
     assert any(found)
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    "name",
+    [
+        "star_view",
+        "measures",
+        "service_line_mix",
+        "reconcile_amounts",
+        "audit_lifecycle",
+        "allocate_to_lines",
+        "denial_recovery",
+        "provider_productivity",
+    ],
+)
+def test_large_child_tables_take_no_shuffle_just_to_drop_copies(spark, sample, monkeypatch, name):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 50)
+    result = QUERIES[name](spark, sample)
+    by_own_key = r"hashpartitioning\((claim_line|acknowledgment|payment)_key"
+    assert not re.search(by_own_key, plan_of(result))
+    assert_matches_sql(result, expected_sql(name), sample)
+
+
 def test_reports_read_only_their_columns_and_push_their_filters(spark, sample):
     assert "ReadSchema: struct<claim_status:string>" in plan_of(
         QUERIES["denial_rate"](spark, sample)

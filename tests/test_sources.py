@@ -10,6 +10,7 @@ from claimworks import schema
 from claimworks.operators.conform import conform_table
 from claimworks.operators.days import date_dimension
 from claimworks.plans.export import export_to_database
+from claimworks.session import temporary_settings
 from claimworks.sources import extracts, jdbc, storage
 from claimworks.sources.tables import open_tables
 from claimworks.sources.versioned import VersionedTable
@@ -42,32 +43,20 @@ def test_text_survives_an_extract_for_spark_and_for_other_tools(spark, tmp_path)
     )
     assert extracts.write_extract(patients, schema.PATIENTS, str(tmp_path)) == patients.count()
 
-    assert [row["city"] for row in read_with_python(tmp_path / "patients")] == [
-        *AWKWARD_TEXTS,
-        "",
-        "NaN",
-        "",
-    ]
-    back = conform_table(
-        extracts.read_extract(spark, str(tmp_path), "patients"), schema.PATIENTS, LOADED_AT
-    )
-    assert [city for _, city in values(back, "patient_key", "city")] == [
-        *AWKWARD_TEXTS,
-        None,
-        None,
-        None,
-    ]
+    for_other_tools = [row["city"] for row in read_with_python(tmp_path / "patients")]
+    assert for_other_tools == [*AWKWARD_TEXTS, "", "NaN", ""]
+
+    text = extracts.read_extract(spark, str(tmp_path), "patients")
+    back = values(conform_table(text, schema.PATIENTS, LOADED_AT), "patient_key", "city")
+    assert [city for _, city in back] == [*AWKWARD_TEXTS, None, None, None]
 
 
 def test_extracts_have_iso_dates_numeric_flags_and_no_helper_columns(spark, tmp_path):
     extracts.write_extract(date_dimension(spark), schema.CALENDAR, str(tmp_path))
     extracts.write_extract(table(spark, "payments", {}), schema.PAYMENTS, str(tmp_path))
     new_year = read_with_python(tmp_path / "calendar")[0]
-    assert (
-        new_year["full_date"],
-        new_year["is_weekend"],
-        new_year["is_holiday"],
-    ) == ("2024-01-01", "0", "1")
+    assert new_year["full_date"] == "2024-01-01"
+    assert (new_year["is_weekend"], new_year["is_holiday"]) == ("0", "1")
     assert "received_at" not in read_with_python(tmp_path / "payments")[0]
 
 
@@ -79,6 +68,20 @@ def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
         extracts.read_extract(spark, str(tmp_path), "payers").collect()
 
 
+@pytest.mark.parametrize(("name", "is_split"), [('a ""b"", c', True), ("two\nlines", False)])
+def test_a_large_file_is_split_unless_a_field_holds_a_line_break(
+    spark, tmp_path, monkeypatch, name, is_split
+):
+    lines = ["payer_key,payer_name", *(f'{key:03},"{name}"' for key in range(500)), "999,a,b"]
+    (tmp_path / "payers.csv").write_text("\n".join(lines), encoding="utf-8-sig")
+    monkeypatch.setattr(extracts, "LARGE_FILE_BYTES", 2_000)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        rows = extracts.read_extract(spark, str(tmp_path), "payers", malformed="flaw")
+        assert (rows.rdd.getNumPartitions() > 1) == is_split
+        assert values(rows)[:-1] == [(f"{n:03}", name.replace('""', '"'), None) for n in range(500)]
+        assert values(rows, "payer_key", "flaw")[-1] == ("999", "999,a,b")
+
+
 def test_missing_input_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         extracts.read_extract(spark, str(tmp_path), "claims")
@@ -130,9 +133,8 @@ def test_a_whole_star_loads_parents_first(spark):
     children_first = schema.WAREHOUSE_TABLES[::-1]
     loaded = export_to_database(tables, jdbc.embedded_database(spark, "star"), children_first)
     order = list(loaded)
-    assert order.index("payers") < order.index(
-        "patients"
-    ) < order.index("claims") < order.index("payments")
+    lineage = ["payers", "patients", "claims", "payments"]
+    assert sorted(lineage, key=order.index) == lineage
     assert values(loaded["claims"]) == values(tables["claims"])
 
 

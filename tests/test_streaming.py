@@ -7,10 +7,13 @@ from pathlib import Path
 import pytest
 
 from claimworks.queries import expected_sql, streams
+from claimworks.schema import PAYMENTS
+from claimworks.sources.storage import store
 from claimworks.sources.tables import open_tables
 from claimworks.sources.versioned import VersionedTable
 from claimworks.streaming import claims, payers
-from claimworks.streaming.sinks import await_all
+from claimworks.streaming.copies import first_deliveries
+from claimworks.streaming.sinks import append_rows, await_all
 from tests.datasets import FILES_PER_TABLE
 from tests.helpers import assert_matches_sql, values
 
@@ -80,9 +83,8 @@ def test_claims_that_are_not_yet_due_are_spared_while_the_streams_run(spark, rou
         overdue = claims.report_overdue_claims(spark, output, today)
         return values(overdue.where("first_ack_at IS NULL"), "due_date")
 
-    assert missing(date(2025, 1, 1)) == [
-        due for due in missing(None) if due < ("2025-01-01",)
-    ] != []
+    due_in_2024 = [due for due in missing(None) if due < ("2025-01-01",)]
+    assert missing(date(2025, 1, 1)) == due_in_2024 != []
 
 
 def test_a_running_watch_reports_after_each_batch(spark, rough, tmp_path):
@@ -94,3 +96,14 @@ def test_a_running_watch_reports_after_each_batch(spark, rough, tmp_path):
 
     reported = values(claims.overdue_claims(spark, output).read())
     assert reported == values(claims.report_overdue_claims(spark, output, date.today())) != []
+
+
+def test_copies_of_one_row_are_thinned_out_before_they_reach_its_state(spark, tmp_path):
+    deliveries = spark.range(0, 9_000, numPartitions=3)
+    store(deliveries.selectExpr("IF(id % 3 = 0, 0, id) AS payment_key"), tmp_path, "inbox")
+    stream = spark.readStream.schema("payment_key bigint").parquet(str(tmp_path / "inbox"))
+    query = append_rows(first_deliveries(stream, PAYMENTS), str(tmp_path / "once"), None)
+    await_all([query])
+    assert spark.read.parquet(str(tmp_path / "once")).count() == 6_001
+    (state,) = query.recentProgress[0].stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 3
