@@ -20,7 +20,7 @@ from claimworks.schema import WAREHOUSE_TABLES
 from claimworks.session import build_session
 from claimworks.sources import jdbc
 from claimworks.sources.extracts import write_csv
-from claimworks.sources.storage import store
+from claimworks.sources.storage import checkpoint, store
 from claimworks.sources.tables import open_tables
 
 # The database password is read from the environment, which keeps it out of process listings.
@@ -105,6 +105,7 @@ def _add_options(command: argparse.ArgumentParser, function: Callable[..., DataF
     command.add_argument("--save", metavar="FOLDER", help="write the result to FOLDER/<command>")
     command.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     command.add_argument("--show", type=int, default=40, metavar="ROWS", help="unless saving")
+    command.add_argument("--expect-empty", action="store_true", help="fail if the result has rows")
     command.add_argument("--master", help="the Spark master, unless spark-submit names it")
 
 
@@ -119,6 +120,15 @@ def _arguments(options: argparse.Namespace, function: Callable[..., DataFrame])
     return {name: given[name] for name in parameters if given.get(name) is not None}
 
 
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.save is None:
+        result.show(options.show, truncate=False)
+    elif options.format == "csv":
+        write_csv(result, options.save, options.command)
+    else:
+        store(result, options.save, options.command)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
@@ -126,9 +136,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     function = _commands()[options.command]
     result = function(build_session(options.master), options.input, **_arguments(options, function))
-    if options.save is None:
-        result.show(options.show, truncate=False)
-    elif options.format == "csv":
-        write_csv(result, options.save, options.command)
-    else:
-        store(result, options.save, options.command)
+    if options.expect_empty:
+        result = checkpoint(result)
+    _deliver(result, options)
+    if options.expect_empty and not result.isEmpty():
+        raise SystemExit(f"{options.command} returned rows")

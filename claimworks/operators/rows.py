@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimworks.functions.columns import ColumnOrName, any_of, named
@@ -19,10 +19,14 @@ _MAX_BROADCAST_ROWS = 500_000
 def drop_copies(rows: DataFrame, table: Table) -> DataFrame:
     """Each row of `table` once, however often it was delivered.
 
-    Copies collapse before the shuffle, and only the columns used later are carried through it.
-    Filter first where possible: Spark cannot move a filter below this step.
+    Spark applies a first-row window in each task before the shuffle too, so a row with very many
+    copies is sent at most once per task. `dropDuplicates` would do likewise, but it rebuilds text
+    and arrays value by value. Filter first where possible: Spark cannot move a filter below this.
     """
-    return rows.dropDuplicates([table.key]) if table.redelivered else rows
+    if not table.redelivered:
+        return rows
+    copy_number = F.row_number().over(Window.partitionBy(table.key).orderBy(table.key))
+    return rows.withColumn("_copy", copy_number).where("_copy = 1").drop("_copy")
 
 
 def as_stored(tables: Tables, table: Table) -> Table:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from claimworks.sources.storage import QUARANTINE, join_path, no_rows
 from claimworks.sources.tables import Tables, Warehouse
 from claimworks.sources.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
 _JOURNAL_DDL = (
     "period string, step_number int, step string, item string, row_count bigint, "
     "refused_rows bigint"
@@ -50,6 +53,7 @@ def run_billing_cycle(
 
     for number, (name, step) in enumerate(steps.items(), start=1):
         if name not in finished:
+            log.info("cycle %s: step %d of %d, %s", period, number, len(steps), name)
             labels = {"period": F.lit(period), "step_number": F.lit(number), "step": F.lit(name)}
             journal.upsert(step().toDF("item", "row_count", "refused_rows").withColumns(labels))
     return journal.read().orderBy("step_number", "item")

@@ -21,8 +21,9 @@ from claimworks.sources.versioned import VersionedTable
 def merge_claim_changes(claims: DataFrame, extract_records: DataFrame, output: str) -> DataFrame:
     """Merge a batch of raw change records into the versioned table `<output>/claims`.
 
-    The first merge starts from `claims`, later ones from the merged table. Readers see the earlier
-    version until the new one is complete. Unusable records collect in `<output>/quarantine`.
+    The first merge starts from `claims` and writes the whole table. Later ones start from that
+    table and write only the claims that they touch. Readers see the earlier version until the new
+    one is complete. Unusable records collect in `<output>/quarantine`.
     """
     spark = claims.sparkSession
     merged = VersionedTable(
@@ -31,12 +32,16 @@ def merge_claim_changes(claims: DataFrame, extract_records: DataFrame, output: s
     quarantine = VersionedTable(
         spark, join_path(output, QUARANTINE), records.UNUSABLE_DDL, ["record_key"]
     )
-    stored = merged.read() if merged.next_version() else posting.as_merge_base(claims)
     changes = records.usable_versions(extract_records, CLAIMS)
+    if merged.next_version():
+        changed_keys = changes.select("claim_key").distinct()
+        stored, commit = merged.read().join(changed_keys, "claim_key", "left_semi"), merged.upsert
+    else:
+        stored, commit = posting.as_merge_base(claims), merged.replace
     run_together(
         spark,
         [
-            partial(merged.replace, posting.upsert_claims(stored, changes)),
+            partial(commit, posting.upsert_claims(stored, changes)),
             partial(quarantine.upsert, records.unusable_records(extract_records, CLAIMS)),
         ],
     )

@@ -58,3 +58,10 @@ def test_a_view_and_a_database_load_take_any_table(spark, sample, tmp_path):
     }.items():
         expected = duckdb_over(sample).sql(statement).order("provider_key").fetchall()
         assert values(spark.read.parquet(str(tmp_path / command))) == expected
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_check_can_fail_a_scheduled_run(sample, empty):
+    cli.main(["check_contract_ratios", "--input", empty, "--expect-empty"])
+    with pytest.raises(SystemExit, match="returned rows"):
+        cli.main(["check_contract_ratios", "--input", sample, "--expect-empty"])

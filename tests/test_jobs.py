@@ -14,6 +14,7 @@ from claimworks.plans.monthly_cash import MonthlyCash
 from claimworks.queries import expected_sql, jobs
 from claimworks.session import temporary_settings
 from claimworks.sources.extracts import read_extract
+from claimworks.sources.records import usable_versions
 from claimworks.sources.tables import open_tables, read_tables
 from tests.helpers import assert_matches_sql, plan_of, read_with_python, values
 
@@ -138,6 +139,10 @@ def test_changes_merge_alike_at_once_in_batches_and_twice(spark, rough, tmp_path
         in_batches = maintenance.merge_claim_changes(claims, batch, str(tmp_path / "batches"))
     assert values(in_batches) == at_once
 
+    last_written = parquet(spark, max((tmp_path / "batches" / "claims").iterdir()))
+    touched = usable_versions(batch, schema.CLAIMS).select("claim_key").distinct()
+    assert values(last_written, "claim_key") == values(touched)
+
 
 def test_posting_accounts_for_all_cash_and_a_second_time_changes_nothing(spark, rough, tmp_path):
     claims, payments = read_tables(spark, rough, "claims", "payments")

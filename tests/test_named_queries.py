@@ -1,8 +1,10 @@
 """Every query that SQL can state gives what DuckDB gives, on plain, damaged and empty tables."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import resources
 
 import pytest
+from pyspark import inheritable_thread_target
 
 from claimworks.queries import expected_sql
 from claimworks.queries.catalog import named_queries
@@ -15,6 +17,20 @@ STATED = sorted(
 )
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, folder) -> dict[str, Future]:
+    """The outcome for each selected query. Small queries finish far sooner side by side."""
+
+    @inheritable_thread_target(spark)
+    def compare(name: str) -> None:
+        assert_matches_sql(named_queries()[name](spark, folder), expected_sql(name), folder)
+
+    own_tests = (test for test in request.session.items if test.module is request.module)
+    selected = sorted({test.callspec.params["name"] for test in own_tests})
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, folder, name):
-    assert_matches_sql(named_queries()[name](spark, folder), expected_sql(name), folder)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()

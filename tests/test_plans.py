@@ -19,10 +19,12 @@ READ_ONLY = [
 
 
 @pytest.mark.parametrize("name", READ_ONLY)
-def test_no_python_no_cross_join_and_no_unpartitioned_window(spark, rough, name):
+def test_no_plan_piles_rows_on_one_task(spark, rough, name):
+    """No Python, no cross join, no unpartitioned window, and copies collapse before a shuffle."""
     plan = plan_of(QUERIES[name](spark, rough))
     assert not re.search("Python|Pandas|CartesianProduct|BroadcastNestedLoopJoin", plan)
     assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
+    assert plan.count("AS _copy#") <= plan.count("row_number(), 1, Partial")
 
 
 @pytest.mark.usefixtures("as_if_large")
