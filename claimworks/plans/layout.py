@@ -60,12 +60,7 @@ def layout_facts(
     def write(
         rows: DataFrame, table: Table, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
     ) -> None:
-        # A rebalance gives about one file per partition and bucket, and splits an overfull one.
-        arranged = (
-            rows.withColumn("bucket", F.pmod(F.hash("claim_key"), F.lit(buckets)))
-            .hint("rebalance", *partition_by, "bucket")
-            .drop("bucket")
-        )
+        arranged = _by_bucket(rows, buckets, partition_by)
         arranged.write.bucketBy(buckets, "claim_key").sortBy(*sort_by, "claim_key").saveAsTable(
             f"{database}.{table.name}",
             format="parquet",
@@ -92,6 +87,15 @@ def layout_facts(
     )
 
 
+def _by_bucket(rows: DataFrame, buckets: int, partition_by: Sequence[str]) -> DataFrame:
+    """Arrange rows for about one file per partition and bucket. An overfull one is split."""
+    if not partition_by:
+        # Shuffles and buckets use the same hash, so no two buckets land together by chance.
+        return rows.hint("rebalance", buckets, "claim_key")
+    labelled = rows.withColumn("bucket", F.pmod(F.hash("claim_key"), F.lit(buckets)))
+    return labelled.hint("rebalance", *partition_by, "bucket").drop("bucket")
+
+
 def with_laid_out_facts(
     spark: SparkSession, tables: Tables, database: str = DEFAULT_DATABASE
 ) -> Tables:
