@@ -6,7 +6,7 @@ sorted its rows by claim and key, a copy is a row with the key of the row before
 what the largest tables send over the network, and facts bucketed by claim send nothing.
 
 The single shuffle is used only where a sample has shown it to be safe. If one row has very many
-copies, or too many claims are hot to list them all, copies collapse before a shuffle of their own.
+copies, they collapse before a shuffle of their own.
 """
 
 from __future__ import annotations
@@ -57,6 +57,4 @@ def _distinct_and_salted(children: DataFrame, table: Table, hot_claims: skew.Hot
 
 def _could_flood_a_task(children: DataFrame, table: Table, hot_claims: skew.HotKeys) -> bool:
     """Salting by key keeps copies together. A row with very many of them makes its claim hot."""
-    if not hot_claims:
-        return False
-    return not hot_claims.is_complete or bool(skew.find_hot_keys(children, table.key))
+    return bool(hot_claims and skew.find_hot_keys(children, table.key))

@@ -6,8 +6,9 @@ slices, work inside the slices, and bring together at most one summary row per s
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -24,57 +25,69 @@ _SLICES_PER_PARTITION = 4
 SMALL_TABLE_BYTES = 4 << 20
 HOT_KEY_ROWS = 50_000
 SAMPLE_SHARE = 0.005
-MAX_HOT_KEYS = 200
+_LEAST_LIST_LENGTH = 10_000
 
 
 @dataclass(frozen=True)
 class HotKeys:
     """The values of a column that have too many rows for one task; false if there are none.
 
-    They decide only how work is split, never its result.
+    They are listed by their hashes, under the number of slices that they need. They decide only
+    how work is split, never its result.
     """
 
     column: str
-    values: tuple = ()
+    column_type: str = ""
+    by_slices: Mapping[int, Sequence[int]] = field(default_factory=dict)
 
     def __bool__(self) -> bool:
-        return bool(self.values)
-
-    @property
-    def is_complete(self) -> bool:
-        """Whether every other value is known to fit a task."""
-        return len(self.values) < MAX_HOT_KEYS
+        return bool(self.by_slices)
 
     @property
     def placement(self) -> list[str]:
         """The columns by which salted rows are sent to tasks."""
         return [self.column, SALT] if self else [self.column]
 
+    @property
+    def slices(self) -> Column:
+        """Into how many slices the row's key is split."""
+        key = f"xxhash64(try_cast(`{self.column}` AS {self.column_type}))"
+        cases = (
+            f"WHEN {key} IN ({', '.join(f'{value}L' for value in hashes)}) THEN {count}"
+            for count, hashes in self.by_slices.items()
+        )
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
+
     def salt(self, rows: DataFrame, *by: ColumnOrName) -> DataFrame:
-        """Spread the rows of the hot keys, and those without a key, over slices by a hash."""
+        """Spread the rows of the hot keys, of which null can be one, over slices by a hash."""
         if not self:
             return rows
-        crowded = self._is_hot() | F.isnull(self.column)
-        return rows.withColumn(SALT, F.when(crowded, _salt(rows, *by)).otherwise(0))
+        return rows.withColumn(SALT, F.pmod(F.xxhash64(*by), self.slices).cast("int"))
 
     def join(
         self, salted: DataFrame, parents: DataFrame, how: str, also_on: Sequence[str] = ()
     ) -> DataFrame:
-        """Join salted rows to their parents. Only hot parents are copied to every slice."""
+        """Join salted rows to their parents. Only hot parents are copied, once for each slice."""
         if self:
-            last_salt = F.when(self._is_hot(), _slice_count(salted) - 1).otherwise(0)
-            parents = parents.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+            parents = parents.withColumn(SALT, F.explode(F.sequence(F.lit(0), self.slices - 1)))
         return salted.join(parents, [*self.placement, *also_on], how).drop(SALT)
 
-    def _is_hot(self) -> Column:
-        return F.col(self.column).isin([value for value in self.values if value is not None])
-
 
 def find_hot_keys(rows: DataFrame, column: str) -> HotKeys:
-    """The hottest values of a column, from a job that reads that column and shuffles a sample."""
-    counts = rows.select(column).sample(SAMPLE_SHARE, seed=0).groupBy(column).count()
-    hot = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_SHARE).orderBy(F.desc("count"))
-    return HotKeys(column, tuple(row[column] for row in hot.take(MAX_HOT_KEYS)))
+    """The hot values of a column, from a job that reads that column and shuffles a sample.
+
+    The list has room for more keys than there are slices. So a key that it misses holds less than
+    a quarter of what a task gets on average.
+    """
+    least, most = HOT_KEY_ROWS * SAMPLE_SHARE, _slice_count(rows)
+    sample = rows.select(column).sample(SAMPLE_SHARE, seed=0)
+    hot = sample.groupBy(F.xxhash64(column)).count().where(F.col("count") >= least)
+    by_slices: dict[int, list[int]] = {}
+    for key_hash, count in hot.orderBy(F.desc("count")).take(max(most, _LEAST_LIST_LENGTH)):
+        # Powers of four keep the lists few.
+        slices = 4 ** (1 + math.ceil(math.log(count / least, 4)))
+        by_slices.setdefault(min(slices, most), []).append(key_hash)
+    return HotKeys(column, dict(rows.dtypes)[column], by_slices)
 
 
 def is_small(rows: DataFrame) -> bool:

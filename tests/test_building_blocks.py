@@ -46,6 +46,17 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, events):
     assert max(per_task) < (events.count() / 4,)
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("key", ["int({})", "string({})", "named_struct('part', {})"])
+def test_each_of_three_hundred_hot_keys_is_split(spark, key):
+    rows = spark.range(12_000).selectExpr("id", f"{key.format('id % 300')} AS key")
+    parents = spark.range(290).selectExpr(f"{key.format('id').replace('int(', 'bigint(')} AS key")
+    salted = skew.find_hot_keys(rows, "key").salt(rows, "id")
+    slices = salted.groupBy("key").agg(F.count_distinct(skew.SALT).alias("slices"))
+    assert slices.where("slices > 4").count() == 300
+    assert values(skew.lookup(rows, parents, "key", "id")) == values(rows.join(parents, "key"))
+
+
 def test_group_leader(events):
     group = Window.partitionBy("key")
     expected = events.select("id", F.min("id").over(group), F.count("*").over(group))

@@ -3,7 +3,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-from claimworks.operators import skew
 from claimworks.operators.children import per_claim, with_claim
 from claimworks.schema import PAYMENTS
 from claimworks.session import temporary_settings
@@ -18,7 +17,7 @@ SITUATIONS = {
     "one hot claim": ("id div 2", "IF(payment_key % 3 = 0, 7, payment_key div 3)", 1),
     "many without a claim": ("id div 2", "IF(payment_key % 3 = 0, NULL, payment_key div 3)", 1),
     "one row sent again and again": ("IF(id % 3 = 0, 0, id div 2)", "payment_key div 3", 2),
-    "too many hot claims to list": ("id div 2", f"payment_key % {skew.MAX_HOT_KEYS + 50}", 2),
+    "hundreds of hot claims": ("id div 2", "payment_key % 300", 1),
 }
 
 
