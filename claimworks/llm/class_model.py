@@ -7,12 +7,12 @@ one unknown word in the rare class. Transitions are smoothed towards the sizes o
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimworks.functions.columns import named
@@ -56,6 +56,10 @@ class ClassModel:
         counts alone, for comparison. An empty or null text has one token, its end. Rows without
         an id are left out, and of those that share one the greatest text is scored.
         """
+        with workspace(docs.sparkSession, "class-scores") as keep:
+            return self._score(_look_up_tokens(one_text_per_id(docs), self.lexicon, keep))
+
+    def _score(self, encoded: DataFrame) -> DataFrame:
         step_scores = self._step_scores()
         unigram_mass = self.token_count + _ADDED_COUNT * (self.class_words.sum() + 1)
 
@@ -75,9 +79,7 @@ class ClassModel:
 
         ddl = """doc_id long, n_tokens long, n_known long,
             unigram_score double, score double, perplexity double"""
-        with workspace(docs.sparkSession, "class-scores") as keep:
-            encoded = _look_up_tokens(one_text_per_id(docs), self.lexicon, keep)
-            return checkpoint(map_chunks(encoded, score_chunk, ddl, "classes"))
+        return checkpoint(map_chunks(encoded, score_chunk, ddl, "classes"))
 
     def _step_scores(self) -> np.ndarray:
         """log10 of P(class | previous class) over the class's smoothed count of tokens."""
@@ -94,23 +96,41 @@ def train_class_model(docs: DataFrame, clustering: Clustering = Clustering()) ->
     Rows are taken as in `ClassModel.score`. Without any, the unknown word is certain, and so every
     text scores 0.
     """
-    size = clustering.classes
+    with workspace(docs.sparkSession, "class-model") as keep:
+        docs = one_text_per_id(docs)
+        lexicon = keep(cluster_words(docs, clustering, keep))
+        model = _count_classes(lexicon, _look_up_tokens(docs, lexicon, keep), clustering.classes)
+        return replace(model, lexicon=checkpoint(lexicon))
+
+
+def train_and_score(
+    docs: DataFrame, is_training: Column, clustering: Clustering = Clustering()
+) -> DataFrame:
+    """`ClassModel.score` of all `docs`, with the number of `train_tokens`.
+
+    The model learns from the rows that meet a condition on `doc_id`. Their tokens are looked up
+    once for both purposes, which saves a pass over the corpus and a join.
+    """
+    with workspace(docs.sparkSession, "class-model") as keep:
+        docs = one_text_per_id(docs)
+        lexicon = keep(cluster_words(docs.where(is_training), clustering, keep))
+        encoded = keep(_look_up_tokens(docs, lexicon, keep))
+        model = _count_classes(lexicon, encoded.where(is_training), clustering.classes)
+        scores = model._score(encoded)
+    return scores.withColumn("train_tokens", F.lit(model.token_count).cast("long"))
 
+
+def _count_classes(lexicon: DataFrame, encoded: DataFrame, size: int) -> ClassModel:
     def count_pairs(chunk: pa.RecordBatch) -> dict:
         classes, _ = _token_classes(chunk)
         counts = np.bincount(np.roll(classes, 1) * size + classes)
         return {"cell": np.arange(len(counts)), "count": counts}
 
-    with workspace(docs.sparkSession, "class-model") as keep:
-        docs = one_text_per_id(docs)
-        lexicon = keep(cluster_words(docs, clustering, keep))
-        encoded = _look_up_tokens(docs, lexicon, keep)
-        counted = map_chunks(encoded, count_pairs, "cell long, count long", "classes")
-        class_words = np.zeros(size)
-        for word_class, words in lexicon.groupBy("word_class").count().collect():
-            class_words[word_class] = words
-        pairs = sum_cells(counted, size)
-        return ClassModel(checkpoint(lexicon), pairs, class_words)
+    pairs = sum_cells(map_chunks(encoded, count_pairs, "cell long, count long", "classes"), size)
+    class_words = np.zeros(size)
+    for word_class, words in lexicon.groupBy("word_class").count().collect():
+        class_words[word_class] = words
+    return ClassModel(lexicon, pairs, class_words)
 
 
 def _look_up_tokens(docs: DataFrame, lexicon: DataFrame, keep: Keep) -> DataFrame:

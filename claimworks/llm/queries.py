@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from claimworks.functions.columns import named
 from claimworks.llm.chat_layouts import as_records
 from claimworks.llm.chat_template import format_conversations
-from claimworks.llm.class_model import train_class_model
+from claimworks.llm.class_model import train_and_score
 from claimworks.llm.credentials import DETECTORS, find_credentials
 from claimworks.llm.decontamination import flag_contaminated
 from claimworks.llm.line_quality import train_line_quality
@@ -43,13 +43,13 @@ def _in_fold(number: int) -> Column:
 def class_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every text under a class bigram model that is learned from four fifths of them."""
     docs, held_out = read_table(spark, folder, "documents"), _in_fold(1)
-    model = train_class_model(docs.where(~held_out))
-    return model.score(docs).select(
+    return train_and_score(docs, ~held_out).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
         "n_known",
-        *named(train_tokens=F.lit(model.token_count).cast("long"), base_score="unigram_score"),
+        "train_tokens",
+        F.col("unigram_score").alias("base_score"),
         "score",
         "perplexity",
     )

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from claimworks.llm.chunks import Words, arrow_schema, map_chunks, split_words
 from claimworks.llm.workspace import Keep
-from claimworks.session import shuffle_partitions
+from claimworks.session import default_settings, shuffle_partitions
 
 # The token that closes a text, and that stands before its first word. No word can equal it.
 END = " "
@@ -31,9 +31,15 @@ END_CLASS, RARE_CLASS = 0, 1
 _FIXED_CLASSES = 2
 
 _MAX_SHARED_WORD_BYTES = 64
-_WORDS_PER_BLOCK = 1024
+_WORDS_PER_BLOCK = 128
 _CELLS_PER_STEP = 1 << 16
 
+# A row of packed bigrams can take a megabyte, so batches of them are kept short.
+_SHORT_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+}
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -79,7 +85,8 @@ def cluster_words(docs: DataFrame, clustering: Clustering, keep: Keep) -> DataFr
     movable = vocabulary.where((F.col("count") >= clustering.min_count) & (F.col("word") != END))
     # A word's number is its place here. Number 1 stands for all words that are not listed.
     swept = pa.array([END, "", *most_frequent(movable, clustering.swept_words)["word"].to_pylist()])
-    classes, pairs = _sweep(keep(_bigram_blocks(docs, swept)), len(swept), clustering)
+    with default_settings(docs.sparkSession, _SHORT_BATCHES):
+        classes, pairs = _sweep(keep(_bigrams(docs, swept)), len(swept), clustering)
 
     assigned = docs.sparkSession.createDataFrame(
         pa.table({"word": swept, "word_class": classes.astype(np.int32)})
@@ -97,67 +104,72 @@ def _numbers(tokens: Words, swept: pa.Array) -> np.ndarray:
     return places.to_numpy().astype(np.int64)[tokens.codes]
 
 
-def _bigram_blocks(docs: DataFrame, swept: pa.Array) -> DataFrame:
-    """All bigram counts of the swept words, from both sides, packed into blocks of words.
+def _bigrams(docs: DataFrame, swept: pa.Array) -> DataFrame:
+    """For each swept word: its neighbours and their counts, packed, and how often it repeats.
 
-    Word `w` is member `w // blocks` of block `w % blocks`, which deals out the frequent ones. A
-    key holds a member, a side (0 if the neighbour comes first) and the neighbour's number.
+    Neighbours that follow the word are numbered after those that precede it. Counts are shuffled
+    in blocks of words. Word `w` is member `w // blocks` of block `w % blocks`, which deals out the
+    frequent ones.
     """
-    blocks = max(shuffle_partitions(docs.sparkSession), len(swept) // _WORDS_PER_BLOCK + 1)
+    word_count, width = len(swept), 2 * len(swept)
+    blocks = max(shuffle_partitions(docs.sparkSession), word_count // _WORDS_PER_BLOCK + 1)
+    block_width = (word_count // blocks + 1) * width
     shared = docs.sparkSession.sparkContext.broadcast(swept)
-    members = len(swept) // blocks + 1
-    member, block = np.divmod(np.arange(len(swept)), blocks)
-    first_key = (block * members + member) << 33
-    ddl = "words array<int>, keys binary, counts binary"
-    schema, word_count = arrow_schema(ddl), len(swept)
+    ddl = "word int, repeats long, neighbours binary, counts binary"
+    schema = arrow_schema(ddl)
 
     def count_chunk(chunk: pa.RecordBatch) -> dict:
+        member, block = np.divmod(np.arange(word_count), blocks)
+        first_key = block * block_width + member * width
         own = _numbers(split_tokens(chunk["text"]), shared.value)
         previous = np.roll(own, 1)
-        both_sides = np.append(first_key[own] | previous, first_key[previous] | 1 << 32 | own)
+        both_sides = np.append(first_key[own] + previous, first_key[previous] + word_count + own)
         keys, counts = np.unique(both_sides, return_counts=True)
-        cuts = np.searchsorted(keys, np.arange(1, blocks) * members << 33)
-        return {
-            "block": np.arange(blocks),
-            "keys": [part.tobytes() for part in np.split(keys % (members << 33), cuts)],
-            "counts": [part.tobytes() for part in np.split(counts.astype(np.int32), cuts)],
-        }
+        return dict(zip(("block", "keys", "counts"), _pack(keys, counts, block_width, np.int32)))
 
     def merge_block(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = counts = np.zeros(0, np.int64)
+        pending = [(np.zeros(0, np.uint32), np.zeros(0, np.int64))]
         for part in parts:
-            keys = np.append(keys, _unpack(part["keys"], np.int64))
-            order = np.argsort(keys, kind="stable")
-            starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
-            counts = np.append(counts, _unpack(part["counts"], np.int32))
-            keys, counts = keys[order[starts]], np.add.reduceat(counts[order], starts)
-        words = np.arange(key[0].as_py(), word_count, blocks, np.int32)
-        yield pa.record_batch([[words], [keys.tobytes()], [counts.tobytes()]], schema=schema)
+            pending.append((_unpack(part["keys"], np.uint32), _unpack(part["counts"], np.int32)))
+            if sum(len(keys) for keys, _ in pending) >= 2 * len(pending[0][0]):
+                pending = [_add_up(pending)]
+        keys, counts = _add_up(pending) if len(pending) > 1 else pending[0]
+        members, *packed = _pack(keys, counts, width, np.int64)
+        words = members * blocks + key[0].as_py()
+        places = np.searchsorted(keys, members * width + words).clip(max=len(keys) - 1)
+        repeats = counts[places] * (keys[places] == members * width + words)
+        yield pa.record_batch([words, repeats, *packed], schema=schema)
 
     partial = map_chunks(docs, count_chunk, "block long, keys binary, counts binary")
-    return partial.where(F.length("keys") > 0).groupBy("block").applyInArrow(merge_block, ddl)
+    return partial.groupBy("block").applyInArrow(merge_block, ddl)
+
+
+def _pack(keys: np.ndarray, counts: np.ndarray, width: int, dtype: type) -> tuple:
+    """Cut sorted keys into rows of `width`: each row's number, its remainders and its counts."""
+    rows, remainders = np.divmod(keys, width)
+    cuts = np.flatnonzero(np.diff(rows)) + 1
+    columns = (np.split(remainders.astype(np.uint32), cuts), np.split(counts.astype(dtype), cuts))
+    return rows[[0, *cuts]], *([part.tobytes() for part in parts] for parts in columns)
 
 
 def _unpack(packed: pa.Array, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(packed.to_pylist()), dtype)
 
 
-def _contexts(
-    blocks: pa.RecordBatch, classes: np.ndarray, class_count: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The blocks' words, their neighbours as `[word, side, class]`, and their self-bigrams."""
-    parts = []
-    for words, keys, counts in zip(*(blocks[name] for name in ("words", "keys", "counts"))):
-        words = words.values.to_numpy()
-        keys, counts = (np.frombuffer(packed.as_buffer(), np.int64) for packed in (keys, counts))
-        sides, neighbours = keys >> 32, keys & 0xFFFFFFFF
-        cells = sides * class_count + classes[neighbours]
-        around = np.bincount(cells, counts, len(words) * 2 * class_count)
-        own_keys = np.arange(len(words)) << 33 | words
-        places = np.searchsorted(keys, own_keys).clip(max=len(keys) - 1)
-        repeats = counts[places] * (keys[places] == own_keys)
-        parts.append((words, around.reshape(-1, 2, class_count), repeats))
-    return tuple(map(np.concatenate, zip(*parts)))
+def _add_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = map(np.concatenate, zip(*parts))
+    order = np.argsort(keys, kind="stable")
+    starts = np.append(0, np.flatnonzero(np.diff(keys[order])) + 1)
+    return keys[order[starts]], np.add.reduceat(counts[order], starts)
+
+
+def _around(rows: pa.RecordBatch, classes: np.ndarray, size: int) -> np.ndarray:
+    """The counts of the rows' neighbours as `[word, side, class]`."""
+    cells = np.append(classes, classes + size)[_unpack(rows["neighbours"], np.uint32)]
+    lengths = pc.binary_length(rows["neighbours"]).to_numpy() // np.uint32().itemsize
+    cells += np.repeat(np.arange(len(rows)) * 2 * size, lengths)
+    totals = np.bincount(cells, _unpack(rows["counts"], np.int64), len(rows) * 2 * size)
+    return totals.reshape(-1, 2, size)
 
 
 def _sweep(
@@ -171,23 +183,22 @@ def _sweep(
     size = clustering.classes
 
     def count_pairs(classes: np.ndarray) -> np.ndarray:
-        def of_blocks(blocks: pa.RecordBatch) -> dict:
-            words, around, _ = _contexts(blocks, classes, size)
+        def of_words(rows: pa.RecordBatch) -> dict:
             pairs = np.zeros((size, size))
-            np.add.at(pairs, classes[words], around[:, 1])
+            np.add.at(pairs, classes[rows["word"].to_numpy()], _around(rows, classes, size)[:, 1])
             return {"cell": np.arange(pairs.size), "count": pairs.ravel().astype(np.int64)}
 
-        return sum_cells(map_chunks(bigrams, of_blocks, "cell long, count long", "keys"), size)
+        return sum_cells(map_chunks(bigrams, of_words, "cell long, count long", "counts"), size)
 
     def move(classes: np.ndarray, pairs: np.ndarray, may_move: np.ndarray) -> np.ndarray:
-        def of_blocks(blocks: pa.RecordBatch) -> dict:
-            words, around, repeats = _contexts(blocks, classes, size)
-            words, around, repeats = (part[may_move[words]] for part in (words, around, repeats))
-            best = best_classes(pairs, classes[words], around, repeats)
+        def of_words(rows: pa.RecordBatch) -> dict:
+            rows = rows.filter(may_move[rows["word"].to_numpy()])
+            words, around = rows["word"].to_numpy(), _around(rows, classes, size)
+            best = best_classes(pairs, classes[words], around, rows["repeats"].to_numpy())
             goes = best != classes[words]
             return {"word": words[goes], "best": best[goes], "seen": around[goes, 1].sum(axis=1)}
 
-        moves = map_chunks(bigrams, of_blocks, "word int, best int, seen double", "keys").toArrow()
+        moves = map_chunks(bigrams, of_words, "word int, best int, seen double", "counts").toArrow()
         moved, room = classes.copy(), pairs.sum(axis=1)
         for word, best, seen in zip(*moves.sort_by("word").to_pydict().values()):
             if room[best] > 0:
@@ -223,25 +234,31 @@ def _exchange_others(
         word, cell = np.divmod(cells, size * size)
         return {"word": tokens.distinct.take(word), "cell": cell, "count": counts}
 
+    def best_of(words: pa.Array, around: np.ndarray) -> pa.RecordBatch:
+        is_free = around[:, 1].sum(axis=1) >= min_count
+        now, repeats = np.full(is_free.sum(), RARE_CLASS), np.zeros(is_free.sum())
+        best = best_classes(pairs, now, around[is_free], repeats)
+        return pa.record_batch({"word": words.filter(is_free), "word_class": best})
+
     def exchange(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A batch's last word may go on in the next, so it is carried over."""
+        carried, carried_around = [], 0
         for batch in batches:
-            word = pc.list_parent_indices(batch["cells"]).to_numpy()
-            cell, count = (field.to_numpy() for field in batch["cells"].flatten().flatten())
-            around = np.zeros((len(batch), 2, size))
-            for side, neighbour in enumerate(np.divmod(cell, size)):
-                np.add.at(around, (word, side, neighbour), count)
-            now, repeats = np.full(len(batch), RARE_CLASS), np.zeros(len(batch))
-            best = best_classes(pairs, now, around, repeats)
-            yield pa.record_batch({"word": batch["word"], "word_class": best})
+            encoded = pa.concat_arrays([*carried, batch["word"]]).dictionary_encode()
+            words, codes = encoded.dictionary, encoded.indices.to_numpy()[len(carried) :]
+            around = np.zeros((len(words), 2, size))
+            around[:1] = carried_around
+            for side, neighbour in enumerate(np.divmod(batch["cell"].to_numpy(), size)):
+                np.add.at(around, (codes, side, neighbour), batch["count"].to_numpy())
+            yield best_of(words[:-1], around[:-1])
+            carried, carried_around = [words[-1:]], around[-1:]
+        if carried:
+            yield best_of(carried[0], carried_around)
 
     return (
-        map_chunks(docs, surroundings, "word string, cell long, count long")
+        map_chunks(docs, surroundings, "word string, cell long, count double")
         .repartition("word")
-        .groupBy("word", "cell")
-        .agg(F.sum("count").alias("count"))
-        .groupBy("word")
-        .agg(F.sum("count").alias("seen"), F.collect_list(F.struct("cell", "count")).alias("cells"))
-        .where(F.col("seen") >= min_count)
+        .sortWithinPartitions("word")
         .mapInArrow(exchange, "word string, word_class int")
     )
 
