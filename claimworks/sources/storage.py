@@ -53,13 +53,6 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def mean_file_bytes(spark: SparkSession, path: str) -> float:
-    """The size of a file, or the mean size of the files in a folder."""
-    file_system, location = _file_system(spark, path)
-    content = file_system.getContentSummary(location)
-    return content.getLength() / max(content.getFileCount(), 1)
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, location = _file_system(spark, path)

@@ -69,19 +69,28 @@ def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("name", "is_split"), [('a ""b"", c', True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_a_field_holds_a_line_break(
-    spark, tmp_path, monkeypatch, name, is_split
-):
+def test_a_large_file_is_split_only_on_request(spark, tmp_path, name, is_split):
     lines = ["payer_key,payer_name", *(f'{key:03},"{name}"' for key in range(500)), "999,a,b"]
     (tmp_path / "payers.csv").write_text("\n".join(lines), encoding="utf-8-sig")
-    monkeypatch.setattr(extracts, "LARGE_FILE_BYTES", 2_000)
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        rows = extracts.read_extract(spark, str(tmp_path), "payers", malformed="flaw")
+        rows = extracts.read_extract(
+            spark, str(tmp_path), "payers", malformed="flaw", one_line_records=is_split
+        )
         assert (rows.rdd.getNumPartitions() > 1) == is_split
         assert values(rows)[:-1] == [(f"{n:03}", name.replace('""', '"'), None) for n in range(500)]
         assert values(rows, "payer_key", "flaw")[-1] == ("999", "999,a,b")
 
 
+@pytest.mark.parametrize("header_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("repeats", [1, 20_000])
+def test_both_line_endings_end_a_record_at_any_size(spark, tmp_path, header_end, repeats):
+    body = '1,a\n2,b\r\n\n\r\n  \n3,c\rd\n4,"e\r\nf\r\rg"\r\n5,"h"\n6,\r\n'
+    (tmp_path / "payers.csv").write_bytes(f"key,name{header_end}{body * repeats}".encode())
+    rows = extracts.read_extract(spark, str(tmp_path), "payers")
+    names = {"  ": None, "1": "a", "2": "b", "3": "c\rd", "4": "e\r\nf\r\rg", "5": "h", "6": None}
+    assert values(rows.groupBy("key", "name").count()) == [(*row, repeats) for row in names.items()]
+
+
 def test_missing_input_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         extracts.read_extract(spark, str(tmp_path), "claims")
