@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimworks.functions.money import MONEY, total_or_zero
@@ -13,7 +13,9 @@ from claimworks.operators.rows import union_all
 from claimworks.sources.storage import checkpoint, exists, join_path, no_rows
 
 _CLOSED, _LATE, _RESTATED = "closed_cash", "late_payments", "monthly_cash"
+_CLOSED_KEYS = "closed_payments"
 _COLUMNS = {
+    _CLOSED_KEYS: "payment_key bigint",
     _CLOSED: f"payer_key bigint, closed_paid {MONEY}",
     _LATE: "payment_key bigint, payer_key bigint, paid_amount decimal(12,2)",
     _RESTATED: (
@@ -24,11 +26,12 @@ _COLUMNS = {
 
 
 class MonthlyCash:
-    """Three tables in one folder, each partitioned by `payment_month`.
+    """Four tables in one folder, each partitioned by `payment_month`.
 
-    `closed_cash` holds the totals at each close and `late_payments` every payment merged since.
-    `monthly_cash` is always recomputed from those two, for the touched months only, so repeating
-    a step, also after a stop, changes nothing. Both steps take rows from `book_payments`.
+    `closed_cash` holds the totals at each close and `closed_payments` the keys behind them; neither
+    changes afterwards. `late_payments` holds every payment merged since. `monthly_cash` is
+    rewritten for just the months in which it differs from those, so repeating a step changes
+    nothing, and mends a stop. Both steps take rows from `book_payments`.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -36,31 +39,36 @@ class MonthlyCash:
         self.folder = folder
 
     def close(self, booked: DataFrame) -> None:
-        """Close the months in `booked`, which must hold all their punctual payments."""
-        totals = checkpoint(
-            booked.where("NOT is_late")
-            .groupBy("payment_month", "payer_key")
-            .agg(total_or_zero("paid_amount").alias("closed_paid"))
-        )
-        self._write(totals, _CLOSED, "overwrite")
-        self._restate(_months_of(totals))
+        """Close the months in `booked` that are still open, with their punctual payments."""
+        punctual = booked.where(~F.col("is_late") & ~_in(_months_of(self._read(_CLOSED))))
+        if not punctual.isEmpty():
+            totals = punctual.groupBy("payment_month", "payer_key").agg(
+                total_or_zero("paid_amount").alias("closed_paid")
+            )
+            # The totals go last, since they are what marks a month as closed.
+            self._write(punctual.select("payment_key", "payment_month"), _CLOSED_KEYS, "overwrite")
+            self._write(totals, _CLOSED, "overwrite")
+        self._restate()
 
     def merge_late(self, booked: DataFrame) -> None:
-        """Merge the late payments in `booked`, skipping those that were merged before."""
-        late = booked.where("is_late").drop("is_late")
-        months = _months_of(late)
-        merged = self._read(_LATE).where(F.col("payment_month").isin(months))
-        self._write(late.join(merged, "payment_key", "left_anti"), _LATE, "append")
-        self._restate(months)
+        """Merge the payments in `booked` that missed their close, unless that was done before.
+
+        A punctual payment that is first handed over after the close has missed it too.
+        """
+        missed = booked.where(F.col("is_late") | _in(_months_of(self._read(_CLOSED))))
+        counted = union_all(map(self._read, (_CLOSED_KEYS, _LATE))).where(_in(_months_of(missed)))
+        late = checkpoint(missed.drop("is_late").join(counted, "payment_key", "left_anti"))
+        if not late.isEmpty():
+            self._write(late, _LATE, "append")
+        self._restate()
 
     def read(self) -> DataFrame:
         """Closed, late and restated cash per month and payer."""
         return self._read(_RESTATED).selectExpr("payment_month", "* EXCEPT (payment_month)")
 
-    def _restate(self, months: list[date]) -> None:
-        restated = (
+    def _restate(self) -> None:
+        restated = checkpoint(
             union_all([self._read(_CLOSED), self._read(_LATE)])
-            .where(F.col("payment_month").isin(months))
             .groupBy("payment_month", "payer_key")
             .agg(
                 total_or_zero("closed_paid").alias("closed_paid"),
@@ -69,7 +77,8 @@ class MonthlyCash:
                 F.count("payment_key").alias("late_count"),
             )
         )
-        self._write(restated, _RESTATED, "overwrite")
+        if stale := _months_of(restated.subtract(self.read())):
+            self._write(restated.where(_in(stale)), _RESTATED, "overwrite")
 
     def _read(self, name: str) -> DataFrame:
         path, ddl = join_path(self.folder, name), f"{_COLUMNS[name]}, payment_month date"
@@ -83,12 +92,16 @@ class MonthlyCash:
         ).parquet(join_path(self.folder, name), mode=mode, partitionBy="payment_month")
 
 
+def _in(months: list[date]) -> Column:
+    return F.col("payment_month").isin(months)
+
+
 def _months_of(rows: DataFrame) -> list[date]:
     return [month for (month,) in rows.select("payment_month").distinct().collect()]
 
 
 def restate_monthly_cash(payments: DataFrame, claims: DataFrame, output: str) -> DataFrame:
-    """Close every month in `payments`, merge the late payments, and return the restated table."""
+    """Close the open months in `payments`, merge the late ones, and return the restated table."""
     booked = checkpoint(book_payments(payments, claims))
     cash = MonthlyCash(payments.sparkSession, output)
     cash.close(booked)
