@@ -9,9 +9,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimworks.functions.columns import named
 from claimworks.functions.parsing import comparable
 from claimworks.operators.rows import broadcast_if_small
 from claimworks.operators.skew import with_group_leader
+from claimworks.session import shuffle_partitions
 from claimworks.sources.storage import checkpoint
 
 # What the front desk enters when the birth date is not known.
@@ -22,6 +24,7 @@ _MAX_EDITS = 2
 _GROWTHS = ((0, 0), (1, -1), (-1, 1), (1, 0), (0, 1), (2, 0), (1, 1), (0, 2))
 _SEGMENTS = 5
 _NAMESAKES_PER_TILE = 1_000
+_NAMES_PER_BUCKET = 256
 
 
 class _Gaps(NamedTuple):
@@ -69,8 +72,14 @@ def _close_names(names: DataFrame, crowded_above: int) -> DataFrame:
     """`(one, other, edit_distance)` for each pair of different but similar names."""
     crowds = names.groupBy("date_of_birth").agg((F.count("*") > crowded_above).alias("crowded"))
     names = names.join(broadcast_if_small(checkpoint(crowds)), "date_of_birth")
-    shorter = _signed(names, as_longer=False).toDF("signature", "one", "born", "one_name")
-    longer = _signed(names, as_longer=True).toDF("signature", "other", "born", "other_name")
+    signed = _split_large_buckets(_signed(names, False).union(_signed(names, True)))
+    shorter, longer = (
+        signed.where(side).select("signature", "id", "date_of_birth", "name").toDF(*columns)
+        for side, columns in (
+            ("NOT as_longer", ("signature", "one", "born", "one_name")),
+            ("as_longer", ("signature", "other", "born", "other_name")),
+        )
+    )
     # Beyond the limit this stops early and gives -1.
     distance = F.levenshtein("one_name", "other_name", _MAX_EDITS)
     return (
@@ -103,14 +112,80 @@ def _signed(names: DataFrame, as_longer: bool) -> DataFrame:
 
     choices = F.when(F.col("crowded"), listed(selective)).otherwise(listed(length_only))
     signature = f"""xxhash64(
-        shorter_length, from1, to1, from2, to2,
+        date_of_birth, shorter_length, from1, to1, from2, to2,
         substring(name, 1, {start_of("from1")}),
         substring(name, {start_of("to1")} + growth1 + 1, {start_of("from2")} - {start_of("to1")}),
         substring(name, {start_of("to2")} + growth1 + growth2 + 1))"""
+    left_out = f"""concat(
+        substring(name, {start_of("from1")} + 1, {start_of("to1")} - {start_of("from1")} + growth1),
+        substring(name, {start_of("from2")} + growth1 + 1,
+            {start_of("to2")} - {start_of("from2")} + growth2))"""
     return (
         names.select("*", F.inline(choices).alias(*_Gaps._fields))
         .withColumn("shorter_length", F.expr("length(name) - growth1 - growth2"))
-        .selectExpr(signature, "id", "date_of_birth", "name")
+        .withColumns({"signature": F.expr(signature), "rest": F.expr(left_out)})
+        .withColumn("as_longer", F.lit(as_longer))
+        .select("signature", "id", "date_of_birth", "name", "as_longer", "crowded", "rest")
+    )
+
+
+def _split_large_buckets(signed: DataFrame) -> DataFrame:
+    """Sign the names of a large bucket again, by the part in which they differ.
+
+    That part is what their signature left out, less the beginning and end that all of them share.
+    Two parts at most two edits apart become equal when each loses at most two letters, so all such
+    shortenings are the new signatures.
+    """
+
+    def shared_start(one: str, other: str) -> str:
+        lengths = f"sequence(0, least(length({one}), length({other})))"
+        return f"size(filter({lengths}, n -> left({one}, n) = left({other}, n))) - 1"
+
+    sizes = signed.where("crowded").groupBy("signature").count()
+    large = checkpoint(sizes.where(F.col("count") > _NAMES_PER_BUCKET).select("signature"))
+    if large.isEmpty():
+        return signed
+    large = broadcast_if_small(large)
+    crowd = checkpoint(signed.join(large, "signature", "left_semi"))
+    margins = (
+        crowd.groupBy("signature")
+        .agg(
+            *named(low=F.min("rest"), high=F.max("rest"), shortest=F.min(F.length("rest"))),
+            *named(low_end=F.min(F.reverse("rest")), high_end=F.max(F.reverse("rest"))),
+            F.bool_and("as_longer").alias("is_one_sided"),
+        )
+        .where("NOT is_one_sided")
+        .selectExpr(
+            "signature",
+            f"{shared_start('low', 'high')} AS head",
+            f"least({shared_start('low_end', 'high_end')}, shortest - head) AS tail",
+        )
+    )
+    # A cut just after the end takes nothing away.
+    refined = (
+        crowd.join(broadcast_if_small(checkpoint(margins)), "signature")
+        .repartition(shuffle_partitions(signed.sparkSession), "id")
+        .withColumn("rest", F.expr("substring(rest, head + 1, length(rest) - head - tail)"))
+        .withColumn("cut", F.expr("explode(sequence(1, length(rest) + 1))"))
+        .withColumn("rest", F.expr("overlay(rest, '', cut, 1)"))
+        .withColumn("last", F.length("rest") + 1)
+        .withColumn("next_cut", F.expr("explode(sequence(least(cut, last), last))"))
+        .withColumn("signature", F.expr("xxhash64(signature, overlay(rest, '', next_cut, 1))"))
+    )
+    others = signed.join(large, "signature", "left_anti")
+    return others.unionByName(_in_tiles(refined).select(signed.columns))
+
+
+def _in_tiles(signed: DataFrame) -> DataFrame:
+    """Deal out a bucket that is still large. Its names really are alike, so none can be spared."""
+    counts = signed.where("NOT as_longer").groupBy("signature").count()
+    parts = counts.select("signature", F.ceil(F.col("count") / _NAMES_PER_BUCKET).alias("parts"))
+    tiles = "if(as_longer, sequence(0, parts - 1), array(pmod(xxhash64(id), parts)))"
+    return (
+        signed.join(broadcast_if_small(checkpoint(parts.where("parts > 1"))), "signature", "left")
+        .fillna(1, "parts")
+        .withColumn("tile", F.explode(F.expr(tiles)))
+        .withColumn("signature", F.xxhash64("signature", "tile"))
     )
 
 

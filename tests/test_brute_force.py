@@ -82,7 +82,9 @@ def test_similar_patients_are_all_the_close_pairs(spark, folder, crowded_above):
     assert_same_rows(values(found), similar_pairs(candidates))
 
 
-def test_signatures_miss_no_pair_among_short_and_alike_names(spark):
+@pytest.mark.parametrize("bucket_size", [256, 4])
+def test_signatures_miss_no_pair_among_short_and_alike_names(spark, monkeypatch, bucket_size):
+    monkeypatch.setattr(similarity, "_NAMES_PER_BUCKET", bucket_size)
     chance = random.Random(3)
 
     def word():
