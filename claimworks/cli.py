@@ -28,10 +28,16 @@ PASSWORD_VARIABLE = "CLAIMWORKS_JDBC_PASSWORD"
 
 
 def load_warehouse(
-    spark: SparkSession, folder: str, output: str, calendar: Calendar = DEFAULT_CALENDAR
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    calendar: Calendar = DEFAULT_CALENDAR,
+    one_line_records: bool = False,
+    exact_amounts: bool = False,
 ) -> DataFrame:
     """Validate a folder of CSV extracts and replace the warehouse with them."""
-    return warehouse.load_warehouse(spark, folder, output, calendar)
+    reading = {"one_line_records": one_line_records, "float_noise": not exact_amounts}
+    return warehouse.load_warehouse(spark, folder, output, calendar, **reading)
 
 
 def load_database(
@@ -90,6 +96,9 @@ def _add_options(command: argparse.ArgumentParser, function: Callable[..., DataF
     offer("output", "--output", help="the folder for what the job stores")
     offer("calendar", "--first-day", **day, default=DEFAULT_CALENDAR.first_day, help="first day")
     offer("calendar", "--as-of", **day, default=DEFAULT_CALENDAR.as_of, help="last day")
+    offer("calendar", "--holidays", **day, nargs="*", help="in place of the usual four a year")
+    offer("one_line_records", "--one-line-records", action="store_true", help="split large files")
+    offer("exact_amounts", "--exact-amounts", action="store_true", help="refuse 12.3499999")
     offer("cutoff", "--cutoff", **day, help="learn from before this day and predict from it on")
     offer("interval", "--interval", help='keep running, with a batch every "5 minutes" or so')
     offer("statement", "--statement", help="the tables go by their plain names")
@@ -113,6 +122,8 @@ def _arguments(options: argparse.Namespace, function: Callable[..., DataFrame])
     given = {**vars(options), "loaded_at": datetime.now(UTC)}
     if "as_of" in options:
         given["calendar"] = Calendar.spanning(options.first_day, options.as_of)
+    if given.get("holidays") is not None:
+        given["calendar"] = Calendar(options.first_day, options.as_of, tuple(options.holidays))
     if given.get("jdbc_url"):
         password = os.environ.get(PASSWORD_VARIABLE)
         given["database"] = jdbc.Database(options.jdbc_url, options.jdbc_user, password)

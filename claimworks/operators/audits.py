@@ -6,6 +6,7 @@ from being multiplied, and keeps a claim with very many children from filling on
 
 from __future__ import annotations
 
+from dataclasses import replace
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -49,14 +50,16 @@ def reconcile_amounts(
     payments: DataFrame,
     tolerance_per_line: Decimal = CENT,
     tolerance_of_billed: Decimal = Decimal("0.000001"),
+    has_copies: bool = True,
 ) -> DataFrame:
     """Header amounts that disagree with the lines, with each other or with the latest remittance.
 
     Lines are rounded one by one from six-place shares, so their sums get a tolerance; the other
     rules get none. A rejected claim is expected to bill 0 although its lines keep their charges.
-    An amount that is null on just one side is a finding too.
+    An amount that is null on just one side is a finding too. `has_copies` can be turned off for
+    facts that hold each row once.
     """
-    line_sums = per_claim(claim_lines, CLAIM_LINES).agg(
+    line_sums = per_claim(claim_lines, replace(CLAIM_LINES, redelivered=has_copies)).agg(
         F.count("*").alias("line_count"),
         total("charge_amount").alias("lines_billed"),
         total("allowed_amount").alias("lines_allowed"),
@@ -113,6 +116,7 @@ def audit_lifecycle(
     acknowledgments: DataFrame,
     payments: DataFrame,
     calendar: Calendar = DEFAULT_CALENDAR,
+    has_copies: bool = True,
 ) -> DataFrame:
     """Claims whose answers or dates do not fit the billing cycle.
 
@@ -120,13 +124,13 @@ def audit_lifecycle(
     adjudicated. Service precedes submission, and submission precedes every answer. `observed` is
     the count found, or the number of days by which two dates are out of order.
     """
-    answers = per_claim(acknowledgments, ACKNOWLEDGMENTS).agg(
+    answers = per_claim(acknowledgments, replace(ACKNOWLEDGMENTS, redelivered=has_copies)).agg(
         F.count_if(F.col("transaction_type") == terms.SYNTAX_ACK).alias("ack999_count"),
         F.count_if(F.col("transaction_type") == terms.CONTENT_ACK).alias("ack277_count"),
         has_answer(terms.SYNTAX_ACK, terms.REJECTED).alias("bad_syntax"),
         F.min("acknowledgment_date").alias("first_acknowledged"),
     )
-    remittances = per_claim(payments, PAYMENTS).agg(
+    remittances = per_claim(payments, replace(PAYMENTS, redelivered=has_copies)).agg(
         F.count("*").alias("remittance_count"), F.min("payment_date").alias("first_paid")
     )
     history = (

@@ -32,10 +32,14 @@ def with_claim(
 
 def distinct_by_claim(children: DataFrame, table: Table) -> DataFrame:
     """Each row of `table` once, placed for a grouping that includes `claim_key`."""
-    if not table.redelivered or skew.is_small(children):
+    if skew.is_small(children):
         return drop_copies(children, table)
     hot_claims = skew.find_hot_keys(children, "claim_key")
-    return _distinct_and_salted(children, table, hot_claims).drop(skew.SALT)
+    salted = _distinct_and_salted(children, table, hot_claims)
+    if hot_claims and not table.redelivered:
+        # Stored facts are bucketed by claim, and one task would read all of a hot one.
+        salted = salted.repartition(*hot_claims.placement)
+    return salted.drop(skew.SALT)
 
 
 def per_claim(children: DataFrame, table: Table) -> GroupedData:

@@ -11,27 +11,34 @@ from pyspark.sql import functions as F
 
 from claimworks.functions.columns import ColumnOrName, any_of, named
 from claimworks.schema import Table
-from claimworks.sources.tables import Tables, Warehouse
+from claimworks.sources.tables import DistinctFacts, Tables, Warehouse
 
 _MAX_BROADCAST_ROWS = 500_000
 
 
-def drop_copies(rows: DataFrame, table: Table) -> DataFrame:
+def drop_copies(rows: DataFrame, table: Table, within: Sequence[str] = ()) -> DataFrame:
     """Each row of `table` once, however often it was delivered.
 
     Spark applies a first-row window in each task before the shuffle too, so a row with very many
     copies is sent at most once per task. `dropDuplicates` would do likewise, but it rebuilds text
     and arrays value by value. Filter first where possible: Spark cannot move a filter below this.
+    Rows that are already placed by the columns `within` are not shuffled again.
     """
     if not table.redelivered:
         return rows
-    copy_number = F.row_number().over(Window.partitionBy(table.key).orderBy(table.key))
+    copy_number = F.row_number().over(Window.partitionBy(*within, table.key).orderBy(table.key))
     return rows.withColumn("_copy", copy_number).where("_copy = 1").drop("_copy")
 
 
 def as_stored(tables: Tables, table: Table) -> Table:
     """The declaration of `table` as `tables` holds it: a loaded warehouse has no copies to drop."""
-    return replace(table, redelivered=False) if isinstance(tables, Warehouse) else table
+    is_distinct = table.namespace == "fact" and not has_copies(tables)
+    return replace(table, redelivered=False) if is_distinct else table
+
+
+def has_copies(tables: Tables) -> bool:
+    """Whether the facts among `tables` may hold a row more than once."""
+    return not isinstance(tables, Warehouse | DistinctFacts)
 
 
 def distinct_rows(tables: Tables, table: Table, where: str = "true") -> DataFrame:

@@ -18,11 +18,12 @@ from claimworks import schema, terms
 from claimworks.functions.columns import named
 from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar
 from claimworks.functions.money import total
-from claimworks.operators.rows import distinct_rows, union_all
+from claimworks.operators import skew
+from claimworks.operators.rows import as_stored, drop_copies, union_all
 from claimworks.schema import Table
 from claimworks.session import run_together
 from claimworks.sources import storage
-from claimworks.sources.tables import TableFolder, Tables
+from claimworks.sources.tables import DistinctFacts, TableFolder, Tables
 
 DEFAULT_DATABASE = "fact_layout"
 
@@ -39,9 +40,13 @@ _CONTROL_AMOUNTS = {
 
 
 def suggest_buckets(tables: TableFolder) -> int:
+    return buckets_for(tables.spark, tables.path(schema.CLAIM_LINES.name))
+
+
+def buckets_for(spark: SparkSession, lines_path: str) -> int:
     """A power of two: a bucket per core, as long as one holds from 2 MiB to 1 GiB of lines."""
-    size = storage.size_in_bytes(tables.spark, tables.path(schema.CLAIM_LINES.name))
-    per_core = min(tables.spark.sparkContext.defaultParallelism, size / _SMALLEST_BUCKET)
+    size = storage.size_in_bytes(spark, lines_path)
+    per_core = min(spark.sparkContext.defaultParallelism, size / _SMALLEST_BUCKET)
     needed = math.ceil(max(per_core, size / _LARGEST_BUCKET, 2))
     return min(1 << (needed - 1).bit_length(), _MAX_BUCKETS)
 
@@ -60,7 +65,7 @@ def layout_facts(
     def write(
         rows: DataFrame, table: Table, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
     ) -> None:
-        arranged = _by_bucket(rows, buckets, partition_by)
+        arranged = by_bucket(rows, as_stored(tables, table), buckets)
         arranged.write.bucketBy(buckets, "claim_key").sortBy(*sort_by, "claim_key").saveAsTable(
             f"{database}.{table.name}",
             format="parquet",
@@ -72,7 +77,7 @@ def layout_facts(
     claims = tables["claims"].withColumn("service_month", calendar.month_key_of("service_date_key"))
     # Stray spellings share a folder, and keep their exact text in `transaction_type`.
     kind = F.col("transaction_type")
-    acknowledgments = distinct_rows(tables, schema.ACKNOWLEDGMENTS).withColumn(
+    acknowledgments = tables["acknowledgments"].withColumn(
         "ack_type", F.when(kind.isin(*terms.ACK_TYPES), kind).otherwise("other")
     )
     claim_filters = ["payer_key", "provider_key", "claim_status"]
@@ -80,20 +85,23 @@ def layout_facts(
         spark,
         [
             partial(write, claims, schema.CLAIMS, ["service_month"], claim_filters),
-            partial(write, distinct_rows(tables, schema.CLAIM_LINES), schema.CLAIM_LINES),
+            partial(write, tables["claim_lines"], schema.CLAIM_LINES),
             partial(write, acknowledgments, schema.ACKNOWLEDGMENTS, ["ack_type"]),
-            partial(write, distinct_rows(tables, schema.PAYMENTS), schema.PAYMENTS),
+            partial(write, tables["payments"], schema.PAYMENTS),
         ],
     )
 
 
-def _by_bucket(rows: DataFrame, buckets: int, partition_by: Sequence[str]) -> DataFrame:
-    """Arrange rows for about one file per partition and bucket. An overfull one is split."""
-    if not partition_by:
-        # Shuffles and buckets use the same hash, so no two buckets land together by chance.
-        return rows.hint("rebalance", buckets, "claim_key")
-    labelled = rows.withColumn("bucket", F.pmod(F.hash("claim_key"), F.lit(buckets)))
-    return labelled.hint("rebalance", *partition_by, "bucket").drop("bucket")
+def by_bucket(rows: DataFrame, table: Table, buckets: int) -> DataFrame:
+    """Each row once, with a task for each bucket. Shuffles and buckets use the same hash.
+
+    Copies name the same claim, so the one shuffle brings them together as well. Only if a claim is
+    hot do they collapse first, which leaves Spark free to split the overfull bucket.
+    """
+    may_be_skewed = table.key != "claim_key" and not skew.is_small(rows)
+    if may_be_skewed and skew.find_hot_keys(rows, "claim_key"):
+        return drop_copies(rows, table).hint("rebalance", buckets, "claim_key")
+    return drop_copies(rows.repartition(buckets, "claim_key"), table, within=["claim_key"])
 
 
 def with_laid_out_facts(
@@ -104,7 +112,7 @@ def with_laid_out_facts(
     Only the catalog knows about buckets, so the stored files alone would be shuffled as usual.
     """
     facts = {fact.name: spark.table(f"{database}.{fact.name}") for fact in schema.FACT_TABLES}
-    return {**tables, **facts}
+    return DistinctFacts({**tables, **facts})
 
 
 def control_totals(spark: SparkSession, output: str) -> DataFrame:

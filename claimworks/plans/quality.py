@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar
 from claimworks.operators import audits, constraints
-from claimworks.operators.rows import union_all
+from claimworks.operators.rows import has_copies, union_all
 from claimworks.session import run_together
 from claimworks.sources.storage import store
 from claimworks.sources.tables import Tables
@@ -23,7 +23,7 @@ def run_quality_checks(
     The counts are what to watch from load to load; the stored findings are the work lists.
     """
     claims, lines, payments = tables["claims"], tables["claim_lines"], tables["payments"]
-    rules = tables["billing_rules"]
+    rules, copies = tables["billing_rules"], has_copies(tables)
     # Each check: its findings, and SQL for the table and the rule that a finding is about.
     checks = {
         "check_unique": (constraints.check_unique(tables), "table_name", "column_name"),
@@ -38,12 +38,12 @@ def run_quality_checks(
             "column_name || ':' || rule_name",
         ),
         "reconcile_amounts": (
-            audits.reconcile_amounts(claims, lines, payments),
+            audits.reconcile_amounts(claims, lines, payments, has_copies=copies),
             "'claims'",
             "rule_name",
         ),
         "audit_lifecycle": (
-            audits.audit_lifecycle(claims, tables["acknowledgments"], payments, calendar),
+            audits.audit_lifecycle(claims, tables["acknowledgments"], payments, calendar, copies),
             "'claims'",
             "rule_name",
         ),

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from claimworks import schema
 from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar
-from claimworks.operators.rows import union_all
+from claimworks.operators.rows import as_stored, union_all
+from claimworks.plans.layout import buckets_for, by_bucket
 from claimworks.plans.staging import StagedTable, stage_extracts
 from claimworks.schema import Table
 from claimworks.session import run_together
@@ -33,23 +34,34 @@ def load_warehouse(
     calendar: Calendar = DEFAULT_CALENDAR,
     loaded_at: datetime | None = None,
     catalog_prefix: str = "",
+    one_line_records: bool = False,
+    float_noise: bool = True,
 ) -> DataFrame:
     """Replace the warehouse in `target` with the extracts, and return a count of rows per table.
 
     Repeated rows load once. A row goes to `<target>/quarantine` if it has the wrong number of
     fields or an unreadable value, breaks a declared rule, refers to a row that was not loaded,
     shares its key with a different row, or repeats the claim id of a lower claim key. The tables
-    are also registered in the catalog's `dim` and `fact` databases, after `catalog_prefix`.
+    are also registered in the catalog's `dim` and `fact` databases, after `catalog_prefix`, with
+    the facts bucketed by claim.
+
+    A calendar among the extracts keeps its holiday flags. With `float_noise`, an amount such as
+    12.3499999 is read as the 12.35 that a tool computing in binary floats meant; without, its row
+    is refused. For `one_line_records`, see `read_extract`.
     """
     warehouse = Warehouse(spark, storage.qualified(spark, target))
+    loaded_at = loaded_at or datetime.now(UTC)
     with storage.temporary_folder(spark, "warehouse-load") as scratch:
-        staged = stage_extracts(spark, extracts, scratch, calendar, loaded_at or datetime.now(UTC))
+        staged = stage_extracts(
+            spark, extracts, scratch, calendar, loaded_at, one_line_records, float_noise
+        )
+        buckets = buckets_for(spark, storage.join_path(scratch, schema.CLAIM_LINES.name))
         refused = union_all(map(_quarantine_entries, staged))
         quarantine, _ = run_together(
             spark,
             [
                 partial(storage.store, refused, target, storage.QUARANTINE),
-                partial(_publish, staged, warehouse, catalog_prefix),
+                partial(_publish, staged, warehouse, catalog_prefix, buckets),
             ],
         )
         return storage.store(_summary(staged, quarantine, warehouse), target, LOAD_SUMMARY)
@@ -66,7 +78,9 @@ def _quarantine_entries(staged: StagedTable) -> DataFrame:
     )
 
 
-def _publish(staged: Sequence[StagedTable], warehouse: Warehouse, catalog_prefix: str) -> None:
+def _publish(
+    staged: Sequence[StagedTable], warehouse: Warehouse, catalog_prefix: str, buckets: int
+) -> None:
     spark = warehouse.spark
     accepted = {entry.table: entry.accepted for entry in staged}
     for namespace in {table.namespace for table in accepted}:
@@ -75,7 +89,12 @@ def _publish(staged: Sequence[StagedTable], warehouse: Warehouse, catalog_prefix
         )
 
     def replace(table: Table) -> None:
-        accepted[table].selectExpr(*table.columns).write.saveAsTable(
+        rows = accepted[table].selectExpr(*table.columns)
+        writer = rows.write
+        if table in schema.FACT_TABLES:
+            arranged = by_bucket(rows, as_stored(warehouse, table), buckets)
+            writer = arranged.write.bucketBy(buckets, "claim_key").sortBy("claim_key")
+        writer.saveAsTable(
             f"{catalog_prefix}{table.namespace}.{table.name}",
             format="parquet",
             mode="overwrite",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar
 from claimworks.operators import audits, constraints, coverage
+from claimworks.operators.rows import has_copies
 from claimworks.schema import PATIENTS
 from claimworks.sources.records import usable_versions
 from claimworks.sources.tables import open_tables, read_tables
@@ -35,16 +36,18 @@ def check_extract_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """Header amounts that disagree with lines, remittances or each other."""
-    inputs = read_tables(spark, folder, "claims", "claim_lines", "payments")
-    return audits.reconcile_amounts(*inputs)
+    tables = open_tables(spark, folder)
+    inputs = (tables[name] for name in ("claims", "claim_lines", "payments"))
+    return audits.reconcile_amounts(*inputs, has_copies=has_copies(tables))
 
 
 def audit_lifecycle(
     spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Claims with missing, surplus or misdated answers."""
-    inputs = read_tables(spark, folder, "claims", "acknowledgments", "payments")
-    return audits.audit_lifecycle(*inputs, calendar)
+    tables = open_tables(spark, folder)
+    inputs = (tables[name] for name in ("claims", "acknowledgments", "payments"))
+    return audits.audit_lifecycle(*inputs, calendar, has_copies(tables))
 
 
 def check_specialty_codes(spark: SparkSession, folder: str) -> DataFrame:

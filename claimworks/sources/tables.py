@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimworks import schema
 from claimworks.session import shuffle_partitions
-from claimworks.sources.storage import exists, join_path
+from claimworks.sources.storage import exists, join_path, qualified
 
 # What operators on the whole star take. A plain dict of DataFrames will do.
 Tables = Mapping[str, DataFrame]
@@ -69,11 +70,32 @@ class TableFolder(Mapping[str, DataFrame]):
 
 
 class Warehouse(TableFolder):
-    """A loaded warehouse, which keeps its tables as `dim/<name>` and `fact/<name>`."""
+    """A loaded warehouse, which keeps its tables as `dim/<name>` and `fact/<name>`.
+
+    The facts are bucketed by claim. Only the catalog knows that, so they are read through it
+    wherever it has them.
+    """
 
     def path(self, name: str) -> str:
         return join_path(self.folder, schema.TABLES[name].namespace, name)
 
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._opened and self._is_registered(name):
+            self.spark.catalog.refreshTable(f"fact.{name}")
+            self._opened[name] = self.spark.table(f"fact.{name}")
+        return super().__getitem__(name)
+
+    def _is_registered(self, name: str) -> bool:
+        if not self.spark.catalog.tableExists(f"fact.{name}"):
+            return False
+        (described,) = self.spark.sql(f"DESCRIBE EXTENDED fact.{name} AS JSON").collect()[0]
+        location = json.loads(described)["location"]
+        return qualified(self.spark, location) == qualified(self.spark, self.path(name))
+
+
+class DistinctFacts(dict[str, DataFrame]):
+    """Tables by name, of which the facts are known to hold each row once."""
+
 
 def open_tables(spark: SparkSession, folder: str) -> TableFolder:
     """The tables in `folder`, whether it is a loaded warehouse or a plain folder of tables."""
