@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimworks.functions.columns import named
 from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar, month_number
 from claimworks.operators.rows import latest_per_key
-from claimworks.operators.skew import lookup, with_number_and_next, with_previous
+from claimworks.operators.skew import hot_keys_apart, lookup, with_number_and_next, with_previous
 from claimworks.sources.records import VERSION_COLUMNS
 
 
@@ -18,6 +18,13 @@ def patient_coverage_history(versions: DataFrame) -> DataFrame:
     `versions` comes from `records.usable_versions`. Of versions taken at the same instant, the one
     that arrived last counts. The current period has no `valid_to`.
     """
+    return hot_keys_apart(versions, "patient_key", _coverage_periods)
+
+
+def _coverage_periods(versions: DataFrame, is_hot: bool) -> DataFrame:
+    if not is_hot:
+        # This one shuffle serves all three steps.
+        versions = versions.repartition("patient_key")
     coverage = F.struct(F.col("primary_payer_key").alias("payer_key"), "insurance_member_id")
     states = latest_per_key(
         versions.select(
@@ -26,11 +33,11 @@ def patient_coverage_history(versions: DataFrame) -> DataFrame:
         ["patient_key", "valid_from"],
         ["record_key"],
     )
-    changes = with_previous(states, "patient_key", ["valid_from"], "cover", "before").where(
+    changes = with_previous(states, "patient_key", ["valid_from"], "cover", "before", is_hot).where(
         "cover IS DISTINCT FROM before"
     )
     periods = with_number_and_next(
-        changes, "patient_key", "valid_from", number="period_number", following="valid_to"
+        changes, "patient_key", "valid_from", "period_number", "valid_to", is_hot
     )
     return periods.select(
         "patient_key", F.col("period_number").cast("int"), "cover.*", "valid_from", "valid_to"

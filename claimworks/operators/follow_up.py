@@ -13,7 +13,9 @@ from claimworks.functions.ratios import ratio
 from claimworks.functions.status import is_rejected
 from claimworks.operators.children import per_claim
 from claimworks.operators.posting import net_remittances
+from claimworks.operators.rows import broadcast_if_small
 from claimworks.schema import CLAIM_LINES
+from claimworks.sources.storage import checkpoint
 
 _VISIT = ("patient_key", "provider_key", "service_date_key")
 
@@ -26,19 +28,23 @@ def abandoned_rejections(
     A rejected claim has zero amounts and awaits no remittance, so it is in neither the revenue nor
     the aging reports. Unless it is sent again before the payer's filing limit, the visit is never
     paid. A visit is a patient, provider and day; a claim that lacks one of these stands alone.
+    The last claim is the one submitted last, and on a tie the one with the highest key.
     """
     alone = F.when(any_of(map(F.isnull, _VISIT)), F.col("claim_key")).alias("alone")
-    last_attempts = (
+    sent = F.struct(calendar.day_of("submission_date_key"), "claim_key")
+    last_attempts = checkpoint(
         claims.groupBy(*_VISIT, alone)
         .agg(
-            F.max("claim_key").alias("claim_key"),
+            F.max(sent)["claim_key"].alias("claim_key"),
             F.count("*").alias("attempts"),
             F.bool_and(is_rejected()).alias("all_rejected"),
         )
         .where("all_rejected")
         .select("claim_key", "attempts")
     )
-    charges = per_claim(claim_lines, CLAIM_LINES).agg(total("charge_amount").alias("charges"))
+    last_attempts = broadcast_if_small(last_attempts)
+    lines = claim_lines.join(last_attempts, "claim_key", "left_semi")
+    charges = per_claim(lines, CLAIM_LINES).agg(total("charge_amount").alias("charges"))
     age = F.datediff(F.lit(calendar.as_of), calendar.day_of("service_date_key"))
     return (
         claims.where(is_rejected())

@@ -9,7 +9,7 @@ from claimworks.functions.columns import named
 from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar
 from claimworks.operators.children import distinct_by_claim
 from claimworks.operators.graph import page_rank
-from claimworks.operators.skew import with_previous
+from claimworks.operators.skew import hot_keys_apart, with_previous
 from claimworks.schema import CLAIM_LINES
 from claimworks.sources.storage import checkpoint
 
@@ -67,8 +67,13 @@ def patient_moves(
         .dropna()
         .join(providers, "provider_key", "left_semi")
     )
+
+    def with_source(rows: DataFrame, is_hot: bool) -> DataFrame:
+        order = ["day", "claim_key"]
+        return with_previous(rows, "patient_key", order, "provider_key", "source", is_hot)
+
     return (
-        with_previous(visits, "patient_key", ["day", "claim_key"], "provider_key", "source")
+        hot_keys_apart(visits, "patient_key", with_source)
         .where("source != provider_key")
         .groupBy("source", F.col("provider_key").alias("target"))
         .agg(F.count("*").alias("weight"))

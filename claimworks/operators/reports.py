@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar, aging_bucket
+from claimworks.functions.columns import ColumnOrName, named
+from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar, aging_bucket, date_key
 from claimworks.functions.money import MONEY, total
 from claimworks.functions.ratios import percent, ratio
 from claimworks.functions.status import is_denied
@@ -20,20 +21,50 @@ from claimworks.operators.rows import distinct_rows
 from claimworks.schema import PAYMENTS
 from claimworks.sources.tables import Tables
 
+CLAIM_SUMMARY = "claim_summary"
 
-def _claim_totals(tables: Tables, *keys: str) -> DataFrame:
+# All that the reports read of a payment.
+PAYMENT_COLUMNS = (
+    "claim_key",
+    "days_to_payment",
+    "paid_amount",
+    "billed_amount",
+    "carc",
+    "denial_category",
+)
+
+_AMOUNTS = {
+    "total_billed": "total_billed_amount",
+    "total_allowed": "total_allowed_amount",
+    "total_paid": "total_paid_amount",
+    "total_patient_resp": "patient_responsibility",
+}
+
+
+def claim_summary(tables: Tables, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """The claims totalled by payer, provider, status and month, which goes by one of its days.
+
+    If `tables` holds this as `CLAIM_SUMMARY`, the reports read it in place of the claims.
+    """
+    month = calendar.month_of("service_date_key")
+    day = F.when(month.isNotNull(), date_key(F.greatest(month, F.lit(calendar.first_day))))
+    keys = "payer_key", "provider_key", "claim_status", day.alias("service_date_key")
+    return _claim_totals(tables, *keys)
+
+
+def _claim_totals(tables: Tables, *keys: ColumnOrName) -> DataFrame:
     """The counts and sums that the claim reports draw on. Spark drops those a report leaves out."""
-    return (
-        tables["claims"]
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("total_claims"),
-            F.count_if(is_denied()).alias("denied_claims"),
-            F.count("total_billed_amount").alias("billed_claims"),
-            total("total_billed_amount").alias("total_billed"),
-            total("total_paid_amount").alias("total_paid"),
-        )
-    )
+    counts = {
+        "total_claims": F.count("*"),
+        "denied_claims": F.count_if(is_denied()),
+        "billed_claims": F.count("total_billed_amount"),
+    }
+    rows, amounts = tables["claims"], _AMOUNTS
+    if CLAIM_SUMMARY in tables:
+        rows, amounts = tables[CLAIM_SUMMARY], {name: name for name in _AMOUNTS}
+        counts = {name: F.coalesce(F.sum(name), F.lit(0)) for name in counts}
+    sums = {name: total(column) for name, column in amounts.items()}
+    return rows.groupBy(*keys).agg(*named(**counts, **sums))
 
 
 def _timed_payments(tables: Tables) -> DataFrame:
@@ -55,7 +86,9 @@ def _unpaid() -> Column:
 
 def claims_by_status(tables: Tables) -> DataFrame:
     """Claims per status, with each status's share of all claims; commonest first."""
-    counts = tables["claims"].groupBy("claim_status").agg(F.count("*").alias("claim_count"))
+    counts = _claim_totals(tables, "claim_status").select(
+        "claim_status", F.col("total_claims").alias("claim_count")
+    )
     all_claims = counts.agg(F.sum("claim_count")).scalar()
     return counts.withColumn("pct_of_total", percent("claim_count", all_claims)).orderBy(
         F.desc("claim_count"), "claim_status"
@@ -64,7 +97,7 @@ def claims_by_status(tables: Tables) -> DataFrame:
 
 def monthly_claim_volume(tables: Tables, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Claims per month of service, in time order. Months without a claim are absent."""
-    per_day = tables["claims"].groupBy("service_date_key").count()
+    per_day = _claim_totals(tables, "service_date_key")
     day = calendar.day_of("service_date_key")
     month = [
         calendar_attribute(name, day, calendar).alias(name)
@@ -73,20 +106,14 @@ def monthly_claim_volume(tables: Tables, calendar: Calendar = DEFAULT_CALENDAR)
     return (
         per_day.where(day.isNotNull())
         .groupBy(*month)
-        .agg(F.sum("count").alias("claim_count"))
+        .agg(F.sum("total_claims").alias("claim_count"))
         .orderBy("year", "month")
     )
 
 
 def claim_value_totals(tables: Tables) -> DataFrame:
     """One row with the billed, allowed, paid and patient totals, and paid as a share of billed."""
-    totals = tables["claims"].agg(
-        total("total_billed_amount").alias("total_billed"),
-        total("total_allowed_amount").alias("total_allowed"),
-        total("total_paid_amount").alias("total_paid"),
-        total("patient_responsibility").alias("total_patient_resp"),
-    )
-    return totals.select("*", _collection_rate())
+    return _claim_totals(tables).select(*_AMOUNTS, _collection_rate())
 
 
 def claim_values_by_payer(tables: Tables) -> DataFrame:

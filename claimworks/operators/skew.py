@@ -7,14 +7,16 @@ slices, work inside the slices, and bring together at most one summary row per s
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from claimworks.functions.columns import ColumnOrName
+from claimworks.functions.columns import ColumnOrName, named
+from claimworks.operators.rows import broadcast_if_small
 from claimworks.session import estimated_bytes, shuffle_partitions, will_be_broadcast
+from claimworks.sources.storage import checkpoint
 
 SALT = "_salt"
 
@@ -143,66 +145,68 @@ def with_group_leader(
     return salted.join(summaries, [*keys, SALT]).drop(SALT)
 
 
+def hot_keys_apart(
+    rows: DataFrame, key: str, process: Callable[[DataFrame, bool], DataFrame]
+) -> DataFrame:
+    """`process(rows, is_hot)` for the hot keys and for the rest, which then pay nothing."""
+    hot = HotKeys(key) if is_small(rows) else find_hot_keys(rows, key)
+    if not hot:
+        return process(rows, False)
+    is_hot = hot.slices > 1
+    return process(rows.where(~is_hot), False).unionByName(process(rows.where(is_hot), True))
+
+
 def with_previous(
-    rows: DataFrame, key: str, order_by: Sequence[str], value: str, name: str
+    rows: DataFrame, key: str, order_by: Sequence[str], value: str, name: str, is_hot: bool = True
 ) -> DataFrame:
-    """Add `value` of the key's previous row as `name`, like `lag`. `order_by` must have no ties.
+    """Add `value` of the key's previous row as `name`, like `lag`.
 
-    The rows are cut into ordered ranges of equal size, so a hot key spans many. No task sees more
-    of a key than its rows in one range, or one row per range.
+    `order_by` must have no ties, and `key` no nulls. Hot keys are cut into ordered ranges of equal
+    size, and only one value for each range passes between tasks.
     """
-    within, whole_range, across = _range_windows(key, order_by)
-    inside = _in_ranges(rows, key, order_by).withColumns(
-        {
-            "_row": F.row_number().over(within),
-            "_closing": F.last(value).over(whole_range),
-            name: F.lag(value).over(within),
-        }
-    )
-    previous = F.when(F.col("_row") == 1, F.lag("_closing").over(across)).otherwise(F.col(name))
-    return inside.withColumn(name, previous).drop("_range", "_row", "_closing")
+    if not is_hot:
+        return rows.withColumn(name, F.lag(value).over(Window.partitionBy(key).orderBy(*order_by)))
+    ranged, within, across = _in_ranges(rows, key, order_by)
+    closing = F.max_by(value, F.struct(*order_by))
+    edges = ranged.groupBy(key, "_range").agg(F.lag(closing).over(across).alias("_before"))
+    is_first = F.row_number().over(within) == 1
+    previous = F.when(is_first, F.col("_before")).otherwise(F.lag(value).over(within))
+    return _with_edges(ranged, edges, key).select(*rows.columns, previous.alias(name))
 
 
 def with_number_and_next(
-    rows: DataFrame, key: str, order_by: str, number: str, following: str
+    rows: DataFrame, key: str, order_by: str, number: str, following: str, is_hot: bool = True
 ) -> DataFrame:
     """Add the row's position within its key as `number`, and the next `order_by` as `following`.
 
     This is `row_number` and `lead`, split up in the same way as `with_previous`.
     """
-    within, whole_range, across = _range_windows(key, [order_by])
-    inside = _in_ranges(rows, key, [order_by]).withColumns(
-        {
-            "_row": F.row_number().over(within),
-            "_rows": F.count("*").over(whole_range),
-            following: F.lead(order_by).over(within),
-        }
+    if not is_hot:
+        whole = Window.partitionBy(key).orderBy(order_by)
+        position = F.row_number().over(whole).cast("long")
+        return rows.withColumns({number: position, following: F.lead(order_by).over(whole)})
+    ranged, within, across = _in_ranges(rows, key, [order_by])
+    edges = ranged.groupBy(key, "_range").agg(
+        *named(
+            _before=F.sum(F.count("*")).over(across) - F.count("*"),
+            _next=F.lead(F.min(order_by)).over(across),
+        )
     )
-    so_far = across.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    linked = inside.withColumns(
-        {
-            "_before": F.sum("_rows").over(so_far) - F.col("_rows"),
-            "_next": F.lead(order_by).over(across),
-        }
+    return _with_edges(ranged, edges, key).select(
+        *rows.columns,
+        (F.col("_before") + F.row_number().over(within)).alias(number),
+        F.coalesce(F.lead(order_by).over(within), "_next").alias(following),
     )
-    return linked.withColumns(
-        {
-            number: F.first("_before").over(whole_range) + F.col("_row"),
-            following: F.coalesce(following, F.first("_next").over(whole_range)),
-        }
-    ).drop("_range", "_row", "_rows", "_before", "_next")
 
 
-def _in_ranges(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
-    return rows.repartitionByRange(key, *order_by).withColumn("_range", F.spark_partition_id())
-
+def _in_ranges(
+    rows: DataFrame, key: str, order_by: Sequence[str]
+) -> tuple[DataFrame, WindowSpec, WindowSpec]:
+    """The rows with a fixed `_range`, a window within a key's range, and one across its ranges."""
+    ranged = rows.repartitionByRange(key, *order_by).withColumn("_range", F.spark_partition_id())
+    within = Window.partitionBy(key, "_range").orderBy(*order_by)
+    return checkpoint(ranged), within, Window.partitionBy(key).orderBy("_range")
 
-def _range_windows(key: str, order_by: Sequence[str]) -> tuple[WindowSpec, WindowSpec, WindowSpec]:
-    """Windows over a key's rows in one range, ordered and whole, and over its first rows in all.
 
-    In the last, the other rows stay with their range; what it computes for them is not used.
-    """
-    within = Window.partitionBy(key, "_range").orderBy(*order_by)
-    whole_range = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    across = Window.partitionBy(key, F.when(F.col("_row") > 1, F.col("_range"))).orderBy("_range")
-    return within, whole_range, across
+def _with_edges(ranged: DataFrame, edges: DataFrame, key: str) -> DataFrame:
+    return ranged.join(broadcast_if_small(checkpoint(edges)), [key, "_range"])

@@ -9,12 +9,18 @@ from pyspark.sql import functions as F
 
 from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar
 from claimworks.operators.measures import dashboard_cube
-from claimworks.operators.reports import standard_reports
-from claimworks.operators.rows import union_all
+from claimworks.operators.reports import (
+    CLAIM_SUMMARY,
+    PAYMENT_COLUMNS,
+    claim_summary,
+    standard_reports,
+)
+from claimworks.operators.rows import distinct_rows, union_all
+from claimworks.schema import PAYMENTS
 from claimworks.session import run_together
 from claimworks.sources.extracts import read_extract, write_csv
-from claimworks.sources.storage import store
-from claimworks.sources.tables import Tables
+from claimworks.sources.storage import store, temporary_folder
+from claimworks.sources.tables import DistinctFacts, Tables
 
 
 def publish_reports(
@@ -25,14 +31,15 @@ def publish_reports(
     All reports read the same files of `tables`, so they show one state of the warehouse. Returns
     the manifest: each report with the number of rows read back.
     """
-    reports = standard_reports(tables, calendar)
 
     def publish(name: str, report: DataFrame) -> DataFrame:
         write_csv(report, output, name)
         written = read_extract(spark, output, name, report.columns)
         return written.selectExpr(f"'{name}' AS report_name", "1 AS row")
 
-    written_rows = run_together(spark, (partial(publish, *entry) for entry in reports.items()))
+    with temporary_folder(spark, "report-input") as scratch:
+        reports = standard_reports(condense_for_reports(spark, tables, scratch, calendar), calendar)
+        written_rows = run_together(spark, (partial(publish, *entry) for entry in reports.items()))
     names = spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(reports))).alias("report_name"))
     return (
         union_all([names, *written_rows])
@@ -41,6 +48,19 @@ def publish_reports(
     )
 
 
+def condense_for_reports(
+    spark: SparkSession, tables: Tables, scratch: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> Tables:
+    """Total the claims once and drop the payments' copies once, for all reports to share."""
+    condensed = {
+        CLAIM_SUMMARY: claim_summary(tables, calendar),
+        "payments": distinct_rows(tables, PAYMENTS).select(PAYMENTS.key, *PAYMENT_COLUMNS),
+    }
+    writes = (partial(store, rows, scratch, name) for name, rows in condensed.items())
+    unchanged = {name: tables[name] for name in ("claims", "payers", "providers")}
+    return DistinctFacts(zip(condensed, run_together(spark, writes)), **unchanged)
+
+
 def refresh_dashboard(
     tables: Tables, output: str, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:

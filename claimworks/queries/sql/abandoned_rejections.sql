@@ -1,15 +1,17 @@
 -- with: days, distinct_facts
 WITH judged AS (
-    SELECT *, coalesce(claim_status IN ('999 Rejected', '277CA Rejected'), false) AS rejected,
+    SELECT claims.*, day AS submitted,
+           coalesce(claim_status IN ('999 Rejected', '277CA Rejected'), false) AS rejected,
            patient_key IS NULL OR provider_key IS NULL OR service_date_key IS NULL AS alone
-    FROM claims
+    FROM claims LEFT JOIN days ON date_key = submission_date_key
 ),
 last_attempts AS (
     SELECT *, if(alone, 1, count(*) OVER visit) AS attempts
     FROM judged
     WINDOW visit AS (PARTITION BY patient_key, provider_key, service_date_key)
     QUALIFY if(alone, rejected,
-               bool_and(rejected) OVER visit AND claim_key = max(claim_key) OVER visit)
+               bool_and(rejected) OVER visit
+               AND row_number() OVER (visit ORDER BY submitted DESC NULLS LAST, claim_key DESC) = 1)
 )
 SELECT claim_key, payer_key, claim_status, attempts,
        DATE '2025-12-31' - day AS days_since_service,

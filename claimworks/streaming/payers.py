@@ -28,6 +28,23 @@ USUAL_REJECTION_PCT = {terms.SYNTAX_ACK: 2, terms.CONTENT_ACK: 5}
 ALERT_MULTIPLE = 2
 MIN_REJECTIONS = 2
 
+_MAX_BROADCAST_KEYS = 2_000_000
+
+
+def _claims_of(batch: DataFrame, claims: DataFrame) -> DataFrame:
+    """The keys and payers of the claims, narrowed to those that a batch can name.
+
+    The range of the batch's keys lets Parquet skip files and row groups of claims that are stored
+    in the order of their keys, as a loaded warehouse has them. A small batch also sends its keys
+    to the scan, so that the other claims are never shuffled.
+    """
+    keys = batch.select("claim_key")
+    count, lowest, highest = keys.agg(F.count("*"), F.min("claim_key"), F.max("claim_key")).first()
+    near = claims.where(F.col("claim_key").between(lowest, highest))
+    if count <= _MAX_BROADCAST_KEYS:
+        near = near.join(F.broadcast(keys), "claim_key", "left_semi")
+    return near.select("claim_key", "payer_key")
+
 
 def daily_cash(spark: SparkSession, output: str) -> VersionedTable:
     """The table that `start_daily_cash` keeps."""
@@ -58,7 +75,7 @@ def start_daily_cash(
     )
 
     def summarize(batch: DataFrame) -> DataFrame:
-        payers_of_claims = claims.select("claim_key", "payer_key")
+        payers_of_claims = _claims_of(batch, claims)
         return (
             lookup(batch, payers_of_claims, "claim_key", PAYMENTS.key, "left")
             .groupBy("payment_date", "payer_key")
@@ -102,7 +119,7 @@ def start_rejection_alerts(
 
     def summarize(batch: DataFrame) -> DataFrame:
         span_starts = F.sequence(F.date_sub("day", SPAN_DAYS - 1), "day")
-        payers_of_claims = claims.select("claim_key", "payer_key").dropna()
+        payers_of_claims = _claims_of(batch, claims).dropna()
         return (
             lookup(batch, payers_of_claims, "claim_key", ACKNOWLEDGMENTS.key)
             .groupBy("day", "payer_key", "transaction_type")

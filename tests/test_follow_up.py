@@ -27,6 +27,15 @@ def test_a_rejection_is_abandoned_until_a_claim_for_the_visit_gets_through(spark
     ]
 
 
+def test_the_last_attempt_is_the_one_submitted_last(spark):
+    visit = {"patient_key": 1, "provider_key": 1, "service_date_key": 20251201}
+    sent = ({"submission_date_key": day} for day in (20251209, 20251202, 20259999))
+    rejected = visit | {"claim_status": "999 Rejected"}
+    claims = table(spark, "claims", *(rejected | day for day in sent))
+    found = follow_up.abandoned_rejections(claims, table(spark, "claim_lines"))
+    assert values(found, "claim_key", "attempts") == [(1, 3)]
+
+
 def test_a_second_payment_is_a_credit_balance_but_a_copy_or_a_reversed_one_is_not(spark):
     claim = {"total_allowed_amount": 100, "patient_responsibility": 20}
     remittances = [(1, 1, 80), (2, 1, 80), (3, 2, 80), (3, 2, 80), (4, 3, 90), (5, 3, -90)]
