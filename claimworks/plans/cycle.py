@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from functools import partial
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar
+from claimworks.operators.rows import union_all
 from claimworks.plans.billing import bill_encounters
 from claimworks.plans.publishing import publish_reports
 from claimworks.plans.warehouse import load_warehouse
@@ -20,8 +22,9 @@ log = logging.getLogger(__name__)
 
 _JOURNAL_DDL = (
     "period string, step_number int, step string, item string, row_count bigint, "
-    "refused_rows bigint"
+    "refused_rows bigint, input_digest string"
 )
+_INPUTS = "encounters patients providers payers locations medical_codes billing_rules".split()
 
 
 def run_billing_cycle(
@@ -34,8 +37,11 @@ def run_billing_cycle(
     """Fill `extracts`, `warehouse` and `reports` in `output`, and return the cycle's journal.
 
     The journal gives the rows made and refused per step and item, and a step is entered in it when
-    it has finished. If the last cycle was for the same calendar and stopped early, this run takes
-    it up at the first step that is missing. Otherwise it starts a new cycle.
+    it has finished. The item `claims_missing_lines` counts the claims that were loaded although
+    some of their lines were refused, so that their amounts no longer add up.
+
+    If the last cycle had the same calendar and input and stopped early, this run takes it up at the
+    first step that is missing. Otherwise it starts a new cycle.
     """
     extracts, star, reports = (join_path(output, n) for n in ("extracts", "warehouse", "reports"))
     steps = {
@@ -45,7 +51,9 @@ def run_billing_cycle(
     }
     journal = VersionedTable(spark, join_path(output, "journal"), _JOURNAL_DDL, ["step", "item"])
     period = f"{calendar.first_day}/{calendar.as_of}"
-    entered = journal.read().where(F.col("period") == period).select("step").distinct()
+    digest = _input_digest(tables, calendar)
+    is_same_cycle = (F.col("period") == period) & (F.col("input_digest") == digest)
+    entered = journal.read().where(is_same_cycle).select("step").distinct()
     finished = {step for (step,) in entered.collect()}
     if len(finished) in (0, len(steps)):
         journal.replace(no_rows(spark, _JOURNAL_DDL))
@@ -54,11 +62,22 @@ def run_billing_cycle(
     for number, (name, step) in enumerate(steps.items(), start=1):
         if name not in finished:
             log.info("cycle %s: step %d of %d, %s", period, number, len(steps), name)
-            labels = {"period": F.lit(period), "step_number": F.lit(number), "step": F.lit(name)}
-            journal.upsert(step().toDF("item", "row_count", "refused_rows").withColumns(labels))
+            labels = {"period": period, "step_number": number, "step": name, "input_digest": digest}
+            entries = step().toDF("item", "row_count", "refused_rows")
+            journal.upsert(entries.withColumns({key: F.lit(text) for key, text in labels.items()}))
     return journal.read().orderBy("step_number", "item")
 
 
+def _input_digest(tables: Tables, calendar: Calendar) -> str:
+    """Changes with any input row or holiday, but not with the order of rows or their files."""
+    hashes = union_all(
+        tables[name].select(F.xxhash64(F.lit(name), F.to_json(F.struct("*"))).alias("row"))
+        for name in _INPUTS
+    )
+    (total,) = hashes.agg(F.sum(F.col("row").cast("decimal(38,0)"))).first()
+    return hashlib.sha256(f"{total} {calendar.holidays}".encode()).hexdigest()[:16]
+
+
 def _bill(spark: SparkSession, tables: Tables, extracts: str, calendar: Calendar) -> DataFrame:
     """Encounters that could not be billed are entered as refused claims."""
     sizes = bill_encounters(spark, tables, extracts, calendar)
@@ -75,7 +94,16 @@ def _load(
     spark: SparkSession, extracts: str, star: str, calendar: Calendar, catalog_prefix: str
 ) -> DataFrame:
     summary = load_warehouse(spark, extracts, star, calendar, catalog_prefix=catalog_prefix)
-    return summary.select("table_name", "row_count", "quarantined_rows")
+    refused_lines = (
+        spark.read.parquet(join_path(star, QUARANTINE))
+        .where("table_name = 'claim_lines'")
+        .selectExpr("try_cast(get_json_object(row_json, '$.claim_key') AS BIGINT) AS claim_key")
+        .distinct()
+    )
+    partly_loaded = Warehouse(spark, star)["claims"].join(refused_lines, "claim_key", "left_semi")
+    return summary.select("table_name", "row_count", "quarantined_rows").union(
+        partly_loaded.selectExpr("'claims_missing_lines'", "count(*)", "0L")
+    )
 
 
 def _publish(spark: SparkSession, star: str, reports: str, calendar: Calendar) -> DataFrame:

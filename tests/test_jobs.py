@@ -1,5 +1,6 @@
 """What the batch jobs store, and how they behave when they are stopped or run again."""
 
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
@@ -10,13 +11,13 @@ from claimworks.functions.dates import Calendar
 from claimworks.operators import audits, posting, reports, skew
 from claimworks.operators.cash import book_payments
 from claimworks.plans import cycle, intake, layout, maintenance
-from claimworks.plans.monthly_cash import MonthlyCash
+from claimworks.plans.monthly_cash import MonthlyCash, restate_monthly_cash
 from claimworks.queries import expected_sql, jobs
 from claimworks.session import temporary_settings
 from claimworks.sources.extracts import read_extract
 from claimworks.sources.records import usable_versions
 from claimworks.sources.tables import open_tables, read_tables
-from tests.helpers import assert_matches_sql, plan_of, read_with_python, values
+from tests.helpers import assert_matches_sql, plan_of, read_with_python, table, values
 
 
 def parquet(spark, path):
@@ -91,7 +92,13 @@ def test_the_cycle_resumes_after_the_last_finished_step(spark, rough, tmp_path,
     resumed = jobs.run_billing_cycle(spark, rough, str(tmp_path))
     journal = {(row.step, row.item): (row.row_count, row.refused_rows) for row in resumed.collect()}
 
-    assert len(journal) == 11 + 10 + 13
+    assert len(journal) == 11 + 11 + 13
+    star = open_tables(spark, str(tmp_path / "warehouse"))
+    lines = read_with_python(tmp_path / "extracts" / "claim_lines")
+    billed = Counter(int(row["claim_key"]) for row in lines)
+    loaded = Counter(key for (key,) in values(star["claim_lines"], "claim_key"))
+    short = [key for (key,) in values(star["claims"], "claim_key") if loaded[key] < billed[key]]
+    assert journal["load", "claims_missing_lines"] == (len(short), 0)
     for fact in schema.FACT_TABLES:
         assert journal["bill", fact.name][0] == sum(journal["load", fact.name])
     (snapshot,) = read_with_python(tmp_path / "reports" / "kpi_summary")
@@ -102,6 +109,28 @@ def test_the_cycle_resumes_after_the_last_finished_step(spark, rough, tmp_path,
         jobs.run_billing_cycle(spark, rough, str(tmp_path))
 
 
+def test_the_cycle_starts_over_if_its_input_changed_since_the_stop(
+    spark, rough, tmp_path, monkeypatch
+):
+    billed = []
+
+    def bill(*_):
+        billed.append(True)
+        return spark.sql("SELECT 'claims', 1L, 0L")
+
+    def stop(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(cycle, "_bill", bill)
+    monkeypatch.setattr(cycle, "_load", stop)
+    tables = dict(open_tables(spark, rough))
+    changed = tables | {"payers": tables["payers"].withColumn("payer_type", F.lit("Other"))}
+    for given, billing_runs in ((tables, 1), (tables, 1), (changed, 2)):
+        with pytest.raises(InterruptedError):
+            cycle.run_billing_cycle(spark, given, str(tmp_path))
+        assert len(billed) == billing_runs
+
+
 def test_the_cycle_runs_on_empty_tables(spark, empty):
     journal = jobs.run_billing_cycle(spark, empty)
     assert values(journal.where("item = 'claims'"), "step", "row_count") == [
@@ -180,3 +209,29 @@ def test_late_payments_rewrite_only_their_months_and_count_once(spark, sample, t
     for _ in range(2):
         cash.merge_late(booked)
     assert_matches_sql(cash.read(), expected_sql("restate_monthly_cash"), sample)
+
+
+def test_closed_months_stay_fixed_through_reruns_batches_and_stops(spark, tmp_path, monkeypatch):
+    def payment(key, month, arrival):
+        dates = {"payment_date": f"2025-0{month}-10", "received_at": f"2025-0{arrival}-11"}
+        return {"payment_key": key, "claim_key": 1, "paid_amount": key, **dates}
+
+    def run(*payments):
+        """Closed and late cash of each month, and the partitions whose files changed."""
+        before = set(tmp_path.rglob("*.parquet"))
+        inputs = table(spark, "payments", *payments), table(spark, "claims", {})
+        cash = values(restate_monthly_cash(*inputs, str(tmp_path)), "closed_paid", "late_paid")
+        changed = {path.parent for path in before ^ set(tmp_path.rglob("*.parquet"))}
+        return cash, {(folder.parent.name, int(folder.name[-5:-3])) for folder in changed}
+
+    first = [payment(1, 3, 3), payment(2, 3, 3), payment(4, 3, 4), payment(8, 4, 4)]
+    closed = [("3.00", "4.00"), ("8.00", "0.00")]
+    assert run(*first)[0] == closed
+    assert run(*first) == run(first[0]) == (closed, set())
+    april = {("late_payments", 4), ("monthly_cash", 4)}
+    assert run(*first, payment(16, 4, 5)) == ([closed[0], ("8.00", "16.00")], april)
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(MonthlyCash, "_restate", lambda self: None)
+        run(payment(32, 3, 3))
+    assert run() == ([("3.00", "36.00"), ("8.00", "16.00")], {("monthly_cash", 3)})
