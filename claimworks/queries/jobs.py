@@ -19,6 +19,7 @@ from claimworks.plans import (
     monthly_cash,
     publishing,
     quality,
+    relational,
 )
 from claimworks.schema import CLAIMS, PATIENTS, TABLES
 from claimworks.sources import extracts, jdbc
@@ -76,6 +77,22 @@ def write_jdbc(
     return loaded[table]
 
 
+def publish_database(
+    spark: SparkSession,
+    folder: str,
+    database: jdbc.Database | None = None,
+    calendar: Calendar = DEFAULT_CALENDAR,
+    batch_size: int = jdbc.DEFAULT_BATCH_SIZE,
+    connections: int = jdbc.DEFAULT_CONNECTIONS,
+) -> DataFrame:
+    """Set up and fill a relational star, and describe the columns that were handed over."""
+    database = database or jdbc.embedded_database(spark, "claimworks_star")
+    tables = open_tables(spark, folder)
+    relational.publish_database(spark, tables, database, calendar, batch_size, connections)
+    is_derived = "table_name = 'calendar' OR table_name = 'providers' AND column_name = 'tax_id'"
+    return relational.describe_database(spark, database).where(f"NOT ({is_derived})")
+
+
 def bill_encounters(
     spark: SparkSession,
     folder: str,

@@ -52,6 +52,10 @@ class Table:
     def key(self) -> str:
         return self.fields[0].name
 
+    @property
+    def full_name(self) -> str:
+        return f"{self.namespace}.{self.name}"
+
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
@@ -366,16 +370,26 @@ EXTRACT_RECORDS = Table(
     ),
 )
 
+CLAIM_REPLACEMENTS = Table(
+    "claim_replacements",
+    "raw",
+    (
+        _key("replacement_key"),
+        _link("claim_key", "claims", required=False),
+        _link("replaced_claim_key", "claims", required=False),
+        Field("recorded_at", "timestamp_ntz"),
+    ),
+)
+
 CLAIM_CHILDREN = (CLAIM_LINES, ACKNOWLEDGMENTS, PAYMENTS)
 FACT_TABLES = (CLAIMS, *CLAIM_CHILDREN)
 
 # The tables that are handed to the warehouse, parents before their children.
 WAREHOUSE_TABLES = (LOCATIONS, PAYERS, PROVIDERS, PATIENTS, MEDICAL_CODES, *FACT_TABLES)
 
-TABLES = {
-    table.name: table
-    for table in (CALENDAR, *WAREHOUSE_TABLES, BILLING_RULES, ENCOUNTERS, EXTRACT_RECORDS)
-}
+RAW_TABLES = (BILLING_RULES, ENCOUNTERS, EXTRACT_RECORDS, CLAIM_REPLACEMENTS)
+
+TABLES = {table.name: table for table in (CALENDAR, *WAREHOUSE_TABLES, *RAW_TABLES)}
 
 
 def parents_first(tables: Iterable[Table]) -> list[list[Table]]:
