@@ -72,6 +72,30 @@ def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
     )
 
 
+def tree_roots(links: DataFrame) -> DataFrame:
+    """`(node, root, depth)` for each `(node, parent)`, where no node has two parents.
+
+    Every step doubles the distance that a node has looked up, so depth costs its logarithm. Once a
+    step brings no node to its root, those that are left lead into a loop, and get a null root.
+    """
+    with temporary_folder(links.sparkSession, "roots") as scratch:
+        start = links.selectExpr("node", "parent AS root", "1L AS depth", "false AS is_final")
+        reached, unfinished = store(start, scratch, "start"), []
+        while True:
+            unfinished.append(reached.where("NOT is_final").count())
+            if unfinished[-1] in (0, *unfinished[:-1]):
+                root = F.when(F.col("is_final"), F.col("root")).alias("root")
+                return checkpoint(reached.select("node", root, "depth"))
+            above = reached.toDF("root", "further", "more", "ends")
+            jumped = lookup(reached.where("NOT is_final"), above, "root", "node", "left").select(
+                "node",
+                F.coalesce("further", "root"),
+                F.col("depth") + F.zeroifnull("more"),
+                F.coalesce("ends", F.lit(True)),
+            )
+            reached = store(reached.where("is_final").union(jumped), scratch, str(len(unfinished)))
+
+
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """`(node, score)` for all `nodes`, from the weighted edges `(source, target, weight)`.
 

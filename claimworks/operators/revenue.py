@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimworks import terms
+from claimworks.functions.columns import named
 from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar
 from claimworks.functions.money import or_zero, total_or_zero
 from claimworks.functions.ratios import ratio
 from claimworks.functions.status import is_adjudicated, is_denied, is_paid
+from claimworks.operators.children import with_claim
+from claimworks.schema import CLAIM_LINES
 
 
 def revenue_waterfall(claims: DataFrame, payers: DataFrame) -> DataFrame:
@@ -108,3 +111,40 @@ def submission_lag_by_location(
         )
     )
     return locations.select("location_key", "location_name").join(per_location, "location_key")
+
+
+def revenue_change_drivers(
+    claim_lines: DataFrame, claims: DataFrame, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
+    """Each payer's allowed revenue in the as-of year over the year before, in three factors.
+
+    `volume_index` is the change in paid lines. `mix_index` is the shift between services, at last
+    year's mean amounts, and `price_index` the change in amounts for the same services. A service is
+    a procedure with its units; a new one counts as mix. The indexes need lines in both years.
+    """
+    years_ago = calendar.as_of.year - F.year(calendar.day_of("service_date_key"))
+    paid = claims.where(is_paid() & F.isnotnull("payer_key") & (years_ago <= 1)).select(
+        "claim_key", "payer_key", (years_ago == 0).alias("is_current")
+    )
+    lines = claim_lines.where("procedure_code_key IS NOT NULL AND units > 0 AND allowed_amount > 0")
+    is_current, allowed = F.col("is_current"), F.col("allowed_amount")
+    per_service = (
+        with_claim(lines, CLAIM_LINES, paid)
+        .groupBy("payer_key", "procedure_code_key", "units")
+        .agg(
+            *named(base_lines=F.count_if(~is_current), lines=F.count_if(is_current)),
+            F.sum(F.when(~is_current, allowed)).alias("base"),
+            F.sum(F.when(is_current, allowed)).alias("now"),
+        )
+    )
+    at_base_amounts = F.sum(F.coalesce(ratio("base", "base_lines") * F.col("lines"), "now"))
+    volume = ratio(F.sum("lines"), F.sum("base_lines"))
+    indexes = {
+        "volume_index": volume,
+        "mix_index": ratio(at_base_amounts, F.sum("base") * volume),
+        "price_index": ratio(F.sum("now"), at_base_amounts),
+    }
+    return per_service.groupBy("payer_key").agg(
+        *named(base_allowed=total_or_zero("base"), current_allowed=total_or_zero("now")),
+        *(F.when(volume > 0, index).alias(name) for name, index in indexes.items()),
+    )

@@ -15,6 +15,7 @@ from claimworks.operators import (
     payers,
     providers,
     receivables,
+    resubmissions,
     revenue,
     sampling,
     similarity,
@@ -205,3 +206,19 @@ def credit_balances(spark: SparkSession, folder: str) -> DataFrame:
 def rejected_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Submission batches that were mostly rejected for their syntax, and why."""
     return follow_up.rejected_batches(*read_tables(spark, folder, "claims", "acknowledgments"))
+
+
+def resubmission_chains(
+    spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
+    """Each rejected or denied claim, followed through its resubmissions to the outcome."""
+    inputs = read_tables(spark, folder, "claim_replacements", "claims", "payments")
+    return resubmissions.resubmission_chains(*inputs, calendar)
+
+
+def revenue_change_drivers(
+    spark: SparkSession, folder: str, calendar: Calendar = DEFAULT_CALENDAR
+) -> DataFrame:
+    """Each payer's change in allowed revenue since last year, by volume, mix and price."""
+    inputs = read_tables(spark, folder, "claim_lines", "claims")
+    return revenue.revenue_change_drivers(*inputs, calendar)
