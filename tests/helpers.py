@@ -23,11 +23,15 @@ INPUT_TABLES = [name for name in schema.TABLES if name != schema.CALENDAR.name]
 
 def frame(spark: SparkSession, ddl: str, rows: list) -> DataFrame:
     """A DataFrame from tuples or dicts. Dates, times and amounts may be given as text."""
+    return spark.createDataFrame(arrow_table(ddl, rows), StructType.fromDDL(ddl))
+
+
+def arrow_table(ddl: str, rows: list) -> pa.Table:
     arrow_schema = to_arrow_schema(StructType.fromDDL(ddl))
     row_type = pa.struct(list(arrow_schema))
     records = [row if isinstance(row, dict) else dict(zip(arrow_schema.names, row)) for row in rows]
     typed = [_typed(record, row_type) for record in records]
-    return spark.createDataFrame(pa.Table.from_pylist(typed, arrow_schema), StructType.fromDDL(ddl))
+    return pa.Table.from_pylist(typed, arrow_schema)
 
 
 def table(spark: SparkSession, name: str, *rows: dict) -> DataFrame:
