@@ -42,6 +42,8 @@ def fit_and_save(
         weightCol="weight", regParam=penalty / total_weight, standardization=False
     )
     encoder = CountVectorizer(inputCol="tokens", outputCol="features", binary=True)
+    # By default only the 262,144 commonest tokens would get a feature.
+    encoder.setVocabSize((1 << 31) - 1)
     path = join_path(output, "model")
     Pipeline(stages=[encoder, estimator]).fit(examples).write().overwrite().save(path)
     return PipelineModel.load(path)
