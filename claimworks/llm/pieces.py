@@ -93,9 +93,12 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     ordinary text. Each row is encoded by itself, also if its id is null or repeated. An empty or
     null text has no ids.
     """
-    encoder, surfaces = Encoder(vocabulary), vocabulary.surfaces()
+    fresh, surfaces = Encoder(vocabulary), vocabulary.surfaces()
+    # A worker process holds on to a broadcast value, so its encoder's memory outlasts a task.
+    per_worker = docs.sparkSession.sparkContext.broadcast({})
 
     def encode_chunk(chunk: pa.RecordBatch) -> dict:
+        encoder = per_worker.value.setdefault("encoder", fresh)
         encoded = [encoder.encode(text) for text in chunk["text"].to_pylist()]
         lengths = [len(ids) for ids in encoded]
         token_ids = list_column(np.concatenate(encoded), offsets_of(lengths))
@@ -134,7 +137,7 @@ def _spell(token_ids: pa.Array, surfaces: pa.Array) -> pa.Array:
 
 
 class Encoder(dict):
-    """Encodes texts inside a task. As a dict, it remembers the packed ids of recent words."""
+    """Encodes texts inside a task. As a dict, it remembers the packed ids of words."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
@@ -155,7 +158,9 @@ class Encoder(dict):
                 ids.extend(self.vocabulary.first_byte_id + byte for byte in piece.encode())
         packed = ids.tobytes()
         if len(self) >= _MAX_REMEMBERED:
-            self.clear()
+            # The words that came first are mostly the frequent ones, so the newer ones go.
+            for _ in range(_MAX_REMEMBERED // 4):
+                self.popitem()
         if len(segment) <= _MAX_REMEMBERED_LENGTH:
             self[segment] = packed
         return packed
