@@ -60,12 +60,16 @@ class VersionedTable:
         """Commit `rows` as the whole table. They may be computed from `read()`."""
         self._commit(rows, self._new_version(version), _WHOLE)
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Commit one new or changed row per key, as the next version or as a later one."""
+    def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Commit one new or changed row per key, as the next version or as a later one.
+
+        Returns the rows as they were stored, so that they need not be computed again.
+        """
         version = self._new_version(version)
         self._commit(rows, version, _CHANGES)
         if len(self._live()) > self.compact_after:
             self._commit(self.read(), version, _WHOLE)
+        return self._rows_of(_name(version, _CHANGES))
 
     def superseded(self) -> list[str]:
         """The folders of older versions, which new readers no longer need."""
@@ -96,10 +100,14 @@ class VersionedTable:
         return live
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        name = f"{version:012d}-{kind}"
+        name = _name(version, kind)
         rows.write.parquet(join_path(self.path, name), mode="overwrite")
         touch(self.spark, join_path(self.path, name, _MARKER))
 
 
+def _name(version: int, kind: str) -> str:
+    return f"{version:012d}-{kind}"
+
+
 def _number(commit: str) -> int:
     return int(commit.partition("-")[0])

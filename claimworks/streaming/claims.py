@@ -7,6 +7,7 @@ of arrival and any split into batches. Each `start_` function returns its runnin
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from claimworks import terms
 from claimworks.functions.columns import named
 from claimworks.functions.money import MONEY, total_or_zero
-from claimworks.operators.rows import union_all
+from claimworks.operators.rows import broadcast_if_small, union_all
 from claimworks.schema import CLAIMS, PAYMENTS
 from claimworks.sources import records
 from claimworks.sources.storage import QUARANTINE, join_path
@@ -114,19 +115,33 @@ def overdue_claims(spark: SparkSession, output: str) -> VersionedTable:
 
 
 def start_acknowledgment_watch(
-    claims: DataFrame, acknowledgments: DataFrame, output: str, interval: str | None = None
+    claims: DataFrame,
+    acknowledgments: DataFrame,
+    output: str,
+    interval: str | None = None,
+    clock: Callable[[], date] = date.today,
 ) -> list[StreamingQuery]:
     """Keep, for every claim, when its 999 is due and when the first one came.
 
     The two streams meet in one aggregate. A stream-to-stream outer join would need a watermark,
-    and would report as missing an acknowledgment that came after it. With an `interval`, the
-    overdue claims are reported anew after every batch.
-    """
-    spark = claims.sparkSession
+    and would report as missing an acknowledgment that came after it.
 
-    def report() -> None:
-        if interval:
-            report_overdue_claims(spark, output, date.today())
+    With an `interval`, the overdue claims are kept up to date as well. A claim that no batch
+    touches can fall due only overnight, so all states are read just for the first batch of a day
+    or a run.
+    """
+    spark, reported_on = claims.sparkSession, None
+
+    def report(changed: DataFrame) -> None:
+        nonlocal reported_on
+        if not interval:
+            return
+        today = clock()
+        if today == reported_on:
+            _revise_overdue_claims(overdue_claims(spark, output), changed, today)
+        else:
+            report_overdue_claims(spark, output, today)
+        reported_on = today
 
     due_date = F.date_add(F.col("created_at").cast("date"), terms.ACK_DEADLINES[terms.SYNTAX_ACK])
     sent = claims.select("claim_key", "payer_key", due_date.alias("due_date"))
@@ -150,10 +165,20 @@ def report_overdue_claims(spark: SparkSession, output: str, today: date | None =
     While the streams are live, pass `today` to spare claims that are not yet due. Without it, the
     streams are taken to have ended, and every unanswered claim is overdue.
     """
+    overdue = overdue_claims(spark, output)
+    overdue.replace(awaited_acknowledgments(spark, output).read().where(_is_overdue(today)))
+    return overdue.read()
+
+
+def _revise_overdue_claims(overdue: VersionedTable, changed: DataFrame, today: date) -> None:
+    """Judge the changed claims anew. One leaves the list if a punctual 999 turns up after all."""
+    touched = broadcast_if_small(changed.select("claim_key"))
+    untouched = overdue.read().join(touched, "claim_key", "left_anti")
+    overdue.replace(untouched.unionByName(changed.where(_is_overdue(today))))
+
+
+def _is_overdue(today: date | None) -> Column:
     missing = F.isnull("first_ack_at") & F.isnotnull("due_date")
     if today is not None:
         missing &= F.col("due_date") < today
-    late = F.col("first_ack_at").cast("date") > F.col("due_date")
-    overdue = overdue_claims(spark, output)
-    overdue.replace(awaited_acknowledgments(spark, output).read().where(missing | late))
-    return overdue.read()
+    return missing | (F.col("first_ack_at").cast("date") > F.col("due_date"))

@@ -39,13 +39,15 @@ def upsert_states(
     states: DataFrame,
     table: VersionedTable,
     interval: str | None,
-    after_batch: Callable[[], object] = lambda: None,
+    after_batch: Callable[[DataFrame], object] = lambda changed: None,
 ) -> StreamingQuery:
-    """Keep `table` equal to a streaming aggregate, writing only the keys that a batch changed."""
+    """Keep `table` equal to a streaming aggregate, writing only the keys that a batch changed.
+
+    `after_batch` is given those rows once they are stored. A stop between the two steps skips it.
+    """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_id)
-        after_batch()
+        after_batch(table.upsert(batch, batch_id))
 
     writer = states.writeStream.outputMode("update").foreachBatch(_once(table, commit))
     return _start(states, writer, table.path, interval)

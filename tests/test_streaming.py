@@ -1,5 +1,6 @@
 """Streams end in the same tables for any order of arrival, any batches and any restart."""
 
+import json
 import shutil
 from datetime import date
 from pathlib import Path
@@ -98,6 +99,46 @@ def test_a_running_watch_reports_after_each_batch(spark, rough, tmp_path):
     assert reported == values(claims.report_overdue_claims(spark, output, date.today())) != []
 
 
+def test_a_running_watch_reads_all_states_only_once_a_day(spark, tmp_path, monkeypatch):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "output")
+    inbox.mkdir()
+    ddl = """claim_key bigint, payer_key bigint, created_at timestamp_ntz,
+        transaction_type string, received_at timestamp_ntz"""
+    events = spark.readStream.schema(ddl).json(str(inbox))
+    days, full_reports, report = [], [], claims.report_overdue_claims
+
+    def counted_report(spark, output, today):
+        full_reports.append(today)
+        report(spark, output, today)
+
+    def overdue_after(day, *rows):
+        days.append(date(2025, 1, day))
+        draft = tmp_path / "draft"
+        draft.write_text("\n".join(map(json.dumps, rows)))
+        draft.rename(inbox / f"{len(days)}.json")
+        query.processAllAvailable()
+        return [key for (key,) in values(claims.overdue_claims(spark, output).read(), "claim_key")]
+
+    def sent(key, day):
+        return {"claim_key": key, "created_at": f"2025-01-{day:02d}T09:00:00"}
+
+    def answered(key, day):
+        moment = f"2025-01-{day:02d}T09:00:00"
+        return {"claim_key": key, "transaction_type": "999", "received_at": moment}
+
+    monkeypatch.setattr(claims, "report_overdue_claims", counted_report)
+    (query,) = claims.start_acknowledgment_watch(
+        events, events, output, "100 milliseconds", clock=lambda: days[-1]
+    )
+    try:
+        assert overdue_after(10, sent(1, 1), sent(2, 1), sent(3, 7)) == [1, 2]
+        assert overdue_after(10, answered(1, 4), sent(4, 2), answered(4, 6), sent(5, 9)) == [2, 4]
+        assert overdue_after(11, answered(5, 11)) == [2, 3, 4]
+    finally:
+        query.stop()
+    assert full_reports == [date(2025, 1, 10), date(2025, 1, 11)]
+
+
 def test_copies_of_one_row_are_thinned_out_before_they_reach_its_state(spark, tmp_path):
     deliveries = spark.range(0, 9_000, numPartitions=3)
     store(deliveries.selectExpr("IF(id % 3 = 0, 0, id) AS payment_key"), tmp_path, "inbox")
