@@ -146,12 +146,17 @@ def _signatures(item_sets: DataFrame, share: Fraction) -> DataFrame:
 
 
 def _candidates(docs: DataFrame, signatures: DataFrame, width: int) -> DataFrame:
-    """`(doc, item)` where the document holds enough values of the item's signature."""
+    """`(doc, item)` where the document holds enough values of the item's signature.
+
+    Signatures that are too many to broadcast are joined, with the shingles of stock phrases salted.
+    """
+    values = _shingles(docs, "doc", width).select("doc", F.xxhash64("shingle").alias("value"))
+    if signatures.count() <= _MAX_BROADCAST_VALUES:
+        matched = values.join(F.broadcast(signatures), "value")
+    else:
+        matched = lookup(values, signatures, "value", "doc")
     return (
-        _shingles(docs, "doc", width)
-        .select("doc", F.xxhash64("shingle").alias("value"))
-        .join(broadcast_if_small(signatures, _MAX_BROADCAST_VALUES), "value")
-        .groupBy("doc", "item", "min_hits")
+        matched.groupBy("doc", "item", "min_hits")
         .agg(F.size(F.collect_set("value")).alias("hits"))
         .where("hits >= min_hits")
         .select("doc", "item")
