@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimworks.llm.chunks import Words, arrow_schema, map_chunks, split_words
+from claimworks.llm.chunks import Words, arrow_schema, hash_windows, map_chunks, split_words
 from claimworks.llm.workspace import Keep
 from claimworks.session import default_settings, shuffle_partitions
 
@@ -34,6 +35,8 @@ _MAX_SHARED_WORD_BYTES = 64
 _WORDS_PER_BLOCK = 128
 _CELLS_PER_STEP = 1 << 16
 
+_PACKED = "block long, keys binary, counts binary"
+
 # A row of packed bigrams can take a megabyte, so batches of them are kept short.
 _SHORT_BATCHES = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
@@ -104,58 +107,129 @@ def _numbers(tokens: Words, swept: pa.Array) -> np.ndarray:
     return places.to_numpy().astype(np.int64)[tokens.codes]
 
 
-def _bigrams(docs: DataFrame, swept: pa.Array) -> DataFrame:
-    """For each swept word: its neighbours and their counts, packed, and how often it repeats.
+@dataclass(frozen=True)
+class _Grid:
+    """Two ways of dealing out the bigrams of `words` numbered words over `blocks` blocks.
 
-    Neighbours that follow the word are numbered after those that precede it. Counts are shuffled
-    in blocks of words. Word `w` is member `w // blocks` of block `w % blocks`, which deals out the
-    frequent ones.
+    A key is its block's number times the block's width, plus a place in the block.
     """
-    word_count, width = len(swept), 2 * len(swept)
-    blocks = max(shuffle_partitions(docs.sparkSession), word_count // _WORDS_PER_BLOCK + 1)
-    block_width = (word_count // blocks + 1) * width
+
+    words: int
+    blocks: int
+
+    @property
+    def members(self) -> int:
+        return self.words // self.blocks + 1
+
+    @property
+    def scattered_width(self) -> int:
+        return self.members * self.words
+
+    @property
+    def word_width(self) -> int:
+        return 2 * self.words
+
+    @cached_property
+    def _shifts(self) -> np.ndarray:
+        numbers = np.arange(self.words)
+        return hash_windows(numbers.astype(np.uint64), numbers, 1) % self.blocks
+
+    def scatter(self, previous: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """Keys that spread the bigrams of any one word over all blocks."""
+        block = (own + self._shifts[previous]) % self.blocks
+        return block * self.scattered_width + own // self.blocks * self.words + previous
+
+    def scattered_at(self, block: int, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bigrams that `scatter` put at these places of a block."""
+        member, previous = np.divmod(places.astype(np.int64), self.words)
+        return previous, member * self.blocks + (block - self._shifts[previous]) % self.blocks
+
+    def gather(self, previous: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """Keys that list the bigrams under their second words, and then under their first.
+
+        Word `w` is member `w // blocks` of block `w % blocks`, which deals out the frequent ones.
+        """
+        member, block = np.divmod(np.append(own, previous), self.blocks)
+        neighbour = np.append(previous, self.words + own)
+        return (block * self.members + member) * self.word_width + neighbour
+
+
+def _scattered_counts(docs: DataFrame, swept: pa.Array, grid: _Grid) -> DataFrame:
+    """Each chunk's bigram counts, in blocks of even size however frequent a word is."""
     shared = docs.sparkSession.sparkContext.broadcast(swept)
-    ddl = "word int, repeats long, neighbours binary, counts binary"
-    schema = arrow_schema(ddl)
 
     def count_chunk(chunk: pa.RecordBatch) -> dict:
-        member, block = np.divmod(np.arange(word_count), blocks)
-        first_key = block * block_width + member * width
         own = _numbers(split_tokens(chunk["text"]), shared.value)
-        previous = np.roll(own, 1)
-        both_sides = np.append(first_key[own] + previous, first_key[previous] + word_count + own)
-        keys, counts = np.unique(both_sides, return_counts=True)
-        return dict(zip(("block", "keys", "counts"), _pack(keys, counts, block_width, np.int32)))
-
-    def merge_block(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = [(np.zeros(0, np.uint32), np.zeros(0, np.int64))]
-        for part in parts:
-            pending.append((_unpack(part["keys"], np.uint32), _unpack(part["counts"], np.int32)))
-            if sum(len(keys) for keys, _ in pending) >= 2 * len(pending[0][0]):
-                pending = [_add_up(pending)]
-        keys, counts = _add_up(pending) if len(pending) > 1 else pending[0]
-        members, *packed = _pack(keys, counts, width, np.int64)
+        keys, counts = np.unique(grid.scatter(np.roll(own, 1), own), return_counts=True)
+        return _pack(keys, counts, grid.scattered_width, np.int32)
+
+    return map_chunks(docs, count_chunk, _PACKED)
+
+
+def _bigrams(docs: DataFrame, swept: pa.Array) -> DataFrame:
+    """For each swept word: its neighbours and their counts, packed, and how often it repeats.
+
+    Neighbours that follow the word are numbered after those that precede it. The counts are added
+    up while they are scattered. Only the totals go to their words, so what a word receives is
+    bounded by the number of swept words, and does not grow with the corpus.
+    """
+    blocks = max(shuffle_partitions(docs.sparkSession), len(swept) // _WORDS_PER_BLOCK + 1)
+    grid = _Grid(len(swept), blocks)
+    ddl = "word int, repeats long, neighbours binary, counts binary"
+    schema, packed_schema = arrow_schema(ddl), arrow_schema(_PACKED)
+
+    def total_block(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places, counts = _totals(parts, np.int32)
+        keys = grid.gather(*grid.scattered_at(key[0].as_py(), places))
+        order, width = np.argsort(keys), grid.members * grid.word_width
+        packed = _pack(keys[order], np.tile(counts, 2)[order], width, np.int64)
+        yield pa.RecordBatch.from_pydict(packed, packed_schema)
+
+    def list_words(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts = _totals(parts, np.int64)
+        members, *packed = _pack(keys, counts, grid.word_width, np.int64).values()
         words = members * blocks + key[0].as_py()
-        places = np.searchsorted(keys, members * width + words).clip(max=len(keys) - 1)
-        repeats = counts[places] * (keys[places] == members * width + words)
+        doubled = members * grid.word_width + words
+        places = np.searchsorted(keys, doubled).clip(max=len(keys) - 1)
+        repeats = counts[places] * (keys[places] == doubled)
         yield pa.record_batch([words, repeats, *packed], schema=schema)
 
-    partial = map_chunks(docs, count_chunk, "block long, keys binary, counts binary")
-    return partial.groupBy("block").applyInArrow(merge_block, ddl)
+    scattered = _scattered_counts(docs, swept, grid)
+    totals = scattered.groupBy("block").applyInArrow(total_block, _PACKED)
+    return totals.groupBy("block").applyInArrow(list_words, ddl)
+
 
+def _pack(keys: np.ndarray, counts: np.ndarray, width: int, dtype: type) -> dict:
+    """Cut sorted keys into blocks of `width`: each one's number, its remainders and its counts."""
+    blocks, remainders = np.divmod(keys, width)
+    starts = np.flatnonzero(np.diff(blocks, prepend=-1))
 
-def _pack(keys: np.ndarray, counts: np.ndarray, width: int, dtype: type) -> tuple:
-    """Cut sorted keys into rows of `width`: each row's number, its remainders and its counts."""
-    rows, remainders = np.divmod(keys, width)
-    cuts = np.flatnonzero(np.diff(rows)) + 1
-    columns = (np.split(remainders.astype(np.uint32), cuts), np.split(counts.astype(dtype), cuts))
-    return rows[[0, *cuts]], *([part.tobytes() for part in parts] for parts in columns)
+    def cut(values: np.ndarray) -> pa.Array:
+        offsets = pa.array(np.append(starts, len(values)) * values.itemsize, pa.int32())
+        buffers = [None, offsets.buffers()[1], pa.py_buffer(values)]
+        return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+
+    return {
+        "block": blocks[starts],
+        "keys": cut(remainders.astype(np.uint32)),
+        "counts": cut(counts.astype(dtype)),
+    }
 
 
 def _unpack(packed: pa.Array, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(packed.to_pylist()), dtype)
 
 
+def _totals(parts: Iterator[pa.RecordBatch], dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys of a block and their sums, holding about twice as many at a time."""
+    pending = [(np.zeros(0, np.uint32), np.zeros(0, np.int64))]
+    for part in parts:
+        pending.append((_unpack(part["keys"], np.uint32), _unpack(part["counts"], dtype)))
+        if sum(len(keys) for keys, _ in pending) >= 2 * len(pending[0][0]):
+            pending = [_add_up(pending)]
+    return _add_up(pending) if len(pending) > 1 else pending[0]
+
+
 def _add_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     keys, counts = map(np.concatenate, zip(*parts))
     order = np.argsort(keys, kind="stable")

@@ -4,9 +4,10 @@ from collections import Counter
 from itertools import chain, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from claimworks.llm import class_model
+from claimworks.llm import class_model, word_classes
 from claimworks.llm.class_model import train_class_model
 from claimworks.llm.word_classes import (
     END,
@@ -106,6 +107,34 @@ def test_an_exchange_picks_the_class_that_recounting_would(seed):
         assert likelihoods[best] == pytest.approx(max(likelihoods[n] for n in classes if n >= 2))
 
 
+def test_each_word_is_given_the_counts_of_its_neighbours(spark):
+    texts = [text or "" for _, text in ROWS] + ["noun0 noun0 noun0"]
+    swept = [END, "", *(f"{kind}{n}" for kind in KINDS for n in range(7))]
+    numbers = {word: number for number, word in enumerate(swept)}
+    stream = [numbers.get(token, RARE_CLASS) for text in texts for token in tokens_of(text)]
+    pairs = Counter(pairwise([END_CLASS, *stream]))
+    expected = {(own, previous): count for (previous, own), count in pairs.items()}
+    expected |= {(previous, len(swept) + own): count for (previous, own), count in pairs.items()}
+
+    docs = documents(spark, list(enumerate(texts))).repartition(3)
+    found = {}
+    for word, repeats, neighbours, counts in word_classes._bigrams(docs, pa.array(swept)).collect():
+        assert repeats == pairs[word, word]
+        unpacked = zip(np.frombuffer(neighbours, np.uint32), np.frombuffer(counts, np.int64))
+        found |= {(word, neighbour): count for neighbour, count in unpacked}
+    assert found == expected
+
+
+def test_a_word_that_stands_in_every_bigram_burdens_no_single_block(spark):
+    others = [f"word{number}" for number in range(4_000)]
+    swept = pa.array([END, "", "the", *others])
+    docs = documents(spark, [(1, " the ".join(others))])
+    scattered = word_classes._scattered_counts(docs, swept, word_classes._Grid(len(swept), 32))
+    sizes = [len(row["keys"]) for row in scattered.collect()]
+    assert len(sizes) == 32
+    assert max(sizes) < 1.25 * np.mean(sizes)
+
+
 def test_without_training_rows_every_text_scores_zero(spark):
     model = train_class_model(documents(spark, []))
     assert model.score(documents(spark, [])).count() == 0
