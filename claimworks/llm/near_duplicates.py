@@ -6,8 +6,9 @@
 3. Tasks compare bounded tiles of a neighbourhood: the union sketch estimates the similarity, and
    the full sets confirm it. A tile returns only the links that merge groups, never its pairs.
 4. A neighbourhood that is too large for a tile is cut into blocks, and each block meets the next.
-   That joins up a crowd of near copies in linear time. Whoever is then still outside the largest
-   group, and has enough in common with the rest to have a partner, meets all other blocks.
+   That joins up each crowd of near copies in linear time.
+5. Whoever is then outside the crowds, and has enough in common with other groups to have a partner
+   there, meets all other blocks. Two crowds meet only as far as they pass the same test.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimworks.functions.columns import named
@@ -140,12 +141,10 @@ def _components(
     crowded = placed.where("blocks > 3").select("pivot", "doc_id", "bytes")
     if crowded.isEmpty():
         return components
-    undecided = keep(
-        _with_possible_partner(docs, crowded, similarity, keep)
-        .join(components, "doc_id", "left")
-        .withColumn("component", F.coalesce("component", "doc_id"))
+    grouped = crowded.join(components, "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id")
     )
-    more_links = _link_tiles(docs, _outsider_tiles(undecided, keep), similarity)
+    more_links = _remaining_links(docs, grouped, similarity, keep)
     merged = connected_components(links.unionByName(more_links))
     return merged.select(F.col("node").alias("doc_id"), "component")
 
@@ -154,10 +153,14 @@ def _texts_of(docs: DataFrame, members: DataFrame) -> DataFrame:
     return docs.join(broadcast_if_small(members.select("doc_id")), "doc_id", "left_semi")
 
 
+def _blocks_filled() -> Column:
+    return F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("bytes") / BLOCK_BYTES)
+
+
 def _in_blocks(members: DataFrame, keys: list[str]) -> DataFrame:
     """Add the number of `blocks` that each group of members needs, and each member's `block`."""
-    needed = F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("bytes") / BLOCK_BYTES)
-    counts = members.groupBy(*keys).agg(F.least(F.ceil(needed), F.count("*")).alias("blocks"))
+    needed = F.least(F.ceil(_blocks_filled()), F.count("*"))
+    counts = members.groupBy(*keys).agg(needed.alias("blocks"))
     block = F.pmod(F.xxhash64("doc_id"), "blocks")
     return lookup(members, counts, keys, "doc_id").withColumn("block", block)
 
@@ -175,45 +178,80 @@ def _link_tiles(docs: DataFrame, tiled: DataFrame, similarity: Similarity) -> Da
     return filled.groupBy("pivot", "tile").applyInArrow(link, "source long, target long").distinct()
 
 
-def _with_possible_partner(
+def _remaining_links(
     docs: DataFrame, crowded: DataFrame, similarity: Similarity, keep: Keep
 ) -> DataFrame:
-    """The members of which not too many shingles are theirs alone.
+    """The links that the rings may have missed, since most of their blocks did not meet.
 
-    At best, a member shares all its other shingles with the smallest set of its neighbourhood.
+    The strays go first. One of them can hold nearly all the shingles of a crowd, and so would hide
+    that this crowd has too little in common with the other crowds.
     """
     sets = keep(_sketch(_texts_of(docs, crowded), similarity.shingle_words, None))
-    own = (
-        sets.select("doc_id", F.explode("sketch").alias("value"))
-        .groupBy("value")
-        .agg(*named(doc_id=F.min("doc_id"), holders=F.count("*")))
-        .where("holders = 1")
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("own"))
-    )
     sized = keep(crowded.join(sets.select("doc_id", "n_shingles"), "doc_id"))
-    smallest = sized.groupBy("pivot").agg(F.min("n_shingles").alias("smallest"))
-    shared = F.col("n_shingles") - F.zeroifnull("own")
+
+    def undecided(members: DataFrame) -> DataFrame:
+        possible = _with_possible_partner(members.select(sized.columns), sets, similarity, keep)
+        return keep(_with_standing(keep(possible)))
+
+    def link_outsiders(members: DataFrame, inside: str) -> DataFrame:
+        tiles = _outsider_tiles(members.withColumn("inside", F.col(inside)), keep)
+        return _link_tiles(docs, tiles, similarity)
+
+    everyone = undecided(sized)
+    of_strays = link_outsiders(everyone, inside="in_crowd")
+    if everyone.where("in_crowd AND NOT in_largest").isEmpty():
+        return of_strays
+    crowds = undecided(everyone.where("in_crowd"))
+    return of_strays.unionByName(link_outsiders(crowds, inside="in_largest"))
+
+
+def _with_possible_partner(
+    members: DataFrame, sets: DataFrame, similarity: Similarity, keep: Keep
+) -> DataFrame:
+    """The members of which enough shingles occur in other components than their own.
+
+    At best, a member shares all of those with the smallest set of its neighbourhood.
+    """
+    postings = sets.join(members.select("doc_id", "component").distinct(), "doc_id").select(
+        "doc_id", "component", F.explode("sketch").alias("value")
+    )
+    common = keep(
+        postings.groupBy("value")
+        .agg((F.min("component") < F.max("component")).alias("is_common"))
+        .where("is_common")
+        .select("value")
+    )
+    shareable = lookup(postings, common, "value", "doc_id").groupBy("doc_id").count()
+    smallest = members.groupBy("pivot").agg(F.min("n_shingles").alias("smallest"))
+    shared = F.col("count")
     return (
-        lookup(sized, smallest, "pivot", "doc_id")
-        .join(own, "doc_id", "left")
+        lookup(members, smallest, "pivot", "doc_id")
+        .join(shareable, "doc_id")
         .where(similarity.is_met(shared, F.col("n_shingles") + F.greatest("smallest", shared)))
-        .select(*crowded.columns)
+        .select(*members.columns)
     )
 
 
-def _outsider_tiles(members: DataFrame, keep: Keep) -> DataFrame:
-    """Tiles in which each block outside a neighbourhood's largest component meets every block."""
-    largest = (
-        members.groupBy("pivot", "component")
-        .count()
-        .groupBy("pivot")
-        .agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+def _with_standing(members: DataFrame) -> DataFrame:
+    """Add whether a member is `in_largest` component of its neighbourhood, and `in_crowd`.
+
+    The crowds are that component and all others that fill more than a block.
+    """
+    sizes = members.groupBy("pivot", "component").agg(_blocks_filled().alias("filled"))
+    largest = sizes.groupBy("pivot").agg(
+        F.max(F.struct("filled", "component"))["component"].alias("largest")
     )
-    sided = lookup(members, largest, "pivot", "doc_id").selectExpr(
-        "*", "component = largest AS inside"
+    sized = lookup(members, sizes, ["component", "pivot"], "doc_id")
+    return lookup(sized, largest, "pivot", "doc_id", sample_from=members).selectExpr(
+        *members.columns,
+        "component = largest AS in_largest",
+        "component = largest OR filled > 1 AS in_crowd",
     )
-    placed = keep(_in_blocks(keep(sided), ["pivot", "inside"]))
+
+
+def _outsider_tiles(members: DataFrame, keep: Keep) -> DataFrame:
+    """Tiles in which each block of the members that are not `inside` meets every block."""
+    placed = keep(_in_blocks(members, ["pivot", "inside"]))
     counts = placed.groupBy("pivot").agg(
         F.expr("max(if(inside, 0, blocks)) AS outer_blocks"),
         F.expr("max(if(inside, blocks, 0)) AS inner_blocks"),

@@ -61,6 +61,37 @@ def test_crowds_that_need_many_tiles_lose_no_link(spark, monkeypatch):
     assert values(group_near_duplicates(documents(spark, rows))) == brute_force(rows, 5, 80)
 
 
+@pytest.fixture
+def tiled_rows(monkeypatch):
+    """With blocks of eight documents: how many rows each round of tiles is given."""
+    counts, link_tiles = [], near_duplicates._link_tiles
+
+    def counting(docs, tiled, similarity):
+        counts.append(tiled.count())
+        return link_tiles(docs, tiled, similarity)
+
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 8)
+    monkeypatch.setattr(near_duplicates, "_link_tiles", counting)
+    return counts
+
+
+def test_two_crowds_meet_only_in_the_members_that_can_link_them(spark, tiled_rows):
+    bases = [f"{prose(stem, 104)} {prose((stem, side), 12)}" for stem in "xy" for side in "ab"]
+    # The members of two crowds with the same stem are 0.78 alike, and their bare bases 0.81.
+    texts = [f"{base} {prose((base, n), 2)}" for base in bases for n in range(150)]
+    # Each stray holds all that a crowd has in common, and yet is like none of its members.
+    strays = [f"{base} {prose(base, 60)}" for base in bases]
+    # With these ids, the two bare bases lie in blocks that do not meet in the ring.
+    rows = list(enumerate([*texts, bases[2], *strays, bases[3]]))
+
+    found = values(group_near_duplicates(documents(spark, rows)))
+    assert found == brute_force(rows, 5, 80)
+    assert {row[2] for row in found} == {0, 150, 300, 601, 602, 603, 604}
+    _, with_strays, between_crowds = tiled_rows
+    assert with_strays < 3 * len(rows)
+    assert 0 < between_crowds < 10
+
+
 def test_one_row_of_each_group_and_id_stays(spark):
     text = prose("copy", 50)
     rows = [(3, text), (2, f"{text} more"), (4, "a"), (4, "b"), (None, text), (5, None), (6, None)]
