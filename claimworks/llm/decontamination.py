@@ -4,7 +4,8 @@ An item has leaked into a document that holds a given share of the item's shingl
 similarity cannot see that, as it vanishes with the document's length. So the items are partitioned
 by size (Zhu et al., 2016), each partition gets the MinHash signature length that its upper bound
 calls for, and documents are searched for the signatures' values (Koslicki and Zabeti, 2019).
-Candidates are then verified on the shingles themselves.
+Candidates are then verified on the shingles themselves. Copies of an item are searched for once,
+and the wording that many items share stays out of their signatures, so neither multiplies the work.
 
 Words are runs of letters and digits in lower case, so case, punctuation and layout hide nothing. A
 text with fewer words than a shingle is one shingle, and so is found only in a text of just these
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from claimworks.functions.columns import named
 from claimworks.llm.text import readable, row_key, windows_of
-from claimworks.llm.workspace import workspace
+from claimworks.llm.workspace import Keep, workspace
 from claimworks.operators.rows import broadcast_if_small
 from claimworks.operators.skew import lookup
 from claimworks.sources.storage import checkpoint
@@ -36,6 +37,9 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 _MIN_HITS = 2
 _MISS_CHANCE = 1e-9
 
+# A shingle that more items than this have belongs to a template, such as a standard question.
+_TEMPLATE_ITEMS = 8
+
 _MAX_BROADCAST_VALUES = 2_000_000
 
 
@@ -53,9 +57,9 @@ def flag_contaminated(
     its own text, also if its id is null or repeated.
     """
     leaks = _find_leaks(docs, items, threshold, shingle_words)
-    per_document = leaks.groupBy("doc").agg(
-        *named(containment=F.max("containment"), item_ids=F.sort_array(F.collect_set("item.id")))
-    )
+    ids = items.select(_item_key(), F.col("item_id").cast("long")).distinct()
+    found = named(containment=F.max("containment"), item_ids=F.sort_array(F.collect_set("item_id")))
+    per_document = lookup(leaks, ids, "item", "doc").groupBy("doc").agg(*found)
     flagged = docs.select(row_key(docs).alias("doc")).join(per_document, "doc", "left")
     return flagged.select(
         *named(
@@ -78,20 +82,19 @@ def drop_contaminated(
     return docs.join(leaks, row_key(docs) == leaks["doc"], "left_anti")
 
 
+def _item_key() -> Column:
+    return F.md5(readable("text")).alias("item")
+
+
 def _find_leaks(docs: DataFrame, items: DataFrame, threshold: float, width: int) -> DataFrame:
-    """`(doc, item, containment)`, with the row keys of both sides."""
+    """`(doc, item, containment)`, by the row key of the document and the key of the item's text."""
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0, and 1 at most")
     share = Fraction(threshold).limit_denominator(10_000)
     keyed = docs.select(row_key(docs).alias("doc"), "text")
     with workspace(docs.sparkSession, "leaks") as keep:
-        item_sets = keep(
-            _shingles(items.select(row_key(items, "item_id").alias("item"), "text"), "item", width)
-            .groupBy("item")
-            .agg(F.collect_set("shingle").alias("shingles"))
-            .withColumn("size", F.size("shingles").cast("long"))
-        )
-        candidates = keep(_candidates(keyed, keep(_signatures(item_sets, share)), width))
+        item_sets = keep(_item_sets(items, width))
+        candidates = keep(_candidates(keyed, keep(_signatures(item_sets, share, keep)), width))
 
         suspects = keyed.join(broadcast_if_small(candidates.select("doc")), "doc", "left_semi")
         sought = lookup(candidates, item_sets, "item", "doc").select(
@@ -115,17 +118,31 @@ def _shingles(rows: DataFrame, key: str, width: int) -> DataFrame:
     )
 
 
+def _item_sets(items: DataFrame, width: int) -> DataFrame:
+    """`(item, shingles, size)` for each distinct text that has a word."""
+    return (
+        _shingles(items.select(_item_key(), "text"), "item", width)
+        .groupBy("item")
+        .agg(F.collect_set("shingle").alias("shingles"))
+        .withColumn("size", F.size("shingles").cast("long"))
+    )
+
+
 def _needed(size: Column, share: Fraction) -> Column:
     """The least whole number that is `share` of `size`."""
     return F.ceil(size * share.numerator / share.denominator)
 
 
-def _signatures(item_sets: DataFrame, share: Fraction) -> DataFrame:
+def _signatures(item_sets: DataFrame, share: Fraction, keep: Keep) -> DataFrame:
     """`(item, min_hits, value)` for the smallest shingle hashes of each item.
 
     A partition holds the sizes up to a power of two. Its signatures are longer, by the hits asked
     for, than the number of shingles that a match of that size may lack, so that none is lost. For
     large sizes they stop at the length that brings the chance of a loss below `_MISS_CHANCE`.
+
+    The shingles of templates are taken last, since each would pair all its documents with all its
+    items. What goes before them is no longer a fair draw, so such an item gets the full length
+    for its own size, with which no match is lost in any order.
     """
 
     def miss_chance(length: int) -> float:
@@ -134,14 +151,27 @@ def _signatures(item_sets: DataFrame, share: Fraction) -> DataFrame:
             for hits in range(_MIN_HITS)
         )
 
+    def full_length(size: Column) -> Column:
+        return size - _needed(size, share) + _MIN_HITS
+
+    values = item_sets.select("item", "size", F.explode("shingles").alias("shingle")).select(
+        "item", "size", F.xxhash64("shingle").alias("value")
+    )
+    templates = keep(values.groupBy("value").count().where(F.col("count") > _TEMPLATE_ITEMS))
+    in_order = F.sort_array(F.collect_list(F.struct(F.zeroifnull("count"), "value")))["value"]
+    ranked = (
+        lookup(values, templates, "value", "item", "left")
+        .groupBy("item", "size")
+        .agg(*named(hashes=in_order, has_template=F.count("count") > 0))
+    )
     longest = next(length for length in count(_MIN_HITS) if miss_chance(length) <= _MISS_CHANCE)
     upper_bound = F.pow(F.lit(2), F.ceil(F.log2("size"))).cast("long")
-    length = F.least(upper_bound - _needed(upper_bound, share) + _MIN_HITS, F.lit(longest))
-    hashes = F.sort_array(F.transform("shingles", lambda shingle: F.xxhash64(shingle)))
-    return item_sets.select(
+    of_partition = F.least(full_length(upper_bound), F.lit(longest))
+    length = F.when(F.col("has_template"), full_length(F.col("size"))).otherwise(of_partition)
+    return ranked.select(
         "item",
         F.least(_needed(F.col("size"), share), F.lit(_MIN_HITS)).alias("min_hits"),
-        F.explode(F.slice(hashes, 1, length.cast("int"))).alias("value"),
+        F.explode(F.slice("hashes", 1, length.cast("int"))).alias("value"),
     )
 
 

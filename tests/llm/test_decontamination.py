@@ -1,5 +1,6 @@
 import random
 import re
+from fractions import Fraction
 
 import pytest
 
@@ -55,6 +56,31 @@ def test_half_of_an_item_is_enough_in_any_case_and_punctuation(spark):
     assert {row["doc_id"] for row in clean.collect()} == {2, 3, None}
 
 
+def test_items_with_a_template_or_copies_are_found_as_by_brute_force(spark):
+    template = prose("template", 30)
+    own = {size: made_up_words(size, size) for size in (*range(0, 60, 4), 400)}
+    items = [(size, " ".join([template, *words])) for size, words in own.items()]
+    items += [(number, prose("copied", 20)) for number in range(1000, 1020)]
+    parts = (
+        " ".join([opening, *words[: len(words) * tenths // 10]])
+        for opening in ("", template)
+        for words in own.values()
+        for tenths in (0, 1, 2, 4, 5, 6, 10)
+    )
+    rows = list(enumerate([*parts, prose("copied", 13), prose("copied", 14)]))
+
+    flagged = flag_contaminated(documents(spark, rows), items_of(spark, items))
+    assert_same_rows([tuple(row) for row in flagged.collect()], list(brute_force(rows, items)))
+
+
+def test_templates_and_copies_put_no_value_into_many_signatures(spark):
+    items = [(number, f"{prose('template', 15)} {prose(number % 20, 30)}") for number in range(60)]
+    item_sets = decontamination._item_sets(items_of(spark, items), 5)
+    signatures = decontamination._signatures(item_sets, Fraction(1, 2), keep=lambda rows: rows)
+    assert signatures.select("item").distinct().count() == 20
+    assert signatures.groupBy("value").count().where("count > 1").isEmpty()
+
+
 def test_empty_tables(spark):
     docs, items = documents(spark, [(1, "a b")]), items_of(spark, [(1, "a b")])
     assert flag_contaminated(docs.limit(0), items).count() == 0
