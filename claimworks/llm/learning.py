@@ -22,7 +22,8 @@ def labelled_sample(
     """Whole texts and their `label`: at most `max_documents`, of at most `max_bytes` together.
 
     The draw goes by hashes, so it does not depend on partitioning. Null ids and labels teach
-    nothing. Copies of a text count once, with their highest label.
+    nothing. Copies of a text count once, with their highest label. Different texts under one id
+    all take its label, and each counts towards both bounds.
     """
     drawn = (
         labels.select("doc_id", F.col(label).cast("long").alias("label"))
@@ -40,10 +41,10 @@ def labelled_sample(
             .agg(F.max("label").alias("label"))
             .withColumns({"draw": F.xxhash64("text"), "bytes": F.octet_length("text")})
         ).where(F.col("bytes") <= max_bytes)
-        sizes = sample.select("draw", "bytes").toArrow().sort_by("draw")
-        beyond = sizes["draw"].to_numpy()[np.cumsum(sizes["bytes"].to_numpy()) > max_bytes]
-        if len(beyond):
-            sample = sample.where(F.col("draw") < int(beyond[0]))
+        sizes = sample.select("draw", "bytes").orderBy("draw").limit(max_documents + 1).toArrow()
+        fitting = np.count_nonzero(np.cumsum(sizes["bytes"].to_numpy()) <= max_bytes)
+        if beyond := sizes["draw"][min(fitting, max_documents) :].to_pylist():
+            sample = sample.where(F.col("draw") < beyond[0])
         table = sample.toArrow().sort_by("draw")
     return table["text"].combine_chunks(), table["label"].to_numpy()
 

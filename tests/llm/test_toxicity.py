@@ -75,6 +75,12 @@ def test_the_sample_keeps_both_bounds_under_any_partitioning(spark):
     assert labelled_sample(docs.repartition(3), labels, "toxic", 500, 5_000)[0].to_pylist() == texts
 
 
+def test_many_texts_under_one_id_do_not_swell_the_sample(spark):
+    docs = documents(spark, [(7, text) for _, text in UNSEEN])
+    texts, grades = labelled_sample(docs, labels_of(spark, [(7, 2)]), "toxic", 10, 1 << 30)
+    assert len(texts) == 10 and list(grades) == [2] * 10
+
+
 def test_the_optimiser_solves_a_badly_scaled_problem():
     scales, target = np.array([1.0, 30.0, 1000.0]), np.array([3.0, -2.0, 1.0])
 
