@@ -8,6 +8,7 @@ meet in an interval join on bins of positions, so a text full of them still take
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -30,6 +31,7 @@ class Detector:
     """Finds one kind of part: group 1 of `pattern`, which must end where the match ends.
 
     Matches are leftmost and do not overlap. Those shorter than `min_length` are dropped afterwards.
+    If every match holds one of some plain `hints`, texts without any are spared the pattern.
     """
 
     kind: str
@@ -37,9 +39,15 @@ class Detector:
     pattern: str
     min_length: int = 1
     is_strong: bool = False
+    hints: tuple[str, ...] = ()
+
+    def occurs_in(self, text: Column) -> Column:
+        matches = text.rlike(self.pattern)
+        return any_of(map(text.contains, self.hints)) & matches if self.hints else matches
 
 
 _GETS = r"""["']?\x20*[:=]\x20*["']?"""
+_GETS_HINTS = (":", "=")
 _KEY_CHARACTER = "[A-Za-z0-9+/_-]"
 
 DETECTORS = (
@@ -49,14 +57,16 @@ DETECTORS = (
         rf"(?i)(?:password|passwd|secret|token|api_?key){_GETS}([A-Za-z0-9+/_.=-]+)",
         min_length=8,
         is_strong=True,
+        hints=_GETS_HINTS,
     ),
-    Detector("access", IDENTIFIER, "(AKIA[A-Z0-9]{12,})", is_strong=True),
+    Detector("access", IDENTIFIER, "(AKIA[A-Z0-9]{12,})", is_strong=True, hints=("AKIA",)),
     Detector("hex", SECRET, "([0-9a-f]{32,})", is_strong=True),
     Detector(
         "passphrase",
         SECRET,
         rf"""(?i)(?<![a-z])(?:pass(?:word|wd|phrase)?|pwd|pin|secret){_GETS}([^\s"',;\[]+)""",
         min_length=4,
+        hints=_GETS_HINTS,
     ),
     Detector(
         "opaque",
@@ -64,9 +74,10 @@ DETECTORS = (
         f"(?<!{_KEY_CHARACTER})(?={_KEY_CHARACTER}{{24}})"
         + "".join(f"(?={_KEY_CHARACTER}*?{needed})" for needed in ("[a-z]", "[A-Z]", "[0-9]"))
         + f"({_KEY_CHARACTER}+={{0,2}})",
+        hints=tuple(string.digits),
     ),
-    Detector("url_password", SECRET, r"://[^\s/:@]++:([^\s/@]++)(?=@)"),
-    Detector("url_user", IDENTIFIER, r"://([^\s/:@]++)(?=:[^\s/@]++@)"),
+    Detector("url_password", SECRET, r"://[^\s/:@]++:([^\s/@]++)(?=@)", hints=("://",)),
+    Detector("url_user", IDENTIFIER, r"://([^\s/:@]++)(?=:[^\s/@]++@)", hints=("://",)),
     Detector(
         "login",
         IDENTIFIER,
@@ -110,7 +121,7 @@ def redact_credentials(
     null texts among them, pass through unchanged and are not shuffled.
     """
     text = readable("text")
-    is_suspect = any_of(text.rlike(one.pattern) for one in detectors if _opens_search(one))
+    is_suspect = any_of(one.occurs_in(text) for one in detectors if _opens_search(one))
     suspects = checkpoint(docs.where(is_suspect))
     packed = suspects.select(row_key(suspects).alias("doc"), F.struct("*").alias("row"))
     hidden = F.filter("spans", lambda span: span["role"] != ENDPOINT)
@@ -150,7 +161,7 @@ def _matches(text: Column, detector: Detector, rank: int) -> Column:
         gap, match, part = (F.length(piece[name]) for name in "012")
         return F.struct(*named(rank=F.lit(rank), number=number, length=part, advance=gap + match))
 
-    return F.when(text.rlike(detector.pattern), F.transform(pieces, describe)).otherwise(F.array())
+    return F.when(detector.occurs_in(text), F.transform(pieces, describe)).otherwise(F.array())
 
 
 def _parts(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:

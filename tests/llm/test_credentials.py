@@ -5,7 +5,7 @@ import random
 import re
 
 from claimworks.llm import queries
-from claimworks.llm.credentials import MAX_GAP, find_credentials, redact_credentials
+from claimworks.llm.credentials import DETECTORS, MAX_GAP, find_credentials, redact_credentials
 from claimworks.llm.tables import read_table
 from tests.helpers import assert_same_rows, plan_of
 from tests.llm.corpora import by_id, documents, odd_rows
@@ -45,6 +45,15 @@ def test_strong_spans_equal_brute_force(spark):
     assert_same_rows(found, [(doc_id, strong_spans(text)) for doc_id, text in rows])
 
 
+def test_hints_hide_no_match(spark):
+    chance = random.Random(5)
+    parts = ["token", "pwd", "username", "=", ":", " ", "://bob:", "@", ACCESS, HEX, "MadeUp" * 4]
+    docs = documents(spark, [(n, "".join(chance.choices(parts, k=5))) for n in range(2_000)])
+    for detector in DETECTORS:
+        both = docs.select(detector.occurs_in(docs["text"]), docs["text"].rlike(detector.pattern))
+        assert set(map(tuple, both.collect())) == {(True, True), (False, False)}, detector.kind
+
+
 def test_weak_parts_need_a_complement_nearby_in_their_scope(spark):
     cases = {
         f"{OPAQUE} alone": [],
