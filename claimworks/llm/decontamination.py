@@ -97,11 +97,13 @@ def _find_leaks(docs: DataFrame, items: DataFrame, threshold: float, width: int)
         candidates = keep(_candidates(keyed, keep(_signatures(item_sets, share, keep)), width))
 
         suspects = keyed.join(broadcast_if_small(candidates.select("doc")), "doc", "left_semi")
+        suspected_items = item_sets.join(candidates.select("item").distinct(), "item")
+        held = _narrowed_to(suspected_items, _shingles(suspects, "doc", width), keep)
         sought = lookup(candidates, item_sets, "item", "doc").select(
             "doc", "item", "size", F.explode("shingles").alias("shingle")
         )
         return checkpoint(
-            sought.join(_shingles(suspects, "doc", width), ["doc", "shingle"], "left_semi")
+            sought.join(held, ["doc", "shingle"], "left_semi")
             .groupBy("doc", "item", "size")
             .count()
             .where(F.col("count") >= _needed(F.col("size"), share))
@@ -191,3 +193,12 @@ def _candidates(docs: DataFrame, signatures: DataFrame, width: int) -> DataFrame
         .where("hits >= min_hits")
         .select("doc", "item")
     )
+
+
+def _narrowed_to(item_sets: DataFrame, shingles: DataFrame, keep: Keep) -> DataFrame:
+    """Spare a shuffle the shingles that no item has, if the items' hashes can be broadcast."""
+    exploded = item_sets.select(F.explode("shingles").alias("shingle"))
+    values = keep(exploded.select(F.xxhash64("shingle").alias("value")))
+    if values.count() > _MAX_BROADCAST_VALUES:
+        return shingles
+    return shingles.join(F.broadcast(values), F.xxhash64("shingle") == F.col("value"), "left_semi")
