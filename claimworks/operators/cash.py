@@ -49,6 +49,7 @@ def book_payments(payments: DataFrame, claims: DataFrame) -> DataFrame:
         "payment_key",
         "payer_key",
         "paid_amount",
+        "received_at",
         month_start("payment_date").alias("payment_month"),
         (F.col("received_at") >= closes_at).alias("is_late"),
     )

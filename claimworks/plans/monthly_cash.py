@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +13,12 @@ from claimworks.operators.rows import union_all
 from claimworks.sources.storage import checkpoint, exists, join_path, no_rows
 
 _CLOSED, _LATE, _RESTATED = "closed_cash", "late_payments", "monthly_cash"
-_CLOSED_KEYS = "closed_payments"
+_PUNCTUAL = "closed_payments"
+_PAYMENT_COLUMNS = "payment_key bigint, payer_key bigint, paid_amount decimal(12,2)"
 _COLUMNS = {
-    _CLOSED_KEYS: "payment_key bigint",
+    _PUNCTUAL: _PAYMENT_COLUMNS,
     _CLOSED: f"payer_key bigint, closed_paid {MONEY}",
-    _LATE: "payment_key bigint, payer_key bigint, paid_amount decimal(12,2)",
+    _LATE: _PAYMENT_COLUMNS,
     _RESTATED: (
         f"payer_key bigint, closed_paid {MONEY}, late_paid {MONEY}, restated_paid {MONEY}, "
         "late_count bigint"
@@ -28,26 +29,27 @@ _COLUMNS = {
 class MonthlyCash:
     """Four tables in one folder, each partitioned by `payment_month`.
 
-    `closed_cash` holds the totals at each close and `closed_payments` the keys behind them; neither
-    changes afterwards. `late_payments` holds every payment merged since. `monthly_cash` is
-    rewritten for just the months in which it differs from those, so repeating a step changes
-    nothing, and mends a stop. Both steps take rows from `book_payments`.
+    `closed_payments` gathers a month's punctual payments while it is open, and `closed_cash` gets
+    their totals when it closes; neither changes afterwards. `late_payments` holds every payment
+    that missed the close. `monthly_cash` is rewritten for just the months in which it differs from
+    those, so repeating a step changes nothing, and mends a stop. Both steps take rows from
+    `book_payments`.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
 
-    def close(self, booked: DataFrame) -> None:
-        """Close the months in `booked` that are still open, with their punctual payments."""
-        punctual = booked.where(~F.col("is_late") & ~_in(_months_of(self._read(_CLOSED))))
-        if not punctual.isEmpty():
-            totals = punctual.groupBy("payment_month", "payer_key").agg(
-                total_or_zero("paid_amount").alias("closed_paid")
-            )
-            # The totals go last, since they are what marks a month as closed.
-            self._write(punctual.select("payment_key", "payment_month"), _CLOSED_KEYS, "overwrite")
-            self._write(totals, _CLOSED, "overwrite")
+    def close(self, booked: DataFrame, as_of: datetime | None = None) -> None:
+        """Enter the punctual payments of open months, and close those that had ended by `as_of`.
+
+        By default that is the latest arrival in `booked`. The day of the run plays no part, so runs
+        in mid-month leave the same books as one run at the end.
+        """
+        self._enter(booked.where(~F.col("is_late") & ~self._is_closed()), _PUNCTUAL)
+        if as_of := as_of or booked.agg(F.max("received_at")).first()[0]:
+            has_ended = F.col("payment_month") < date(as_of.year, as_of.month, 1)
+            self._write(self._open_totals().where(has_ended), _CLOSED, "overwrite")
         self._restate()
 
     def merge_late(self, booked: DataFrame) -> None:
@@ -55,20 +57,34 @@ class MonthlyCash:
 
         A punctual payment that is first handed over after the close has missed it too.
         """
-        missed = booked.where(F.col("is_late") | _in(_months_of(self._read(_CLOSED))))
-        counted = union_all(map(self._read, (_CLOSED_KEYS, _LATE))).where(_in(_months_of(missed)))
-        late = checkpoint(missed.drop("is_late").join(counted, "payment_key", "left_anti"))
-        if not late.isEmpty():
-            self._write(late, _LATE, "append")
+        self._enter(booked.where(F.col("is_late") | self._is_closed()), _LATE)
         self._restate()
 
     def read(self) -> DataFrame:
-        """Closed, late and restated cash per month and payer."""
+        """Closed, late and restated cash per month and payer. Open months show theirs so far."""
         return self._read(_RESTATED).selectExpr("payment_month", "* EXCEPT (payment_month)")
 
+    def _is_closed(self) -> Column:
+        return _in(_months_of(self._read(_CLOSED)))
+
+    def _open_totals(self) -> DataFrame:
+        return (
+            self._read(_PUNCTUAL)
+            .where(~self._is_closed())
+            .groupBy("payment_month", "payer_key")
+            .agg(total_or_zero("paid_amount").alias("closed_paid"))
+        )
+
+    def _enter(self, booked: DataFrame, name: str) -> None:
+        """Add to one of the two tables of payments those that neither holds yet."""
+        entered = union_all(map(self._read, (_PUNCTUAL, _LATE))).where(_in(_months_of(booked)))
+        new = checkpoint(booked.select(entered.columns).join(entered, "payment_key", "left_anti"))
+        if not new.isEmpty():
+            self._write(new, name, "append")
+
     def _restate(self) -> None:
         restated = checkpoint(
-            union_all([self._read(_CLOSED), self._read(_LATE)])
+            union_all([self._read(_CLOSED), self._open_totals(), self._read(_LATE)])
             .groupBy("payment_month", "payer_key")
             .agg(
                 total_or_zero("closed_paid").alias("closed_paid"),
@@ -100,10 +116,12 @@ def _months_of(rows: DataFrame) -> list[date]:
     return [month for (month,) in rows.select("payment_month").distinct().collect()]
 
 
-def restate_monthly_cash(payments: DataFrame, claims: DataFrame, output: str) -> DataFrame:
-    """Close the open months in `payments`, merge the late ones, and return the restated table."""
+def restate_monthly_cash(
+    payments: DataFrame, claims: DataFrame, output: str, as_of: datetime | None = None
+) -> DataFrame:
+    """Close the months that had ended by `as_of`, merge late payments, and return the result."""
     booked = checkpoint(book_payments(payments, claims))
     cash = MonthlyCash(payments.sparkSession, output)
-    cash.close(booked)
+    cash.close(booked, as_of)
     cash.merge_late(booked)
     return cash.read()

@@ -211,6 +211,20 @@ def test_late_payments_rewrite_only_their_months_and_count_once(spark, sample, t
     assert_matches_sql(cash.read(), expected_sql("restate_monthly_cash"), sample)
 
 
+def test_runs_in_mid_month_leave_the_books_of_a_single_run(spark, sample, tmp_path):
+    payments, claims = read_tables(spark, sample, "payments", "claims")
+    for moment in ("2025-03-10", "2025-03-31 12:00:00"):
+        so_far = payments.where(f"received_at < TIMESTAMP_NTZ '{moment}'")
+        cash = restate_monthly_cash(so_far, claims, str(tmp_path))
+        assert not cash.where("payment_month = '2025-03-01' AND closed_paid > 0").isEmpty()
+        closed = parquet(spark, tmp_path / "closed_cash")
+        assert values(closed.agg(F.max("payment_month"))) == [("2025-02-01",)]
+    # The last run is not handed the start of March again.
+    since = payments.where("received_at >= TIMESTAMP_NTZ '2025-03-20'")
+    cash = restate_monthly_cash(since, claims, str(tmp_path))
+    assert_matches_sql(cash, expected_sql("restate_monthly_cash"), sample)
+
+
 def test_closed_months_stay_fixed_through_reruns_batches_and_stops(spark, tmp_path, monkeypatch):
     def payment(key, month, arrival):
         dates = {"payment_date": f"2025-0{month}-10", "received_at": f"2025-0{arrival}-11"}
@@ -220,7 +234,8 @@ def test_closed_months_stay_fixed_through_reruns_batches_and_stops(spark, tmp_pa
         """Closed and late cash of each month, and the partitions whose files changed."""
         before = set(tmp_path.rglob("*.parquet"))
         inputs = table(spark, "payments", *payments), table(spark, "claims", {})
-        cash = values(restate_monthly_cash(*inputs, str(tmp_path)), "closed_paid", "late_paid")
+        restated = restate_monthly_cash(*inputs, str(tmp_path), as_of=datetime(2025, 5, 1))
+        cash = values(restated, "closed_paid", "late_paid")
         changed = {path.parent for path in before ^ set(tmp_path.rglob("*.parquet"))}
         return cash, {(folder.parent.name, int(folder.name[-5:-3])) for folder in changed}
 
