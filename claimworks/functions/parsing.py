@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from claimworks.functions.columns import ColumnOrName, as_column
 
-# One field and the comma after it. The quantifiers never backtrack, so time is linear in the text.
-_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+# The quantifiers never backtrack, so time is linear in the text.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = f"({_QUOTED}|[^,]*+),"
+_SOUND_FIELD = f'(?:{_QUOTED}|[^,"]*+)'
+_SOUND_RECORD = rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z"
 
 _INTEGER = r"-?[0-9]+"
 _FLOAT_NOISE = r"(?:(?:00000|99999)[0-9]*)?"
@@ -42,6 +45,11 @@ def csv_fields(record: ColumnOrName) -> Column:
     )
 
 
+def is_csv_record(text: Column) -> Column:
+    """Whether every field is free of quotes, or wholly enclosed in them with inner ones doubled."""
+    return ~text.contains('"') | text.rlike(_SOUND_RECORD)
+
+
 def _unquote(field: Column) -> Column:
     is_quoted = field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
     inner = F.substring(field, 2, F.length(field) - 2)

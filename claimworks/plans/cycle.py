@@ -94,13 +94,14 @@ def _load(
     spark: SparkSession, extracts: str, star: str, calendar: Calendar, catalog_prefix: str
 ) -> DataFrame:
     summary = load_warehouse(spark, extracts, star, calendar, catalog_prefix=catalog_prefix)
+    warehouse = Warehouse(spark, star)
     refused_lines = (
-        spark.read.parquet(join_path(star, QUARANTINE))
+        warehouse.quarantine()
         .where("table_name = 'claim_lines'")
         .selectExpr("try_cast(get_json_object(row_json, '$.claim_key') AS BIGINT) AS claim_key")
         .distinct()
     )
-    partly_loaded = Warehouse(spark, star)["claims"].join(refused_lines, "claim_key", "left_semi")
+    partly_loaded = warehouse["claims"].join(refused_lines, "claim_key", "left_semi")
     return summary.select("table_name", "row_count", "quarantined_rows").union(
         partly_loaded.selectExpr("'claims_missing_lines'", "count(*)", "0L")
     )

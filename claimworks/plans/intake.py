@@ -1,4 +1,4 @@
-"""Taking in raw change records, and setting aside those that cannot be used."""
+"""Taking in CSV files and raw change records, and setting aside those that cannot be used."""
 
 from __future__ import annotations
 
@@ -7,10 +7,32 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimworks.functions.parsing import csv_fields
 from claimworks.operators.conform import UNREADABLE, conform_table
 from claimworks.schema import Table
 from claimworks.sources import records
-from claimworks.sources.storage import QUARANTINE, store
+from claimworks.sources.csv_files import split_files
+from claimworks.sources.storage import QUARANTINE, store, temporary_folder
+
+
+def split_csv_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Cut the CSV files of a folder into numbered records, and refuse those with broken quoting.
+
+    A sound file gives a row for each record, headers and empty records included. Any other gives
+    one row that `is_broken`, which names its first broken record and the line on which that starts,
+    and has no text. The rows replace `<output>/records`.
+    """
+    position = ("file", "record_number", "first_line")
+    with temporary_folder(spark, "csv-files") as scratch:
+        split = split_files(spark, folder, scratch)
+        sound = split.records.select(
+            *position,
+            F.size(csv_fields("text")).alias("field_count"),
+            F.col("text").alias("record_text"),
+            F.lit(False).alias("is_broken"),
+        )
+        broken = split.broken.selectExpr(*position, "NULL", "NULL", "true")
+        return store(sound.union(broken), output, "records")
 
 
 def read_records(extract_records: DataFrame, table: Table, output: str) -> DataFrame:

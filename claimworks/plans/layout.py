@@ -23,7 +23,7 @@ from claimworks.operators.rows import as_stored, drop_copies, union_all
 from claimworks.schema import Table
 from claimworks.session import run_together
 from claimworks.sources import storage
-from claimworks.sources.tables import DistinctFacts, TableFolder, Tables
+from claimworks.sources.tables import CLAIM_FILTERS, DistinctFacts, TableFolder, Tables
 
 DEFAULT_DATABASE = "fact_layout"
 
@@ -80,11 +80,10 @@ def layout_facts(
     acknowledgments = tables["acknowledgments"].withColumn(
         "ack_type", F.when(kind.isin(*terms.ACK_TYPES), kind).otherwise("other")
     )
-    claim_filters = ["payer_key", "provider_key", "claim_status"]
     run_together(
         spark,
         [
-            partial(write, claims, schema.CLAIMS, ["service_month"], claim_filters),
+            partial(write, claims, schema.CLAIMS, ["service_month"], CLAIM_FILTERS),
             partial(write, tables["claim_lines"], schema.CLAIM_LINES),
             partial(write, acknowledgments, schema.ACKNOWLEDGMENTS, ["ack_type"]),
             partial(write, tables["payments"], schema.PAYMENTS),

@@ -18,7 +18,7 @@ from claimworks.operators.reports import (
 from claimworks.operators.rows import distinct_rows, union_all
 from claimworks.schema import PAYMENTS
 from claimworks.session import run_together
-from claimworks.sources.extracts import read_extract, write_csv
+from claimworks.sources.extracts import read_back, write_csv
 from claimworks.sources.storage import store, temporary_folder
 from claimworks.sources.tables import DistinctFacts, Tables
 
@@ -34,7 +34,7 @@ def publish_reports(
 
     def publish(name: str, report: DataFrame) -> DataFrame:
         write_csv(report, output, name)
-        written = read_extract(spark, output, name, report.columns)
+        written = read_back(spark, output, name, report.columns)
         return written.selectExpr(f"'{name}' AS report_name", "1 AS row")
 
     with temporary_folder(spark, "report-input") as scratch:

@@ -1,8 +1,8 @@
 """The warehouse load: a full, repeatable refresh of the star from CSV extracts.
 
-All tables are validated into a scratch folder first, parents before children, and only then
-replace the warehouse's. Bad input therefore never touches the warehouse, and a load that stops
-halfway is mended by running it again.
+All tables are validated into a scratch folder first, parents before children. They are then
+written beside the tables that readers are using, and take their place in one step. So neither bad
+input nor a load that stops halfway changes what readers see.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar
 from claimworks.operators.rows import as_stored, union_all
 from claimworks.plans.layout import buckets_for, by_bucket
 from claimworks.plans.staging import StagedTable, stage_extracts
-from claimworks.schema import Table
 from claimworks.session import run_together
 from claimworks.sources import storage
 from claimworks.sources.tables import Warehouse
@@ -34,37 +33,39 @@ def load_warehouse(
     calendar: Calendar = DEFAULT_CALENDAR,
     loaded_at: datetime | None = None,
     catalog_prefix: str = "",
-    one_line_records: bool = False,
     float_noise: bool = True,
 ) -> DataFrame:
     """Replace the warehouse in `target` with the extracts, and return a count of rows per table.
 
-    Repeated rows load once. A row goes to `<target>/quarantine` if it has the wrong number of
-    fields or an unreadable value, breaks a declared rule, refers to a row that was not loaded,
-    shares its key with a different row, or repeats the claim id of a lower claim key. The tables
-    are also registered in the catalog's `dim` and `fact` databases, after `catalog_prefix`, with
-    the facts bucketed by claim.
+    A missing extract, or a file with broken quoting, fails the load. Repeated rows load once. A row
+    goes to the load's quarantine if it has the wrong number of fields or an unreadable value,
+    breaks a declared rule, refers to a row that was not loaded, shares its key with a different
+    row, or repeats the claim id of a lower claim key. For how the tables are stored, see
+    `Warehouse`. They are also registered in the catalog's `dim` and `fact` databases, after
+    `catalog_prefix`.
 
     A calendar among the extracts keeps its holiday flags. With `float_noise`, an amount such as
     12.3499999 is read as the 12.35 that a tool computing in binary floats meant; without, its row
-    is refused. For `one_line_records`, see `read_extract`.
+    is refused.
     """
-    warehouse = Warehouse(spark, storage.qualified(spark, target))
     loaded_at = loaded_at or datetime.now(UTC)
     with storage.temporary_folder(spark, "warehouse-load") as scratch:
-        staged = stage_extracts(
-            spark, extracts, scratch, calendar, loaded_at, one_line_records, float_noise
-        )
+        staged = stage_extracts(spark, extracts, scratch, calendar, loaded_at, float_noise)
         buckets = buckets_for(spark, storage.join_path(scratch, schema.CLAIM_LINES.name))
+        load = Warehouse.begin_load(spark, target, buckets)
         refused = union_all(map(_quarantine_entries, staged))
-        quarantine, _ = run_together(
+        quarantine, *_ = run_together(
             spark,
             [
-                partial(storage.store, refused, target, storage.QUARANTINE),
-                partial(_publish, staged, warehouse, catalog_prefix, buckets),
+                partial(storage.store, refused, load.folder, storage.QUARANTINE),
+                *(partial(_write, entry, load) for entry in staged),
             ],
         )
-        return storage.store(_summary(staged, quarantine, warehouse), target, LOAD_SUMMARY)
+        summary = storage.store(_summary(staged, quarantine, load), load.folder, LOAD_SUMMARY)
+    _check_balance(summary)
+    load.publish()
+    load.register(catalog_prefix)
+    return summary
 
 
 def _quarantine_entries(staged: StagedTable) -> DataFrame:
@@ -78,31 +79,18 @@ def _quarantine_entries(staged: StagedTable) -> DataFrame:
     )
 
 
-def _publish(
-    staged: Sequence[StagedTable], warehouse: Warehouse, catalog_prefix: str, buckets: int
-) -> None:
-    spark = warehouse.spark
-    accepted = {entry.table: entry.accepted for entry in staged}
-    for namespace in {table.namespace for table in accepted}:
-        storage.create_database(
-            spark, catalog_prefix + namespace, storage.join_path(warehouse.folder, namespace)
-        )
+def _write(staged: StagedTable, load: Warehouse) -> None:
+    table = staged.table
+    rows = staged.accepted.selectExpr(*table.columns)
+    if table in schema.FACT_TABLES:
+        rows = by_bucket(rows, as_stored(load, table), load.buckets)
+    load.write(table, rows)
 
-    def replace(table: Table) -> None:
-        rows = accepted[table].selectExpr(*table.columns)
-        writer = rows.write
-        if table in schema.FACT_TABLES:
-            arranged = by_bucket(rows, as_stored(warehouse, table), buckets)
-            writer = arranged.write.bucketBy(buckets, "claim_key").sortBy("claim_key")
-        writer.saveAsTable(
-            f"{catalog_prefix}{table.namespace}.{table.name}",
-            format="parquet",
-            mode="overwrite",
-            path=warehouse.path(table.name),
-        )
 
-    for tier in schema.parents_first(accepted):
-        run_together(spark, (partial(replace, table) for table in tier))
+def _check_balance(summary: DataFrame) -> None:
+    """Every row that was read must be a copy, in the quarantine or in the warehouse."""
+    if wrong := summary.where("rows_read != repeated_rows + quarantined_rows + row_count").first():
+        raise RuntimeError(f"rows were lost or doubled, so the load is not published: {wrong}")
 
 
 def _summary(

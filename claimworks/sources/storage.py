@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,6 +59,19 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file."""
+    file_system, location = _file_system(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _file_system(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def create_database(spark: SparkSession, name: str, folder: str) -> None:
     """Register a database in the catalog, unless it is there already."""
     location = literal_sql(qualified(spark, folder))

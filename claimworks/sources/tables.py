@@ -2,20 +2,37 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
+import threading
+import uuid
 from collections.abc import Iterator, Mapping
+from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimworks import schema
+from claimworks.functions.parsing import literal_sql
+from claimworks.schema import Table
 from claimworks.session import shuffle_partitions
-from claimworks.sources.storage import exists, join_path, qualified
+from claimworks.sources import storage
+from claimworks.sources.storage import exists, join_path
 
 # What operators on the whole star take. A plain dict of DataFrames will do.
 Tables = Mapping[str, DataFrame]
 
+# Stored claims are sorted by these, which lets Parquet skip row groups for a filter on them.
+CLAIM_FILTERS = ("payer_key", "provider_key", "claim_status")
+
 _BATCH_BYTES_PER_PARTITION = 128 << 20
 
+_LOADS, _LAYOUT, _PUBLISHED = "loads", "layout.json", "_PUBLISHED"
+_PARTITION_COLUMNS = {"claims": ["service_month"], "acknowledgments": ["transaction_type"]}
+
+# Spark's "if not exists" does not hold between threads.
+_CATALOG_LOCK = threading.Lock()
+
 
 class TableFolder(Mapping[str, DataFrame]):
     """A folder that holds each table as `<name>.parquet`, be that one file or a folder of them.
@@ -64,33 +81,145 @@ class TableFolder(Mapping[str, DataFrame]):
             reader = reader.option("maxBytesPerTrigger", batch_bytes)
         # By default a file is skipped if it is a week older than the newest one seen.
         reader = reader.option("maxFileAge", "36500d")
-        # A stream takes a folder or a pattern. This pattern matches a single file as well.
+        return reader.parquet(self._stream_path(name)).selectExpr(*schema.TABLES[name].columns)
+
+    def _stream_path(self, name: str) -> str:
+        """A stream takes a folder or a pattern. This pattern matches a single file as well."""
         parent, _, leaf = self.path(name).rpartition("/")
-        return reader.parquet(f"{parent}/{{{leaf}}}")
+        return f"{parent}/{{{leaf}}}"
 
 
 class Warehouse(TableFolder):
-    """A loaded warehouse, which keeps its tables as `dim/<name>` and `fact/<name>`.
+    """One load of a warehouse, by default the newest that was published.
 
-    The facts are bucketed by claim. Only the catalog knows that, so they are read through it
-    wherever it has them.
+    Every load has a folder of its own under `loads`, with the tables as `dim/<name>` and
+    `fact/<name>`. One marker file publishes all of them at once, and they never change afterwards.
+    There is one writer at a time. Nothing is deleted here: `superseded` lists the folders that a
+    retention policy may remove.
+
+    The facts are bucketed alike by claim. Claims have a folder for each month of service, and
+    acknowledgments one for each type. Spark takes buckets only from its catalog, so the layout is
+    stored with the load, and declared in whichever session opens it.
     """
 
+    def __init__(self, spark: SparkSession, folder: str, load: str | None = None) -> None:
+        self._root = storage.qualified(spark, folder)
+        self._loads = join_path(self._root, _LOADS)
+        self._load = load or _newest_published(spark, self._loads)
+        super().__init__(spark, join_path(self._loads, self._load))
+
+    @classmethod
+    def begin_load(cls, spark: SparkSession, folder: str, buckets: int) -> Warehouse:
+        """An empty load, which readers do not see until it is published."""
+        earlier = storage.list_names(spark, join_path(folder, _LOADS))
+        number = max((int(name[:8]) for name in earlier if name[:8].isdigit()), default=0) + 1
+        load = cls(spark, folder, f"{number:08}-{uuid.uuid4().hex[:8]}")
+        storage.write_text(spark, join_path(load.folder, _LAYOUT), json.dumps({"buckets": buckets}))
+        return load
+
+    @cached_property
+    def buckets(self) -> int:
+        return json.loads(storage.read_text(self.spark, join_path(self.folder, _LAYOUT)))["buckets"]
+
     def path(self, name: str) -> str:
         return join_path(self.folder, schema.TABLES[name].namespace, name)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._opened and self._is_registered(name):
-            self.spark.catalog.refreshTable(f"fact.{name}")
-            self._opened[name] = self.spark.table(f"fact.{name}")
+        table = schema.TABLES[name]
+        if name not in self._opened and table in schema.FACT_TABLES:
+            self._opened[name] = self._laid_out(table).selectExpr(*table.columns)
         return super().__getitem__(name)
 
-    def _is_registered(self, name: str) -> bool:
-        if not self.spark.catalog.tableExists(f"fact.{name}"):
-            return False
-        (described,) = self.spark.sql(f"DESCRIBE EXTENDED fact.{name} AS JSON").collect()[0]
-        location = json.loads(described)["location"]
-        return qualified(self.spark, location) == qualified(self.spark, self.path(name))
+    def claims_served(self, first_day: date | None, last_day: date | None) -> DataFrame:
+        """The claims with a service day in the range, whose ends are included or left open.
+
+        The folders of other months are not read.
+        """
+        claims = self._laid_out(schema.CLAIMS)
+        for day, comparison in ((first_day, ">="), (last_day, "<=")):
+            if day is not None:
+                claims = claims.where(f"service_month {comparison} {day:%Y%m}")
+                claims = claims.where(f"service_date_key {comparison} {day:%Y%m%d}")
+        return claims.drop("service_month")
+
+    def quarantine(self) -> DataFrame:
+        """The rows that this load refused: `table_name`, `row_key`, `reasons` and `row_json`."""
+        return self.spark.read.parquet(join_path(self.folder, storage.QUARANTINE))
+
+    def write(self, table: Table, rows: DataFrame) -> None:
+        """Add a table to a load that is not published yet. Facts should come placed by bucket."""
+        if table not in schema.FACT_TABLES:
+            rows.write.parquet(self.path(table.name))
+            return
+        if table is schema.CLAIMS:
+            rows = rows.selectExpr("*", "int(service_date_key div 100) AS service_month")
+        rows.write.bucketBy(self.buckets, "claim_key").sortBy(*_sort_columns(table)).saveAsTable(
+            f"{self._own_database}.{table.name}",
+            format="parquet",
+            partitionBy=_PARTITION_COLUMNS.get(table.name),
+            path=self.path(table.name),
+        )
+
+    def publish(self) -> None:
+        """Make this load the one that readers open."""
+        storage.touch(self.spark, join_path(self.folder, _PUBLISHED))
+
+    def register(self, catalog_prefix: str = "") -> None:
+        """Point the catalog's `dim` and `fact` tables at this load, parents first, for SQL."""
+        for table in (schema.CALENDAR, *schema.WAREHOUSE_TABLES):
+            database = catalog_prefix + table.namespace
+            with _CATALOG_LOCK:
+                storage.create_database(self.spark, database, join_path(self._root, database))
+                self.spark.sql(f"DROP TABLE IF EXISTS `{database}`.{table.name}")
+                self._declare(table, database)
+
+    def superseded(self) -> list[str]:
+        """The folders of earlier loads, finished or not, which new readers no longer need."""
+        names = sorted(storage.list_names(self.spark, self._loads))
+        return [join_path(self._loads, name) for name in names if name < self._load]
+
+    def _stream_path(self, name: str) -> str:
+        """Under a pattern, Spark would not look for the columns that folders are named by."""
+        return self.path(name)
+
+    @cached_property
+    def _own_database(self) -> str:
+        """A database for just this load, whose tables no later load can point elsewhere."""
+        name = f"warehouse_{hashlib.sha256(self.folder.encode()).hexdigest()[:16]}"
+        storage.create_database(self.spark, name, self.folder)
+        return name
+
+    def _laid_out(self, table: Table) -> DataFrame:
+        with _CATALOG_LOCK:
+            self._declare(table, self._own_database)
+        return self.spark.table(f"{self._own_database}.{table.name}")
+
+    def _declare(self, table: Table, database: str) -> None:
+        name, columns, layout = f"`{database}`.{table.name}", table.ddl, []
+        if table is schema.CLAIMS:
+            columns += ", service_month int"
+        if partitions := _PARTITION_COLUMNS.get(table.name):
+            layout.append(f"PARTITIONED BY ({', '.join(partitions)})")
+        if table in schema.FACT_TABLES:
+            layout.append(f"CLUSTERED BY (claim_key) SORTED BY ({', '.join(_sort_columns(table))})")
+            layout.append(f"INTO {self.buckets} BUCKETS")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {' '.join(layout)} "
+            f"LOCATION {literal_sql(self.path(table.name))}"
+        )
+        if partitions:
+            self.spark.catalog.recoverPartitions(name)
+
+
+def _newest_published(spark: SparkSession, loads: str) -> str:
+    for name in sorted(storage.list_names(spark, loads), reverse=True):
+        if exists(spark, join_path(loads, name, _PUBLISHED)):
+            return name
+    raise FileNotFoundError(f"no load has been published in {loads}")
+
+
+def _sort_columns(table: Table) -> tuple[str, ...]:
+    return (*CLAIM_FILTERS, "claim_key") if table is schema.CLAIMS else ("claim_key",)
 
 
 class DistinctFacts(dict[str, DataFrame]):
@@ -99,7 +228,7 @@ class DistinctFacts(dict[str, DataFrame]):
 
 def open_tables(spark: SparkSession, folder: str) -> TableFolder:
     """The tables in `folder`, whether it is a loaded warehouse or a plain folder of tables."""
-    is_warehouse = exists(spark, join_path(folder, schema.CLAIMS.namespace))
+    is_warehouse = exists(spark, join_path(folder, _LOADS))
     return Warehouse(spark, folder) if is_warehouse else TableFolder(spark, folder)
 
 

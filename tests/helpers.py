@@ -83,6 +83,28 @@ def read_with_python(folder: Path) -> list[dict]:
     return rows
 
 
+def records_by_hand(text: str) -> list[tuple]:
+    """What splitting a CSV file should give, without its name, by reading it from the start."""
+    text += "\n" if text and not text.endswith("\n") else ""
+    rows, start, line, fields, state = [], 0, 1, 1, "start"
+    for place, character in enumerate(text):
+        if state == "quoted":
+            state = "closed" if character == '"' else "quoted"
+        elif character == "\n":
+            rows.append((len(rows) + 1, line, fields, text[start:place].removesuffix("\r"), False))
+            line += text.count("\n", start, place + 1)
+            start, fields, state = place + 1, 1, "start"
+        elif character == ",":
+            fields, state = fields + 1, "start"
+        elif character == '"' and state != "bare":
+            state = "quoted"
+        elif character != '"' and state != "closed":
+            state = "bare"
+        elif not text.startswith("\r\n", place):
+            break
+    return rows if start == len(text) else [(len(rows) + 1, line, None, None, True)]
+
+
 def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain()

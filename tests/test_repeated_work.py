@@ -32,7 +32,7 @@ def test_a_load_parses_once_and_facts_join_in_place(spark, star_extracts, tmp_pa
 
         monkeypatch.setattr(module, name, recording)
     load_warehouse(spark, str(star_extracts), str(tmp_path))
-    assert "".join(plans).count("FileScan csv") == len(schema.WAREHOUSE_TABLES)
+    assert "".join(plans).count("FileScan text") == len(schema.WAREHOUSE_TABLES)
     findings = checks.reconcile_amounts(spark, str(tmp_path))
     assert "Exchange" not in plan_of(findings) and "Window" not in plan_of(findings)
     assert findings.isEmpty()

@@ -12,6 +12,7 @@ from claimworks.operators.days import date_dimension
 from claimworks.plans.export import export_to_database
 from claimworks.session import temporary_settings
 from claimworks.sources import extracts, jdbc, storage
+from claimworks.sources.csv_files import read_lines
 from claimworks.sources.tables import open_tables
 from claimworks.sources.versioned import VersionedTable
 from tests.datasets import clean_star
@@ -68,15 +69,13 @@ def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
         extracts.read_extract(spark, str(tmp_path), "payers").collect()
 
 
-@pytest.mark.parametrize(("name", "is_split"), [('a ""b"", c', True), ("two\nlines", False)])
-def test_a_large_file_is_split_only_on_request(spark, tmp_path, name, is_split):
+@pytest.mark.parametrize("name", ['a ""b"", c', "two\nlines"])
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, name):
     lines = ["payer_key,payer_name", *(f'{key:03},"{name}"' for key in range(500)), "999,a,b"]
     (tmp_path / "payers.csv").write_text("\n".join(lines), encoding="utf-8-sig")
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        rows = extracts.read_extract(
-            spark, str(tmp_path), "payers", malformed="flaw", one_line_records=is_split
-        )
-        assert (rows.rdd.getNumPartitions() > 1) == is_split
+        assert read_lines(spark, str(tmp_path / "payers.csv")).rdd.getNumPartitions() > 3
+        rows = extracts.read_extract(spark, str(tmp_path), "payers", malformed="flaw")
         assert values(rows)[:-1] == [(f"{n:03}", name.replace('""', '"'), None) for n in range(500)]
         assert values(rows, "payer_key", "flaw")[-1] == ("999", "999,a,b")
 
@@ -147,13 +146,40 @@ def test_a_whole_star_loads_parents_first(spark):
     assert values(loaded["claims"]) == values(tables["claims"])
 
 
-def test_a_load_with_surplus_rows_is_repeated_and_finally_fails(spark, monkeypatch):
-    database, rows = jdbc.embedded_database(spark, "retry"), table(spark, "payers", {})
-    counts = iter([2, 1, 2, 2, 2])
-    monkeypatch.setattr(jdbc, "count_rows", lambda *_: next(counts))
-    assert jdbc.write_jdbc(rows, database, "payers", "payer_key").count() == 1
-    with pytest.raises(RuntimeError, match="does not hold"):
-        jdbc.write_jdbc(rows, database, "payers", "payer_key")
+@pytest.mark.parametrize(("share_rows", "waves"), [(100, 1), (10, 2)])
+def test_a_task_repeated_after_its_commit_doubles_no_row(spark, monkeypatch, share_rows, waves):
+    database, send, sent = jdbc.embedded_database(spark, "retry"), jdbc._send, []
+
+    def send_with_repeated_tasks(wave, *arguments):
+        sent.append(wave.count())
+        for attempts in (wave, wave.where("load_share % 3 > 0"), wave.where("load_share = 1")):
+            send(attempts, *arguments)
+
+    monkeypatch.setattr(jdbc, "_send", send_with_repeated_tasks)
+    monkeypatch.setattr(jdbc, "SHARE_ROWS", share_rows)
+    # Rows that are equal in the input are no fault of a task, and stay.
+    rows = table(spark, "payers", *[{}] * 50, *[{"payer_key": None}] * 2)
+    back = jdbc.write_jdbc(rows, database, "payers", "payer_key", connections=3)
+    assert values(back) == values(rows)
+    assert (len(sent), sum(sent)) == (waves, 52)
+
+
+def test_a_load_that_lost_rows_fails_and_a_rerun_after_a_stop_starts_over(spark, monkeypatch):
+    database, rows = jdbc.embedded_database(spark, "stop"), table(spark, "payers", {}, {})
+    send = jdbc._send
+
+    def send_and_stop(*arguments):
+        send(*arguments)
+        raise InterruptedError
+
+    for faulty, error in ((lambda *_: None, RuntimeError), (send_and_stop, InterruptedError)):
+        with monkeypatch.context() as patch, pytest.raises(error):
+            patch.setattr(jdbc, "_send", faulty)
+            jdbc.write_jdbc(rows, database, "payers", "payer_key")
+    assert values(jdbc.write_jdbc(rows, database, "payers", "payer_key")) == values(rows)
+    with jdbc.connect(spark, database) as connection:
+        tables = connection.look_up("getTables", "app.payers%", None, fields="TABLE_NAME")
+    assert tables == [("PAYERS",)]
 
 
 def test_an_insert_error_fails_the_load(spark):
