@@ -7,24 +7,29 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar
+from claimworks.operators import drill_through
+from claimworks.operators.drill_through import ClaimFilter
 from claimworks.operators.measures import MEASURES
 from claimworks.operators.rows import union_all
 from claimworks.plans import export, warehouse
+from claimworks.plans.intake import split_csv_files
 from claimworks.queries.catalog import named_queries
 from claimworks.schema import WAREHOUSE_TABLES
 from claimworks.session import build_session
 from claimworks.sources import jdbc
 from claimworks.sources.extracts import write_csv
 from claimworks.sources.storage import checkpoint, store
-from claimworks.sources.tables import open_tables
+from claimworks.sources.tables import Warehouse, open_tables
 
-# The database password is read from the environment, which keeps it out of process listings.
+# Secrets are read from the environment, which keeps them out of process listings.
 PASSWORD_VARIABLE = "CLAIMWORKS_JDBC_PASSWORD"
+SECRET_VARIABLE = "CLAIMWORKS_PSEUDONYM_SECRET"
 
 
 def load_warehouse(
@@ -32,12 +37,15 @@ def load_warehouse(
     folder: str,
     output: str,
     calendar: Calendar = DEFAULT_CALENDAR,
-    one_line_records: bool = False,
     exact_amounts: bool = False,
 ) -> DataFrame:
     """Validate a folder of CSV extracts and replace the warehouse with them."""
-    reading = {"one_line_records": one_line_records, "float_noise": not exact_amounts}
-    return warehouse.load_warehouse(spark, folder, output, calendar, **reading)
+    return warehouse.load_warehouse(spark, folder, output, calendar, float_noise=not exact_amounts)
+
+
+def drill_through_claims(spark: SparkSession, folder: str, chosen: ClaimFilter) -> DataFrame:
+    """List the claims of a loaded warehouse that pass a filter, with their lines and answers."""
+    return drill_through.drill_through_claims(Warehouse(spark, folder), chosen)
 
 
 def load_database(
@@ -65,8 +73,8 @@ def sql(spark: SparkSession, folder: str, statement: str) -> DataFrame:
 
 
 def _commands() -> dict[str, Callable[..., DataFrame]]:
-    own = {function.__name__: function for function in (load_warehouse, load_database, sql)}
-    return named_queries() | own
+    own = (split_csv_files, load_warehouse, drill_through_claims, load_database, sql)
+    return named_queries() | {function.__name__: function for function in own}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -97,7 +105,13 @@ def _add_options(command: argparse.ArgumentParser, function: Callable[..., DataF
     offer("calendar", "--first-day", **day, default=DEFAULT_CALENDAR.first_day, help="first day")
     offer("calendar", "--as-of", **day, default=DEFAULT_CALENDAR.as_of, help="last day")
     offer("calendar", "--holidays", **day, nargs="*", help="in place of the usual four a year")
-    offer("one_line_records", "--one-line-records", action="store_true", help="split large files")
+    offer("chosen", "--served-from", **day, required=False, help="the first day of service")
+    offer("chosen", "--served-to", **day, required=False, help="the last day of service")
+    offer("chosen", "--payers", type=int, nargs="+", required=False, metavar="KEY")
+    offer("chosen", "--providers", type=int, nargs="+", required=False, metavar="KEY")
+    offer("chosen", "--statuses", nargs="+", required=False, metavar="STATUS")
+    offer("close_at", "--close-at", type=datetime.fromisoformat, help="not the latest arrival")
+    offer("min_group_size", "--min-group-size", type=int, help="patients who must look alike")
     offer("exact_amounts", "--exact-amounts", action="store_true", help="refuse 12.3499999")
     offer("cutoff", "--cutoff", **day, help="learn from before this day and predict from it on")
     offer("interval", "--interval", help='keep running, with a batch every "5 minutes" or so')
@@ -127,6 +141,9 @@ def _arguments(options: argparse.Namespace, function: Callable[..., DataFrame])
     if given.get("jdbc_url"):
         password = os.environ.get(PASSWORD_VARIABLE)
         given["database"] = jdbc.Database(options.jdbc_url, options.jdbc_user, password)
+    if "served_from" in options:
+        given["chosen"] = ClaimFilter(*(given[part.name] for part in fields(ClaimFilter)))
+    given["secret"] = os.environ.get(SECRET_VARIABLE)
     parameters = inspect.signature(function).parameters
     return {name: given[name] for name in parameters if given.get(name) is not None}
 

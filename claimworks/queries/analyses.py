@@ -20,6 +20,7 @@ from claimworks.operators import (
     sampling,
     similarity,
 )
+from claimworks.operators.denial_patterns import find_denial_patterns
 from claimworks.sources.storage import scratch_folder, store
 from claimworks.sources.tables import read_tables
 
@@ -222,3 +223,8 @@ def revenue_change_drivers(
     """Each payer's change in allowed revenue since last year, by volume, mix and price."""
     inputs = read_tables(spark, folder, "claim_lines", "claims")
     return revenue.revenue_change_drivers(*inputs, calendar)
+
+
+def denial_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Combinations of traits under which claims are denied more often than under their parts."""
+    return find_denial_patterns(*read_tables(spark, folder, "claims", "claim_lines"))

@@ -1,13 +1,13 @@
-"""Data checks. Each returns its findings, and no rows if the data is clean."""
+"""Data checks, which return their findings or no rows, and a profile of the columns."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar
-from claimworks.operators import audits, constraints, coverage
+from claimworks.operators import audits, column_profiles, constraints, coverage
 from claimworks.operators.rows import has_copies
-from claimworks.schema import PATIENTS
+from claimworks.schema import PATIENTS, PROVIDERS, WAREHOUSE_TABLES
 from claimworks.sources.records import usable_versions
 from claimworks.sources.tables import open_tables, read_tables
 
@@ -75,3 +75,10 @@ def check_eligibility(
     """Claims sent to another insurer than the one on record on the day of service."""
     claims, extract_records = read_tables(spark, folder, "claims", "extract_records")
     return coverage.check_eligibility(claims, usable_versions(extract_records, PATIENTS), calendar)
+
+
+def profile_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps, ranges, lengths, distinct and dominant values of every column that is handed over."""
+    # A provider's tax id is not handed over; billing takes it from the location.
+    declared = [t.without("tax_id") if t is PROVIDERS else t for t in WAREHOUSE_TABLES]
+    return column_profiles.profile_columns(open_tables(spark, folder), declared)

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import logging
+import secrets
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar
 from claimworks.operators import conform
+from claimworks.operators.pseudonyms import DEFAULT_GROUP_SIZE
 from claimworks.plans import (
     billing,
     cycle,
+    development_copy,
     export,
     intake,
     layout,
@@ -31,6 +34,8 @@ log = logging.getLogger(__name__)
 # When the books of the default calendar were loaded.
 DEFAULT_LOAD_TIME = datetime(2026, 1, 15)
 
+_PROCESS_SECRET = secrets.token_hex(32)
+
 
 def read_extract(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Raw patient records as named text columns; malformed ones go to a quarantine."""
@@ -59,7 +64,7 @@ def write_extract(
     output = output or scratch_folder(spark, "extracts")
     sizes = export.export_extracts(spark, open_tables(spark, folder), output, calendar)
     log.info("rows written to %s: %s", output, sizes)
-    text = extracts.read_extract(spark, output, PATIENTS.name, PATIENTS.columns)
+    text = extracts.read_back(spark, output, PATIENTS.name, PATIENTS.columns)
     return conform.conform_table(text, PATIENTS, DEFAULT_LOAD_TIME).drop(conform.UNREADABLE)
 
 
@@ -188,10 +193,34 @@ def patient_coverage_history(
     return maintenance.rebuild_coverage_history(raw, output or scratch_folder(spark, "coverage"))
 
 
-def restate_monthly_cash(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def restate_monthly_cash(
+    spark: SparkSession, folder: str, output: str | None = None, close_at: datetime | None = None
+) -> DataFrame:
     """Store monthly cash per payer as closed, and restate it for late remittances."""
     inputs = read_tables(spark, folder, "payments", "claims")
-    return monthly_cash.restate_monthly_cash(*inputs, output or scratch_folder(spark, "cash"))
+    output = output or scratch_folder(spark, "cash")
+    return monthly_cash.restate_monthly_cash(*inputs, output, close_at)
+
+
+def pseudonymize_warehouse(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    secret: str | None = None,
+    min_group_size: int = DEFAULT_GROUP_SIZE,
+) -> DataFrame:
+    """Copy the star with patients under pseudonyms, and show what each claim tells of its patient.
+
+    Without a `secret`, a random one is used that is lost when the process ends.
+    """
+    copy = development_copy.pseudonymize_warehouse(
+        spark,
+        open_tables(spark, folder),
+        output or scratch_folder(spark, "pseudonymous"),
+        _PROCESS_SECRET if secret is None else secret,
+        min_group_size,
+    )
+    return development_copy.claims_with_demographics(copy)
 
 
 def run_quality_checks(
