@@ -61,13 +61,20 @@ class Vocabulary:
         return pa.array([spelled.get(number, b"") for number in range(self.size)], pa.binary())
 
 
+def tokenizer_path(name: str) -> str:
+    """The path of a model file in the folder that the environment's `TOKENIZER_DIR` names."""
+    if "TOKENIZER_DIR" not in os.environ:
+        raise FileNotFoundError(f"give the path of {name}, or set TOKENIZER_DIR to its folder")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def load_vocabulary(path: str | None = None) -> Vocabulary:
     """Read a model file, by default `DEFAULT_MODEL` in the folder `TOKENIZER_DIR`.
 
     Executors need no access to the file. The model must be lossless: it falls back on bytes, and
     does nothing to a text but put a space before it.
     """
-    path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
+    path = path or tokenizer_path(DEFAULT_MODEL)
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     reserved = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
     ids = {

@@ -17,7 +17,9 @@ from claimworks.llm.chat_template import format_conversations
 from claimworks.llm.class_model import train_and_score
 from claimworks.llm.credentials import DETECTORS, find_credentials
 from claimworks.llm.decontamination import flag_contaminated
+from claimworks.llm.filter_audit import audit_filters
 from claimworks.llm.line_quality import train_line_quality
+from claimworks.llm.mixing import plan_mix
 from claimworks.llm.near_duplicates import group_near_duplicates
 from claimworks.llm.pieces import encode_pieces, load_vocabulary
 from claimworks.llm.quality_rules import REPEATED_PHRASES, TOO_FEW_WORDS, apply_quality_rules
@@ -25,6 +27,8 @@ from claimworks.llm.repeated_passages import remove_repeated_passages
 from claimworks.llm.sketches import Similarity
 from claimworks.llm.tables import read_table
 from claimworks.llm.text import words_of
+from claimworks.llm.token_alignment import align_tokens, load_tokenizers
+from claimworks.llm.token_pairs import rate_links
 from claimworks.llm.toxicity import train_toxicity
 
 _FOLDS = 5
@@ -133,3 +137,26 @@ def toxicity_ratings(spark: SparkSession, folder: str) -> DataFrame:
 def piece_ids(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Encode every text with a SentencePiece model, and check that it decodes to itself."""
     return encode_pieces(read_table(spark, folder, "documents"), load_vocabulary(model_path))
+
+
+def token_alignments(
+    spark: SparkSession, folder: str, byte_path: str | None = None, piece_path: str | None = None
+) -> DataFrame:
+    """Align every text's tokens under two tokenizers, and rate its links by the whole corpus."""
+    docs = read_table(spark, folder, "documents")
+    tokenizers = load_tokenizers(byte_path, piece_path)
+    aligned = align_tokens(docs, tokenizers, outputs=("groups_text", "pairs", "pair_links"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups_text", 256)).otherwise("")
+    rated = rate_links(aligned.withColumn("groups_sha256", digest).drop("groups_text"))
+    return rated.selectExpr("* EXCEPT (groups_sha256)", "groups_sha256")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Take 150% of all words, from sources that weigh 5, 2 and 1 in turn, and no text thrice."""
+    docs, share = read_table(spark, folder, "documents"), 1.5
+    return plan_mix(docs, weights=(5, 2, 1), shares=[share], max_repeats=2).allotment(share)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Count per language what five filters remove, at every step of every order."""
+    return audit_filters(*(read_table(spark, folder, name) for name in ("documents", "labels")))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimworks.llm.chunks import Words, arrow_schema, hash_windows, map_chunks, split_words
-from claimworks.llm.workspace import Keep
+from claimworks.llm.workspace import SHORT_BATCHES, Keep
 from claimworks.session import default_settings, shuffle_partitions
 
 # The token that closes a text, and that stands before its first word. No word can equal it.
@@ -37,12 +37,6 @@ _CELLS_PER_STEP = 1 << 16
 
 _PACKED = "block long, keys binary, counts binary"
 
-# A row of packed bigrams can take a megabyte, so batches of them are kept short.
-_SHORT_BATCHES = {
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-    "spark.sql.parquet.columnarReaderBatchSize": "128",
-}
-
 
 @dataclass(frozen=True)
 class Clustering:
@@ -88,7 +82,7 @@ def cluster_words(docs: DataFrame, clustering: Clustering, keep: Keep) -> DataFr
     movable = vocabulary.where((F.col("count") >= clustering.min_count) & (F.col("word") != END))
     # A word's number is its place here. Number 1 stands for all words that are not listed.
     swept = pa.array([END, "", *most_frequent(movable, clustering.swept_words)["word"].to_pylist()])
-    with default_settings(docs.sparkSession, _SHORT_BATCHES):
+    with default_settings(docs.sparkSession, SHORT_BATCHES):
         classes, pairs = _sweep(keep(_bigrams(docs, swept)), len(swept), clustering)
 
     assigned = docs.sparkSession.createDataFrame(

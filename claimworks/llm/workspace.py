@@ -16,6 +16,12 @@ Keep = Callable[[DataFrame], DataFrame]
 # Once a step is stored, its shuffle files only take up the executors' disks.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# For steps whose rows can take a megabyte each.
+SHORT_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+}
+
 
 @contextmanager
 def workspace(spark: SparkSession, label: str) -> Iterator[Keep]:
