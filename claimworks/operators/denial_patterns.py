@@ -62,10 +62,11 @@ def _traits(claims: DataFrame, claim_lines: DataFrame) -> DataFrame:
 
     no_auth = F.when(F.coalesce("prior_auth_number", F.lit("")) == "", "no_auth")
     parties = keyed(payer="payer_key", provider="provider_key", location="location_key")
+    of_header = F.array(*parties, no_auth)
     codes = F.array(*keyed(procedure="procedure_code_key", diagnosis="diagnosis_code_key"))
     of_lines = claim_lines.select("claim_key", F.explode(codes).alias("trait")).distinct()
     return (
-        claims.select("claim_key", "is_denied", F.explode(F.array(*parties, no_auth)).alias("trait"))
+        claims.select("claim_key", "is_denied", F.explode(of_header).alias("trait"))
         .unionByName(of_lines.join(claims.select("claim_key", "is_denied"), "claim_key"))
         .where("trait IS NOT NULL")
     )

@@ -45,7 +45,7 @@ def test_a_value_dominates_from_one_row_in_a_hundred_and_the_lowest_wins_a_tie(s
         {
             "payer_id": "common" if number % 100 == 0 else str(number),
             "payer_name": "nearly" if number % 100 == 0 and number else str(number),
-            "payer_type": ["😀", "￿"][number % 2],
+            "payer_type": ["😀", "\uffff"][number % 2],
             "avg_days_to_payment": [10, 9][number % 2],
             "denial_rate": 0,
         }
@@ -60,5 +60,5 @@ def test_a_value_dominates_from_one_row_in_a_hundred_and_the_lowest_wins_a_tie(s
         ("payer_id", "common", "common", 500),
         ("payer_key", "50000", None, None),
         ("payer_name", "nearly", None, None),
-        ("payer_type", "😀", "￿", 25_000),
+        ("payer_type", "😀", "\uffff", 25_000),
     ]
