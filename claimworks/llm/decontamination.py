@@ -4,17 +4,23 @@ An item has leaked into a document that holds a given share of the item's shingl
 similarity cannot see that, as it vanishes with the document's length. So the items are partitioned
 by size (Zhu et al., 2016), each partition gets the MinHash signature length that its upper bound
 calls for, and documents are searched for the signatures' values (Koslicki and Zabeti, 2019).
-Candidates are then verified on the shingles themselves. Copies of an item are searched for once,
-and the wording that many items share stays out of their signatures, so neither multiplies the work.
+Candidates are then verified on the shingles themselves. Items with fewer words than a shingle have
+a partition for each length, whose shingles are that long.
 
-Words are runs of letters and digits in lower case, so case, punctuation and layout hide nothing. A
-text with fewer words than a shingle is one shingle, and so is found only in a text of just these
-words. An item or a document without words, or with a null text, matches nothing.
+What is searched for is a wording: all that an item says, or the template that it shares with many
+others. A wording is searched for once, and stands for the class of items that have it. So neither
+copies nor templates pair all their documents with all their items.
+
+Words are runs of letters and digits in lower case, so case, punctuation and layout hide nothing. In
+scripts that are written without spaces, each character is a word. An item or a document without
+words, or with a null text, matches nothing.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 from itertools import count
 
@@ -26,178 +32,262 @@ from claimworks.llm.text import readable, row_key, windows_of
 from claimworks.llm.workspace import Keep, workspace
 from claimworks.operators.rows import broadcast_if_small
 from claimworks.operators.skew import lookup
-from claimworks.sources.storage import checkpoint
-
-SHINGLE_WORDS = 5
-THRESHOLD = 0.5
+from claimworks.sources.storage import scratch_folder, store
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+# Thai and Lao, Burmese, Khmer, Japanese kana, and Chinese characters.
+_UNSPACED = r"฀-໿က-႟ក-៿぀-ヿ㐀-鿿\x{20000}-\x{3FFFF}"
+_LETTER = r"\p{L}\p{M}\p{N}"
+_WORD = f"[{_LETTER}&&[^{_UNSPACED}]]+|[{_LETTER}]"
 
-# One stock phrase does not make a candidate. A true match is lost with this chance at most.
+# One stock phrase does not make a candidate.
 _MIN_HITS = 2
-_MISS_CHANCE = 1e-9
 
-# A shingle that more items than this have belongs to a template, such as a standard question.
+# A shingle that more items than this have belongs to a template, such as a standard question. Each
+# further power of this number starts a wider template inside it.
 _TEMPLATE_ITEMS = 8
 
 _MAX_BROADCAST_VALUES = 2_000_000
 
 
+@dataclass(frozen=True)
+class Containment:
+    """When an item has leaked: the least share of its shingles that a document holds.
+
+    A `miss_chance` above 0 shortens the signatures of large items, each of whose leaks is then lost
+    with that chance at most.
+    """
+
+    threshold: float = 0.5
+    shingle_words: int = 5
+    miss_chance: float = 0.0
+
+    def __post_init__(self) -> None:
+        if not 0 < self.threshold <= 1 or not 0 <= self.miss_chance < 1:
+            raise ValueError("the threshold must lie in (0, 1], and the miss chance in [0, 1)")
+
+    def needed(self, size: Column) -> Column:
+        """The least whole number that is `threshold` of `size`."""
+        share = Fraction(self.threshold).limit_denominator(10_000)
+        return F.ceil(size.cast("long") * share.numerator / share.denominator)
+
+    def signature_length(self, size: Column, is_fair_draw: Column) -> Column:
+        """More, by the hits asked for, than a match in the size's partition may lack.
+
+        A partition holds the sizes up to a power of two.
+        """
+        upper_bound = F.pow(F.lit(2), F.ceil(F.log2(size))).cast("long")
+        lossless = upper_bound - self.needed(upper_bound) + _MIN_HITS
+        if not self.miss_chance:
+            return lossless
+        enough = next(n for n in count(_MIN_HITS) if self._chance_to_miss(n) <= self.miss_chance)
+        return F.least(lossless, F.when(is_fair_draw, enough))
+
+    def _chance_to_miss(self, length: int) -> float:
+        hit, miss = self.threshold, 1 - self.threshold
+        return sum(math.comb(length, n) * hit**n * miss ** (length - n) for n in range(_MIN_HITS))
+
+
+@dataclass(frozen=True)
+class Leaks:
+    """The wordings that documents hold, and the items that each stands for.
+
+    `matches` has `(doc, wording, held, held_before)`: how many of the wording's shingles the
+    document holds, and how many of those belong to a wider template. `members` has `(wording,
+    item_id, size, needed, is_own)`. A member has leaked if `held_before < needed <= held`, which is
+    so for at most one wording of any item and document.
+    """
+
+    matches: DataFrame
+    members: DataFrame
+
+    def pairs(self) -> DataFrame:
+        """`(doc_id, item_id)` for every leak. Templates can make these very many."""
+        joined = lookup(self.matches, self.members, "wording", "doc")
+        leaked = joined.where("held_before < needed AND needed <= held")
+        return leaked.select(F.col("doc.id").alias("doc_id"), "item_id")
+
+
 def flag_contaminated(
-    docs: DataFrame,
-    items: DataFrame,
-    threshold: float = THRESHOLD,
-    shingle_words: int = SHINGLE_WORDS,
+    docs: DataFrame, items: DataFrame, containment: Containment = Containment()
 ) -> DataFrame:
-    """`(doc_id, contaminated, containment, item_ids)` for every row of `docs`.
+    """`(doc_id, contaminated, containment, closest_item, n_items, item_ids)` for every row.
+
+    `items` has `item_id` and `text`, and `n_items` counts its rows that have leaked into the
+    document. `closest_item` is the one with the highest `containment`, and on a tie the lowest id.
+    `item_ids` lists in order those for which a template alone is not enough, with copies under
+    their lowest id; `find_leaks` gives them all. An item without an id counts, but is not listed.
 
-    `items` has `item_id` and `text`. `item_ids` lists, once each and in order, those of whose
-    shingles the document holds the share `threshold` or more, and `containment` is the highest such
-    share, or 0. An item without an id counts, but is not listed. Each row of `docs` is judged by
-    its own text, also if its id is null or repeated.
+    Each row of `docs` is judged by its own text, also if its id is null or repeated. Without
+    documents there are no rows, and without items nothing is contaminated.
     """
-    leaks = _find_leaks(docs, items, threshold, shingle_words)
-    ids = items.select(_item_key(), F.col("item_id").cast("long")).distinct()
-    found = named(containment=F.max("containment"), item_ids=F.sort_array(F.collect_set("item_id")))
-    per_document = lookup(leaks, ids, "item", "doc").groupBy("doc").agg(*found)
+    leaks = find_leaks(docs, items, containment)
+    smallest = F.expr("min(struct(size, item_id IS NULL AS nameless, item_id)) AS smallest")
+    # A wording has no more needs than shingles.
+    classes = (
+        leaks.members.groupBy("wording", "is_own", "needed")
+        .agg(F.count("*").alias("items"), smallest)
+        .groupBy("wording", "is_own")
+        .agg(*named(needs=F.collect_list(F.struct("needed", "items")), smallest=F.min("smallest")))
+    )
+    leaked = "filter(needs, need -> held_before < need.needed AND need.needed <= held).items"
+    per_document = (
+        lookup(leaks.matches, classes, "wording", "doc")
+        .selectExpr("*", "smallest.*", f"aggregate({leaked}, 0L, (sum, n) -> sum + n) AS items")
+        .groupBy("doc")
+        .agg(
+            F.expr("max(held / size) AS containment"),
+            F.expr("min_by(item_id, struct(-held / size, nameless, item_id)) AS closest_item"),
+            F.expr("sum(items) AS n_items"),
+            F.expr("sort_array(collect_set(IF(is_own AND items > 0, item_id, NULL))) AS item_ids"),
+        )
+    )
     flagged = docs.select(row_key(docs).alias("doc")).join(per_document, "doc", "left")
     return flagged.select(
         *named(
             doc_id="doc.id",
             contaminated=F.isnotnull("containment"),
             containment=F.zeroifnull("containment"),
+            closest_item="closest_item",
+            n_items=F.zeroifnull("n_items"),
             item_ids=F.coalesce("item_ids", F.array()),
         )
     )
 
 
 def drop_contaminated(
-    docs: DataFrame,
-    items: DataFrame,
-    threshold: float = THRESHOLD,
-    shingle_words: int = SHINGLE_WORDS,
+    docs: DataFrame, items: DataFrame, containment: Containment = Containment()
 ) -> DataFrame:
     """The rows that `flag_contaminated` does not flag, with all their columns."""
-    leaks = broadcast_if_small(_find_leaks(docs, items, threshold, shingle_words).select("doc"))
+    leaks = broadcast_if_small(find_leaks(docs, items, containment).matches.select("doc"))
     return docs.join(leaks, row_key(docs) == leaks["doc"], "left_anti")
 
 
-def _item_key() -> Column:
-    return F.md5(readable("text")).alias("item")
-
-
-def _find_leaks(docs: DataFrame, items: DataFrame, threshold: float, width: int) -> DataFrame:
-    """`(doc, item, containment)`, by the row key of the document and the key of the item's text."""
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must be above 0, and 1 at most")
-    share = Fraction(threshold).limit_denominator(10_000)
+def find_leaks(
+    docs: DataFrame, items: DataFrame, containment: Containment = Containment()
+) -> Leaks:
+    """Every leak of `items` into `docs`, in tables under `spark.checkpoint.dir`."""
+    spark, width = docs.sparkSession, containment.shingle_words
     keyed = docs.select(row_key(docs).alias("doc"), "text")
-    with workspace(docs.sparkSession, "leaks") as keep:
-        item_sets = keep(_item_sets(items, width))
-        candidates = keep(_candidates(keyed, keep(_signatures(item_sets, share, keep)), width))
-
-        suspects = keyed.join(broadcast_if_small(candidates.select("doc")), "doc", "left_semi")
-        suspected_items = item_sets.join(candidates.select("item").distinct(), "item")
-        held = _narrowed_to(suspected_items, _shingles(suspects, "doc", width), keep)
-        sought = lookup(candidates, item_sets, "item", "doc").select(
-            "doc", "item", "size", F.explode("shingles").alias("shingle")
+    with workspace(spark, "leaks") as keep:
+        items = keep(
+            items.select(F.col("item_id").cast("long"), _words())
+            .where("size(words) > 0")
+            .withColumn("item", F.md5(F.array_join("words", " ")))
         )
-        return checkpoint(
-            sought.join(held, ["doc", "shingle"], "left_semi")
-            .groupBy("doc", "item", "size")
-            .count()
-            .where(F.col("count") >= _needed(F.col("size"), share))
-            .select("doc", "item", (F.col("count") / F.col("size")).alias("containment"))
+        lengths = items.select(F.least(F.size("words"), F.lit(width))).distinct().collect()
+        widths = sorted(length for (length,) in lengths) or [width]
+        of_items = keep(_wordings_of(items, containment, keep))
+        wordings = keep(
+            of_items.groupBy("wording", "shingles", "added").agg(F.min("needed").alias("needed"))
         )
+        candidates = keep(_candidates(keyed, keep(_signatures(wordings, containment)), widths))
+        matches = _verified(keyed, wordings, candidates, widths, keep)
+        members = lookup(items.select("item", "item_id"), of_items, "item", "item_id").select(
+            "wording", "item_id", "size", "needed", "is_own"
+        )
+        folder = scratch_folder(spark, "leaks")
+        return Leaks(store(matches, folder, "matches"), store(members, folder, "members"))
 
 
-def _shingles(rows: DataFrame, key: str, width: int) -> DataFrame:
-    words = F.regexp_extract_all(F.lower(readable("text")), F.lit(_WORD), 0)
-    return (
-        rows.select(key, words.alias("words"))
-        .select(key, F.explode(windows_of(F.col("words"), width)).alias("window"))
-        .select(key, F.concat_ws(" ", *(f"window.{n}" for n in range(width))).alias("shingle"))
-    )
-
-
-def _item_sets(items: DataFrame, width: int) -> DataFrame:
-    """`(item, shingles, size)` for each distinct text that has a word."""
-    return (
-        _shingles(items.select(_item_key(), "text"), "item", width)
-        .groupBy("item")
-        .agg(F.collect_set("shingle").alias("shingles"))
-        .withColumn("size", F.size("shingles").cast("long"))
-    )
-
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower(readable("text")), F.lit(_WORD), 0).alias("words")
 
-def _needed(size: Column, share: Fraction) -> Column:
-    """The least whole number that is `share` of `size`."""
-    return F.ceil(size * share.numerator / share.denominator)
 
+def _shingles(worded: DataFrame, key: str, widths: Sequence[int]) -> DataFrame:
+    """The shingles of the `words` in each of the ascending `widths`. Fewer words make one."""
+    windows = windows_of(F.col("words"), widths[-1], shortest=widths[0])
+    shingles = [F.concat_ws(" ", *(f"window.{n}" for n in range(width))) for width in widths]
+    shingle = shingles[0] if len(widths) == 1 else F.explode(F.array(*shingles))
+    exploded = worded.select(key, F.explode(windows).alias("window"))
+    return exploded.select(key, shingle.alias("shingle"))
 
-def _signatures(item_sets: DataFrame, share: Fraction, keep: Keep) -> DataFrame:
-    """`(item, min_hits, value)` for the smallest shingle hashes of each item.
 
-    A partition holds the sizes up to a power of two. Its signatures are longer, by the hits asked
-    for, than the number of shingles that a match of that size may lack, so that none is lost. For
-    large sizes they stop at the length that brings the chance of a loss below `_MISS_CHANCE`.
+def _wordings_of(items: DataFrame, containment: Containment, keep: Keep) -> DataFrame:
+    """A row for each distinct item and each of its wordings that is long enough to leak it.
 
-    The shingles of templates are taken last, since each would pair all its documents with all its
-    items. What goes before them is no longer a fair draw, so such an item gets the full length
-    for its own size, with which no match is lost in any order.
+    A wording's `shingles` begin with those that it has `added` to the next wider template, in the
+    order of their hashes. `size` and `needed` are those of the whole item.
     """
-
-    def miss_chance(length: int) -> float:
-        return sum(
-            math.comb(length, hits) * float(share) ** hits * float(1 - share) ** (length - hits)
-            for hits in range(_MIN_HITS)
+    shingles = _shingles(items, "item", [containment.shingle_words]).distinct()
+    templates = keep(
+        shingles.groupBy("shingle")
+        .agg(F.floor(F.log(float(_TEMPLATE_ITEMS), F.count("*") - 0.5)).alias("level"))
+        .where("level > 0")
+    )
+    entry = F.struct(F.zeroifnull("level").alias("level"), F.xxhash64("shingle"), "shingle")
+    return (
+        lookup(shingles, templates, "shingle", "item", "left")
+        .groupBy("item")
+        .agg(F.sort_array(F.collect_list(entry)).alias("ranked"))
+        .withColumn("level", F.explode(F.array_distinct("ranked.level")))
+        .selectExpr(
+            "item",
+            "size(ranked) AS size",
+            "level = 0 AS is_own",
+            "filter(ranked, one -> one.level >= level).shingle AS shingles",
+            "size(filter(ranked, one -> one.level = level)) AS added",
         )
+        .withColumn("needed", containment.needed(F.col("size")))
+        .where("size(shingles) >= needed")
+        .withColumn("wording", F.md5(F.array_join("shingles", ",")))
+    )
 
-    def full_length(size: Column) -> Column:
-        return size - _needed(size, share) + _MIN_HITS
 
-    values = item_sets.select("item", "size", F.explode("shingles").alias("shingle")).select(
-        "item", "size", F.xxhash64("shingle").alias("value")
-    )
-    templates = keep(values.groupBy("value").count().where(F.col("count") > _TEMPLATE_ITEMS))
-    in_order = F.sort_array(F.collect_list(F.struct(F.zeroifnull("count"), "value")))["value"]
-    ranked = (
-        lookup(values, templates, "value", "item", "left")
-        .groupBy("item", "size")
-        .agg(*named(hashes=in_order, has_template=F.count("count") > 0))
-    )
-    longest = next(length for length in count(_MIN_HITS) if miss_chance(length) <= _MISS_CHANCE)
-    upper_bound = F.pow(F.lit(2), F.ceil(F.log2("size"))).cast("long")
-    of_partition = F.least(full_length(upper_bound), F.lit(longest))
-    length = F.when(F.col("has_template"), full_length(F.col("size"))).otherwise(of_partition)
-    return ranked.select(
-        "item",
-        F.least(_needed(F.col("size"), share), F.lit(_MIN_HITS)).alias("min_hits"),
-        F.explode(F.slice("hashes", 1, length.cast("int"))).alias("value"),
-    )
+def _signatures(wordings: DataFrame, containment: Containment) -> DataFrame:
+    """`(wording, min_hits, value)` for the smallest hashes of the shingles that a wording adds.
+
+    A document that has none of those holds no more of the wording than of its template.
+    """
+    size, added = F.size("shingles"), F.col("added")
+    length = F.least(added, containment.signature_length(size, is_fair_draw=added == size))
+    min_hits = F.least(F.greatest(F.col("needed") - (size - added), F.lit(1)), F.lit(_MIN_HITS))
+    return wordings.select(
+        "wording",
+        *named(min_hits=min_hits, shingle=F.explode(F.slice("shingles", 1, length.cast("int")))),
+    ).select("wording", "min_hits", F.xxhash64("shingle").alias("value"))
 
 
-def _candidates(docs: DataFrame, signatures: DataFrame, width: int) -> DataFrame:
-    """`(doc, item)` where the document holds enough values of the item's signature.
+def _candidates(docs: DataFrame, signatures: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """`(doc, wording)` where the document holds enough values of the wording's signature.
 
     Signatures that are too many to broadcast are joined, with the shingles of stock phrases salted.
     """
-    values = _shingles(docs, "doc", width).select("doc", F.xxhash64("shingle").alias("value"))
+    shingles = _shingles(docs.select("doc", _words()), "doc", widths)
+    values = shingles.select("doc", F.xxhash64("shingle").alias("value"))
     if signatures.count() <= _MAX_BROADCAST_VALUES:
         matched = values.join(F.broadcast(signatures), "value")
     else:
         matched = lookup(values, signatures, "value", "doc")
     return (
-        matched.groupBy("doc", "item", "min_hits")
+        matched.groupBy("doc", "wording", "min_hits")
         .agg(F.size(F.collect_set("value")).alias("hits"))
         .where("hits >= min_hits")
-        .select("doc", "item")
+        .select("doc", "wording")
+    )
+
+
+def _verified(
+    docs: DataFrame, wordings: DataFrame, candidates: DataFrame, widths: Sequence[int], keep: Keep
+) -> DataFrame:
+    """The candidates that hold enough of the shingles themselves, as `Leaks.matches`."""
+    suspects = docs.join(broadcast_if_small(candidates.select("doc")), "doc", "left_semi")
+    suspected = wordings.join(candidates.select("wording").distinct(), "wording")
+    held = _narrowed_to(suspected, _shingles(suspects.select("doc", _words()), "doc", widths), keep)
+    sought = lookup(candidates, wordings, "wording", "doc").selectExpr(
+        "doc", "wording", "needed", "added", "posexplode(shingles) AS (place, shingle)"
+    )
+    return (
+        sought.join(held, ["doc", "shingle"], "left_semi")
+        .groupBy("doc", "wording", "needed")
+        .agg(*named(held=F.count("*"), held_before=F.expr("count_if(place >= added)")))
+        .where("held >= needed")
+        .drop("needed")
     )
 
 
-def _narrowed_to(item_sets: DataFrame, shingles: DataFrame, keep: Keep) -> DataFrame:
-    """Spare a shuffle the shingles that no item has, if the items' hashes can be broadcast."""
-    exploded = item_sets.select(F.explode("shingles").alias("shingle"))
+def _narrowed_to(wordings: DataFrame, shingles: DataFrame, keep: Keep) -> DataFrame:
+    """Spare a shuffle the shingles that no wording has, if their hashes can be broadcast."""
+    exploded = wordings.select(F.explode("shingles").alias("shingle"))
     values = keep(exploded.select(F.xxhash64("shingle").alias("value")))
     if values.count() > _MAX_BROADCAST_VALUES:
         return shingles

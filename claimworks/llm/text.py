@@ -29,9 +29,12 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(with_plain_spaces(text), " "), "")
 
 
-def windows_of(words: Column, width: int) -> Column:
-    """Every run of `width` words, as a struct. Fewer words make one run, filled up with nulls."""
-    count = F.greatest(F.size(words) - (width - 1), F.lit(1))
+def windows_of(words: Column, width: int, shortest: int | None = None) -> Column:
+    """Every run of `width` words, as a struct. Fewer words make one run, filled up with nulls.
+
+    With `shortest`, the runs at the end are filled up too, as long as they have that many words.
+    """
+    count = F.greatest(F.size(words) - ((shortest or width) - 1), F.lit(1))
     return F.arrays_zip(*(F.slice(words, first, count) for first in range(1, width + 1)))
 
 

@@ -1,12 +1,18 @@
 import random
 import re
-from fractions import Fraction
+from collections import Counter
+from math import inf
 
 import pytest
 
 from claimworks.llm import decontamination
-from claimworks.llm.decontamination import drop_contaminated, flag_contaminated
-from tests.helpers import assert_same_rows, frame
+from claimworks.llm.decontamination import (
+    Containment,
+    drop_contaminated,
+    find_leaks,
+    flag_contaminated,
+)
+from tests.helpers import assert_same_rows, frame, values
 from tests.llm.corpora import documents, made_up_words, odd_rows, prose
 
 
@@ -14,26 +20,48 @@ def items_of(spark, rows):
     return frame(spark, "item_id long, text string", rows)
 
 
-def shingles(text):
-    words = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1))} - {()}
+def words_of(text):
+    return tuple(re.findall(r"[^\W_]+", (text or "").lower()))
+
+
+def shingles(words, width):
+    return frozenset(words[start : start + width] for start in range(len(words) - width + 1))
 
 
 def brute_force(rows, items):
-    sought = [(item_id, shingles(text)) for item_id, text in items if shingles(text)]
+    """The flags of each row, and all pairs of a document and an item that has leaked into it."""
+    worded = [(inf if n is None else n, words_of(text)) for n, text in items if words_of(text)]
+    sets = {words: shingles(words, min(len(words), 5)) for _, words in worded}
+    holders = Counter(shingle for own in sets.values() for shingle in own)
+    first_copy = {sets[words]: n for n, words in sorted(worded, reverse=True)}
+    flags, pairs = [], []
     for doc_id, text in rows:
-        held = shingles(text)
-        shares = [(len(own & held) / len(own), item_id) for item_id, own in sought]
-        found = [(share, item_id) for share, item_id in shares if share >= 0.5]
-        highest = max((share for share, _ in found), default=0.0)
-        yield doc_id, bool(found), highest, sorted({item_id for _, item_id in found} - {None})
+        held = set().union(*(shingles(words_of(text), width) for width in range(1, 6)))
+        shares = [(-len(sets[w] & held) / len(sets[w]), n, sets[w]) for n, w in worded]
+        found = sorted(entry for entry in shares if entry[0] <= -0.5)
+        ids = [None if n == inf else n for _, n, _ in found]
+        own = [s for _, _, s in found if 2 * sum(holders[one] > 8 for one in s & held) < len(s)]
+        closest = (-found[0][0], ids[0]) if found else (0.0, None)
+        listed = sorted({first_copy[item] for item in own} - {inf})
+        flags.append((doc_id, bool(found), *closest, len(found), listed))
+        pairs += [(doc_id, n) for n in ids]
+    return flags, pairs
+
+
+def assert_as_by_brute_force(spark, monkeypatch, rows, items):
+    docs, (flags, pairs) = documents(spark, rows), brute_force(rows, items)
+    leaks = find_leaks(docs, items_of(spark, items))
+    assert_same_rows([tuple(row) for row in leaks.pairs().collect()], pairs)
+    monkeypatch.setattr(decontamination, "find_leaks", lambda *_: leaks)
+    flagged = flag_contaminated(docs, items_of(spark, items))
+    assert_same_rows([tuple(row) for row in flagged.collect()], flags)
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_items_of_every_size_are_found_as_by_brute_force(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "_MAX_BROADCAST_VALUES", 0)
     chance = random.Random(1)
-    sizes = [2, 5, 6, 7, 8, 12, 14, 20, 21, 36, 70, 300]
+    sizes = [2, 5, 6, 7, 8, 12, 14, 20, 21, 36, 70, 300, 1, 3, 4]
     items = [(size, prose(size, size)) for size in sizes]
     rows = odd_rows(1000) + [(1, items[0][1]), (None, items[5][1]), (1005, items[6][1])]
     for number in range(2, 200):
@@ -43,8 +71,7 @@ def test_items_of_every_size_are_found_as_by_brute_force(spark, monkeypatch):
     rows.append((200, f"{prose('before', 40_000)} {items[3][1]} {prose('after', 40_000)}"))
     items += [items[4], (None, prose("nameless", 20)), (400, None), (401, "..."), (8, items[5][1])]
 
-    flagged = flag_contaminated(documents(spark, rows), items_of(spark, items))
-    assert_same_rows([tuple(row) for row in flagged.collect()], list(brute_force(rows, items)))
+    assert_as_by_brute_force(spark, monkeypatch, rows, items)
 
 
 def test_half_of_an_item_is_enough_in_any_case_and_punctuation(spark):
@@ -56,32 +83,64 @@ def test_half_of_an_item_is_enough_in_any_case_and_punctuation(spark):
     assert {row["doc_id"] for row in clean.collect()} == {2, 3, None}
 
 
-def test_items_with_a_template_or_copies_are_found_as_by_brute_force(spark):
+def test_items_with_a_template_or_copies_are_found_as_by_brute_force(spark, monkeypatch):
     template = prose("template", 30)
     own = {size: made_up_words(size, size) for size in (*range(0, 60, 4), 400)}
     items = [(size, " ".join([template, *words])) for size, words in own.items()]
     items += [(number, prose("copied", 20)) for number in range(1000, 1020)]
+    # A wider template, which is the first half of the other.
+    items += [(n, f"{prose('template', 15)} {prose(n, n % 20)}") for n in range(2000, 2070)]
     parts = (
         " ".join([opening, *words[: len(words) * tenths // 10]])
-        for opening in ("", template)
+        for opening in ("", prose("template", 15), template)
         for words in own.values()
         for tenths in (0, 1, 2, 4, 5, 6, 10)
     )
     rows = list(enumerate([*parts, prose("copied", 13), prose("copied", 14)]))
 
+    assert_as_by_brute_force(spark, monkeypatch, rows, items)
+
+
+def test_short_items_and_unspaced_ones_are_found_anywhere_in_a_document(spark):
+    items = [(1, "Who wrote Moby Dick?"), (2, "ambergris"), (3, "谁写了白鲸这本小说"), (4, "白鲸")]
+    texts = [
+        "So who wrote 'Moby-Dick', then, and when?",
+        f"{prose(1, 50)} Ambergris",
+        "他问我谁写了白鲸这本小说然后就走了",
+        "Who wrote Moby? Dick did not, nor ambergrises.",
+        "Who wrote about Moby Dick?",
+    ]
+    flagged = flag_contaminated(documents(spark, list(enumerate(texts))), items_of(spark, items))
+    assert [ids for _, ids in values(flagged, "doc_id", "item_ids")] == [[1], [2], [3, 4], [1], []]
+
+
+def test_a_template_in_every_item_and_document_makes_few_candidates(spark, monkeypatch):
+    search, counts = decontamination._candidates, []
+
+    def counting(*arguments):
+        counts.append(search(*arguments).count())
+        return search(*arguments)
+
+    monkeypatch.setattr(decontamination, "_candidates", counting)
+    texts = [f"{prose('template', 30)} {prose(n % 10, 1)} {prose(-n, 9)}" for n in range(9_999)]
+    items, rows = list(enumerate(texts[:5_000])), list(enumerate(texts[-5_000:]))
     flagged = flag_contaminated(documents(spark, rows), items_of(spark, items))
-    assert_same_rows([tuple(row) for row in flagged.collect()], list(brute_force(rows, items)))
+    assert values(flagged.groupBy("n_items").count()) == [(5_000, 5_000)]
+    assert values(flagged.where("containment = 1"), "doc_id", "closest_item") == [(0, 4_999)]
+    assert counts == [2 * 5_000 + 1]
 
 
-def test_templates_and_copies_put_no_value_into_many_signatures(spark):
-    items = [(number, f"{prose('template', 15)} {prose(number % 20, 30)}") for number in range(60)]
-    item_sets = decontamination._item_sets(items_of(spark, items), 5)
-    signatures = decontamination._signatures(item_sets, Fraction(1, 2), keep=lambda rows: rows)
-    assert signatures.select("item").distinct().count() == 20
-    assert signatures.groupBy("value").count().where("count > 1").isEmpty()
+@pytest.mark.parametrize(("miss_chance", "is_found"), [(0.0, True), (1e-9, False)])
+def test_only_a_lossless_signature_finds_the_worst_half_of_an_item(spark, miss_chance, is_found):
+    words = frame(spark, "word string", [(word,) for word in made_up_words("worst", 200)])
+    by_hash = [word for _, word in values(words.selectExpr("xxhash64(word)", "word"))]
+    docs = documents(spark, [(1, " ".join(by_hash[100:])), (2, " ".join(by_hash[::2]))])
+    items = items_of(spark, [(7, " ".join(by_hash))])
+    leaks = find_leaks(docs, items, Containment(shingle_words=1, miss_chance=miss_chance))
+    assert values(leaks.pairs()) == [(1, 7)] * is_found + [(2, 7)]
 
 
 def test_empty_tables(spark):
     docs, items = documents(spark, [(1, "a b")]), items_of(spark, [(1, "a b")])
     assert flag_contaminated(docs.limit(0), items).count() == 0
-    assert tuple(flag_contaminated(docs, items.limit(0)).first()) == (1, False, 0.0, [])
+    assert tuple(flag_contaminated(docs, items.limit(0)).first()) == (1, False, 0.0, None, 0, [])

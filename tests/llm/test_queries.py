@@ -13,18 +13,41 @@ from tests.llm.corpora import assert_matches_sql
 PYTHON_NODE = re.compile("Python|Pandas|Arrow")
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """The plans of the steps that are written or checkpointed, and so cut off from later ones."""
+    plans, frames = [], type(spark.range(0))
+
+    def recording(action):
+        def record(rows):
+            plans.append(plan_of(rows))
+            return action(rows)
+
+        return record
+
+    monkeypatch.setattr(frames, "checkpoint", recording(frames.checkpoint))
+    monkeypatch.setattr(frames, "write", property(recording(frames.write.fget)))
+    return plans
+
+
 @pytest.mark.parametrize("name", ["near_duplicate_groups", "deduplicated_passages"])
 def test_deduplication_matches_its_sql(spark, sample, name):
     assert_matches_sql(getattr(queries, name)(spark, sample), queries.expected_sql(name), sample)
 
 
 @pytest.mark.parametrize("name", ["benchmark_leaks", "quality_rule_verdicts"])
-def test_filters_match_their_sql_without_python(spark, sample, name):
+def test_filters_match_their_sql_without_python(spark, sample, name, stored_plans):
     result = getattr(queries, name)(spark, sample)
-    assert not PYTHON_NODE.search(plan_of(result))
+    assert not PYTHON_NODE.search("".join([*stored_plans, plan_of(result)]))
     assert_matches_sql(result, queries.expected_sql(name), sample)
 
 
+def test_credentials_are_found_without_python(spark, sample, stored_plans):
+    last_plan = plan_of(queries.credential_spans(spark, sample))
+    assert "regexp" in "".join(stored_plans)
+    assert not PYTHON_NODE.search("".join([*stored_plans, last_plan]))
+
+
 def test_classes_predict_held_out_texts_better_than_word_counts(spark, sample):
     scores = queries.class_model_scores(spark, sample)
     statement = queries.expected_sql("unigram_scores")
