@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimworks.llm.chunks import Words, hash_windows, map_chunks, owners_of, split_words
+from claimworks.llm.chunks import Words, hash_windows, map_chunks, split_words
 from claimworks.llm.text import one_text_per_id
 from claimworks.llm.workspace import workspace
 from claimworks.sources.storage import checkpoint

@@ -10,6 +10,7 @@ counts come from all documents, and the vocabulary has no limit.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -31,7 +32,7 @@ END = " "
 END_CLASS, RARE_CLASS = 0, 1
 _FIXED_CLASSES = 2
 
-_MAX_SHARED_WORD_BYTES = 64
+_MAX_TOKEN_BYTES = 65
 _WORDS_PER_BLOCK = 128
 _CELLS_PER_STEP = 1 << 16
 
@@ -40,7 +41,10 @@ _PACKED = "block long, keys binary, counts binary"
 
 @dataclass(frozen=True)
 class Clustering:
-    """How words are clustered. Words seen fewer than `min_count` times stay in the rare class."""
+    """How words are clustered. Words seen fewer than `min_count` times stay in the rare class.
+
+    The `swept_words` most frequent words, of any length, move in every sweep, and the others once.
+    """
 
     classes: int = 32
     min_count: int = 10
@@ -53,25 +57,34 @@ class Clustering:
 
 
 def split_tokens(texts: pa.Array) -> Words:
-    """The words of each text with A to Z in lower case, and then its end."""
+    """The words of each text with A to Z in lower case, and then its end.
+
+    A very long word goes by a space and its SHA-256, so that any token is short enough to share.
+    """
     words = split_words(pc.ascii_lower(texts))
+    is_long = pc.greater(pc.binary_length(words.distinct), _MAX_TOKEN_BYTES)
+    long_words = words.distinct.filter(is_long).to_pylist()
+    digests = [f" {hashlib.sha256(word.encode()).hexdigest()}" for word in long_words]
+    tokens = pc.replace_with_mask(words.distinct, is_long, pa.array(digests, words.distinct.type))
     return Words(
-        pa.concat_arrays([words.distinct, pa.array([END], words.distinct.type)]),
-        np.insert(words.codes, words.offsets[1:], len(words.distinct)),
+        pa.concat_arrays([tokens, pa.array([END], tokens.type)]),
+        np.insert(words.codes, words.offsets[1:], len(tokens)),
         words.offsets + np.arange(len(words.offsets)),
     )
 
 
 def most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
-    """The rows of at most `limit` short words with the highest counts: small enough to broadcast.
+    """The rows of the `limit` words with the highest counts. A tie goes to the lower word.
 
-    The least count is found from a histogram, so no task has to merge the other tasks' best rows.
+    The least count is found from a histogram, so only the words that tie there are ranked.
     """
-    short = vocabulary.where(F.octet_length("word") <= _MAX_SHARED_WORD_BYTES)
-    histogram = short.groupBy("count").agg(F.count("*").alias("words"))
-    top = histogram.orderBy(F.desc("count")).limit(limit).toArrow()
-    fitting = top["count"].to_numpy()[np.cumsum(top["words"].to_numpy()) <= limit]
-    chosen = short.where(F.col("count") >= int(fitting[-1])) if len(fitting) else short.limit(0)
+    histogram = vocabulary.groupBy("count").agg(F.count("*").alias("words"))
+    top = histogram.orderBy(F.desc("count")).limit(limit + 1).toArrow()
+    counts, words = top["count"].to_numpy(), top["words"].to_numpy()
+    fits = np.cumsum(words) <= limit
+    tie, room = int(counts[~fits].max(initial=0)), limit - int(words[fits].sum())
+    tied = vocabulary.where(F.col("count") == tie).orderBy("word").limit(room)
+    chosen = vocabulary.where(F.col("count") > tie).union(tied)
     return chosen.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
 
 

@@ -17,6 +17,7 @@ from claimworks.llm.word_classes import (
     best_classes,
     log_likelihood,
 )
+from tests.helpers import frame
 from tests.llm.corpora import by_id, documents, odd_rows, words_in
 
 KINDS = ("article", "noun", "verb")
@@ -139,3 +140,17 @@ def test_without_training_rows_every_text_scores_zero(spark):
     model = train_class_model(documents(spark, []))
     assert model.score(documents(spark, [])).count() == 0
     assert tuple(model.score(documents(spark, [(1, "a b")])).first()) == (1, 3, 0, 0, 0, 1)
+
+
+@pytest.mark.parametrize("limit", [0, 1, 3, 5, 9])
+def test_a_tie_among_the_most_frequent_words_goes_to_the_lower_word(spark, limit):
+    counts = [("e", 9), ("d", 5), ("b", 5), ("c", 5), ("a", 1)]
+    chosen = word_classes.most_frequent(frame(spark, "word string, count long", counts), limit)
+    assert chosen["word"].to_pylist() == list("ebcda")[:limit]
+
+
+def test_very_long_words_become_short_tokens_that_tell_them_apart():
+    long = "é" * 40
+    tokens = word_classes.split_tokens(pa.array([f"{long}A short {long}b {long}a"]))
+    assert tokens.codes.tolist() == [0, 1, 2, 0, 3]
+    assert len({token.encode()[:65] for token in tokens.distinct.to_pylist()}) == 4
