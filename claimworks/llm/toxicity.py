@@ -27,7 +27,6 @@ _STEM_LENGTHS = (5, 7)
 # A term gets a weight if toxic texts use it so many times as often, at a G-test's p of 0.0001.
 _MIN_LIFT = 8
 _MIN_EVIDENCE = 15.0
-_MAX_TERMS = 20_000
 _PENALTY = 0.1
 
 _RATING = "expected_severity double, grade int, toxic_probability double, toxic boolean"
@@ -167,8 +166,7 @@ def _telling_terms(texts: pa.Array, is_toxic: np.ndarray) -> np.ndarray:
     ratio = np.divide(table, by_chance, out=np.ones_like(table), where=table > 0)
     evidence = 2 * (table * np.log(ratio)).sum(axis=(0, 1))
     evidence *= table[0, 0] * len(harmless) > _MIN_LIFT * table[1, 0] * len(toxic)
-    best = np.argsort(-evidence, kind="stable")[:_MAX_TERMS]
-    return np.sort(terms[best[evidence[best] >= _MIN_EVIDENCE]])
+    return terms[evidence >= _MIN_EVIDENCE]
 
 
 def _fit(features: _Features, grades: np.ndarray, term_count: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,10 +1,16 @@
+import math
 import random
+from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from claimworks.llm import queries, toxicity
 from claimworks.llm.learning import labelled_sample, minimize
-from claimworks.llm.toxicity import train_toxicity
+from claimworks.llm.tables import read_table
+from claimworks.llm.toxicity import ToxicityModel, train_toxicity
+from claimworks.sources.storage import store
 from tests.helpers import frame, plan_of
 from tests.llm.corpora import by_id, documents, made_up_words, odd_rows
 
@@ -67,6 +73,53 @@ def test_too_few_examples_make_nothing_toxic(spark, labels):
     assert model.rate(documents(spark, [])).count() == 0
 
 
+def test_the_likelihood_and_its_gradient_are_those_of_the_plain_formula(monkeypatch):
+    texts, grades = pa.array(map(text_of, range(12))), np.arange(12) % 4
+    terms = np.unique(toxicity._term_forms(pa.array(INSULTS[:2])))
+    features, objectives = toxicity._Features.of(texts, terms), []
+
+    def recording(objective, start, iterations):
+        objectives.append(objective)
+        return start
+
+    def plain_loss(point):
+        weights, (first, *log_gaps) = point[:-3], point[-3:]
+        thresholds = list(accumulate(map(math.exp, log_gaps), initial=first))
+        loss = toxicity._PENALTY * sum(weights**2) / 2
+        for score, grade in zip(features.times(weights), grades):
+            above = [1, *(1 / (1 + math.exp(threshold - score)) for threshold in thresholds), 0]
+            loss -= math.log(above[grade] - above[grade + 1])
+        return loss
+
+    monkeypatch.setattr(toxicity, "minimize", recording)
+    toxicity._fit(features, grades, len(terms))
+    point = np.random.default_rng(0).normal(0, 0.2, len(terms) + 4)
+    loss, gradient = objectives[0](point)
+    nudges = 1e-6 * np.eye(len(point))
+    slopes = [(plain_loss(point + nudge) - plain_loss(point - nudge)) / 2e-6 for nudge in nudges]
+    assert loss == pytest.approx(plain_loss(point)) and gradient == pytest.approx(slopes, rel=1e-4)
+
+
+def test_every_telling_term_gets_a_weight_however_many_there_are():
+    texts = pa.array([" ".join(made_up_words("many", 10_000)), "plain"] * 10)
+    assert len(toxicity._telling_terms(texts, np.arange(20) % 2 == 0)) > 29_000
+
+
+def test_a_chance_exactly_at_the_cutoff_is_toxic(spark):
+    undecided = ToxicityModel(np.zeros(1, np.uint64), np.zeros(2), np.zeros(1))
+    assert tuple(undecided.rate(documents(spark, [(1, "word")])).first()) == (1, 0.5, 1, 0.5, True)
+
+
+def test_the_query_rates_texts_whose_labels_it_has_not_seen(spark, data_dir, tmp_path):
+    docs, labels = (read_table(spark, f"{data_dir}/sf0.1", n) for n in ("documents", "labels"))
+    store(docs, str(tmp_path), "documents.parquet")
+    store(labels.where("doc_id % 5 > 0"), str(tmp_path), "labels.parquet")
+    unseen = labels.where("doc_id % 5 = 0").selectExpr("doc_id", "toxic AS label")
+    rated = queries.toxicity_ratings(spark, str(tmp_path)).join(unseen, "doc_id")
+    flagged = dict(rated.selectExpr("label", "int(toxic)").groupBy("label").avg("toxic").collect())
+    assert flagged[1] >= 0.85 and flagged[0] <= 0.01
+
+
 def test_the_sample_keeps_both_bounds_under_any_partitioning(spark):
     docs, labels = documents(spark, DOCS), labels_of(spark, [(n, 1) for n in range(410)])
     assert len(labelled_sample(docs, labels, "toxic", 50, 1 << 30)[0]) == 50
