@@ -3,7 +3,7 @@
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the corpus folder with `documents`,
 `labels` and `benchmark`. All but the last return the columns that they were given. An empty or
 null text passes every stage and has no ids. Rows without an id are never near duplicates, and of
-the rows that share an id one stays.
+the rows that share an id one stays. An empty table passes every stage as an empty table.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from claimworks.llm.pieces import encode_pieces, load_vocabulary
 from claimworks.llm.tables import read_table
 from claimworks.llm.toxicity import train_toxicity
 from claimworks.session import build_session
-from claimworks.sources.storage import scratch_folder, store
+from claimworks.sources.storage import scratch_folder, store, temporary_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,11 +63,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, storing each result under `spark.checkpoint.dir`."""
-    docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), folder, name)
-    return docs
+    """Apply the stages to `documents`, storing each result under `spark.checkpoint.dir`.
+
+    Only the last result is kept. A missing tokenizer fails the run before any stage has started.
+    """
+    load_vocabulary()
+    *filters, (last_name, last_stage) = STAGES
+    docs = read_table(spark, sf_dir, "documents")
+    with temporary_folder(spark, "corpus-stages") as scratch:
+        for name, stage in filters:
+            docs = store(stage(spark, docs, sf_dir), scratch, name)
+        return store(last_stage(spark, docs, sf_dir), scratch_folder(spark, "corpus"), last_name)
 
 
 if __name__ == "__main__":
