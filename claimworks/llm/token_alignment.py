@@ -1,8 +1,8 @@
 """Aligning the tokens that two tokenizers give a text, to carry labels or logits between models.
 
-Tokenizer A is a byte-level BPE, and B a SentencePiece model. Each token list gets a dictionary from
-the byte offset at which a token ends to its index. The offsets that are keys of both cut the two
-lists into groups, and inside a group every two tokens whose bytes overlap are linked.
+Tokenizer A is a byte-level BPE, and B a SentencePiece model. A hash table maps the byte offset at
+which each token ends to its index. The ends that both sides have slice the two lists of ids into
+groups, and each slice is expanded into links between the tokens whose bytes overlap.
 
 Neither tokenizer lets a token run on from a word into the space after it. A text is therefore
 aligned word by word, and a task remembers the words that it has met.
@@ -12,14 +12,16 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass, field
-from itertools import accumulate, batched, count
+from dataclasses import dataclass, replace
+from functools import cached_property
+from itertools import batched, compress
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -52,20 +54,58 @@ ID_BITS = 20
 
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
-_REMEMBERED_BYTES = 40 << 20
+_REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 128
 
+# How a byte-level tokenizer splits a text before it merges. On a very long run of white space, the
+# pattern would overflow tiktoken's stack.
+_BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_MAX_RANKED_LENGTH = 50_000
+
+# Its entries show a visible byte as itself, and the other bytes from U+0100 on.
+_SHOWN_BYTES = dict(enumerate((n for n in range(256) if n == 32 or not chr(n).isprintable()), 256))
+
 # The last bytes of all white space characters.
 _SPACE_ENDS = {chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()}
 
 
 @dataclass(frozen=True)
 class TokenizerPair:
-    """The contents of the two model files, so that executors need no access to them."""
+    """Both model files, so that executors need no access to them, and the bytes of their ids."""
 
     byte_model: str
     piece_model: bytes
-    piece_bytes: Sequence[bytes]
+    a_bytes: pa.Array
+    b_bytes: pa.Array
+    # A's ids by their bytes, if they are in the order of its merges.
+    a_ranks: dict[bytes, int] | None
+
+    def encode_a(self, text: str) -> list[int]:
+        """Merging by rank gives the same ids five times as fast, unless a text is huge."""
+        if self.a_ranks and len(text) <= _MAX_RANKED_LENGTH:
+            return self._by_rank.encode_ordinary(text)
+        return self._by_merges.encode(text, add_special_tokens=False).ids
+
+    def encode_b(self, text: str) -> list[int]:
+        """The model puts the first space there itself."""
+        return self._by_pieces.encode(text[1:])
+
+    @cached_property
+    def _by_rank(self) -> tiktoken.Encoding:
+        settings = {"pat_str": _BYTE_LEVEL_WORDS, "special_tokens": {}}
+        return tiktoken.Encoding("byte-level", mergeable_ranks=self.a_ranks, **settings)
+
+    @cached_property
+    def _by_merges(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self.byte_model)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _by_pieces(self) -> sentencepiece.SentencePieceProcessor:
+        return sentencepiece.SentencePieceProcessor(model_proto=self.piece_model)
 
 
 def load_tokenizers(byte_path: str | None = None, piece_path: str | None = None) -> TokenizerPair:
@@ -79,8 +119,18 @@ def load_tokenizers(byte_path: str | None = None, piece_path: str | None = None)
     adds_words = not all(token["special"] for token in settings["added_tokens"])
     if settings["normalizer"] or adds_words or not splits_words:
         raise ValueError(f"{byte_path} is not a plain byte-level tokenizer that splits words")
-    piece_bytes = load_vocabulary(piece_path).surfaces().to_pylist()
-    return TokenizerPair(byte_model, Path(piece_path).read_bytes(), piece_bytes)
+
+    entries = settings["model"]["vocab"]
+    spelled = {n: entry.translate(_SHOWN_BYTES).encode("latin-1") for entry, n in entries.items()}
+    merged = [entries["".join(pair).replace(" ", "")] for pair in settings["model"]["merges"]]
+    singles = [number for number, text in spelled.items() if len(text) == 1]
+    return TokenizerPair(
+        byte_model,
+        Path(piece_path).read_bytes(),
+        pa.array([spelled.get(number, b"") for number in range(max(spelled) + 1)]),
+        load_vocabulary(piece_path).surfaces(),
+        {spelled[n]: n for n in singles + merged} if merged == sorted(set(merged)) else None,
+    )
 
 
 def align_tokens(
@@ -102,7 +152,7 @@ def align_tokens(
     columns = [f"{name} long" for name in ("doc_id", *_COUNTS)]
     columns += [f"{name} {OUTPUTS[name]}" for name in outputs]
     # A worker process holds on to a broadcast value, so its aligner's memory outlasts a task.
-    per_worker = docs.sparkSession.sparkContext.broadcast({"tokenizers": vars(tokenizers)})
+    per_worker = docs.sparkSession.sparkContext.broadcast({"tokenizers": vars(replace(tokenizers))})
 
     def align_chunk(chunk: pa.RecordBatch) -> dict:
         state = per_worker.value
@@ -113,71 +163,77 @@ def align_tokens(
     return map_chunks(texts(docs), align_chunk, ", ".join(columns))
 
 
-@dataclass
-class Alignment:
-    """Two lists of ids for the same bytes, where their groups start, and the indexes of links."""
-
-    a_ids: list[int] = field(default_factory=list)
-    b_ids: list[int] = field(default_factory=list)
-    link_a: list[int] = field(default_factory=list)
-    link_b: list[int] = field(default_factory=list)
-    # At the start, and after each group: the number of bytes, of A's and B's tokens, and of links.
-    bounds: list[int] = field(default_factory=lambda: [0, 0, 0, 0])
-
-    def extend(self, a_ids: list, b_ids: list, a_bytes: list, b_bytes: list) -> None:
-        """Add tokens whose bytes, joined, are the same on both sides."""
-        offset, first_a, first_b, _ = self.bounds[-4:]
-        a_ends, b_ends = [*accumulate(map(len, a_bytes))], [*accumulate(map(len, b_bytes))]
-        a_stops, b_stops = dict(zip(a_ends, count(1))), dict(zip(b_ends, count(1)))
-        link_a, link_b, bounds, a, b = self.link_a, self.link_b, self.bounds, 0, 0
-        for end in sorted(a_stops.keys() & b_stops.keys()):
-            a_stop, b_stop = a_stops[end], b_stops[end]
-            while a < a_stop:
-                link_a.append(first_a + a)
-                link_b.append(first_b + b)
-                a, b = a + (a_ends[a] <= b_ends[b]), b + (b_ends[b] <= a_ends[a])
-            bounds += offset + end, first_a + a_stop, first_b + b_stop, len(link_a)
-        self.a_ids += a_ids
-        self.b_ids += b_ids
-
-    def by_word(self, words: pa.Array) -> pa.RecordBatch:
-        """Cut into a row for each of the `words` that the tokens spell."""
-        a_ids, b_ids, link_a, link_b, bounds = (np.array(x, np.int32) for x in vars(self).values())
-        at_byte, at_a, at_b, at_link = bounds.reshape(-1, 4).T
-        firsts = np.searchsorted(at_byte, bytes_of(words)[1]).astype(np.int32)
-        a_starts, b_starts, link_starts = at_a[firsts], at_b[firsts], at_link[firsts]
-        sides = list_column(a_ids, at_a), list_column(b_ids, at_b)
-        written = (pc.binary_join(side.cast(pa.list_(pa.string())), ",") for side in sides)
-        groups_written = list_column(pc.binary_join_element_wise(*written, "|"), firsts)
-        word_of_link = owners_of(link_starts)
-        links = _sided(link_a - a_starts[word_of_link], link_b - b_starts[word_of_link])
-        pairs = a_ids[link_a].astype(np.int64) << ID_BITS | b_ids[link_b]
-        return pa.record_batch(
-            {
-                "word": words,
-                **dict(zip(_COUNTS, map(np.diff, (a_starts, b_starts, firsts, link_starts)))),
-                "a_ids": list_column(a_ids, a_starts),
-                "b_ids": list_column(b_ids, b_starts),
-                "groups": list_column(_sided(*sides), firsts),
-                "groups_text": pc.binary_join(groups_written, ";"),
-                "links": list_column(links, link_starts),
-                "pairs": list_column(pairs, link_starts),
-            }
-        )
+@dataclass(frozen=True)
+class Tokens:
+    """One tokenizer's ids for some texts, laid end to end, and the byte at which each ends."""
+
+    ids: np.ndarray
+    ends: np.ndarray
+
+    @classmethod
+    def of(cls, encoded: pa.Array, token_bytes: pa.Array) -> Tokens:
+        ids = encoded.flatten().to_numpy()
+        return cls(ids, np.cumsum(pc.binary_length(token_bytes).to_numpy()[ids], dtype=np.int32))
+
+
+def slice_groups(a: Tokens, b: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets of the groups among A's tokens, and among B's."""
+    in_b = pc.index_in(a.ends, pa.array(b.ends)).fill_null(-1).to_numpy()
+    common = np.flatnonzero(in_b >= 0)
+    return np.append(0, common + 1), np.append(0, in_b[common] + 1)
+
+
+def expand_links(
+    a: Tokens, b: Tokens, at_a: np.ndarray, at_b: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A's and B's index for each link, and the offsets of the groups among the links.
+
+    Inside a slice no two tokens end together. So each of its links follows on the one before by a
+    step on just one side, and m tokens against n make m + n - 1 links.
+    """
+    at_link = at_a + at_b - np.arange(len(at_a))
+    link_ends = np.sort(np.append(a.ends, np.delete(b.ends, at_b[1:] - 1)))
+    link_a = np.searchsorted(a.ends, link_ends)
+    group = owners_of(at_link)
+    steps, a_steps = np.arange(len(group)) - at_link[group], link_a - at_a[group]
+    return link_a, at_b[group] + steps - a_steps, at_link
+
+
+def _by_word(words: pa.Array, a: Tokens, b: Tokens) -> pa.RecordBatch:
+    """Align the tokens, and cut the result into a row for each of the `words` that they spell."""
+    at_a, at_b = slice_groups(a, b)
+    link_a, link_b, at_link = expand_links(a, b, at_a, at_b)
+    firsts = np.searchsorted(np.append(0, a.ends)[at_a], bytes_of(words)[1])
+    a_starts, b_starts, link_starts = at_a[firsts], at_b[firsts], at_link[firsts]
+    counts = np.diff([a_starts, b_starts, firsts, link_starts]).astype(np.int32)
+    sides = list_column(a.ids, at_a), list_column(b.ids, at_b)
+    written = (pc.binary_join(side.cast(pa.list_(pa.string())), ",") for side in sides)
+    groups_written = list_column(pc.binary_join_element_wise(*written, "|"), firsts)
+    word = owners_of(link_starts)
+    links = np.array([link_a - a_starts[word], link_b - b_starts[word]], np.int32)
+    pairs = a.ids[link_a].astype(np.int64) << ID_BITS | b.ids[link_b]
+    return pa.record_batch(
+        {
+            "word": words,
+            **dict(zip(_COUNTS, counts)),
+            "a_ids": list_column(a.ids, a_starts),
+            "b_ids": list_column(b.ids, b_starts),
+            "groups": list_column(_sided(*sides), firsts),
+            "groups_text": pc.binary_join(groups_written, ";"),
+            "links": list_column(_sided(*links), link_starts),
+            "pairs": list_column(pairs, link_starts),
+        }
+    )
 
 
 class Aligner:
     """Aligns texts inside a task, from a bounded table of the words that it has aligned."""
 
     def __init__(self, tokenizers: TokenizerPair, outputs: Sequence[str]) -> None:
-        self._a = Tokenizer.from_str(tokenizers.byte_model)
-        self._a.encode_special_tokens = True
-        self._a.no_truncation()
-        self._a.no_padding()
-        self._b = sentencepiece.SentencePieceProcessor(model_proto=tokenizers.piece_model)
-        self._a_bytes, self._b_bytes = _token_bytes(self._a), tokenizers.piece_bytes
+        self._tokenizers = tokenizers
         self._outputs = sorted({"pairs" if name == "pair_links" else name for name in outputs})
-        self._memory = self._align_words([])
+        self._memory = self._align_runs([])
+        self._met_again = np.zeros(0, bool)
 
     def align(self, chunk: pa.Array) -> dict:
         """The counts and outputs of each text, by name."""
@@ -191,37 +247,37 @@ class Aligner:
     def _look_up(self, words: pa.Array) -> pa.RecordBatch:
         """A row for each of the distinct `words`, which is null if a tokenizer misspells it.
 
-        A memory that is full starts again from these words.
+        A memory that is full keeps only the words that were met again since it last was.
         """
+        if self._memory.nbytes > _REMEMBERED_BYTES:
+            self._memory = self._memory.filter(self._met_again)
+            self._met_again = np.zeros(len(self._memory), bool)
         places = pc.index_in(words, self._memory["word"])
-        added = self._align_words(words.filter(places.is_null()).to_pylist())
+        self._met_again[places.drop_null().to_numpy()] = True
+
+        # Words share a call of the tokenizers, unless they may end in white space.
+        new = words.filter(places.is_null()).to_numpy(zero_copy_only=False).tolist()
+        runs = [*batched((word for word in new if word[-1] not in _SPACE_ENDS), _WORDS_PER_CALL)]
+        added = self._align_runs(runs + [(word,) for word in new if word[-1] in _SPACE_ENDS])
         places = pc.coalesce(places, pc.add(pc.index_in(words, added["word"]), len(self._memory)))
         self._memory = pa.concat_batches([self._memory, added])
-        known = self._memory.take(places)
-        if self._memory.nbytes > _REMEMBERED_BYTES:
-            self._memory = known.drop_null()
-        return known
-
-    def _align_words(self, words: list[bytes]) -> pa.RecordBatch:
-        """Words share a call of the tokenizers, unless they may end in white space."""
-        runs = [*batched((word for word in words if word[-1] not in _SPACE_ENDS), _WORDS_PER_CALL)]
-        runs += [(word,) for word in words if word[-1] in _SPACE_ENDS]
-        alignment = Alignment()
-        lossless = [word for run in runs for word in self._encode_into(alignment, run)]
-        rows = alignment.by_word(pa.array(lossless, pa.binary()))
-        return rows.select(["word", *_COUNTS, *self._outputs])
-
-    def _encode_into(self, alignment: Alignment, words: Sequence[bytes]) -> Sequence[bytes]:
-        """Add, and return, those of the `words` that both tokenizers spell back."""
-        spelled = b"".join(words)
-        text = spelled.decode()
-        # B puts the first space there itself.
-        a_ids, b_ids = self._a.encode(text, add_special_tokens=False).ids, self._b.encode(text[1:])
-        a_bytes, b_bytes = [self._a_bytes[n] for n in a_ids], [self._b_bytes[n] for n in b_ids]
-        if b"".join(a_bytes) == b"".join(b_bytes) == spelled:
-            alignment.extend(a_ids, b_ids, a_bytes, b_bytes)
-            return words
-        return [word for word in words if len(words) > 1 and self._encode_into(alignment, [word])]
+        self._met_again = np.pad(self._met_again, (0, len(added)))
+        return self._memory.take(places)
+
+    def _align_runs(self, runs: list[tuple[bytes, ...]]) -> pa.RecordBatch:
+        """A row for each word of the runs that both tokenizers spell back."""
+        pair, joined = self._tokenizers, [b"".join(run).decode() for run in runs]
+        sides, is_lossless = [], np.ones(len(runs), bool)
+        for encode, spelling in ((pair.encode_a, pair.a_bytes), (pair.encode_b, pair.b_bytes)):
+            ids = pa.array([encode(text) for text in joined], pa.list_(pa.int32()))
+            spelled = pc.binary_join(list_column(spelling.take(ids.values), ids.offsets), b"")
+            is_lossless &= np.asarray(pc.equal(spelled, pa.array(joined, pa.binary())))
+            sides.append((ids, spelling))
+        words = pa.array(runs, pa.list_(pa.binary())).filter(is_lossless).flatten()
+        tokens = (Tokens.of(ids.filter(is_lossless), spelling) for ids, spelling in sides)
+        rows = _by_word(words, *tokens).select(["word", *_COUNTS, *self._outputs])
+        suspects = [(word,) for run in compress(runs, ~is_lossless) if run[1:] for word in run]
+        return pa.concat_batches([rows, self._align_runs(suspects)]) if suspects else rows
 
 
 def _joined(words: pa.RecordBatch, offsets: np.ndarray) -> dict:

@@ -26,6 +26,7 @@ AWKWARD = [
     "<|endoftext|> <s></s><unk> <0x41>",
     "漢字かな 😀👩\u200d👧 \x00\ufeff�",
     "x" * 5_000,
+    "ab" * 26_000,
     "a ▁ mark",
 ]
 
