@@ -9,11 +9,14 @@
    That joins up each crowd of near copies in linear time.
 5. Whoever is then outside the crowds, and has enough in common with other groups to have a partner
    there, meets all other blocks. Two crowds meet only as far as they pass the same test.
+6. Where such strays are many, as among form letters, exact signatures first split their
+   neighbourhoods into short lists; see `part_signatures`.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -21,11 +24,12 @@ from pyspark.sql import functions as F
 
 from claimworks.functions.columns import named
 from claimworks.llm.chunks import list_column, map_chunks, offsets_of
-from claimworks.llm.sketches import Similarity, merge_similar, shingle_sets
+from claimworks.llm.part_signatures import signature_lists
+from claimworks.llm.sketches import Similarity, merge_similar, shingle_sets, shingles_in_order
 from claimworks.llm.text import one_row_per_id, one_text_per_id
-from claimworks.llm.workspace import Keep, workspace
+from claimworks.llm.workspace import Keep, with_summary, workspace
 from claimworks.operators.graph import connected_components
-from claimworks.operators.rows import broadcast_if_small
+from claimworks.operators.rows import broadcast_if_small, union_all
 from claimworks.operators.skew import lookup, with_group_leader
 from claimworks.sources.storage import checkpoint
 
@@ -40,7 +44,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     `component_id` is the smallest id that a chain of similar documents leads to, and that document
     is `kept`. A similarity exactly at the threshold links. A text without words, or a null, has no
     shingles and is linked with nothing. Rows without an id are left out, and of those that share
-    one the greatest text counts.
+    one the greatest text counts. An empty table gives no rows.
     """
     with workspace(docs.sparkSession, "near-duplicates") as keep:
         docs = one_text_per_id(docs)
@@ -78,8 +82,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return docs.join(broadcast_if_small(dropped), docs["doc_id"] == dropped["id"], "left_anti")
 
 
-def _sketch(docs: DataFrame, width: int, size: int | None) -> DataFrame:
-    """The `size` smallest values of each document's set, or all, and a hash of the whole set."""
+def _sketch(docs: DataFrame, width: int, size: int) -> DataFrame:
+    """The `size` smallest values of each document's set, and a hash of the whole set."""
 
     def sketch_chunk(chunk: pa.RecordBatch) -> dict:
         sets = shingle_sets(chunk["text"], width)
@@ -96,6 +100,18 @@ def _sketch(docs: DataFrame, width: int, size: int | None) -> DataFrame:
     return map_chunks(docs.withColumn("bytes", F.octet_length("text")), sketch_chunk, ddl)
 
 
+def _full_sets(docs: DataFrame, width: int) -> DataFrame:
+    """The distinct `shingles` of each document, in the order of its text."""
+
+    def shingle_chunk(chunk: pa.RecordBatch) -> dict:
+        sets = [pd.unique(values) for values in shingles_in_order(chunk["text"], width)]
+        sizes = [len(values) for values in sets]
+        shingles = list_column(np.concatenate(sets), offsets_of(sizes))
+        return {"doc_id": chunk["doc_id"], "n_shingles": sizes, "shingles": shingles}
+
+    return map_chunks(docs, shingle_chunk, "doc_id long, n_shingles long, shingles array<long>")
+
+
 def _neighbourhoods(distinct: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
     """`(pivot, doc_id, bytes)`. Any two documents that the estimate accepts share a pivot.
 
@@ -132,7 +148,7 @@ def _components(
 ) -> DataFrame:
     """`(doc_id, component)` for the members that have a near duplicate."""
     docs = keep(_texts_of(docs, members))
-    placed = keep(_in_blocks(members.withColumn("component", F.col("doc_id")), ["pivot"]))
+    placed = keep(_in_blocks(members.withColumn("component", F.col("doc_id")), ["pivot"], keep))
     # Two blocks make a single tile. More make a ring, in which each block meets the next.
     ring = F.expr("if(blocks > 2, array(block, (block + 1) % blocks), array(0))")
     links = keep(_link_tiles(docs, placed.withColumn("tile", F.explode(ring)), similarity))
@@ -157,12 +173,12 @@ def _blocks_filled() -> Column:
     return F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("bytes") / BLOCK_BYTES)
 
 
-def _in_blocks(members: DataFrame, keys: list[str]) -> DataFrame:
+def _in_blocks(members: DataFrame, keys: list[str], keep: Keep) -> DataFrame:
     """Add the number of `blocks` that each group of members needs, and each member's `block`."""
     needed = F.least(F.ceil(_blocks_filled()), F.count("*"))
-    counts = members.groupBy(*keys).agg(needed.alias("blocks"))
-    block = F.pmod(F.xxhash64("doc_id"), "blocks")
-    return lookup(members, counts, keys, "doc_id").withColumn("block", block)
+    large = members.groupBy(*keys).agg(needed.alias("blocks")).where("blocks > 1")
+    counted = with_summary(members, large, keys, keep, "left").fillna(1, "blocks")
+    return counted.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
 
 
 def _link_tiles(docs: DataFrame, tiled: DataFrame, similarity: Similarity) -> DataFrame:
@@ -186,23 +202,68 @@ def _remaining_links(
     The strays go first. One of them can hold nearly all the shingles of a crowd, and so would hide
     that this crowd has too little in common with the other crowds.
     """
-    sets = keep(_sketch(_texts_of(docs, crowded), similarity.shingle_words, None))
+    sets = keep(_full_sets(_texts_of(docs, crowded), similarity.shingle_words))
     sized = keep(crowded.join(sets.select("doc_id", "n_shingles"), "doc_id"))
 
     def undecided(members: DataFrame) -> DataFrame:
         possible = _with_possible_partner(members.select(sized.columns), sets, similarity, keep)
-        return keep(_with_standing(keep(possible)))
+        return _with_standing(keep(possible), keep)
 
     def link_outsiders(members: DataFrame, inside: str) -> DataFrame:
         tiles = _outsider_tiles(members.withColumn("inside", F.col(inside)), keep)
         return _link_tiles(docs, tiles, similarity)
 
-    everyone = undecided(sized)
-    of_strays = link_outsiders(everyone, inside="in_crowd")
-    if everyone.where("in_crowd AND NOT in_largest").isEmpty():
-        return of_strays
-    crowds = undecided(everyone.where("in_crowd"))
-    return of_strays.unionByName(link_outsiders(crowds, inside="in_largest"))
+    everyone, links = undecided(sized), []
+    strays = everyone.where("NOT in_crowd").groupBy("pivot").agg(_blocks_filled().alias("strays"))
+    scattered = keep(strays.where("strays > 2"))
+    if not scattered.isEmpty():
+        members = everyone.select(sized.columns)
+        tiles, rest = _split_by_signatures(members, scattered, sets, similarity, keep)
+        links.append(_link_tiles(docs, tiles, similarity))
+        everyone = _with_standing(keep(rest), keep)
+    links.append(link_outsiders(everyone, inside="in_crowd"))
+    if not everyone.where("in_crowd AND NOT in_largest").isEmpty():
+        links.append(link_outsiders(undecided(everyone.where("in_crowd")), inside="in_largest"))
+    return union_all(links)
+
+
+def _split_by_signatures(
+    members: DataFrame, scattered: DataFrame, sets: DataFrame, similarity: Similarity, keep: Keep
+) -> tuple[DataFrame, DataFrame]:
+    """Tiles of short lists, and the members that are left: of other neighbourhoods, or long lists.
+
+    Those of the `scattered` neighbourhoods that overlap are signed once, as a family. A family is
+    left as it was if its lists would send no fewer rows to tiles.
+    """
+    affected = keep(with_summary(members, scattered, "pivot", keep))
+    first_pivots = affected.groupBy("doc_id").agg(F.min("pivot").alias("first"))
+    families = keep(
+        affected.join(first_pivots, "doc_id")
+        .groupBy("pivot")
+        .agg(*named(family=F.min("first"), rows=F.sum(F.ceil("strays"))))
+    )
+    in_families = with_summary(affected, families, "pivot", keep)
+    kin = keep(in_families.drop("pivot", "strays", "rows").distinct())
+    listed = keep(signature_lists(kin, sets, similarity, keep).join(kin, ["family", "doc_id"]))
+
+    sizes = named(filled=_blocks_filled(), rows=F.count("*") * F.ceil(_blocks_filled()))
+    lists = keep(listed.groupBy("family", "signature").agg(*sizes))
+    tile_count = F.expr("ceil(sum(if(filled > 1, 0, filled))) AS tiles")
+    cheaper = keep(
+        union_all([families, lists.withColumn("rows", -F.col("rows"))])
+        .groupBy("family")
+        .agg(F.sum("rows").alias("saved"), tile_count)
+        .where("saved > 0")
+    )
+    long_lists = lists.where("filled > 1").selectExpr("signature", "signature AS pivot")
+    split = with_summary(listed, cheaper, "family", keep)
+    split = with_summary(split, long_lists, "signature", keep, "left")
+    tiles = split.where("pivot IS NULL").selectExpr(
+        "family AS pivot", "pmod(signature, tiles) AS tile", "doc_id", "component"
+    )
+    replaced = families.join(cheaper, "family").select("pivot")
+    others = with_summary(members, replaced, "pivot", keep, "left_anti")
+    return tiles.distinct(), others.union(split.where("pivot IS NOT NULL").select(others.columns))
 
 
 def _with_possible_partner(
@@ -213,7 +274,7 @@ def _with_possible_partner(
     At best, a member shares all of those with the smallest set of its neighbourhood.
     """
     postings = sets.join(members.select("doc_id", "component").distinct(), "doc_id").select(
-        "doc_id", "component", F.explode("sketch").alias("value")
+        "doc_id", "component", F.explode("shingles").alias("value")
     )
     common = keep(
         postings.groupBy("value")
@@ -225,40 +286,41 @@ def _with_possible_partner(
     smallest = members.groupBy("pivot").agg(F.min("n_shingles").alias("smallest"))
     shared = F.col("count")
     return (
-        lookup(members, smallest, "pivot", "doc_id")
+        with_summary(members, smallest, "pivot", keep)
         .join(shareable, "doc_id")
         .where(similarity.is_met(shared, F.col("n_shingles") + F.greatest("smallest", shared)))
         .select(*members.columns)
     )
 
 
-def _with_standing(members: DataFrame) -> DataFrame:
+def _with_standing(members: DataFrame, keep: Keep) -> DataFrame:
     """Add whether a member is `in_largest` component of its neighbourhood, and `in_crowd`.
 
     The crowds are that component and all others that fill more than a block.
     """
     sizes = members.groupBy("pivot", "component").agg(_blocks_filled().alias("filled"))
     largest = sizes.groupBy("pivot").agg(
-        F.max(F.struct("filled", "component"))["component"].alias("largest")
+        *named(component=F.max(F.struct("filled", "component"))["component"], first=F.lit(True))
     )
-    sized = lookup(members, sizes, ["component", "pivot"], "doc_id")
-    return lookup(sized, largest, "pivot", "doc_id", sample_from=members).selectExpr(
-        *members.columns,
-        "component = largest AS in_largest",
-        "component = largest OR filled > 1 AS in_crowd",
+    crowds = (
+        union_all([largest, sizes.where("filled > 1")])
+        .groupBy("pivot", "component")
+        .agg(*named(in_largest=F.count("first") > 0, in_crowd=F.lit(True)))
     )
+    standing = with_summary(members, crowds, ["component", "pivot"], keep, "left")
+    return keep(standing.fillna(False, ["in_largest", "in_crowd"]))
 
 
 def _outsider_tiles(members: DataFrame, keep: Keep) -> DataFrame:
     """Tiles in which each block of the members that are not `inside` meets every block."""
-    placed = keep(_in_blocks(members, ["pivot", "inside"]))
+    placed = keep(_in_blocks(members, ["pivot", "inside"], keep))
     counts = placed.groupBy("pivot").agg(
         F.expr("max(if(inside, 0, blocks)) AS outer_blocks"),
         F.expr("max(if(inside, blocks, 0)) AS inner_blocks"),
     )
     # Outer blocks are numbered first. Two inner blocks have nothing to settle.
     return (
-        lookup(placed, counts.where("outer_blocks > 0"), "pivot", "doc_id")
+        with_summary(placed, counts.where("outer_blocks > 0"), "pivot", keep)
         .selectExpr(
             "*",
             "block + if(inside, outer_blocks, 0) AS own",

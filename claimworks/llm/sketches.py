@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from claimworks.llm.chunks import hash_windows, offsets_of, split_words
+from claimworks.llm.chunks import hash_windows, offsets_of, owners_of, split_words
 
 # The chance at most that the estimate turns away a pair that is just similar enough.
 _MISS_CHANCE = 1e-9
@@ -52,19 +52,24 @@ class Similarity:
         return shared * denominator >= (sizes_together - shared) * numerator
 
 
-def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """The set of each text, with A to Z in lower case. Fewer words than `width` are one shingle."""
+def shingles_in_order(texts: pa.Array, width: int) -> list[np.ndarray]:
+    """Each text's shingles, with A to Z in lower case. Fewer words than `width` are one shingle."""
     words = split_words(pc.ascii_lower(texts))
     hashes = words.hashes()
     windows = hash_windows(hashes, np.arange(len(hashes) - width + 1), width)
 
-    def set_of(start: int, stop: int) -> np.ndarray:
+    def of_text(start: int, stop: int) -> np.ndarray:
         if stop - start < width:
             return hash_windows(hashes, np.arange(start, stop)[:1], stop - start)
-        ordered = np.sort(windows[start : stop - width + 1])
-        return ordered[np.append(True, ordered[1:] != ordered[:-1])]
+        return windows[start : stop - width + 1]
+
+    return [of_text(*bounds) for bounds in pairwise(words.offsets.tolist())]
 
-    return [set_of(*bounds) for bounds in pairwise(words.offsets.tolist())]
+
+def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+    """The set of each text."""
+    ordered = map(np.sort, shingles_in_order(texts, width))
+    return [np.append(values[:1], values[1:][values[1:] != values[:-1]]) for values in ordered]
 
 
 def estimate_jaccard(sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -82,8 +87,9 @@ def estimate_jaccard(sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
 def merge_similar(sets: list[np.ndarray], groups: np.ndarray, similarity: Similarity) -> np.ndarray:
     """The group of each set, after merging all groups that hold two similar sets.
 
-    A pair is skipped if it is in one group already, or if one of the two shares too little with
-    all the others together. The sketches filter the rest, and the full sets decide.
+    A pair is skipped if it is in one group already, if one of the two shares too little with all
+    the others together, or if their parities differ too often. The sketches filter the rest, and
+    the full sets decide.
     """
     sizes = np.array([len(values) for values in sets])
     offsets = offsets_of(sizes)
@@ -95,11 +101,14 @@ def merge_similar(sets: list[np.ndarray], groups: np.ndarray, similarity: Simila
     for sketch, values in zip(sketches, sets):
         sketch[: len(values)] = values[: len(sketch)]
 
-    groups = groups.copy()
+    groups, parities = groups.copy(), _parities(codes, offsets)
     for one in range(1, len(sets)):
         at_best = np.minimum(shareable[:one], shareable[one])
         is_possible = similarity.is_met(at_best, sizes[:one] + sizes[one])
         others = np.flatnonzero(is_possible & (groups[:one] != groups[one]))
+        differing = np.bitwise_count(parities[others] ^ parities[one]).sum(axis=1, dtype=np.int64)
+        together = sizes[others] + sizes[one]
+        others = others[similarity.is_met((together - differing) // 2, together)]
         if not len(others):
             continue
         estimates = estimate_jaccard(sketches[one], sketches[others])
@@ -114,3 +123,14 @@ def merge_similar(sets: list[np.ndarray], groups: np.ndarray, similarity: Simila
                 groups[groups == higher] = lower
                 others = others[groups[others] != lower]
     return groups
+
+
+def _parities(codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each set, a bit per slot: whether an odd number of its shingles fall into that slot.
+
+    Two sets differ in at least as many shingles as bits (Sandes, Teodoro and Melo, 2020).
+    """
+    set_count = len(offsets) - 1
+    slots = 64 * (len(codes) // set_count // 64 + 1)
+    counts = np.bincount(owners_of(offsets) * slots + codes % slots, minlength=set_count * slots)
+    return np.packbits(counts % 2 == 1).view(np.uint64).reshape(set_count, -1)

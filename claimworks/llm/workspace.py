@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimworks.operators.rows import broadcast_if_small
+from claimworks.operators.skew import lookup
 from claimworks.session import default_settings
 from claimworks.sources.storage import store, temporary_folder
 
@@ -33,3 +35,10 @@ def workspace(spark: SparkSession, label: str) -> Iterator[Keep]:
     steps = count(1)
     with temporary_folder(spark, label) as folder, default_settings(spark, _RELEASE_SHUFFLES):
         yield lambda rows: store(rows, folder, f"step-{next(steps)}")
+
+
+def with_summary(
+    docs: DataFrame, groups: DataFrame, on: str | Sequence[str], keep: Keep, how: str = "inner"
+) -> DataFrame:
+    """Join documents to a narrow row about their group: broadcast if few, and otherwise salted."""
+    return lookup(docs, broadcast_if_small(keep(groups)), on, "doc_id", how)

@@ -3,11 +3,14 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from claimworks.llm import near_duplicates
 from claimworks.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from claimworks.llm.part_signatures import signature_lists
 from claimworks.llm.sketches import Similarity, estimate_jaccard
-from tests.helpers import values
+from claimworks.llm.workspace import workspace
+from tests.helpers import frame, values
 from tests.llm.corpora import documents, made_up_words, odd_rows, prose, words_in
 
 
@@ -92,6 +95,52 @@ def test_two_crowds_meet_only_in_the_members_that_can_link_them(spark, tiled_row
     assert 0 < between_crowds < 10
 
 
+def form_letters(count, chance):
+    """One form of 200 words, with 20 slots of 10 fillings each."""
+    form = list(enumerate(made_up_words("form", 200)))
+    return [
+        [f"{word}{chance.randrange(10)}" if place % 10 == 5 else word for place, word in form]
+        for _ in range(count)
+    ]
+
+
+def test_form_letters_are_split_by_signatures_and_lose_no_link(spark, tiled_rows):
+    chance = random.Random(4)
+    letters = form_letters(700, chance)
+    # Relatives on both sides of the threshold: with other fillings, edited, and cut short.
+    letters += [words[:cut] + letters[-1][cut:] for words, cut in zip(letters, range(120, 170))]
+    letters += [edited(words, chance.randint(4, 7), chance) for words in letters[100:150]]
+    letters += [words[cut:] for words, cut in zip(letters[200:], range(20, 40))]
+    letters += [edited(letters[300], 1, chance) for _ in range(30)]
+    chance.shuffle(letters)
+    rows = list(enumerate(map(" ".join, letters)))
+
+    found = values(group_near_duplicates(documents(spark, rows), Similarity(3, 0.85)))
+    assert found == brute_force(rows, 3, 85)
+    assert 60 < sum(not kept for *_, kept in found) < 140
+    # Block against block, every letter would go to a hundred tiles in each of its neighbourhoods.
+    assert sum(tiled_rows[1:]) < 30 * len(rows)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_any_two_similar_sets_share_a_signature(spark):
+    chance, similarity = random.Random(5), Similarity(threshold=0.7)
+    hashes = [chance.getrandbits(63) for _ in range(16)]
+    sets = [chance.sample(hashes, chance.randint(1, 14)) for _ in range(260)]
+    rows = [(0, number, len(own), own) for number, own in enumerate(sets)]
+    members = frame(spark, "family long, doc_id long, n_shingles long, shingles array<long>", rows)
+    with workspace(spark, "test") as keep:
+        lists = signature_lists(members, members, similarity, keep)
+        signed = dict(lists.groupBy("doc_id").agg(F.collect_set("signature")).collect())
+    similar = [
+        (one, other)
+        for (one, own), (other, theirs) in combinations(enumerate(map(set, sets)), 2)
+        if similarity.is_met(len(own & theirs), len(own) + len(theirs))
+    ]
+    assert len(similar) > 300
+    assert all(set(signed[one]) & set(signed[other]) for one, other in similar)
+
+
 def test_one_row_of_each_group_and_id_stays(spark):
     text = prose("copy", 50)
     rows = [(3, text), (2, f"{text} more"), (4, "a"), (4, "b"), (None, text), (5, None), (6, None)]
