@@ -74,7 +74,8 @@ def format_conversations(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS
 
     Records are read by `canonical_turns`, and one without turns has an empty text. A conversation's
     training text is that of its parts, end to end, so no task has to hold all of it. `loss_spans`
-    marks the assistant's texts, in code points from 0 and without the end.
+    marks the assistant's texts, in code points from 0 and without the end. An empty table gives no
+    rows.
     """
     ddl = """conv_id long, part long, fingerprint string, layout string,
         text string, loss_spans array<struct<start long, end long>>"""

@@ -105,7 +105,7 @@ def find_credentials(
     endpoint at most `max_gap` characters away. A weak part inside a strong one is left out.
 
     Each row is searched by itself, also if its id is null or repeated. An empty or null text has
-    no spans.
+    no spans, and an empty table gives no rows.
     """
     found = _spans_by_row(docs, detectors, max_gap)
     searched = docs.select(row_key(docs).alias("doc")).join(found, "doc", "left")

@@ -98,7 +98,8 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     `round_trip` says whether decoding the ids gives the text back. Strings such as `</s>` are
     ordinary text. Each row is encoded by itself, also if its id is null or repeated. An empty or
-    null text has no ids.
+    null text has no ids, and an empty table gives no rows. Of two unigram paths with the same
+    score, the one with the longer last piece wins.
     """
     fresh, surfaces = Encoder(vocabulary), vocabulary.surfaces()
     # A worker process holds on to a broadcast value, so its encoder's memory outlasts a task.

@@ -139,7 +139,7 @@ def apply_quality_rules(
     may name another of them in another run.
 
     Each row is judged by itself, also if its id is null or repeated. A null text is empty, and all
-    its measures are 0. A measure exactly at its limit passes.
+    its measures are 0. A measure exactly at its limit passes. An empty table gives no rows.
     """
 
     def measure(name: str) -> Column:

@@ -38,7 +38,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, period: int = 31
 
     A longer `period` takes fewer anchors, but shorter ones, which match by chance more often. A
     null text comes back empty. Rows without an id are left out, and of those that share one the
-    greatest text counts.
+    greatest text counts. An empty table gives no rows.
     """
     if not 1 <= period <= window:
         raise ValueError("the period must lie between 1 and the window")

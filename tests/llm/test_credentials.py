@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from bisect import bisect
 
 from claimworks.llm import queries
 from claimworks.llm.credentials import DETECTORS, MAX_GAP, find_credentials, redact_credentials
@@ -45,6 +46,37 @@ def test_strong_spans_equal_brute_force(spark):
     assert_same_rows(found, [(doc_id, strong_spans(text)) for doc_id, text in rows])
 
 
+def linked_spans(text, max_gap):
+    """Hold every weak part against every other part of the text."""
+    parts = sorted(
+        (match.start(1), rank, match.end(1), detector)
+        for rank, detector in enumerate(DETECTORS)
+        for match in re.finditer(detector.pattern, text, re.ASCII)
+        if len(match[1]) >= detector.min_length
+    )
+    breaks = [match.start() for match in re.finditer(r"\n *(\[db\] *)?(?=\n)", text)]
+    for start, _, end, own in parts:
+        scope = [part for part in parts if bisect(breaks, part[0]) == bisect(breaks, start)]
+        is_covered = any(other.is_strong and a <= start and end <= b for a, _, b, other in scope)
+        has_complement = any(
+            [own.role, other.role].count("secret") == 1 and 0 <= max(a - end, start - b) <= max_gap
+            for a, _, b, other in scope
+        )
+        if own.is_strong or has_complement and not is_covered:
+            yield own.kind, start, end
+
+
+def test_linked_spans_equal_brute_force(spark):
+    chance = random.Random(6)
+    parts = ["user=bob", "pwd=madeup", "host=db.example.test", "x://bob:madeup@example.test"]
+    parts += [ACCESS, OPAQUE, f"password={OPAQUE}", "\n\n", "\n[db]\n", "é" * 9, "so", "so " * 9]
+    rows = [(n, " ".join(chance.choices(parts, k=14))) for n in range(400)]
+    found = find_credentials(documents(spark, rows), max_gap=30).collect()
+    expected = {n: list(linked_spans(text, 30)) for n, text in rows}
+    assert {n: [(one.kind, one.start, one.end) for one in spans] for n, spans in found} == expected
+    assert len({kind for spans in expected.values() for kind, _, _ in spans}) == len(DETECTORS)
+
+
 def test_hints_hide_no_match(spark):
     chance = random.Random(5)
     parts = ["token", "pwd", "username", "=", ":", " ", "://bob:", "@", ACCESS, HEX, "MadeUp" * 4]
