@@ -70,14 +70,16 @@ def split_files(spark: SparkSession, path: str, scratch: str) -> SplitFiles:
     It rests on tables that are written to `scratch`.
     """
     counted = store(_counted_in_parts(read_lines(spark, path)), scratch, "lines")
-    lines = _placed_in_files(counted, store(_part_offsets(counted), scratch, "parts"))
+    parts = store(_part_offsets(counted), scratch, "parts")
+    lines = _placed_in_files(counted, parts)
     faults = store(_first_faults(lines), scratch, "faults")
     broken = (
         lines.where("NOT starts_inside")
         .join(faults, ["file", "record_number"])
         .select("file", "record_number", F.col("line").alias("first_line"))
     )
-    return SplitFiles(_records(lines.join(faults, "file", "left_anti")), broken)
+    sound_parts = parts.join(faults, "file", "left_anti")
+    return SplitFiles(_records(_placed_in_files(counted, sound_parts)), broken)
 
 
 def _counted_in_parts(lines: DataFrame) -> DataFrame:
