@@ -68,7 +68,7 @@ def linked_spans(text, max_gap):
 
 def test_linked_spans_equal_brute_force(spark):
     chance = random.Random(6)
-    parts = ["user=bob", "pwd=madeup", "host=db.example.test", "x://bob:madeup@example.test"]
+    parts = ["user=bob", "pwd=madeup", "host=db.example.test", "x://bob:madeup@example.test", HEX]
     parts += [ACCESS, OPAQUE, f"password={OPAQUE}", "\n\n", "\n[db]\n", "é" * 9, "so", "so " * 9]
     rows = [(n, " ".join(chance.choices(parts, k=14))) for n in range(400)]
     found = find_credentials(documents(spark, rows), max_gap=30).collect()
