@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from claimworks.functions.columns import named
 from claimworks.functions.parsing import is_csv_record
+from claimworks.session import shuffle_partitions
 from claimworks.sources.storage import store
 
 
@@ -83,16 +84,20 @@ def split_files(spark: SparkSession, path: str, scratch: str) -> SplitFiles:
 
 
 def _counted_in_parts(lines: DataFrame) -> DataFrame:
-    """Running counts within each part, as if it began outside quotes."""
-    in_part = Window.partitionBy("file", "part").orderBy("position")
+    """Running counts within each part, as if it began outside quotes.
+
+    Each reading task hands its parts to one counting task. A hash would give some tasks several.
+    """
+    in_part = Window.partitionBy("task", "part", "file").orderBy("position")
     so_far = in_part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
     quotes_before = F.sum("quotes").over(so_far) - F.col("quotes")
     return (
-        lines.withColumn("quotes", quotes)
+        lines.withColumns({"quotes": quotes, "task": F.spark_partition_id()})
+        .repartitionById(shuffle_partitions(lines.sparkSession), "task")
         .withColumns({"line": F.row_number().over(in_part), "after_odd": quotes_before % 2 == 1})
         .withColumn("even_starts", F.count_if(~F.col("after_odd")).over(so_far))
-        .drop("position")
+        .drop("position", "task")
     )
 
 
