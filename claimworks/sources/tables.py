@@ -18,6 +18,7 @@ from claimworks.schema import Table
 from claimworks.session import shuffle_partitions
 from claimworks.sources import storage
 from claimworks.sources.storage import exists, join_path
+from claimworks.sources.views import switch_views
 
 # What operators on the whole star take. A plain dict of DataFrames will do.
 Tables = Mapping[str, DataFrame]
@@ -28,6 +29,7 @@ CLAIM_FILTERS = ("payer_key", "provider_key", "claim_status")
 _BATCH_BYTES_PER_PARTITION = 128 << 20
 
 _LOADS, _LAYOUT, _PUBLISHED = "loads", "layout.json", "_PUBLISHED"
+_CURRENT_LOAD = "current_load"
 _PARTITION_COLUMNS = {"claims": ["service_month"], "acknowledgments": ["transaction_type"]}
 
 # Spark's "if not exists" does not hold between threads.
@@ -165,13 +167,15 @@ class Warehouse(TableFolder):
         storage.touch(self.spark, join_path(self.folder, _PUBLISHED))
 
     def register(self, catalog_prefix: str = "") -> None:
-        """Point the catalog's `dim` and `fact` tables at this load, parents first, for SQL."""
-        for table in (schema.CALENDAR, *schema.WAREHOUSE_TABLES):
-            database = catalog_prefix + table.namespace
-            with _CATALOG_LOCK:
+        """Point the catalog's `dim` and `fact` names at this load, all in one step, for SQL."""
+        views, switch = {}, f"`{catalog_prefix}{schema.CLAIMS.namespace}`.{_CURRENT_LOAD}"
+        with _CATALOG_LOCK:
+            for table in (schema.CALENDAR, *schema.WAREHOUSE_TABLES):
+                database = catalog_prefix + table.namespace
                 storage.create_database(self.spark, database, join_path(self._root, database))
-                self.spark.sql(f"DROP TABLE IF EXISTS `{database}`.{table.name}")
-                self._declare(table, database)
+                self._declare(table)
+                views[f"`{database}`.{table.name}"] = table.name
+            switch_views(self.spark, switch, views, self._own_database)
 
     def superseded(self) -> list[str]:
         """The folders of earlier loads, finished or not, which new readers no longer need."""
@@ -191,11 +195,11 @@ class Warehouse(TableFolder):
 
     def _laid_out(self, table: Table) -> DataFrame:
         with _CATALOG_LOCK:
-            self._declare(table, self._own_database)
+            self._declare(table)
         return self.spark.table(f"{self._own_database}.{table.name}")
 
-    def _declare(self, table: Table, database: str) -> None:
-        name, columns, layout = f"`{database}`.{table.name}", table.ddl, []
+    def _declare(self, table: Table) -> None:
+        name, columns, layout = f"{self._own_database}.{table.name}", table.ddl, []
         if table is schema.CLAIMS:
             columns += ", service_month int"
         if partitions := _PARTITION_COLUMNS.get(table.name):
