@@ -19,7 +19,8 @@ import string
 from array import array
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -176,13 +177,17 @@ class Encoder(dict):
     def best_path(self, characters: Iterator[str] | str) -> Iterator[str]:
         """The pieces of the best path, yielded as they become final.
 
-        `scores` and `last` hold, for each boundary since the last commit, the score of the best
-        path to it and that path's last piece, which is its backpointer.
+        `scores`, `last` and `visits` hold, for each boundary since the last commit, the score of
+        the best path to it, that path's last piece, which is its backpointer, and a bit for each
+        boundary that the backpointers lead through. The window is `open_text`, the longest end of
+        the text that a piece begins with. Paths die only when its start moves on, so each time it
+        does, the survivors are tested for a common boundary.
         """
         endings, impossible = self._endings, -math.inf
-        scores, last, open_text, next_check = [0.0], [""], "", 2 * self._longest
+        scores, last, visits, open_text = [0.0], [""], [1], ""
         for character in characters:
             open_text += character
+            window_moves = open_text not in endings
             while open_text not in endings:
                 open_text = open_text[1:]
             best, choice = impossible, character
@@ -197,12 +202,12 @@ class Encoder(dict):
             if not open_text:
                 best = scores[-1]
             scores.append(best)
+            visits.append(visits[-len(choice)] | 1 << len(last))
             last.append(choice)
-            if len(last) >= next_check:
-                boundary = _meeting_point(last, len(open_text))
+            if window_moves and (boundary := _meeting_point(visits, len(open_text))):
                 yield from _trace_back(last, boundary)
                 del scores[:boundary], last[:boundary]
-                next_check = 2 * max(len(last), self._longest)
+                visits = [bits >> boundary for bits in visits[boundary:]]
         yield from _trace_back(last, len(last) - 1)
 
     @cached_property
@@ -259,14 +264,9 @@ def _merged(text: str, scores: Mapping[str, float]) -> list[str]:
     return symbols
 
 
-def _meeting_point(last: list[str], open_length: int) -> int:
+def _meeting_point(visits: list[int], open_length: int) -> int:
     """The latest boundary on all paths that a later piece can still extend."""
-    survivors = set(range(len(last) - 1 - open_length, len(last)))
-    while len(survivors) > 1:
-        latest = max(survivors)
-        survivors.remove(latest)
-        survivors.add(latest - len(last[latest]))
-    return survivors.pop()
+    return reduce(and_, visits[-1 - open_length :]).bit_length() - 1
 
 
 def _trace_back(last: list[str], boundary: int) -> list[str]:

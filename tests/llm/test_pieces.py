@@ -2,6 +2,7 @@ import os
 import random
 from functools import cache
 from itertools import cycle, islice
+from operator import length_hint
 
 import pytest
 import sentencepiece
@@ -86,3 +87,36 @@ def test_pieces_are_committed_while_the_text_still_streams_in(vocabulary):
     for piece in islice(Encoder(vocabulary).best_path(endless), 2_000):
         written += len(piece)
         assert len(read) - written <= 64
+
+
+def test_ids_of_ordinary_words_are_committed_where_their_paths_meet(vocabulary, library):
+    early = []
+
+    class Watched(Encoder):
+        def best_path(self, characters):
+            unread = iter(characters)
+            for piece in super().best_path(unread):
+                if length_hint(unread):
+                    early.append(piece)
+                yield piece
+
+    text = "The pharmacist reconciled unacknowledged remittances with the anesthesiologist."
+    assert Watched(vocabulary).encode(text).tolist() == library.encode(text)
+    assert len(early) >= 5
+
+
+def test_prose_streams_to_the_same_ids_without_being_cut_into_words(vocabulary, library):
+    text = "A claim is sent, and the payer answers it twice. Most are paid within a month. " * 20
+    unread, ids, written = iter(f" {text}"), [], 0
+    for piece in Encoder(vocabulary).best_path(unread):
+        ids.append(vocabulary.ids[piece])
+        written += len(piece)
+        assert len(text) + 1 - length_hint(unread) - written <= 16
+    assert ids == library.encode(text)
+
+
+def test_of_two_equal_unigram_paths_the_longer_last_piece_wins():
+    scores = {"a": -1.5, "b": -9.5, "c": -1.5, "ab": -2.5, "bc": -2.5}
+    ids = {piece: number for number, piece in enumerate(scores, 256)}
+    encoder = Encoder(Vocabulary(ids, scores, 0, 300, is_bpe=False))
+    assert list(encoder.best_path("abc")) == ["a", "bc"]
