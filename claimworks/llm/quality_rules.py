@@ -22,6 +22,7 @@ _PHRASE_WORDS = 3
 _SAMPLE_TASKS = 4
 
 # Below this, the difference between two timings is noise.
+_TIMINGS = 3
 _LEAST_SECONDS = 0.005
 
 
@@ -136,7 +137,7 @@ def apply_quality_rules(
 
     Reported measures are computed for all rows, and so cost the rules nothing more. About
     `sample_size` rows decide the order. As that rests on timings, a row that breaks several rules
-    may name another of them in another run.
+    may name another of them in another run. With a size of 0 the rules run in the order given.
 
     Each row is judged by itself, also if its id is null or repeated. A null text is empty, and all
     its measures are 0. A measure exactly at its limit passes. An empty table gives no rows.
@@ -151,11 +152,12 @@ def apply_quality_rules(
         rule.name: rule.rejects({**measures, "text": F.col("text")}).eqNullSafe(True)
         for rule in rules
     }
-    docs = texts(docs)
-    drawn = docs.sample(min(sample_size / max(docs.count(), 1), 1.0), seed=0)
-    with workspace(docs.sparkSession, "rule-sample") as keep:
-        sample = keep(drawn.repartition(_SAMPLE_TASKS).withColumns(reported))
-        order = order_rules(*profile_rules(sample, checks))
+    docs, order = texts(docs), list(checks)
+    if sample_size:
+        drawn = docs.sample(min(sample_size / max(docs.count(), 1), 1.0), seed=0)
+        with workspace(docs.sparkSession, "rule-sample") as keep:
+            sample = keep(drawn.repartition(_SAMPLE_TASKS).withColumns(reported))
+            order = order_rules(*profile_rules(sample, checks))
 
     failed_rule = F.when(F.lit(False), F.lit(None).cast("string"))
     for name in order:
@@ -167,7 +169,11 @@ def apply_quality_rules(
 def profile_rules(
     sample: DataFrame, checks: Mapping[str, Column]
 ) -> tuple[dict[str, float], dict[frozenset[str], int]]:
-    """The seconds that each check adds to a scan, and how many rows fail each set of checks."""
+    """The seconds that each check adds to a scan, and how many rows fail each set of checks.
+
+    The order matters most among the checks that reject something. Those are timed several times,
+    in turns, and the shortest time counts, since compiling and other load only ever add to it.
+    """
     failed = F.array(*(F.when(check, name) for name, check in checks.items()))
     # This comes first, so that the timings find the code warm.
     outcomes = sample.select(F.array_compact(failed).alias("failed")).groupBy("failed").count()
@@ -179,9 +185,12 @@ def profile_rules(
         writer.save()
         return time.perf_counter() - started
 
-    scan = min(seconds(F.lit(True)) for _ in range(2))
-    costs = {name: max(seconds(check) - scan, _LEAST_SECONDS) for name, check in checks.items()}
-    return costs, failures
+    scan, shortest = seconds(F.lit(True)), {name: seconds(check) for name, check in checks.items()}
+    for _ in range(_TIMINGS - 1):
+        scan = min(scan, seconds(F.lit(True)))
+        for name in sorted(set().union(*failures)):
+            shortest[name] = min(shortest[name], seconds(checks[name]))
+    return {name: max(taken - scan, _LEAST_SECONDS) for name, taken in shortest.items()}, failures
 
 
 def order_rules(costs: Mapping[str, float], failures: Mapping[frozenset[str], int]) -> list[str]:

@@ -1,5 +1,7 @@
 import random
 from collections import Counter
+from itertools import permutations
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,6 +80,21 @@ def test_costs_and_rejections_are_measured(spark):
     assert failures == {frozenset({"quick"}): 30, frozenset(): 70}
 
 
+def test_one_slow_timing_does_not_set_a_cost(spark, monkeypatch):
+    # The clock is read before and after each timing: of a bare scan, then of the check.
+    readings = iter([0, 1, 0, 50, 0, 9, 0, 3, 0, 1, 0, 4])
+    monkeypatch.setattr(quality_rules, "time", SimpleNamespace(perf_counter=readings.__next__))
+    sample = spark.range(0, 10, 1, 1).withColumn("text", F.lit(""))
+    assert profile_rules(sample, {"small": F.col("id") < 3})[0] == {"small": 2}
+
+
+def test_without_a_sample_the_given_order_names_the_failed_rule(spark):
+    docs = documents(spark, [(1, "again " * 10)])
+    for rules in permutations([TOO_FEW_WORDS, quality_rules.REPEATED_PHRASES]):
+        judged = apply_quality_rules(docs, rules, sample_size=0)
+        assert judged.first()["failed_rule"] == rules[0].name
+
+
 def test_later_rules_are_not_evaluated_after_a_failure(spark, monkeypatch):
     profile = {"trap": 1.0, "too_few_words": 1.0}, {frozenset({"too_few_words"}): 1}
     monkeypatch.setattr(quality_rules, "profile_rules", lambda sample, checks: profile)
