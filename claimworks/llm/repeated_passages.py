@@ -6,26 +6,38 @@ where both stand at a covered position. Only the anchors there, which are shorte
 the period less one, are hashed and shuffled. Anchors that two documents share are then extended to
 the windows around them, and those windows are compared.
 
-Both steps group by hash and never form pairs, however many documents share a passage.
+Both steps group by hash and never form pairs, however many documents share a passage. Nor does a
+common passage fill one task. A sample names a document that has it, its witness, which settles it
+for all later documents on the spot. Only those before the witness are grouped, and they are about
+as many as one sampled document stands for. The sample decides how rows travel, never the result.
 """
 
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimworks.functions.columns import named
 from claimworks.llm.chunks import Words, hash_windows, map_chunks, split_words
 from claimworks.llm.text import one_text_per_id
-from claimworks.llm.workspace import workspace
+from claimworks.llm.workspace import Keep, workspace
+from claimworks.session import shuffle_partitions
 from claimworks.sources.storage import checkpoint
 
-_OCCURRENCE = "doc_id long, place int, settled boolean, key long"
+SAMPLE_SHARE = 0.005
+
+_LEAST_WITNESS_ROOM = 100_000
+_ANCHOR_KEYS, _WINDOW_KEYS = ("key",), ("key", "second_key")
+
+_Columns = dict[str, np.ndarray]
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50, period: int = 31) -> DataFrame:
@@ -42,10 +54,17 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, period: int = 31
     """
     if not 1 <= period <= window:
         raise ValueError("the period must lie between 1 and the window")
+    docs = one_text_per_id(docs)
     with workspace(docs.sparkSession, "passages") as keep:
-        docs = one_text_per_id(docs)
-        anchors = keep(_shared_anchors(docs, window, period))
-        repeated = checkpoint(_repeated_windows(docs.join(anchors, "doc_id"), window, period))
+        sample = keep(docs.sample(SAMPLE_SHARE, seed=0))
+        anchors = checkpoint(keep(_shared_anchors(docs, sample, window, period, keep)))
+        witnesses = _witnesses(
+            sample, lambda words: _positions(words)[1] >= window, window, _WINDOW_KEYS, keep
+        )
+    # Both joins read this one shuffle of the texts.
+    docs = docs.repartition(shuffle_partitions(docs.sparkSession), "doc_id")
+    anchored = docs.join(anchors.hint("merge"), "doc_id")
+    repeated = _repeated_windows(anchored, witnesses, window, period).hint("merge")
 
     def cut_chunk(chunk: pa.RecordBatch) -> dict:
         texts, places = chunk["text"].cast(pa.binary()).to_pylist(), chunk["places"]
@@ -73,48 +92,83 @@ def difference_cover(period: int) -> list[int]:
     return min(map(completed, beginnings), key=len)
 
 
-def _shared_anchors(docs: DataFrame, window: int, period: int) -> DataFrame:
+def _shared_anchors(
+    docs: DataFrame, sample: DataFrame, window: int, period: int, keep: Keep
+) -> DataFrame:
     """`(doc_id, places)`: where the anchors start that another document has too."""
     is_covered = np.isin(np.arange(period), difference_cover(period))
     width = window - period + 1
 
-    def anchors_of(chunk: pa.RecordBatch) -> dict:
-        words = split_words(chunk["text"])
+    def is_anchor(words: Words) -> np.ndarray:
         places, remaining = _positions(words)
-        is_anchor = is_covered[places % period] & (remaining >= width)
-        starts = np.flatnonzero(is_anchor & (places + remaining >= window))
-        keys = {"key": hash_windows(words.hashes(), starts, width)}
-        return _occurrences(chunk, words, starts, keys, earliest_too=True)
+        return is_covered[places % period] & (remaining >= width) & (places + remaining >= window)
+
+    witnesses = _witnesses(sample, is_anchor, width, _ANCHOR_KEYS, keep)
+
+    def anchors_of(chunk: pa.RecordBatch) -> _Columns:
+        words = split_words(chunk["text"])
+        runs = _runs(chunk, words, is_anchor(words), width, _ANCHOR_KEYS)
+        return _occurrences(runs, _ANCHOR_KEYS, witnesses.value, period, earliest_too=True)
 
     # Sorted, a retried task makes the same chunks as before, and sends each row the same way.
-    anchors = map_chunks(docs.sortWithinPartitions("doc_id"), anchors_of, _OCCURRENCE)
-    equal = Window.partitionBy("key")
+    ddl = f"{_run_ddl(_ANCHOR_KEYS)}, settled boolean"
+    anchors = map_chunks(docs.sortWithinPartitions("doc_id"), anchors_of, ddl)
+    equal = Window.partitionBy(*_ANCHOR_KEYS)
     return _places_where(anchors, F.min("doc_id").over(equal) < F.max("doc_id").over(equal))
 
 
-def _repeated_windows(anchored: DataFrame, window: int, period: int) -> DataFrame:
+def _repeated_windows(
+    anchored: DataFrame, witnesses: Broadcast, window: int, period: int
+) -> DataFrame:
     """`(doc_id, places)`: where the windows start that an earlier document has too."""
 
-    def extend(chunk: pa.RecordBatch) -> dict:
+    def extend(chunk: pa.RecordBatch) -> _Columns:
         words = split_words(chunk["text"])
         owners = pc.list_parent_indices(chunk["places"]).to_numpy()
         anchors = chunk["places"].flatten().to_numpy()
         holds_anchor = np.zeros(len(words.codes), bool)
         for shift in range(period):
             holds_anchor[words.offsets[owners] + np.maximum(anchors - shift, 0)] = True
-        starts = np.flatnonzero(holds_anchor & (_positions(words)[1] >= window))
-        keys = {
-            name: hash_windows(words.hashes(seed), starts, window)
-            for seed, name in enumerate(("key", "second_key"))
-        }
-        return _occurrences(chunk, words, starts, keys, earliest_too=False)
-
-    ddl = f"{_OCCURRENCE}, second_key long"
+        is_start = holds_anchor & (_positions(words)[1] >= window)
+        runs = _runs(chunk, words, is_start, window, _WINDOW_KEYS)
+        return _occurrences(runs, _WINDOW_KEYS, witnesses.value, window, earliest_too=False)
+
+    ddl = f"{_run_ddl(_WINDOW_KEYS)}, settled boolean"
     windows = map_chunks(anchored.sortWithinPartitions("doc_id"), extend, ddl)
-    equal = Window.partitionBy("key", "second_key")
+    equal = Window.partitionBy(*_WINDOW_KEYS)
     return _places_where(windows, F.min("doc_id").over(equal) < F.col("doc_id"))
 
 
+def _witnesses(
+    sample: DataFrame,
+    is_start: Callable[[Words], np.ndarray],
+    width: int,
+    keys: tuple[str, ...],
+    keep: Keep,
+) -> Broadcast:
+    """The `keys` of the commonest runs that sampled documents share, with their first `doc_id`.
+
+    A run is listed if it makes up one in `room` of all, so at most `room` are. One that is left
+    out holds under a quarter of a task's share.
+    """
+    spark = sample.sparkSession
+    room = max(_LEAST_WITNESS_ROOM, 4 * shuffle_partitions(spark))
+
+    def runs_of(chunk: pa.RecordBatch) -> _Columns:
+        words = split_words(chunk["text"])
+        return _runs(chunk, words, is_start(words), width, keys)
+
+    counts = keep(
+        map_chunks(sample, runs_of, _run_ddl(keys))
+        .groupBy(*keys)
+        .agg(*named(doc_id=F.min("doc_id"), last=F.max("doc_id"), n=F.count("*")))
+    )
+    total = counts.agg(F.sum("n")).scalar()
+    common = counts.where("doc_id < last").where(F.col("n") >= total / room)
+    listed = common.select(*keys, "doc_id").toArrow().sort_by("key")
+    return spark.sparkContext.broadcast({c: listed[c].to_numpy() for c in listed.column_names})
+
+
 def _positions(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """For each word, how many words its text has before it, and from it on."""
     lengths = np.diff(words.offsets)
@@ -122,33 +176,67 @@ def _positions(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return places, np.repeat(lengths, lengths) - places
 
 
+def _run_ddl(keys: tuple[str, ...]) -> str:
+    return ", ".join(["doc_id long", "place int", *(f"{name} long" for name in keys)])
+
+
+def _runs(
+    chunk: pa.RecordBatch, words: Words, is_start: np.ndarray, width: int, keys: tuple[str, ...]
+) -> _Columns:
+    """`doc_id`, `place` and a hash for each of `keys`, for the marked runs of `width` words."""
+    starts = np.flatnonzero(is_start)
+    owners = np.searchsorted(words.offsets, starts, side="right") - 1
+    return {
+        "doc_id": chunk["doc_id"].to_numpy()[owners],
+        "place": (starts - words.offsets[owners]).astype(np.int32),
+        **{name: hash_windows(words.hashes(seed), starts, width) for seed, name in enumerate(keys)},
+    }
+
+
 def _occurrences(
-    chunk: pa.RecordBatch,
-    words: Words,
-    starts: np.ndarray,
-    keys: dict[str, np.ndarray],
-    earliest_too: bool,
-) -> dict:
-    """The rows to shuffle for the runs at `starts`, from a chunk in the order of its ids.
-
-    A run that an earlier document of the same chunk has is `settled` here, and travels under its
-    document's id. So a chunk sends any key for one document only, and hot passages stay spread out.
+    runs: _Columns, keys: tuple[str, ...], witnesses: _Columns, reach: int, earliest_too: bool
+) -> _Columns:
+    """The rows to shuffle for the `runs` of a chunk, which is in the order of its ids.
+
+    A run is `settled` here if its witness, or a document of the chunk that has it, is earlier.
+    It then travels under its document's id, unless its neighbours already cover its `reach`.
     """
-    owners = np.searchsorted(words.offsets, starts, side="right") - 1
-    codes = pa.array(keys["key"]).dictionary_encode().indices.to_numpy()
+    doc_ids = runs["doc_id"]
+    codes = pa.array(runs["key"]).dictionary_encode().indices.to_numpy()
     # Codes are given in the order of first appearance.
     earliest = np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))[codes]
-    is_later = owners > owners[earliest]
-    for values in keys.values():
-        is_later &= values == values[earliest]
+    is_later = doc_ids > doc_ids[earliest]
+    for name in keys:
+        is_later &= runs[name] == runs[name][earliest]
     is_shared = np.bincount(codes, is_later)[codes] > 0
-    doc_ids = chunk["doc_id"].to_numpy()[owners]
-    return {
-        "doc_id": doc_ids,
-        "place": (starts - words.offsets[owners]).astype(np.int32),
-        "settled": is_shared if earliest_too else is_later,
-        **{name: np.where(is_later, doc_ids, values) for name, values in keys.items()},
-    }
+
+    if len(witnesses["key"]):
+        entries = np.searchsorted(witnesses["key"][:-1], runs["key"])
+        is_listed = np.all([witnesses[name][entries] == runs[name] for name in keys], axis=0)
+        is_shared |= is_listed
+        is_later |= is_listed & (doc_ids > witnesses["doc_id"][entries])
+
+    rows = runs | {name: np.where(is_later, doc_ids, runs[name]) for name in keys}
+    rows["settled"] = is_shared if earliest_too else is_later
+    is_needed = ~_is_covered_by_neighbours(runs, is_later, reach)
+    return {name: values[is_needed] for name, values in rows.items()}
+
+
+def _is_covered_by_neighbours(runs: _Columns, is_settled: np.ndarray, reach: int) -> np.ndarray:
+    """Marks the settled runs between two others, from one multiple of `reach` to the next.
+
+    Each run stands for `reach` consecutive places, so the outer ones stand for these as well.
+    """
+    doc_ids, places = runs["doc_id"], runs["place"]
+    stretch = places[1:-1] // reach * reach
+    is_covered = np.zeros(len(places), bool)
+    is_covered[1:-1] = (
+        (is_settled[:-2] & is_settled[1:-1] & is_settled[2:])
+        & (doc_ids[:-2] == doc_ids[2:])
+        & (places[:-2] >= stretch)
+        & (places[2:] <= stretch + reach)
+    )
+    return is_covered
 
 
 def _places_where(occurrences: DataFrame, is_found: Column) -> DataFrame:

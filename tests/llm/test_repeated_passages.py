@@ -1,8 +1,11 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from claimworks.llm import repeated_passages
 from claimworks.llm.repeated_passages import difference_cover, remove_repeated_passages
+from claimworks.session import temporary_settings
 from tests.llm.corpora import by_id, documents, made_up_words, odd_rows, prose, words_in
 
 
@@ -18,8 +21,14 @@ def brute_force(rows, window):
     return kept
 
 
-@pytest.mark.parametrize(("window", "period", "tasks"), [(13, 7, 8), (13, 7, 1), (50, 31, 8)])
-def test_matches_at_every_offset_are_removed_as_by_brute_force(spark, window, period, tasks):
+@pytest.mark.parametrize(
+    ("window", "period", "tasks", "sampled"),
+    [(13, 7, 8, 0.005), (13, 7, 1, 0.005), (50, 31, 8, 0.005), (13, 7, 8, 0.5)],
+)
+def test_matches_at_every_offset_are_removed_as_by_brute_force(
+    spark, monkeypatch, window, period, tasks, sampled
+):
+    monkeypatch.setattr(repeated_passages, "SAMPLE_SHARE", sampled)
     chance, source = random.Random(window), made_up_words("source", 60 * window)
     texts = ["same " * 500, "same " * (window - 1), prose("long", 30_000)]
     texts += [prose("hot", window)] * 40
@@ -48,6 +57,37 @@ def test_the_layout_stays_and_repeats_inside_one_document_too(spark):
     assert [tuple(span) for span in found[2]["spans"]] == [(1, 5)]
 
 
+def test_a_passage_in_every_document_fills_no_group(spark, monkeypatch):
+    largest_groups, places_where = [], repeated_passages._places_where
+
+    def measuring(occurrences, is_found):
+        largest_groups.append(occurrences.groupBy("key").count().agg(F.max("count")).first()[0])
+        return places_where(occurrences, is_found)
+
+    monkeypatch.setattr(repeated_passages, "_places_where", measuring)
+    monkeypatch.setattr(repeated_passages, "SAMPLE_SHARE", 0.2)
+    rows = [(n, f"{prose(n, 5)} {prose('footer', 30)}") for n in range(1_000)]
+    # With one document to a chunk, only a witness can settle a run.
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        found = by_id(remove_repeated_passages(documents(spark, rows), 13, 7))
+    assert [found[n]["n_removed"] for n in range(1_000)] == [0] + [30] * 999
+    assert len(largest_groups) == 2 and max(largest_groups) < 50
+
+
+def test_texts_are_shuffled_once(spark, sample):
+    cleaned = remove_repeated_passages(spark.read.parquet(f"{sample}/documents.parquet"), 13, 7)
+    cleaned.collect()
+    plan = cleaned._jdf.queryExecution().executedPlan().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1 and "ReusedExchange [doc_id" in plan
+
+
+def test_the_greatest_text_counts_for_a_repeated_id(spark):
+    rows = [(1, "a b c d"), (1, "w x y z"), (2, "a b c d"), (3, "w x y z"), (None, "a b c d")]
+    cleaned = remove_repeated_passages(documents(spark, rows), window=4, period=3)
+    found = sorted((row["doc_id"], row["text"]) for row in cleaned.collect())
+    assert found == [(1, "w x y z"), (2, "a b c d"), (3, "")]
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
 
