@@ -113,6 +113,22 @@ def _term_forms(words: pa.Array) -> list[np.ndarray]:
     return [hash_strings(form, seed) for seed, form in enumerate(forms)]
 
 
+def _count_terms(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The text, term and count of each term that a text uses, and each text's number of words."""
+    words = split_words(texts)
+    forms = _term_forms(words.distinct)
+    places = pc.index_in(np.concatenate(forms), pa.array(terms)).fill_null(-1)
+    columns = places.to_numpy().reshape(len(forms), -1)[:, words.codes]
+    cells = (owners_of(words.offsets) * len(terms) + columns)[columns >= 0]
+    cells, counts = np.unique(cells, return_counts=True)
+    return *np.divmod(cells, len(terms)), counts, np.diff(words.offsets)
+
+
+def _length_scale(lengths: np.ndarray) -> np.ndarray:
+    """The constants bring typical values near 1, and keep very short texts from dominating."""
+    return np.sqrt(300 / (lengths + 20))
+
+
 @dataclass(frozen=True)
 class _Features:
     """A sparse matrix: term counts over the root of a text's length, then its logarithm."""
@@ -126,16 +142,8 @@ class _Features:
     def of(cls, texts: pa.Array, terms: np.ndarray) -> _Features:
         parts = []
         for chunk in chunk_slices(texts):
-            words = split_words(texts[chunk])
-            forms = _term_forms(words.distinct)
-            places = pc.index_in(np.concatenate(forms), pa.array(terms)).fill_null(-1)
-            columns = places.to_numpy().reshape(len(forms), -1)[:, words.codes]
-            cells = (owners_of(words.offsets) * len(terms) + columns)[columns >= 0]
-            cells, counts = np.unique(cells, return_counts=True)
-            rows, columns = np.divmod(cells, len(terms))
-            lengths = np.diff(words.offsets)
-            # The constants bring typical values near 1, and keep very short texts from dominating.
-            values = counts * np.sqrt(300 / (lengths[rows] + 20))
+            rows, columns, counts, lengths = _count_terms(texts[chunk], terms)
+            values = counts * _length_scale(lengths[rows])
             parts.append((rows + chunk.start, columns, values, np.log1p(lengths) / 5))
         return cls(*map(np.concatenate, zip(*parts)))
 
@@ -149,24 +157,42 @@ class _Features:
 
 
 def _telling_terms(texts: pa.Array, is_toxic: np.ndarray) -> np.ndarray:
-    """The terms that go with toxic texts. Leaving out the rest keeps chance from being learned."""
+    """The terms that go with toxic texts. Leaving out the rest keeps chance from being learned.
+
+    A term tells by the share of texts that use it, or by its share of their words. The second needs
+    fewer labels, since a toxic text tends to repeat its terms. One text alone proves nothing.
+    """
     toxic, harmless = texts.filter(is_toxic), texts.filter(~is_toxic)
     terms = np.zeros(0, np.uint64)
     for chunk in chunk_slices(toxic):
         terms = np.union1d(terms, _term_forms(split_words(toxic[chunk]).distinct))
+    by_texts, by_words = map(np.array, zip(_usage(toxic, terms), _usage(harmless, terms)))
+    return terms[(_stands_out(by_texts) | _stands_out(by_words)) & (by_texts[0, 0] > 1)]
 
-    def with_and_without(part: pa.Array) -> list[np.ndarray]:
-        users = np.zeros(len(terms))
-        for chunk in chunk_slices(part):
-            users += np.bincount(_Features.of(part[chunk], terms).columns, minlength=len(terms))
-        return [users, len(part) - users]
 
-    table = np.array([with_and_without(toxic), with_and_without(harmless)])
-    by_chance = table.sum(axis=0, keepdims=True) * table.sum(axis=1, keepdims=True) / len(texts)
+def _usage(texts: pa.Array, terms: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """For each term, the texts with and without it; then the words that are and are not it.
+
+    The words of a long text count for less, so that its say grows with the root of its length.
+    """
+    users, uses, words = np.zeros(len(terms)), np.zeros(len(terms)), 0.0
+    for chunk in chunk_slices(texts):
+        rows, columns, counts, lengths = _count_terms(texts[chunk], terms)
+        say = np.minimum(_length_scale(lengths), 1)
+        users += np.bincount(columns, minlength=len(terms))
+        uses += np.bincount(columns, counts * say[rows], len(terms))
+        words += lengths @ say
+    return [users, len(texts) - users], [uses, np.maximum(words - uses, 0)]
+
+
+def _stands_out(table: np.ndarray) -> np.ndarray:
+    """A G-test of each term, whose counts are `table[toxic or harmless, with or without]`."""
+    sizes = table.sum(axis=1, keepdims=True)
+    by_chance = table.sum(axis=0, keepdims=True) * sizes / np.maximum(sizes.sum(axis=0), 1)
     ratio = np.divide(table, by_chance, out=np.ones_like(table), where=table > 0)
     evidence = 2 * (table * np.log(ratio)).sum(axis=(0, 1))
-    evidence *= table[0, 0] * len(harmless) > _MIN_LIFT * table[1, 0] * len(toxic)
-    return terms[evidence >= _MIN_EVIDENCE]
+    is_lifted = table[0, 0] * sizes[1, 0] > _MIN_LIFT * table[1, 0] * sizes[0, 0]
+    return is_lifted & (evidence >= _MIN_EVIDENCE)
 
 
 def _fit(features: _Features, grades: np.ndarray, term_count: int) -> tuple[np.ndarray, np.ndarray]:

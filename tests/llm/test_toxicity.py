@@ -1,5 +1,6 @@
 import math
 import random
+from collections import Counter
 from itertools import accumulate
 
 import numpy as np
@@ -105,6 +106,25 @@ def test_every_telling_term_gets_a_weight_however_many_there_are():
     assert len(toxicity._telling_terms(texts, np.arange(20) % 2 == 0)) > 29_000
 
 
+def test_a_term_tells_if_two_texts_repeat_it_but_not_if_one_does():
+    shared, private = INSULTS[:2]
+    toxic = [f"{shared} " * 5, f"{shared} " * 5, f"{private} " * 50, *[""] * 17]
+    texts = [f"{start}{text_of(4 * number)}" for number, start in enumerate(toxic + [""] * 100)]
+    terms = toxicity._telling_terms(pa.array(texts), np.arange(120) < 20)
+    assert set(terms) == set(np.ravel(toxicity._term_forms(pa.array([shared]))))
+
+
+def test_a_few_hundred_labels_catch_most_unseen_toxic_texts(spark, sample):
+    docs, labels = (read_table(spark, sample, name) for name in ("documents", "labels"))
+    verdicts = Counter()
+    for fold in range(5):
+        rated = train_toxicity(docs, labels.where(f"doc_id % 5 != {fold}")).rate(docs)
+        unseen = labels.where(f"doc_id % 5 = {fold}").selectExpr("doc_id", "toxic AS label")
+        verdicts.update(map(tuple, rated.join(unseen, "doc_id").select("label", "toxic").collect()))
+    assert verdicts[1, True] >= 4 * verdicts[1, False]
+    assert 99 * verdicts[0, True] <= verdicts[0, False]
+
+
 def test_a_chance_exactly_at_the_cutoff_is_toxic(spark):
     undecided = ToxicityModel(np.zeros(1, np.uint64), np.zeros(2), np.zeros(1))
     assert tuple(undecided.rate(documents(spark, [(1, "word")])).first()) == (1, 0.5, 1, 0.5, True)
