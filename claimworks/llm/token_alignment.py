@@ -333,11 +333,3 @@ def _split_before_spaces(chunk: pa.Array) -> tuple[pa.DictionaryArray, np.ndarra
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
     words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
     return words.dictionary_encode(), np.searchsorted(cuts, bounds)
-
-
-def _token_bytes(tokenizer: Tokenizer) -> dict[int, bytes]:
-    """A byte-level entry shows a visible byte as itself, and the other bytes from U+0100 on."""
-    hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-    as_bytes = dict(enumerate(hidden, 256))
-    entries = tokenizer.get_vocab(with_added_tokens=False).items()
-    return {number: entry.translate(as_bytes).encode("latin-1") for entry, number in entries}
