@@ -26,9 +26,10 @@ from claimworks.functions.columns import named
 from claimworks.llm.chunks import list_column, map_chunks, offsets_of
 from claimworks.llm.part_signatures import signature_lists
 from claimworks.llm.sketches import Similarity, merge_similar, shingle_sets, shingles_in_order
-from claimworks.llm.text import one_row_per_id, one_text_per_id
+from claimworks.llm.text import has_repeated_ids, one_text_per_id, readable
 from claimworks.llm.workspace import Keep, with_summary, workspace
 from claimworks.operators.graph import connected_components
+from claimworks.operators.keys import assign_keys
 from claimworks.operators.rows import broadcast_if_small, union_all
 from claimworks.operators.skew import lookup, with_group_leader
 from claimworks.sources.storage import checkpoint
@@ -74,10 +75,21 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The kept document of each group, with all its columns.
 
-    Rows without an id belong to no group, and stay. Of the rows that share an id one stays, with
-    the greatest text.
+    Rows without an id belong to no group, and stay. Different texts under one id are different
+    documents, which go in the order of their SHA-256. Of rows with the same id and text one stays.
+    An empty table gives no rows.
     """
-    docs = one_row_per_id(docs)
+    if not has_repeated_ids(docs):
+        return _kept_rows(docs, similarity)
+    identity = named(given_id="doc_id", digest=F.sha2(readable("text"), 256))
+    rows = docs.where("doc_id IS NOT NULL").select(*identity, F.struct("*").alias("row"))
+    order = ["given_id", "digest"]
+    renumbered = assign_keys(rows.dropDuplicates(order), order, "doc_id")
+    kept = _kept_rows(renumbered.select("doc_id", "row.text", "row"), similarity)
+    return kept.select("row.*").union(docs.where("doc_id IS NULL"))
+
+
+def _kept_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     dropped = group_near_duplicates(docs, similarity).where("NOT kept").select("doc_id").toDF("id")
     return docs.join(broadcast_if_small(dropped), docs["doc_id"] == dropped["id"], "left_anti")
 

@@ -55,18 +55,14 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
 
 
-def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Of the rows that share an id, one with the greatest text. Rows without an id all stay.
-
-    The ids are checked first, so that a table with unique ids is not shuffled.
-    """
-    named = docs.where("doc_id IS NOT NULL")
-    if named.groupBy("doc_id").count().where("count > 1").count() == 0:
-        return docs
-    greatest = F.max_by(F.struct("*"), readable("text")).alias("row")
-    return named.groupBy("doc_id").agg(greatest).select("row.*").union(docs.where("doc_id IS NULL"))
+def has_repeated_ids(docs: DataFrame) -> bool:
+    """Reads the ids alone, so that a table with unique ones need not have its texts shuffled."""
+    return docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").count() > 0
 
 
 def one_text_per_id(docs: DataFrame) -> DataFrame:
-    """`texts` for operators that relate documents by id: `one_row_per_id`, and none without."""
-    return one_row_per_id(texts(docs).where("doc_id IS NOT NULL"))
+    """`texts` for operators that relate documents by id: the greatest of each, and none without."""
+    named = texts(docs).where("doc_id IS NOT NULL")
+    if not has_repeated_ids(named):
+        return named
+    return named.groupBy("doc_id").agg(F.max("text").alias("text"))

@@ -3,7 +3,8 @@
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the corpus folder with `documents`,
 `labels` and `benchmark`. All but the last return the columns that they were given. An empty or
 null text passes every stage and has no ids. Rows without an id are never near duplicates, and of
-the rows that share an id one stays. An empty table passes every stage as an empty table.
+rows with the same id and text one stays. Different texts under one id are different documents. An
+empty table passes every stage as an empty table.
 """
 
 from __future__ import annotations

@@ -56,6 +56,16 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, corpus, tmp_
     assert_same_rows([tuple(row) for row in decoded.collect()], list(kept))
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark, corpus, tmp_path):
+    clean = [prose("one", 60), prose("other", 60)]
+    faulty = [f"{prose('rude', 60)} {INSULT}", prose("item", 20), f"token = {TOKEN}", clean[0]]
+    docs = documents(spark, [(1, text) for text in clean + faulty])
+    for name, stage in corpus_pipeline.STAGES:
+        docs = store(stage(spark, docs, corpus), str(tmp_path), name)
+    decoded = [row["text"] for row in decode_pieces(docs, load_vocabulary()).collect()]
+    assert sorted(decoded) == sorted([*clean, "token = [REDACTED]"])
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path))
     assert result.columns == ["doc_id", "n_tokens", "token_ids", "round_trip"]

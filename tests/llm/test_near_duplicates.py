@@ -141,13 +141,13 @@ def test_any_two_similar_sets_share_a_signature(spark):
     assert all(set(signed[one]) & set(signed[other]) for one, other in similar)
 
 
-def test_one_row_of_each_group_and_id_stays(spark):
+def test_one_row_of_each_group_stays_also_if_texts_share_an_id(spark):
     text = prose("copy", 50)
-    rows = [(3, text), (2, f"{text} more"), (4, "a"), (4, "b"), (None, text), (5, None), (6, None)]
-    docs = documents(spark, rows)
+    staying = [(None, text), (2, f"{text} too"), (3, "c"), (4, "a"), (4, "b"), (5, None), (6, None)]
+    docs = documents(spark, [(3, text), (4, "a"), (5, None), (7, "a"), *staying])
     kept = drop_near_duplicates(docs)
-    assert kept.columns == docs.columns
-    assert values(kept, "doc_id", "text") == [rows[4], rows[1], rows[3], rows[5], rows[6]]
+    assert kept.dtypes == docs.dtypes
+    assert values(kept, "doc_id", "text") == staying
 
 
 def test_an_empty_table(spark):
