@@ -7,18 +7,22 @@ in them with inner ones doubled. Anything else breaks its record. Backslashes ar
 Spark cuts a large file into parts at any line feed, so a task cannot know whether its part begins
 inside quotes. But a line does exactly if an odd number of quotes precede it. Each part therefore
 counts its own quotes, lines and records, and running totals over one row per part settle the rest.
+Only the lines of records that have several are shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimworks.functions.columns import named
 from claimworks.functions.parsing import is_csv_record
-from claimworks.session import shuffle_partitions
 from claimworks.sources.storage import store
 
 
@@ -84,23 +88,43 @@ def split_files(spark: SparkSession, path: str, scratch: str) -> SplitFiles:
 
 
 def _counted_in_parts(lines: DataFrame) -> DataFrame:
-    """Running counts within each part, as if it began outside quotes.
+    """Running counts within each part, as if it began outside quotes, made by the reading task.
 
-    Each reading task hands its parts to one counting task. A hash would give some tasks several.
+    A window would shuffle and sort lines that are already in order. Python sees only numbers.
     """
-    in_part = Window.partitionBy("task", "part", "file").orderBy("position")
-    so_far = in_part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
-    quotes_before = F.sum("quotes").over(so_far) - F.col("quotes")
     return (
-        lines.withColumns({"quotes": quotes, "task": F.spark_partition_id()})
-        .repartitionById(shuffle_partitions(lines.sparkSession), "task")
-        .withColumns({"line": F.row_number().over(in_part), "after_odd": quotes_before % 2 == 1})
-        .withColumn("even_starts", F.count_if(~F.col("after_odd")).over(so_far))
-        .drop("position", "task")
+        lines.withColumn("quotes", quotes)
+        .withColumn("counts", _running_counts(F.xxhash64("file", "part"), F.col("quotes")))
+        .select("file", "part", "text", "quotes", "counts.*")
     )
 
 
+def _running_counts(part_of_line: Column, quotes_in_line: Column) -> Column:
+    """A line's number, whether an odd number of quotes precede it, and the even starts so far."""
+
+    @F.arrow_udf("line long, after_odd boolean, even_starts long")
+    def count(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        # A part may span several batches, and a batch several parts.
+        part = line = quotes_before = even_starts = None
+        for batch in batches:
+            parts, quotes = (column.to_numpy() for column in batch)
+            changes, runs = np.flatnonzero(parts[1:] != parts[:-1]) + 1, []
+            for start, stop in pairwise([0, *changes, len(parts)]):
+                if parts[start] != part:
+                    part, line, quotes_before, even_starts = parts[start], 0, 0, 0
+                totals = quotes_before + np.cumsum(quotes[start:stop])
+                after_odd = (totals - quotes[start:stop]) % 2 == 1
+                lines = line + np.arange(1, stop - start + 1)
+                evens = even_starts + np.cumsum(~after_odd)
+                line, quotes_before, even_starts = lines[-1], totals[-1], evens[-1]
+                runs.append((lines, after_odd, evens))
+            columns = [np.concatenate(column) for column in zip(*runs)]
+            yield pa.StructArray.from_arrays(columns, ["line", "after_odd", "even_starts"])
+
+    return count.asNondeterministic()(part_of_line, quotes_in_line)
+
+
 def _part_offsets(counted: DataFrame) -> DataFrame:
     """For each part: whether it begins inside quotes, and the lines and records before it.
 

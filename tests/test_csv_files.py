@@ -11,7 +11,7 @@ import pytest
 
 from claimworks.plans.intake import split_csv_files
 from claimworks.session import temporary_settings
-from claimworks.sources.csv_files import BrokenQuoting, read_lines
+from claimworks.sources.csv_files import BrokenQuoting, _counted_in_parts, read_lines
 from claimworks.sources.extracts import read_extract
 from tests.helpers import plan_of, records_by_hand, values
 
@@ -68,6 +68,16 @@ def test_the_records_are_the_same_wherever_files_are_cut(spark, tmp_path, part_b
     assert found == sorted((name, *row) for name in texts for row in records_by_hand(texts[name]))
 
 
+def test_lines_are_counted_where_they_are_read_in_batches_of_any_size(spark, tmp_path):
+    path, text = tmp_path / "file.csv", BY_HAND["quotes"] * 20
+    path.write_bytes(text.encode())
+    short_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
+    with in_parts_of(spark, 40), temporary_settings(spark, short_batches):
+        assert "Exchange" not in plan_of(_counted_in_parts(read_lines(spark, str(path))))
+        split = split_csv_files(spark, str(path), str(tmp_path / "split"))
+    assert values(split.drop("file")) == [tuple(row) for row in records_by_hand(text)]
+
+
 def test_a_broken_file_is_refused_with_the_line_of_its_first_fault(spark, tmp_path):
     (tmp_path / "payers.csv").write_text('key,name\n1,"a\nb"\n2,"c\n3,d\n')
     with pytest.raises(BrokenQuoting, match="payers.csv: record 3, which starts on line 4"):
