@@ -38,9 +38,25 @@ def load_warehouse(
     output: str,
     calendar: Calendar = DEFAULT_CALENDAR,
     exact_amounts: bool = False,
+    max_refused: float = 1.0,
+    max_shrinkage: float = 1.0,
 ) -> DataFrame:
     """Validate a folder of CSV extracts and replace the warehouse with them."""
-    return warehouse.load_warehouse(spark, folder, output, calendar, float_noise=not exact_amounts)
+    limits = warehouse.LoadLimits(max_refused, max_shrinkage)
+    return warehouse.load_warehouse(
+        spark, folder, output, calendar, float_noise=not exact_amounts, limits=limits
+    )
+
+
+def load_history(spark: SparkSession, folder: str) -> DataFrame:
+    """List the published loads of a warehouse with their row counts, newest first."""
+    return warehouse.load_history(spark, folder)
+
+
+def withdraw_load(spark: SparkSession, folder: str, load: str) -> DataFrame:
+    """Take back a load of a warehouse, so that readers see the one before it again."""
+    Warehouse(spark, folder, load).withdraw()
+    return warehouse.load_history(spark, folder)
 
 
 def drill_through_claims(spark: SparkSession, folder: str, chosen: ClaimFilter) -> DataFrame:
@@ -73,7 +89,8 @@ def sql(spark: SparkSession, folder: str, statement: str) -> DataFrame:
 
 
 def _commands() -> dict[str, Callable[..., DataFrame]]:
-    own = (split_csv_files, load_warehouse, drill_through_claims, load_database, sql)
+    loading = (split_csv_files, load_warehouse, load_history, withdraw_load)
+    own = (*loading, drill_through_claims, load_database, sql)
     return named_queries() | {function.__name__: function for function in own}
 
 
@@ -113,6 +130,9 @@ def _add_options(command: argparse.ArgumentParser, function: Callable[..., DataF
     offer("close_at", "--close-at", type=datetime.fromisoformat, help="not the latest arrival")
     offer("min_group_size", "--min-group-size", type=int, help="patients who must look alike")
     offer("exact_amounts", "--exact-amounts", action="store_true", help="refuse 12.3499999")
+    offer("max_refused", "--max-refused", type=float, help="share of a table in the quarantine")
+    offer("max_shrinkage", "--max-shrinkage", type=float, help="share lost since the last load")
+    offer("load", "--load", help="its name, as load_history gives it")
     offer("cutoff", "--cutoff", **day, help="learn from before this day and predict from it on")
     offer("interval", "--interval", help='keep running, with a batch every "5 minutes" or so')
     offer("statement", "--statement", help="the tables go by their plain names")

@@ -8,6 +8,7 @@ input nor a load that stops halfway changes what readers see.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
@@ -21,9 +22,42 @@ from claimworks.plans.layout import buckets_for, by_bucket
 from claimworks.plans.staging import StagedTable, stage_extracts
 from claimworks.session import run_together
 from claimworks.sources import storage
-from claimworks.sources.tables import Warehouse
+from claimworks.sources.tables import LOAD_SUMMARY, Warehouse, published_loads
 
-LOAD_SUMMARY = "load_summary"
+
+class LoadRefused(RuntimeError):
+    """A load that was written but not published. Its summary and quarantine can be examined."""
+
+
+@dataclass(frozen=True)
+class LoadLimits:
+    """How much of any one table a load may lose and still be published; by default all of it.
+
+    `max_refused` is a share of the table's distinct rows, and `max_shrinkage` a share of its rows
+    in the previous load. They catch what no grammar can: a file that was cut short after a record,
+    or two stray quotes that enclose many records as one field. A share at its limit passes.
+    """
+
+    max_refused: float = 1.0
+    max_shrinkage: float = 1.0
+
+    def __post_init__(self) -> None:
+        if not (0 <= self.max_refused <= 1 and 0 <= self.max_shrinkage <= 1):
+            raise ValueError("the limits of a load are shares from 0 to 1")
+
+    def breaches(self, load: Warehouse) -> list[str]:
+        """What `load` lost beyond the limits, from its summary's one row per table."""
+        previous = load.previous() if self.max_shrinkage < 1 else None
+        counts = [] if previous is None else previous.summary().collect()
+        held, found = {row.table_name: row.row_count for row in counts}, []
+        for name, read, repeated, refused, count in sorted(load.summary().collect()):
+            if read != repeated + refused + count:
+                found.append(f"rows of {name} were lost or doubled")
+            if refused and refused / (refused + count) > self.max_refused:
+                found.append(f"{refused} of {refused + count} rows of {name} were refused")
+            if held.get(name) and (held[name] - count) / held[name] > self.max_shrinkage:
+                found.append(f"{name} shrank from {held[name]} to {count} rows")
+        return found
 
 
 def load_warehouse(
@@ -34,6 +68,7 @@ def load_warehouse(
     loaded_at: datetime | None = None,
     catalog_prefix: str = "",
     float_noise: bool = True,
+    limits: LoadLimits = LoadLimits(),
 ) -> DataFrame:
     """Replace the warehouse in `target` with the extracts, and return a count of rows per table.
 
@@ -47,6 +82,9 @@ def load_warehouse(
     A calendar among the extracts keeps its holiday flags. With `float_noise`, an amount such as
     12.3499999 is read as the 12.35 that a tool computing in binary floats meant; without, its row
     is refused.
+
+    Every row that was read must be a copy, in the quarantine or in the warehouse. If one is not, or
+    a table lost more than `limits` allow, `LoadRefused` is raised and readers keep the last load.
     """
     loaded_at = loaded_at or datetime.now(UTC)
     with storage.temporary_folder(spark, "warehouse-load") as scratch:
@@ -62,12 +100,25 @@ def load_warehouse(
             ],
         )
         summary = storage.store(_summary(staged, quarantine, load), load.folder, LOAD_SUMMARY)
-    _check_balance(summary)
+    if breaches := limits.breaches(load):
+        raise LoadRefused(f"{load.folder} is not published: {'; '.join(breaches)}")
     load.publish()
     load.register(catalog_prefix)
     return summary
 
 
+def load_history(spark: SparkSession, target: str) -> DataFrame:
+    """The summaries of the published loads, newest first. Readers see the one that `is_current`."""
+    current = Warehouse(spark, target).folder
+    summaries = (
+        load.summary().select(
+            F.lit(name).alias("load"), F.lit(load.folder == current).alias("is_current"), "*"
+        )
+        for name, load in published_loads(spark, target).items()
+    )
+    return union_all(summaries).orderBy(F.desc("load"), "table_name")
+
+
 def _quarantine_entries(staged: StagedTable) -> DataFrame:
     table = staged.table
     typed = f"struct({', '.join(field.name for field in table.extract_fields)})"
@@ -87,12 +138,6 @@ def _write(staged: StagedTable, load: Warehouse) -> None:
     load.write(table, rows)
 
 
-def _check_balance(summary: DataFrame) -> None:
-    """Every row that was read must be a copy, in the quarantine or in the warehouse."""
-    if wrong := summary.where("rows_read != repeated_rows + quarantined_rows + row_count").first():
-        raise RuntimeError(f"rows were lost or doubled, so the load is not published: {wrong}")
-
-
 def _summary(
     staged: Sequence[StagedTable], quarantine: DataFrame, warehouse: Warehouse
 ) -> DataFrame:

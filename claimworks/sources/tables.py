@@ -28,7 +28,9 @@ CLAIM_FILTERS = ("payer_key", "provider_key", "claim_status")
 
 _BATCH_BYTES_PER_PARTITION = 128 << 20
 
-_LOADS, _LAYOUT, _PUBLISHED = "loads", "layout.json", "_PUBLISHED"
+LOAD_SUMMARY = "load_summary"
+
+_LOADS, _LAYOUT, _PUBLISHED, _WITHDRAWN = "loads", "layout.json", "_PUBLISHED", "_WITHDRAWN"
 _CURRENT_LOAD = "current_load"
 _PARTITION_COLUMNS = {"claims": ["service_month"], "acknowledgments": ["transaction_type"]}
 
@@ -92,7 +94,7 @@ class TableFolder(Mapping[str, DataFrame]):
 
 
 class Warehouse(TableFolder):
-    """One load of a warehouse, by default the newest that was published.
+    """One load of a warehouse, by default the newest that was published and not withdrawn.
 
     Every load has a folder of its own under `loads`, with the tables as `dim/<name>` and
     `fact/<name>`. One marker file publishes all of them at once, and they never change afterwards.
@@ -107,7 +109,9 @@ class Warehouse(TableFolder):
     def __init__(self, spark: SparkSession, folder: str, load: str | None = None) -> None:
         self._root = storage.qualified(spark, folder)
         self._loads = join_path(self._root, _LOADS)
-        self._load = load or _newest_published(spark, self._loads)
+        self._load = load or next(_published(spark, self._loads), None)
+        if self._load is None:
+            raise FileNotFoundError(f"no load has been published in {self._loads}")
         super().__init__(spark, join_path(self._loads, self._load))
 
     @classmethod
@@ -148,6 +152,15 @@ class Warehouse(TableFolder):
         """The rows that this load refused: `table_name`, `row_key`, `reasons` and `row_json`."""
         return self.spark.read.parquet(join_path(self.folder, storage.QUARANTINE))
 
+    def summary(self) -> DataFrame:
+        """Per table, how many rows this load read, found repeated, refused and holds."""
+        return self.spark.read.parquet(join_path(self.folder, LOAD_SUMMARY))
+
+    def previous(self) -> Warehouse | None:
+        """The load that readers would open in place of this one, if there is any."""
+        earlier = next(_published(self.spark, self._loads, before=self._load), None)
+        return None if earlier is None else Warehouse(self.spark, self._root, earlier)
+
     def write(self, table: Table, rows: DataFrame) -> None:
         """Add a table to a load that is not published yet. Facts should come placed by bucket."""
         if table not in schema.FACT_TABLES:
@@ -166,6 +179,21 @@ class Warehouse(TableFolder):
         """Make this load the one that readers open."""
         storage.touch(self.spark, join_path(self.folder, _PUBLISHED))
 
+    def withdraw(self, catalog_prefix: str = "") -> Warehouse:
+        """Take this load back in one step, and return the one that readers now see.
+
+        Its files stay, so queries that are running on it finish. Withdrawing it again changes
+        nothing, and completes a call that was stopped. The only published load cannot go.
+        """
+        if not exists(self.spark, join_path(self.folder, _PUBLISHED)):
+            raise FileNotFoundError(f"no load {self._load} has been published in {self._loads}")
+        if all(name == self._load for name in _published(self.spark, self._loads)):
+            raise ValueError(f"{self._load} is the only published load in {self._loads}")
+        storage.touch(self.spark, join_path(self.folder, _WITHDRAWN))
+        current = Warehouse(self.spark, self._root)
+        current.register(catalog_prefix)
+        return current
+
     def register(self, catalog_prefix: str = "") -> None:
         """Point the catalog's `dim` and `fact` names at this load, all in one step, for SQL."""
         views, switch = {}, f"`{catalog_prefix}{schema.CLAIMS.namespace}`.{_CURRENT_LOAD}"
@@ -215,11 +243,18 @@ class Warehouse(TableFolder):
             self.spark.catalog.recoverPartitions(name)
 
 
-def _newest_published(spark: SparkSession, loads: str) -> str:
+def published_loads(spark: SparkSession, folder: str) -> dict[str, Warehouse]:
+    """The loads of a warehouse that have not been withdrawn, by name and newest first."""
+    names = _published(spark, join_path(folder, _LOADS))
+    return {name: Warehouse(spark, folder, name) for name in names}
+
+
+def _published(spark: SparkSession, loads: str, before: str | None = None) -> Iterator[str]:
     for name in sorted(storage.list_names(spark, loads), reverse=True):
-        if exists(spark, join_path(loads, name, _PUBLISHED)):
-            return name
-    raise FileNotFoundError(f"no load has been published in {loads}")
+        if before is None or name < before:
+            entries = storage.list_names(spark, join_path(loads, name))
+            if _PUBLISHED in entries and _WITHDRAWN not in entries:
+                yield name
 
 
 def _sort_columns(table: Table) -> tuple[str, ...]:
