@@ -104,6 +104,9 @@ def find_credentials(
     come by start, and then in the order of `detectors`. A secret complements an identifier or an
     endpoint at most `max_gap` characters away. A weak part inside a strong one is left out.
 
+    A span covers the value alone. Its `match_start` is where the detector's whole match begins, so
+    that a label such as `password=` lies between there and `start`.
+
     Each row is searched by itself, also if its id is null or repeated. An empty or null text has
     no spans, and an empty table gives no rows.
     """
@@ -141,7 +144,7 @@ def _opens_search(detector: Detector) -> bool:
 def _spans_by_row(docs: DataFrame, detectors: Sequence[Detector], max_gap: int) -> DataFrame:
     with workspace(docs.sparkSession, "credentials") as keep:
         parts = keep(_parts(docs, detectors))
-        span = F.struct("start", "rank", "end", "kind", "role")
+        span = F.struct("start", "rank", "end", "kind", "role", "match_start")
         reported = parts.where("is_strong").unionByName(_linked(parts, max_gap))
         ordered = F.sort_array(F.collect_list(span))
         spans = F.transform(ordered, lambda span: span.dropFields("rank"))
@@ -149,7 +152,7 @@ def _spans_by_row(docs: DataFrame, detectors: Sequence[Detector], max_gap: int)
 
 
 def _matches(text: Column, detector: Detector, rank: int) -> Column:
-    """For each match: its number, the length of its part, and how far it ends after the last."""
+    """For each match: its number, its own and its part's length, and the gap before it."""
     pattern = F.lit(detector.pattern)
     pieces = F.arrays_zip(
         F.split(text, detector.pattern),
@@ -159,7 +162,7 @@ def _matches(text: Column, detector: Detector, rank: int) -> Column:
 
     def describe(piece: Column, number: Column) -> Column:
         gap, match, part = (F.length(piece[name]) for name in "012")
-        return F.struct(*named(rank=F.lit(rank), number=number, length=part, advance=gap + match))
+        return F.struct(*named(rank=F.lit(rank), number=number, length=part, whole=match, gap=gap))
 
     return F.when(detector.occurs_in(text), F.transform(pieces, describe)).otherwise(F.array())
 
@@ -182,7 +185,7 @@ def _parts(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
         F.concat(*matches(opening=True)),
         lambda first: F.when(F.size(first) > 0, F.concat(first, *matches(opening=False))),
     )
-    end = F.sum("advance").over(Window.partitionBy("doc", "rank").orderBy("number"))
+    end = F.sum(F.expr("gap + whole")).over(Window.partitionBy("doc", "rank").orderBy("number"))
     scope = F.count_if(F.isnull("role")).over(Window.partitionBy("doc").orderBy("start"))
     return (
         docs.select(row_key(docs).alias("doc"), readable("text").alias("text"))
@@ -193,8 +196,9 @@ def _parts(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
         .withColumn("end", end)
         .where(F.col("length") >= of_detector("min_length"))
         .withColumns({name: of_detector(name) for name in ("kind", "role", "is_strong")})
-        .withColumn("start", F.col("end") - F.col("length"))
-        .select("doc", scope.alias("scope"), "start", "end", "rank", "kind", "role", "is_strong")
+        .withColumns({"start": F.expr("end - length"), "match_start": F.expr("end - whole")})
+        .withColumn("scope", scope)
+        .select("doc", "scope", "match_start", "start", "end", "rank", "kind", "role", "is_strong")
         .where("role IS NOT NULL")
     )
 

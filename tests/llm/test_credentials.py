@@ -23,9 +23,9 @@ STRONG = {
 }
 
 
-def strong_spans(text):
+def strong_spans(text, group=1):
     found = [
-        (match.start(1), rank, match.end(1), kind)
+        (match.start(group), rank, match.end(group), kind)
         for rank, (kind, (pattern, least)) in enumerate(STRONG.items())
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -139,7 +139,21 @@ def test_the_query_digests_the_strong_spans_without_python(spark, sample):
     found = by_id(result)
     assert found.keys() == docs.keys() and any(row["n_hex"] for row in found.values())
     for doc_id, row in found.items():
-        spans = [":".join(map(str, span)) for span in strong_spans(docs[doc_id]["text"])]
+        spans = [":".join(map(str, span)) for span in strong_spans(docs[doc_id]["text"], group=0)]
         assert row["base_sha256"] == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert row["n_assign"] + row["n_access"] + row["n_hex"] == len(spans)
         assert set(spans) <= set(row["spans"].split(","))
+
+
+def test_the_query_reports_an_assignment_from_its_keyword(spark, tmp_path):
+    cases = {
+        '😀 Token = "madeup-value"': "assign:2:23",
+        f"secret={HEX}": "assign:0:39,hex:7:39",
+        f"{HEX}api_key:{ACCESS}": "hex:0:33,assign:32:60,access:40:60",
+        "token=short": "",
+    }
+    documents(spark, list(enumerate(cases))).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(queries.credential_spans(spark, str(tmp_path)))
+    for number, spans in enumerate(cases.values()):
+        assert found[number]["spans"] == spans
+        assert found[number]["base_sha256"] == hashlib.sha256(spans.encode()).hexdigest()
