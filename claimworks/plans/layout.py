@@ -27,7 +27,8 @@ from claimworks.sources.tables import CLAIM_FILTERS, DistinctFacts, TableFolder,
 
 DEFAULT_DATABASE = "fact_layout"
 
-_SMALLEST_BUCKET, _LARGEST_BUCKET = 2 << 20, 1 << 30
+# One task sorts a whole bucket, which takes about ten times its stored size in memory.
+_SMALLEST_BUCKET, _LARGEST_BUCKET = 2 << 20, 32 << 20
 _MAX_BUCKETS = 65_536
 
 # The amount that each table's control total sums.
@@ -44,7 +45,7 @@ def suggest_buckets(tables: TableFolder) -> int:
 
 
 def buckets_for(spark: SparkSession, lines_path: str) -> int:
-    """A power of two: a bucket per core, as long as one holds from 2 MiB to 1 GiB of lines."""
+    """A power of two: a bucket per core, as long as one holds from 2 to 32 MiB of lines."""
     size = storage.size_in_bytes(spark, lines_path)
     per_core = min(spark.sparkContext.defaultParallelism, size / _SMALLEST_BUCKET)
     needed = math.ceil(max(per_core, size / _LARGEST_BUCKET, 2))

@@ -20,7 +20,7 @@ from claimworks.functions.dates import DEFAULT_CALENDAR, Calendar
 from claimworks.operators.rows import as_stored, union_all
 from claimworks.plans.layout import buckets_for, by_bucket
 from claimworks.plans.staging import StagedTable, stage_extracts
-from claimworks.session import run_together
+from claimworks.session import bounded_tasks, run_together
 from claimworks.sources import storage
 from claimworks.sources.tables import LOAD_SUMMARY, Warehouse, published_loads
 
@@ -87,7 +87,8 @@ def load_warehouse(
     a table lost more than `limits` allow, `LoadRefused` is raised and readers keep the last load.
     """
     loaded_at = loaded_at or datetime.now(UTC)
-    with storage.temporary_folder(spark, "warehouse-load") as scratch:
+    size = storage.size_in_bytes(spark, extracts) if storage.exists(spark, extracts) else 0
+    with storage.temporary_folder(spark, "warehouse-load") as scratch, bounded_tasks(spark, size):
         staged = stage_extracts(spark, extracts, scratch, calendar, loaded_at, float_noise)
         buckets = buckets_for(spark, storage.join_path(scratch, schema.CLAIM_LINES.name))
         load = Warehouse.begin_load(spark, target, buckets)
